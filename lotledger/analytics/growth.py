@@ -13,7 +13,6 @@ from lotledger.functions.measures import percent_change, share, year_before
 from lotledger.models.calendar import FIRST_YEAR, LAST_YEAR
 from lotledger.models.geography import METRO, REGIONAL, SUBURB, dominant_areas, with_region
 from lotledger.operators.joins import join_on
-from lotledger.sources.storage import materialize
 
 
 def yearly_growth(sales: DataFrame, *series: str) -> DataFrame:
@@ -111,8 +110,11 @@ def fastest_suburbs(growth: DataFrame, count: int = 10) -> DataFrame:
 
 
 def fastest_suburbs_by_region(growth: DataFrame, regions: DataFrame, count: int = 10) -> DataFrame:
-    """Each region's share of the fastest-growing suburbs, beside its share of all that qualify."""
-    suburbs = materialize(growth.select(*SUBURB, "growth_pct"))
+    """Each region's share of the fastest-growing suburbs, beside its share of all that qualify.
+
+    `growth` is read twice, so pass a stored table.
+    """
+    suburbs = growth.select(*SUBURB, "growth_pct")
     leaders = fastest_suburbs(suburbs, count)
     return (
         with_region(suburbs.unionByName(leaders, allowMissingColumns=True), regions)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.analytics import councils, growth, indexes, mix, prices, resales, volume
-from lotledger.data_folder import staged
+from lotledger.data_folder import staged, staged_terms
 from lotledger.models.calendar import dim_dates
 from lotledger.models.facts import fact_sales
 from lotledger.sources.storage import materialize
@@ -62,7 +62,7 @@ def top_unit_suburbs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_suburbs_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the ten fastest-growing unit suburbs lie in the metropolitan region or outside it."""
-    suburbs = growth.unit_growth(staged(spark, data_dir))
+    suburbs = materialize(growth.unit_growth(staged(spark, data_dir)))
     return growth.fastest_suburbs_by_region(suburbs, read_table(spark, data_dir, "postcode_regions"))
 
 
@@ -83,7 +83,7 @@ def zoning_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_volume_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of sales per year and per quarter."""
-    return volume.by_period(staged(spark, data_dir))
+    return volume.by_period(staged_terms(spark, data_dir))
 
 
 def sales_volume_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,17 +94,17 @@ def sales_volume_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months and quarters in which sales peak."""
-    return volume.seasonality(staged(spark, data_dir))
+    return volume.seasonality(staged_terms(spark, data_dir))
 
 
 def weekly_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracts, settlements and pending sales for every week, quiet ones included."""
-    return volume.by_week(staged(spark, data_dir))
+    return volume.by_week(staged_terms(spark, data_dir))
 
 
 def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension with each day's contracts and settlements."""
-    return volume.by_day(staged(spark, data_dir), dim_dates(spark))
+    return volume.by_day(staged_terms(spark, data_dir), dim_dates(spark))
 
 
 def approx_distinct_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def lga_yearly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_sale_appreciation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each dwelling gained between consecutive sales."""
-    return resales.resales(staged(spark, data_dir))
+    return resales.resales(staged_terms(spark, data_dir))
 
 
 def resale_returns_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,14 @@ from pyspark.sql.types import StructType
 from lotledger import schemas
 from lotledger.catalog import named_queries
 from lotledger.functions.classify import PROPERTY_TYPES
+from lotledger.ingest import exports
 from lotledger.ingest.ledger import Ledger
+from lotledger.ingest.parse import landed_sales
 from lotledger.ingest.reconciliation import reconcile_load
 from lotledger.models import incremental, publish
 from lotledger.plans.build import build_models, build_star
 from lotledger.plans.ingest import ingest_archives, ingest_files, ingest_sales
+from lotledger.plans.reports import REPORTS, Market, publish_reports
 from lotledger.quality.checks import log_outcomes
 from lotledger.quality.suite import DOCUMENTED_TYPES, model_checks
 from lotledger.session import build_session
@@ -43,30 +46,32 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lotledger").setLevel(logging.INFO)
-    return args.run(spark or build_session(args.master), args)
+    spark = spark or build_session(args.master)
+    if args.command == "query":
+        return _query(spark, args)
+    return args.run(Warehouse(spark, args.warehouse, args.database), args)
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
-    ledger = Ledger(Warehouse(spark, args.warehouse, args.database))
+def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    spark, ledger = warehouse.spark, Ledger(warehouse)
     if args.start_from:
         ledger.start_from(_read(spark, args.start_from, schemas.SALE_LEDGER))
     opening = ledger.last_load()
     if args.archives:
-        ingest_archives(ledger.warehouse, read_archive_folder(spark, args.archives), args.years)
+        ingest_archives(warehouse, read_archive_folder(spark, args.archives), args.years, args.redo)
     elif args.archive_table:
-        ingest_archives(ledger.warehouse, _read(spark, args.archive_table, schemas.SALE_ARCHIVES), args.years)
+        ingest_archives(warehouse, _read(spark, args.archive_table, schemas.SALE_ARCHIVES), args.years, args.redo)
     elif args.record_files:
-        year, folder = args.record_files
-        ingest_files(ledger.warehouse, read_record_folder(spark, folder, int(year)), args.years)
+        ingest_files(warehouse, _read_record_files(spark, *args.record_files), args.years)
     else:
-        ingest_sales(ledger.warehouse, _read(spark, args.yearly_sales, schemas.YEARLY_SALES), args.years)
+        ingest_sales(warehouse, _read(spark, args.yearly_sales, schemas.YEARLY_SALES), args.years)
     report = reconcile_load(ledger, opening)
     report.orderBy("archive_year").show(100)
     return int(not report.where("NOT balanced").isEmpty())
 
 
-def _build(spark: SparkSession, args: argparse.Namespace) -> int:
-    warehouse = Warehouse(spark, args.warehouse, args.database)
+def _build(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    spark = warehouse.spark
     ledger = _read(spark, args.ledger, schemas.SALE_LEDGER) if args.ledger else Ledger(warehouse).rows()
     checks = model_checks(PROPERTY_TYPES if args.accept_staged_types else DOCUMENTED_TYPES)
     build = build_models(warehouse, ledger, _read(spark, args.regions, schemas.POSTCODE_REGIONS), checks)
@@ -76,17 +81,40 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(bool(log_outcomes(build.outcomes)))
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
-    ledger = Ledger(Warehouse(spark, args.warehouse, args.database))
+def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    ledger = Ledger(warehouse)
     incremental.refresh_staging(ledger)
     incremental.refresh_properties(ledger)
+    if args.compact:
+        incremental.live_staging(warehouse).compact()
+        incremental.live_properties(warehouse).compact()
     return 0
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
+def _report(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    market = Market(
+        sales=incremental.refresh_staging(Ledger(warehouse)) if args.live else warehouse.read(publish.STAGE_SALES),
+        regions=warehouse.read(publish.REGION_LOOKUP),
+        areas=_read(warehouse.spark, args.areas, schemas.POSTCODE_AREAS),
+        council_names=_read(warehouse.spark, args.councils, schemas.LGA_NAMES),
+    )
+    publish_reports(warehouse, market, args.only)
+    return 0
+
+
+def _export(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    if args.lenient_csv:
+        exports.export_lenient_csv(warehouse, _read_record_files(warehouse.spark, *args.lenient_csv))
+    elif args.unix_times:
+        exports.export_unix_times(warehouse, landed_sales(warehouse))
+    else:
+        exports.partition_ledger(warehouse, Ledger(warehouse).rows()).orderBy("contract_year").show(300)
+    return 0
+
+
+def _stream(warehouse: Warehouse, args: argparse.Namespace) -> int:
     start, schema = STREAMS[args.job]
-    arrivals = spark.readStream.schema(schema).parquet(args.inbox)
-    start(Warehouse(spark, args.warehouse, args.database), arrivals, args.every).awaitTermination()
+    start(warehouse, warehouse.spark.readStream.schema(schema).parquet(args.inbox), args.every).awaitTermination()
     return 0
 
 
@@ -99,10 +127,17 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _read(spark: SparkSession, path: str | None, schema: StructType) -> DataFrame:
+    """A Parquet or CSV input; one that was not given has no rows."""
+    if path is None:
+        return spark.createDataFrame([], schema)
     return read_lookup_csv(spark, path, schema) if path.endswith(".csv") else spark.read.schema(schema).parquet(path)
 
 
+def _read_record_files(spark: SparkSession, year: str, folder: str) -> DataFrame:
+    return read_record_folder(spark, folder, int(year))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lotledger", description="Property-sale records on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or the local machine")
@@ -123,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--yearly-sales", metavar="PARQUET", help="sales that are parsed already")
     ingest.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="archive years to load")
     ingest.add_argument("--start-from", metavar="PARQUET", help="ledger to take over if the warehouse has none")
+    ingest.add_argument("--redo", action="store_true", help="also unpack the archives that were loaded before")
 
     build = command("build", _build, "rebuild the models and run their checks")
     build.add_argument("--regions", required=True, help="postcode-to-region lookup, Parquet or .csv")
@@ -130,7 +166,20 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--ledger", metavar="PARQUET", help="by default the warehouse's own")
     build.add_argument("--accept-staged-types", action="store_true", help="accept the four types as staged")
 
-    command("refresh", _refresh, "apply new ledger loads to the incrementally kept models")
+    refresh = command("refresh", _refresh, "apply new ledger loads to the incrementally kept models")
+    refresh.add_argument("--compact", action="store_true", help="take snapshots, which are cheaper to read")
+
+    report = command("report", _report, "publish the market reports from the built models")
+    report.add_argument("--only", nargs="+", choices=REPORTS, default=(), metavar="NAME", help="by default all")
+    report.add_argument("--areas", help="postcode-to-area lookup, Parquet or .csv; without it no sale has an area")
+    report.add_argument("--councils", help="council names, Parquet or .csv")
+    report.add_argument("--live", action="store_true", help="refresh and read the incrementally kept sales")
+
+    export = command("export", _export, "write copies of the sales for other consumers")
+    copy = export.add_mutually_exclusive_group(required=True)
+    copy.add_argument("--lenient-csv", nargs=2, metavar=("YEAR", "FOLDER"), help="record files as CSV, uncleaned")
+    copy.add_argument("--unix-times", action="store_true", help="the yearly sales as CSV and Parquet")
+    copy.add_argument("--by-contract-year", action="store_true", help="the ledger, partitioned by contract year")
 
     stream = command("stream", _stream, "keep a table up to date from a folder of arriving Parquet files")
     stream.add_argument("job", choices=STREAMS)
@@ -139,7 +188,6 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the named queries")
     query = commands.add_parser("query", help="run a named query over a folder of input tables")
-    query.set_defaults(run=_query)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of the input tables")
     query.add_argument("--output", help="a new folder for the result as Parquet; otherwise it is shown")

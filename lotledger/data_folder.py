@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.ingest.ledger import Ledger
-from lotledger.models.staging import stage_sales
+from lotledger.models.staging import stage_sales, stage_terms
 from lotledger.sources.storage import materialize
 from lotledger.sources.tables import read_table
 from lotledger.sources.warehouse import Warehouse
@@ -21,6 +21,11 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_sales(read_table(spark, data_dir, "sale_ledger"))
 
 
+def staged_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was sold when and for how much, for a job that needs no more of the staged sales."""
+    return stage_terms(read_table(spark, data_dir, "sale_ledger"))
+
+
 def staged_and_kept(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Some columns of the staged sales, computed now, for a job that reads them several times."""
     return materialize(staged(spark, data_dir).select(*columns))

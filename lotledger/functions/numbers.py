@@ -1,4 +1,8 @@
-"""Reading numbers from text. Whatever is not a number becomes null; nothing raises an error."""
+"""Reading numbers from text. Whatever is not a number becomes null; nothing raises an error.
+
+Spark evaluates an expression again wherever a branch repeats it, so each function matches its
+pattern once, outermost, and repeats only casts.
+"""
 
 import sys
 
@@ -8,31 +12,35 @@ from pyspark.sql import functions as F
 # Spark's cast alone would also take '1d', '2f', '0x1p3' and 'NaN'.
 DECIMAL_NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 INFINITY = r"(?i)^[+-]?inf(?:inity)?\z"
+# No text exceeds a bigint without an exponent, the word inf or nineteen digits.
+SIGN_OF_SIZE = r"[eEiI]|\d{19}"
 
 # Up to this magnitude a double holds every half exactly.
 EXACT_HALVES = 2.0**52
 
 
-def finite_number(text: Column) -> Column:
-    """A decimal number as a double; null for other text and beyond the range of a double."""
-    number = F.regexp_substr(text, F.lit(DECIMAL_NUMBER)).try_cast("double")
-    return F.when(number.between(-sys.float_info.max, sys.float_info.max), number)
+def _is_finite(number: Column) -> Column:
+    return F.abs(number) <= sys.float_info.max
+
+
+def _rounded(decimal_text: Column) -> Column:
+    number = decimal_text.try_cast("double")
+    exact = F.bround(decimal_text.try_cast("decimal(38,18)")).try_cast("long")
+    return F.when(F.abs(number) <= EXACT_HALVES, F.rint(number).try_cast("long")).otherwise(exact)
 
 
 def real_number(text: Column) -> Column:
-    """Like `finite_number`, but the words inf and infinity give an infinite value with their sign."""
-    infinity = F.when(text.startswith("-"), float("-inf")).otherwise(float("inf"))
-    return F.coalesce(finite_number(text), F.when(text.rlike(INFINITY), infinity))
+    """A decimal number within the range of a double, or the word inf or infinity, as a double."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_NUMBER), F.when(_is_finite(number), number)).when(text.rlike(INFINITY), number)
 
 
 def whole_number(text: Column) -> Column:
     """A decimal number as a bigint, halves going to the even neighbour; null if it does not fit."""
-    number = finite_number(text)
-    exact = F.bround(text.try_cast("decimal(38,18)")).try_cast("long")
-    ordinary = number.between(-EXACT_HALVES, EXACT_HALVES)
-    return F.when(ordinary, F.rint(number).try_cast("long")).when(number.isNotNull(), exact)
+    return F.when(text.rlike(DECIMAL_NUMBER), _rounded(text))
 
 
 def is_oversized(text: Column) -> Column:
     """Whether the text is infinite, or a finite number that no bigint can hold."""
-    return text.rlike(INFINITY) | (finite_number(text).isNotNull() & whole_number(text).isNull())
+    too_large = _is_finite(text.try_cast("double")) & _rounded(text).isNull()
+    return text.rlike(SIGN_OF_SIZE) & F.when(text.rlike(DECIMAL_NUMBER), too_large).otherwise(text.rlike(INFINITY))

@@ -15,19 +15,22 @@ def local_time(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def _read_time(text: Column, pattern: str, iso_form: str) -> Column:
-    whole = rf"^{pattern}\z"
-    return F.when(text.rlike(whole), F.regexp_replace(text, whole, iso_form).try_cast("timestamp_ntz"))
+def _read_time(text: Column, padded_form: str, any_form: str, iso_form: str) -> Column:
+    """Nearly all values have the padded form, which needs only two hyphens to be ISO text."""
+    hyphenated = F.overlay(F.overlay(text, F.lit("-"), 7, 0), F.lit("-"), 5, 0)
+    padded, whole = rf"^{padded_form}\z", rf"^{any_form}\z"
+    iso = F.when(text.rlike(padded), hyphenated).when(text.rlike(whole), F.regexp_replace(text, whole, iso_form))
+    return iso.try_cast("timestamp_ntz")
 
 
 def compact_date(text: Column) -> Column:
     """Midnight of a date written as yyyyMMdd; null for other forms and impossible dates."""
-    return _read_time(text, COMPACT_DATE, "$1-$2-$3")
+    return _read_time(text, r"\d{8}", COMPACT_DATE, "$1-$2-$3")
 
 
 def compact_datetime(text: Column) -> Column:
     """A time written as yyyyMMdd HH:mm; null for other forms and impossible times."""
-    return _read_time(text, COMPACT_DATE + CLOCK_TIME, "$1-$2-$3 $4:$5:00")
+    return _read_time(text, r"\d{8} \d\d:\d\d", COMPACT_DATE + CLOCK_TIME, "$1-$2-$3 $4:$5:00")
 
 
 def within(time: Column, earliest: str, latest: str) -> Column:

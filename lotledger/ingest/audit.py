@@ -7,13 +7,13 @@ Lines are judged where they are read, and only one short row per file is shuffle
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.numbers import is_oversized
 from lotledger.ingest import layout
-from lotledger.sources.record_files import file_lines, replaced_files
-from lotledger.sources.warehouse import Warehouse, clustered
+from lotledger.sources.record_files import file_lines, gathered_files
+from lotledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -27,12 +27,11 @@ OK, EMPTY, REPLACED = "ok", "empty", "replaced"
 
 def judge_lines(files: DataFrame, faults: Sequence[str] = FAULTS) -> DataFrame:
     """The files' lines with `is_sale`, `is_kept` and the first of `faults` that applies as `fault`."""
-    kinds = {"is_sale": layout.is_sale(), "is_kept": layout.is_kept()}
-    lines = layout.with_fields(file_lines(files)).withColumns(kinds)
-    oversized = is_oversized(layout.raw("land_area_sqm")) | is_oversized(layout.raw("sale_price"))
+    lines = file_lines(files).withColumns({"is_sale": layout.is_sale(), "is_kept": layout.is_kept()})
+    oversized = is_oversized(layout.field("land_area_sqm")) | is_oversized(layout.field("sale_price"))
     applies = {
         BAD_ENCODING: ~F.is_valid_utf8("line"),
-        SHORT_RECORD: F.col("is_sale") & (F.size("fields") < layout.SALE_FIELDS),
+        SHORT_RECORD: F.col("is_sale") & layout.is_cut_short(),
         BAD_NUMBER: F.col("is_kept") & oversized,
     }
     return lines.withColumn("fault", F.coalesce(*[F.when(applies[fault], fault) for fault in faults]))
@@ -63,13 +62,13 @@ def judge_files(files: DataFrame, faults: Sequence[str] = FAULTS) -> DataFrame:
 def audit_delivery(files: DataFrame, faults: Sequence[str] = FAULTS) -> DataFrame:
     """Like `judge_files`, but a file that gives way to a namesake is 'replaced' and loads nothing."""
     judged = judge_files(files, faults)
-    replaced = replaced_files(files).withColumn("replaced", F.lit(True))
-    stands = F.col("replaced").isNull()
+    gathered = F.col("gathered")
     outcome = {
-        "status": F.when(stands, F.col("status")).otherwise(REPLACED),
-        "loaded_rows": F.when(stands, F.col("loaded_rows")).otherwise(0),
+        "status": F.when(gathered, F.col("status")).otherwise(REPLACED),
+        "loaded_rows": F.when(gathered, F.col("loaded_rows")).otherwise(0),
     }
-    return judged.join(replaced, "file_id", "left").withColumns(outcome).select(*judged.columns)
+    marks = gathered_files(files).withColumn("gathered", F.lit(True))
+    return judged.join(marks, "file_id", "left").withColumns(outcome).select(*judged.columns)
 
 
 def rejections(audit: DataFrame) -> DataFrame:
@@ -78,10 +77,21 @@ def rejections(audit: DataFrame) -> DataFrame:
     return faulty.select("file_id", "archive_year", "path", F.col("status").alias("reason"))
 
 
-def store_audit(warehouse: Warehouse, audit: DataFrame) -> DataFrame:
-    """Replace the audited years in the audit table, and bring the reject table in line with it."""
-    stored = warehouse.replace_partitions(FILE_AUDIT, clustered(audit, "archive_year"), "archive_year")
-    warehouse.replace(REJECTED_FILES, rejections(stored))
+def stored_file_id() -> Column:
+    """`file_id` as the audit tables hold it: as text, since each kind of source has its own kind of id."""
+    return F.col("file_id").cast("string")
+
+
+def store_audit(warehouse: Warehouse, audit: DataFrame, prefix: str = "", run: int | None = None) -> DataFrame:
+    """Add one run's verdicts to the audit table and its faulty files to the reject table.
+
+    `prefix` gives a job tables of its own, and `run` is by default the next free number. Returns
+    the run's verdicts as read back.
+    """
+    if run is None:
+        run = warehouse.last_number(prefix + FILE_AUDIT, "run_id") + 1
+    stored = warehouse.append(prefix + FILE_AUDIT, audit.withColumn("file_id", stored_file_id()), "run_id", run)
+    warehouse.append(prefix + REJECTED_FILES, rejections(stored), "run_id", run)
     return stored
 
 

@@ -10,7 +10,7 @@ from lotledger.functions.text import strip
 from lotledger.ingest import layout
 from lotledger.ingest.audit import judge_lines
 from lotledger.operators.joins import join_on
-from lotledger.sources.record_files import replaced_files
+from lotledger.sources.record_files import gathered_files
 from lotledger.sources.storage import materialize
 
 CONVERTED_FIELDS = ("processed_datetime", "postcode", "land_area_sqm", "contract_date", "settlement_date", "sale_price")
@@ -21,20 +21,10 @@ def conversion_errors(files: DataFrame) -> DataFrame:
 
     `example` is the least of the failed texts, as written.
     """
-    parsed = layout.ledger_columns()
-
-    def attempt(name: str) -> Column:
-        text = layout.raw(name)
-        return F.struct(F.lit(name).alias("field_name"), F.when(parsed[name].isNull(), text).alias("lost_text"))
-
-    attempts = F.when(F.col("is_kept"), F.array(*map(attempt, CONVERTED_FIELDS)))
-    per_file = (
-        judge_lines(files)
-        .select("file_id", "archive_year", "fault", attempts.alias("attempts"))
-        .select("file_id", "archive_year", "fault", F.inline_outer("attempts"))
-        .groupBy("file_id", "archive_year", "fault", "field_name", "lost_text")
-        .count()
-    )
+    kept = F.col("is_kept")
+    lost_texts = [F.when(kept & F.isnull(name), layout.field(name)).alias(name) for name in CONVERTED_FIELDS]
+    lines = layout.read_for_ledger(judge_lines(files))
+    per_file = lines.groupBy("file_id", "archive_year", "fault", "is_kept", *lost_texts).count()
     lost = strip("lost_text")
 
     def lines_where(condition: Column) -> Column:
@@ -42,7 +32,8 @@ def conversion_errors(files: DataFrame) -> DataFrame:
 
     return (
         _of_sound_files(per_file, files)
-        .dropna(subset="field_name")
+        .where("is_kept")
+        .unpivot(["archive_year", "count"], list(CONVERTED_FIELDS), "field_name", "lost_text")
         .groupBy("archive_year", "field_name")
         .agg(
             lines_where(lost == "").alias("blank"),
@@ -77,4 +68,4 @@ def description_filter(files: DataFrame) -> DataFrame:
 def _of_sound_files(tallies: DataFrame, files: DataFrame) -> DataFrame:
     """The tallies of the gathered files in which no tally has a `fault`."""
     checked = tallies.withColumn("faults", F.count("fault").over(Window.partitionBy("file_id")))
-    return checked.where("faults = 0").join(replaced_files(files), "file_id", "left_anti")
+    return checked.where("faults = 0").join(gathered_files(files), "file_id", "left_semi")

@@ -12,7 +12,8 @@ from lotledger.schemas import TIME_COLUMNS
 from lotledger.sources.csv_files import write_csv
 from lotledger.sources.warehouse import Warehouse, clustered
 
-LENIENT_AUDIT = "lenient_file_audit"
+LENIENT_FAULTS = (audit.BAD_ENCODING, audit.SHORT_RECORD)
+
 LENIENT_CSV = "lenient_sales_csv"
 UNIX_TIME_TABLE = "unix_time_sales"
 UNIX_TIME_CSV = "unix_time_sales_csv"
@@ -24,9 +25,9 @@ def export_lenient_csv(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     Odd numbers are kept here, so only bad encoding and short records reject a file.
     """
-    verdicts = warehouse.replace(LENIENT_AUDIT, audit.audit_delivery(files, [audit.BAD_ENCODING, audit.SHORT_RECORD]))
+    verdicts = audit.store_audit(warehouse, audit.audit_delivery(files, LENIENT_FAULTS), "lenient_")
     audit.log_audit(verdicts)
-    sales = parse_lines(accepted_lines(files, verdicts), layout.lenient_columns())
+    sales = parse_lines(accepted_lines(files, verdicts), layout.read_leniently)
     return write_csv(sales.drop("file_id"), warehouse.path(LENIENT_CSV), "archive_year")
 
 

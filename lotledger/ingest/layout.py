@@ -1,9 +1,12 @@
 """The layout of a sale line, and the two ways of reading one.
 
-A line is a list of fields joined by ';', without quoting. All functions here are expressions
-over a column `line`, or over the column `fields` that `with_fields` adds.
+A line is a list of fields joined by ';', without quoting. Everything here works on a column
+`line`. The tests on it never split the line, because Spark copies a filter's expressions to
+wherever it pushes the filter, and would split again for each of them.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,70 +36,71 @@ POSITIONS = {
     "property_category": 17,
     "property_description": 18,
 }
-SALE_FIELDS = max(POSITIONS.values()) + 1
 
 # The times that the ledger accepts, and the wider range of the lenient reading.
 LEDGER_TIMES = ("1989-12-31 00:00:00", "2262-04-11 00:00:00")
 LENIENT_TIMES = ("1677-09-22 00:00:00", "2262-04-11 23:59:00")
 
-
-def is_sale() -> Column:
-    """Whether `line` is a sale line."""
-    return F.substring_index(strip("line"), ";", 1) == SALE_RECORD
+Conversion = Callable[[Column], Column]
+TIME_FORMS = {"processed_datetime": compact_datetime, "contract_date": compact_date, "settlement_date": compact_date}
 
 
-def description() -> Column:
-    """The cleaned description of a complete sale line. It avoids a split, so it filters cheaply."""
-    return strip_upper(F.substring_index(F.substring_index("line", ";", SALE_FIELDS), ";", -1))
+def is_sale() -> Column:
+    """Whether `line` is a sale line. Only a line that does not start plainly is stripped to find out."""
+    plain = F.col("line").startswith(f"{SALE_RECORD};")
+    return plain | (F.substring_index(strip("line"), ";", 1) == SALE_RECORD)
 
 
-def is_kept() -> Column:
-    """Whether a line that is not cut short is a sale of a home or of vacant land."""
-    return is_sale() & description().isin(*KEPT_DESCRIPTIONS)
+def is_cut_short() -> Column:
+    """Whether `line` ends before the last field of a sale."""
+    return F.substring_index("line", ";", max(POSITIONS.values())) == F.col("line")
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the array `fields`."""
-    return lines.withColumn("fields", F.split("line", ";"))
+def field(name: str) -> Column:
+    """One field of a complete sale line, as written."""
+    return F.substring_index(F.substring_index("line", ";", POSITIONS[name] + 1), ";", -1)
 
 
-def raw(name: str) -> Column:
-    """The field of a sale column as written."""
-    return F.get("fields", POSITIONS[name])
+def description() -> Column:
+    """The cleaned description of a complete sale line."""
+    return strip_upper(field("property_description"))
 
 
-def _times(earliest: str, latest: str) -> dict[str, Column]:
-    return {
-        "processed_datetime": within(compact_datetime(raw("processed_datetime")), earliest, latest),
-        "contract_date": within(compact_date(raw("contract_date")), earliest, latest),
-        "settlement_date": within(compact_date(raw("settlement_date")), earliest, latest),
-    }
+def is_kept() -> Column:
+    """Whether a line that is not cut short is a sale of a home or of vacant land."""
+    return is_sale() & description().isin(*KEPT_DESCRIPTIONS)
 
 
-def ledger_columns() -> dict[str, Column]:
-    """The sale columns as the ledger wants them: stripped text, whole numbers, plausible times.
+def read_for_ledger(lines: DataFrame) -> DataFrame:
+    """Add the sale columns as the ledger wants them: stripped text, whole numbers, plausible times.
 
     What cannot be converted becomes null. A blank property id stays '', meaning unknown.
     """
-    typed = {
-        "property_id": strip(raw("property_id")),
-        "postcode": digits_or_null(raw("postcode")),
-        "land_area_sqm": whole_number(raw("land_area_sqm")),
-        "sale_price": whole_number(raw("sale_price")),
-        "property_description": strip_upper(raw("property_description")),
-        **_times(*LEDGER_TIMES),
+    conversions = {
+        **dict.fromkeys(POSITIONS, strip_to_null),
+        **dict.fromkeys(("land_area_sqm", "sale_price"), whole_number),
+        "property_id": strip,
+        "postcode": digits_or_null,
     }
-    return {name: typed[name] if name in typed else strip_to_null(raw(name)) for name in POSITIONS}
-
-
-def lenient_columns() -> dict[str, Column]:
-    """The sale columns for inspection: text as written, and numbers with their fractions."""
-    typed = {
-        "property_id": real_number(raw("property_id")),
-        "building_name": F.nullif(raw("building_name"), F.lit("")),
-        "land_area_sqm": real_number(raw("land_area_sqm")),
-        "sale_price": real_number(raw("sale_price")),
-        "property_description": strip_upper(raw("property_description")),
-        **_times(*LENIENT_TIMES),
+    return _read(lines, conversions, LEDGER_TIMES)
+
+
+def read_leniently(lines: DataFrame) -> DataFrame:
+    """Add the sale columns for inspection: text as written, and numbers with their fractions."""
+    conversions = {
+        **dict.fromkeys(POSITIONS, lambda text: text),
+        **dict.fromkeys(("property_id", "land_area_sqm", "sale_price"), real_number),
+        "building_name": lambda text: F.nullif(text, F.lit("")),
     }
-    return {name: typed[name] if name in typed else raw(name) for name in POSITIONS}
+    return _read(lines, conversions, LENIENT_TIMES)
+
+
+def _read(lines: DataFrame, conversions: Mapping[str, Conversion], valid_times: tuple[str, str]) -> DataFrame:
+    """Split, convert and bound in three projections, so that no value is computed twice."""
+    conversions = {**conversions, **TIME_FORMS, "property_description": strip_upper}
+    return (
+        lines.withColumn("_fields", F.split("line", ";"))
+        .withColumns({name: convert(F.get("_fields", POSITIONS[name])) for name, convert in conversions.items()})
+        .withColumns({name: within(F.col(name), *valid_times) for name in TIME_FORMS})
+        .drop("_fields")
+    )

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.keys import row_key
-from lotledger.operators.joins import fits_broadcast, join_on
+from lotledger.ingest.parse import landed_sales
+from lotledger.operators.joins import is_short, join_on, sift
 from lotledger.schemas import INT, KEYED_SALES, SALE_LEDGER, SALE_TYPES, TEXT, schema
-from lotledger.sources.storage import child_names
 from lotledger.sources.warehouse import Warehouse, clustered
 
 log = logging.getLogger(__name__)
@@ -38,9 +38,8 @@ def key_origins(keyed: DataFrame, ledger: DataFrame) -> DataFrame:
     small, as most loads are, the ledger's keys are sifted as they are read and barely shuffled.
     """
     known = ledger.select("unique_row_id", F.lit(True).alias("known"))
-    if fits_broadcast(keyed):
-        offered = F.broadcast(keyed.select(F.xxhash64("unique_row_id").alias("_hash")))
-        known = known.join(offered, F.xxhash64("unique_row_id") == F.col("_hash"), "left_semi")
+    if is_short(keyed):
+        known = sift(known, keyed.select("unique_row_id"), short=True)
     return (
         keyed.select("unique_row_id", "archive_year", F.lit(False).alias("known"))
         .unionByName(known, allowMissingColumns=True)
@@ -79,30 +78,35 @@ class Ledger:
         """The current rows in the 18 ledger columns."""
         return self.stored().select(*SALE_LEDGER.names)
 
+    def loads(self, after: int, through: int) -> DataFrame:
+        """The rows that a span of loads inserted, in the 18 ledger columns."""
+        return self.stored().where(F.col("load_id").between(after + 1, through)).select(*SALE_LEDGER.names)
+
     def last_load(self) -> int:
         """The number of the latest load that inserted rows; 0 for an empty ledger."""
-        names = child_names(self.warehouse.spark, self.warehouse.path(LEDGER_TABLE))
-        return max((int(name.removeprefix("load_id=")) for name in names if name.startswith("load_id=")), default=0)
+        return self.warehouse.last_number(LEDGER_TABLE, "load_id")
 
     def start_from(self, rows: DataFrame) -> None:
         """Take over an existing ledger with its keys as they are, unless this one has rows already."""
         if not self.last_load():
             self._append(rows.withColumn("archive_year", F.lit(None).cast("int")))
 
-    def merge(self, sales: DataFrame, years: Sequence[int] | None = None) -> None:
+    def merge(self, sales: DataFrame) -> None:
         """Key yearly sales, replace those years' keyed batches, and insert the unmatched rows.
 
-        Nothing is updated or deleted, and merging a batch again adds nothing. `years` narrows
-        the merge; by default it takes every year of `sales`.
+        Nothing is updated or deleted, and merging a batch again adds nothing.
         """
-        if years is None:
-            years = archive_years(sales)
+        self._merge(clustered(sales, "archive_year"), archive_years(sales))
+
+    def merge_landed(self, years: Sequence[int]) -> None:
+        """Like `merge`, for the warehouse's own yearly datasets, which are keyed without a shuffle."""
+        self._merge(landed_sales(self.warehouse), years)
+
+    def _merge(self, sales: DataFrame, years: Sequence[int]) -> None:
         chosen = F.col("archive_year").isin(list(years))
-        batches = with_row_keys(clustered(sales.where(chosen), "archive_year"))
-        keyed = self.warehouse.replace_partitions(KEYED_TABLE, batches, "archive_year").where(chosen)
-        self._append(unmatched_rows(keyed, self.stored()))
+        keyed = self.warehouse.replace_partitions(KEYED_TABLE, with_row_keys(sales.where(chosen)), "archive_year")
+        self._append(unmatched_rows(keyed.where(chosen), self.stored()))
         log.info("Merged %d yearly batches; the ledger is at load %d", len(years), self.last_load())
 
     def _append(self, rows: DataFrame) -> None:
-        load = rows.withColumn("load_id", F.lit(self.last_load() + 1)).select(*STORED_LEDGER.names)
-        self.warehouse.replace_partitions(LEDGER_TABLE, load, "load_id")
+        self.warehouse.append(LEDGER_TABLE, rows.select(*SALE_LEDGER.names, "archive_year"), "load_id")

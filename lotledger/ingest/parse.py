@@ -1,37 +1,36 @@
 """Turning record files into typed sales, and landing them as one Parquet dataset per year."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.ingest import audit, layout
 from lotledger.operators.joins import without_keys
 from lotledger.schemas import YEARLY_SALES
 from lotledger.sources.record_files import file_lines
-from lotledger.sources.storage import materialize, scratch_folder
 from lotledger.sources.warehouse import Warehouse, clustered
 
 YEARLY_TABLE = "yearly_sales"
 
 # A longer file is parsed by several tasks.
-LINES_PER_BLOCK = 100_000
+LINES_PER_BLOCK = 20_000
 
 
 def accepted_lines(files: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The kept lines of the files that are 'ok' in `verdicts`, a stored audit of `files`."""
-    skipped = verdicts.where(F.col("status") != audit.OK).select("file_id")
-    return file_lines(without_keys(files, skipped)).where(layout.is_kept())
+    """The kept lines of the files that are 'ok' in `verdicts`, their audit as `store_audit` returns it."""
+    skipped = verdicts.where(F.col("status") != audit.OK).select(F.col("file_id").alias("_audited_as"))
+    accepted = without_keys(files.withColumn("_audited_as", audit.stored_file_id()), skipped)
+    return file_lines(accepted.drop("_audited_as")).where(layout.is_kept())
 
 
-def parse_lines(lines: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+def parse_lines(lines: DataFrame, read: Callable[[DataFrame], DataFrame] = layout.read_for_ledger) -> DataFrame:
     """Kept lines as sales with their `file_id` and `archive_year`, arranged for writing by year.
 
     The one shuffle comes before the parsing, so it also evens out the work of long files.
     """
     blocks = lines.withColumn("_block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
-    arranged = layout.with_fields(blocks.hint("rebalance", "archive_year", "_block"))
-    return arranged.select("file_id", "archive_year", *[value.alias(name) for name, value in columns.items()])
+    return read(blocks.hint("rebalance", "archive_year", "_block")).select("file_id", *YEARLY_SALES.names)
 
 
 def land_files(warehouse: Warehouse, files: DataFrame) -> list[int]:
@@ -41,18 +40,15 @@ def land_files(warehouse: Warehouse, files: DataFrame) -> list[int]:
     written.
     """
     warehouse.create(YEARLY_TABLE, YEARLY_SALES, "archive_year")
-    with scratch_folder(warehouse.spark) as scratch:
-        verdicts = materialize(audit.audit_delivery(files), scratch)
-        audit.store_audit(warehouse, verdicts)
-        sales = parse_lines(accepted_lines(files, verdicts), layout.ledger_columns())
-        warehouse.replace_partitions(YEARLY_TABLE, sales, "archive_year")
-        return audit.log_audit(verdicts)
+    verdicts = audit.store_audit(warehouse, audit.audit_delivery(files))
+    warehouse.replace_partitions(YEARLY_TABLE, parse_lines(accepted_lines(files, verdicts)), "archive_year")
+    return audit.log_audit(verdicts)
 
 
-def land_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
-    """Replace the datasets of the years in sales that are parsed already; return all years."""
+def land_sales(warehouse: Warehouse, sales: DataFrame) -> None:
+    """Replace the datasets of the years in sales that are parsed already."""
     rows = clustered(sales.select(*YEARLY_SALES.names), "archive_year")
-    return warehouse.replace_partitions(YEARLY_TABLE, rows, "archive_year")
+    warehouse.replace_partitions(YEARLY_TABLE, rows, "archive_year")
 
 
 def landed_sales(warehouse: Warehouse) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.ingest import layout
 from lotledger.ingest.audit import judge_lines
 from lotledger.ingest.parse import parse_lines
 from lotledger.operators.joins import join_on, without_keys
@@ -30,7 +29,7 @@ def load_by_line(warehouse: Warehouse, files: DataFrame) -> DataFrame:
             F.col("line").cast("binary").alias("raw_bytes"),
         )
         quarantined = warehouse.replace(QUARANTINED_LINES, faulty)
-        sound = parse_lines(lines.where("is_kept AND fault IS NULL"), layout.ledger_columns())
+        sound = parse_lines(lines.where("is_kept AND fault IS NULL"))
         salvaged = warehouse.replace(SALVAGED_SALES, sound, "archive_year")
     per_file = salvaged.groupBy("file_id").agg(F.count("*").alias("salvaged_rows"))
     return join_on(quarantined.drop("raw_bytes"), per_file, ["file_id"]).fillna({"salvaged_rows": 0})

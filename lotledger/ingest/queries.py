@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotledger.data_folder import opened_ledger
 from lotledger.ingest import audit, diagnostics, exports, parse, quarantine, unpacking
 from lotledger.ingest.reconciliation import reconcile_load
+from lotledger.plans.ingest import ingest_sales
 from lotledger.schemas import INT, LONG, SALE_TYPES, YEARLY_SALES, schema
 from lotledger.sources.record_files import gather
 from lotledger.sources.tables import read_table
@@ -25,8 +26,9 @@ def record_file_gather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of each gathered file, with its rows before and after parsing."""
-    verdicts = audit.audit_delivery(read_table(spark, data_dir, "record_files"))
-    return audit.store_audit(Warehouse.temporary(spark), verdicts).where(F.col("status") != audit.REPLACED)
+    files = read_table(spark, data_dir, "record_files")
+    verdicts = audit.store_audit(Warehouse.temporary(spark), audit.audit_delivery(files))
+    return verdicts.where(F.col("status") != audit.REPLACED).withColumn("file_id", F.col("file_id").cast("long"))
 
 
 def parse_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's row counts on the way from its dataset through its keyed batch to the ledger."""
     ledger = opened_ledger(spark, data_dir)
     opening = ledger.last_load()
-    ledger.merge(parse.land_sales(ledger.warehouse, read_table(spark, data_dir, "yearly_sales")))
+    ingest_sales(ledger.warehouse, read_table(spark, data_dir, "yearly_sales"))
     return reconcile_load(ledger, opening)
 
 

@@ -37,11 +37,11 @@ def expand_archives(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
 def land_archives(warehouse: Warehouse, archives: DataFrame) -> list[int]:
     """Unpack archives and land their record files. Returns the years written.
 
-    The damaged archives of this run are listed in a table. The unpacked files are not kept.
+    Damaged archives are added to a table. The unpacked files are not kept.
     """
     with scratch_folder(warehouse.spark) as scratch:
         entries = materialize(unpack(archives).where(is_record_file() | (F.col("kind") == unzip.UNREADABLE)), scratch)
-        damaged = warehouse.replace(UNREADABLE_ARCHIVES, unreadable_archives(entries)).count()
-        if damaged:
+        listed = unreadable_archives(entries).withColumn("archive_id", F.col("archive_id").cast("string"))
+        if damaged := warehouse.append(UNREADABLE_ARCHIVES, listed, "run_id").count():
             log.warning("%d archives are unreadable; see %s", damaged, warehouse.path(UNREADABLE_ARCHIVES))
         return land_files(warehouse, intact_files(entries))

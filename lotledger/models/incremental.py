@@ -1,59 +1,55 @@
 """Keeping stored models up to date with the ledger, at the cost of what a load touched.
 
-Each model remembers the last ledger load that it reflects, and does so only after its rows are
-stored. A refresh that was cut off is simply done again. The first refresh builds the model.
+A model's revisions are numbered like the ledger loads that they reflect, so the rows and the
+record of progress appear together, and a refresh that was cut off is simply done again. The
+first refresh builds the model.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.calendar import contract_year
 from lotledger.ingest.ledger import Ledger
 from lotledger.models.properties import DESCRIPTION, has_property_id, latest_sales
 from lotledger.models.staging import SALE_KEY, current_versions, stage_sales, staged_columns
-from lotledger.operators.joins import with_keys
-from lotledger.operators.upsert import upsert
-from lotledger.schemas import DATE, INT, STAGED_TYPES, TEXT, schema
+from lotledger.operators.joins import is_short, sift
+from lotledger.operators.upsert import KeyedTable
+from lotledger.schemas import DATE, INT, SALE_TYPES, STAGED_COLUMNS, STAGED_TYPES, TEXT, schema
 from lotledger.sources.warehouse import Warehouse
 
-LIVE_STAGING = "live_stage_sales"
-LIVE_PROPERTIES = "live_dim_property"
-APPLIED_LOADS = "applied_loads"
-
-PROPERTY_BUCKETS = 16
+# Cleaning loses case and white space, which tell sales apart, so the key is also stored as published.
+PUBLISHED_KEY = {f"published_{name}": name for name in SALE_KEY}
+STORED_SALE = schema(**STAGED_TYPES, **{stored: SALE_TYPES[name] for stored, name in PUBLISHED_KEY.items()})
 STORED_PROPERTY = schema(
-    property_id=TEXT, **dict.fromkeys(DESCRIPTION, TEXT), last_sold=DATE, inserted_in=INT, updated_in=INT, bucket=INT
+    property_id=TEXT, **dict.fromkeys(DESCRIPTION, TEXT), last_sold=DATE, inserted_in=INT, updated_in=INT
 )
 
 
-def applied_load(warehouse: Warehouse, model: str) -> int:
-    """The last ledger load that a stored model reflects; 0 if it has not been built."""
-    if not warehouse.has(APPLIED_LOADS):
-        return 0
-    mark = warehouse.read(APPLIED_LOADS, schema(load_id=INT, model=TEXT)).where(F.col("model") == model).first()
-    return mark.load_id if mark else 0
+def live_staging(warehouse: Warehouse) -> KeyedTable:
+    """The table that `refresh_staging` keeps."""
+    return KeyedTable(warehouse, "live_stage_sales", STORED_SALE, list(PUBLISHED_KEY))
+
+
+def live_properties(warehouse: Warehouse) -> KeyedTable:
+    """The table that `refresh_properties` keeps."""
+    return KeyedTable(warehouse, "live_dim_property", STORED_PROPERTY, ["property_id"])
 
 
 def refresh_staging(ledger: Ledger) -> DataFrame:
     """Bring the stored staged sales up to date, and return them; they equal a full rebuild.
 
     Only the sales that new rows belong to are staged again, from all their ledger rows, and only
-    their contract years are rewritten.
+    they are written.
     """
-
-    def apply(rows: DataFrame, applied: int, _latest: int) -> None:
+    table = live_staging(ledger.warehouse)
+    applied, latest = table.last_revision(), ledger.last_load()
+    if latest > applied:
+        rows = ledger.loads(0, latest)
         if applied:
-            rows = with_keys(rows, rows.where(F.col("load_id") > applied).select(*SALE_KEY))
-        # Cleaning loses case and white space, which tell sales apart, so the raw key is stored too.
-        changes = current_versions(rows).select(
-            *staged_columns(), F.struct(*SALE_KEY).alias("sale_key"), contract_year("contract_year")
-        )
-        upsert(ledger.warehouse, LIVE_STAGING, changes, ["sale_key"], "contract_year")
-
-    _catch_up(ledger, LIVE_STAGING, apply)
-    return ledger.warehouse.read(LIVE_STAGING, schema(**STAGED_TYPES))
+            arrived = ledger.loads(applied, latest)
+            rows = sift(rows, arrived.select(*SALE_KEY), is_short(arrived))
+        published = [F.col(name).alias(stored) for stored, name in PUBLISHED_KEY.items()]
+        table.upsert(current_versions(rows).select(*staged_columns(), *published), latest)
+    return table.rows().select(*STAGED_COLUMNS)
 
 
 def refresh_properties(ledger: Ledger) -> DataFrame:
@@ -63,26 +59,19 @@ def refresh_properties(ledger: Ledger) -> DataFrame:
     `updated_in`. Only a property's latest day among the new rows can matter, so only that day is
     staged again, not the whole history of a vast estate.
     """
-    warehouse = ledger.warehouse
-
-    def apply(rows: DataFrame, applied: int, latest: int) -> None:
-        if applied:
-            rows = rows.where(has_property_id()).withColumn("day", F.to_date("contract_date"))
-            new_days = rows.where(F.col("load_id") > applied).groupBy("property_id").agg(F.max("day").alias("day"))
-            rows = with_keys(rows, new_days)
-        offered = latest_sales(stage_sales(rows)).select(
-            "property_id",
-            *DESCRIPTION,
-            F.col("contract_date").alias("last_sold"),
-            F.lit(latest).alias("inserted_in"),
-            F.lit(latest).alias("updated_in"),
-            F.pmod(F.hash("property_id"), PROPERTY_BUCKETS).alias("bucket"),
-        )
-        changes = _news(offered, warehouse.read(LIVE_PROPERTIES, STORED_PROPERTY)) if applied else offered
-        upsert(warehouse, LIVE_PROPERTIES, changes, ["property_id"], "bucket")
-
-    _catch_up(ledger, LIVE_PROPERTIES, apply)
-    return warehouse.read(LIVE_PROPERTIES, STORED_PROPERTY)
+    table = live_properties(ledger.warehouse)
+    applied, latest = table.last_revision(), ledger.last_load()
+    if latest > applied > 0:
+        day = F.to_date("contract_date")
+        arrived = ledger.loads(applied, latest)
+        short = is_short(arrived)
+        new_days = arrived.where(has_property_id()).groupBy("property_id").agg(F.max(day).alias("day"))
+        offered = _described(sift(ledger.loads(0, latest).withColumn("day", day), new_days, short), latest)
+        stored = sift(table.rows(), arrived.select("property_id"), short) if short else table.rows()
+        table.upsert(_news(offered, stored), latest)
+    elif latest > applied:
+        table.upsert(_described(ledger.loads(0, latest), latest), latest)
+    return table.rows()
 
 
 def property_changes(properties: DataFrame, after_load: int) -> DataFrame:
@@ -95,14 +84,15 @@ def property_changes(properties: DataFrame, after_load: int) -> DataFrame:
     return properties.select("property_id", *DESCRIPTION, change.alias("change_type"))
 
 
-def _catch_up(ledger: Ledger, model: str, apply: Callable[[DataFrame, int, int], None]) -> None:
-    """Call `apply` with the ledger's rows and the applied and latest loads, unless nothing is new."""
-    warehouse = ledger.warehouse
-    applied, latest = applied_load(warehouse, model), ledger.last_load()
-    if latest > applied or not warehouse.has(model):
-        apply(ledger.stored().where(F.col("load_id") <= latest), applied, latest)
-        mark = warehouse.spark.range(1, numPartitions=1).select(F.lit(latest).alias("load_id"))
-        warehouse.replace_partitions(APPLIED_LOADS, mark.withColumn("model", F.lit(model)), "model")
+def _described(ledger_rows: DataFrame, load: int) -> DataFrame:
+    """The properties of some ledger rows, as if they were all new in `load`."""
+    return latest_sales(stage_sales(ledger_rows)).select(
+        "property_id",
+        *DESCRIPTION,
+        F.col("contract_date").alias("last_sold"),
+        F.lit(load).alias("inserted_in"),
+        F.lit(load).alias("updated_in"),
+    )
 
 
 def _news(offered: DataFrame, stored: DataFrame) -> DataFrame:

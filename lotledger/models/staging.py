@@ -20,6 +20,19 @@ CORRECTABLE = ("sale_price", "street_name")
 VERSION_KEY = (*SALE_KEY, *CORRECTABLE)
 DESCRIPTIVE = tuple(name for name in SALE_LEDGER.names if name not in (*VERSION_KEY, "processed_datetime"))
 
+# The staged columns that come from no descriptive column.
+TERMS = (
+    "property_id",
+    "processed_datetime",
+    "contract_date",
+    "settlement_date",
+    "unit_number",
+    "street_number",
+    "street_name",
+    "suburb",
+    "sale_price",
+)
+
 
 def version_rank() -> Column:
     """A struct whose least value within a sale belongs to the sale's current version.
@@ -32,10 +45,19 @@ def version_rank() -> Column:
     return F.struct(published.isNull().alias("undated"), age.alias("age"), *CORRECTABLE, published)
 
 
+def _hashed(ledger: DataFrame) -> DataFrame:
+    """Sorting by a hash first keeps comparisons short where many sales share a property id."""
+    return ledger.withColumn("_sale_hash", F.xxhash64(*SALE_KEY))
+
+
+def _latest(hashed: DataFrame) -> DataFrame:
+    order = [F.desc_nulls_last("processed_datetime"), *CORRECTABLE]
+    return first_per_group(hashed, ["_sale_hash", *SALE_KEY], order).select(*SALE_LEDGER.names)
+
+
 def _versions(ledger: DataFrame) -> DataFrame:
-    # Sorting by a hash first keeps comparisons short where many sales share a property id.
-    hashed = ledger.withColumn("_sale_hash", F.xxhash64(*SALE_KEY))
-    return hashed.groupBy("_sale_hash", *VERSION_KEY).agg(
+    copies = _hashed(ledger).groupBy("_sale_hash", *VERSION_KEY)
+    return copies.agg(
         F.max("processed_datetime").alias("processed_datetime"),
         *[F.min(name).alias(name) for name in DESCRIPTIVE],
         F.count("*").alias("copies"),
@@ -53,8 +75,7 @@ def collapse_repeats(ledger: DataFrame) -> DataFrame:
 
 def current_versions(ledger: DataFrame) -> DataFrame:
     """One ledger row per sale: its current version, in the order of `version_rank`."""
-    order = [F.desc_nulls_last("processed_datetime"), *CORRECTABLE]
-    return first_per_group(_versions(ledger), ["_sale_hash", *SALE_KEY], order).drop("_sale_hash", "copies")
+    return _latest(_versions(ledger))
 
 
 def staged_columns() -> list[Column]:
@@ -87,3 +108,8 @@ def staged_columns() -> list[Column]:
 def stage_sales(ledger: DataFrame) -> DataFrame:
     """One clean, classified row per sale of the ledger."""
     return current_versions(ledger).select(*staged_columns())
+
+
+def stage_terms(ledger: DataFrame) -> DataFrame:
+    """The `TERMS` of `stage_sales`. A sale's latest row has them all, so one shuffle is enough."""
+    return _latest(_hashed(ledger)).select(*staged_columns()).select(*TERMS)

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most rows of a narrow key list that are sent to every executor.
-BROADCAST_KEYS = 1_000_000
+# The most that is sent to every executor, and what a field takes there besides its text.
+BROADCAST_BYTES = 32 * 2**20
+FIELD_BYTES = 16
 
 
 def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -21,16 +22,30 @@ def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     return rows.withColumn("_key", packed).join(lookup.withColumn("_key", packed).drop(*keys), "_key", how).drop("_key")
 
 
-def fits_broadcast(keys: DataFrame) -> bool:
-    """Whether a narrow key list is short enough to broadcast. It is counted, so pass stored rows."""
-    return keys.count() <= BROADCAST_KEYS
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is not listed. Bulky rows stay where they are unless the list is large.
 
+    The list is measured first, so pass stored rows.
+    """
+    row_bytes = F.octet_length(F.struct(*keys.columns).cast("string")) + FIELD_BYTES * len(keys.columns)
+    (size,) = keys.agg(F.sum(row_bytes)).first()
+    if size is None:
+        return rows
+    return join_on(rows, F.broadcast(keys) if size <= BROADCAST_BYTES else keys, keys.columns, "left_anti")
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is not listed. For bulky rows: they are shuffled only if the list is long."""
-    return join_on(rows, F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_anti")
 
+def is_short(keys: DataFrame) -> bool:
+    """Whether one hash for each of these rows fits a broadcast. They are counted, so pass stored rows."""
+    return keys.count() * FIELD_BYTES <= BROADCAST_BYTES
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is listed. For many rows: they are shuffled only if the list is long."""
-    return join_on(rows, F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
+
+def sift(rows: DataFrame, keys: DataFrame, short: bool) -> DataFrame:
+    """All rows whose key is listed, and the rare others whose key has the same 64-bit hash.
+
+    Only hashes of the list travel. If it `is_short`, they are broadcast and no row is shuffled.
+    """
+    key_hash = F.xxhash64(*keys.columns).alias("_hash")
+    marked, hashes = rows.select("*", key_hash), keys.select(key_hash)
+    if short:
+        return marked.join(F.broadcast(hashes), "_hash", "left_semi").drop("_hash")
+    return join_on(marked, hashes.distinct(), ["_hash"], "left_semi").drop("_hash")

@@ -1,30 +1,82 @@
-"""Inserting and updating rows of a partitioned Parquet table."""
+"""Upserts into Parquet that cost only what they change.
+
+A Parquet file cannot be updated, and scattered corrections would touch nearly every file of a
+table. So an upsert is appended as a numbered revision, and a reader takes each key from the
+latest revision that has it. Nothing is rewritten in place, so a write that is cut off loses nothing.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from lotledger.operators.joins import without_keys
+from lotledger.operators.picks import first_per_group
+from lotledger.sources.warehouse import Warehouse
+
+REVISION = "revision"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per key, stored as the tables NAME_snapshots and NAME_changes."""
+
+    warehouse: Warehouse
+    name: str
+    schema: StructType
+    keys: Sequence[str]
+
+    def last_revision(self) -> int:
+        """The number of the latest upsert that had rows; 0 for an empty table."""
+        return max(self.warehouse.last_number(table, REVISION) for table in (self._snapshots, self._changes))
+
+    def rows(self) -> DataFrame:
+        """The latest snapshot with the changes since then applied."""
+        base, pending = self._state()
+        snapshot = self._read(self._snapshots, [base]).drop(REVISION)
+        if not pending:
+            return snapshot
+        changes = self._read(self._changes, pending)
+        newest = changes if len(pending) == 1 else first_per_group(changes, self.keys, [F.desc(REVISION)])
+        return without_keys(snapshot, changes.select(*self.keys)).unionByName(newest.drop(REVISION))
+
+    def upsert(self, changes: DataFrame, revision: int) -> None:
+        """Store `changes`, one row per key, in place of the rows with their keys.
+
+        Revisions ascend from 1, and the latest may be given again. Once the changes outweigh the
+        snapshot, a new one is taken, so the work of taking them stays in proportion to the changes.
+        """
+        base, _ = self._state()
+        table = self._changes if base else self._snapshots
+        self.warehouse.append(table, changes.select(*self.schema.names), REVISION, revision)
+        base, pending = self._state()
+        if self._size(self._changes, pending) > self._size(self._snapshots, [base] if base else []):
+            self.compact()
+
+    def compact(self) -> None:
+        """Take a snapshot, after which reading needs no join and earlier revisions are never read."""
+        _, pending = self._state()
+        if pending:
+            self.warehouse.append(self._snapshots, self.rows(), REVISION, pending[-1])
+
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.name}_snapshots"
+
+    @property
+    def _changes(self) -> str:
+        return f"{self.name}_changes"
+
+    def _state(self) -> tuple[int, list[int]]:
+        """The revision of the latest snapshot, and those that came after it."""
+        base = self.warehouse.last_number(self._snapshots, REVISION)
+        return base, [number for number in self.warehouse.numbers(self._changes, REVISION) if number > base]
+
+    def _read(self, table: str, revisions: Sequence[int]) -> DataFrame:
+        stored = StructType([*self.schema, StructField(REVISION, IntegerType())])
+        return self.warehouse.read(table, stored).where(F.col(REVISION).isin(revisions))
 
-from lotledger.operators.joins import join_on
-from lotledger.sources.storage import materialize, scratch_folder
-from lotledger.sources.warehouse import Warehouse, clustered
-
-
-def upsert(warehouse: Warehouse, table: str, changes: DataFrame, keys: Sequence[str], partition: str) -> None:
-    """Store `changes` in place of the rows that have their keys. Doing it twice changes nothing.
-
-    Only the partitions that hold a change are read and rewritten, so a row's partition must
-    follow from its keys.
-    """
-    if not warehouse.has(table):
-        warehouse.replace_partitions(table, clustered(changes, partition), partition)
-        return
-    with scratch_folder(warehouse.spark) as scratch:
-        changes = materialize(changes, scratch)
-        touched = [row[partition] for row in changes.select(partition).distinct().collect()]
-        if not touched:
-            return
-        is_touched = F.col(partition).isin(touched) | (F.col(partition).isNull() & F.lit(None in touched))
-        stored = warehouse.read(table, changes.schema).where(is_touched)
-        rows = join_on(stored, changes.select(*keys), keys, "left_anti").unionByName(changes)
-        warehouse.replace_partitions(table, clustered(rows, partition), partition)
+    def _size(self, table: str, revisions: Sequence[int]) -> int:
+        return sum(self.warehouse.partition_bytes(table, REVISION, number) for number in revisions)

@@ -1,43 +1,74 @@
-"""The load of yearly archives into the ledger."""
+"""The load of yearly deliveries into the ledger."""
+
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.ingest.ledger import Ledger, archive_years
-from lotledger.ingest.parse import land_files, land_sales, landed_sales
+from lotledger.ingest.parse import land_files, land_sales
 from lotledger.ingest.unpacking import land_archives
+from lotledger.schemas import LONG, schema
+from lotledger.sources.tables import literal_table
 from lotledger.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 YearRange = tuple[int, int] | None
 
+# One row for each time that a year's archives went all the way into the ledger.
+FINISHED_YEARS = "finished_years"
+FINISHED_YEAR = schema(archive_year=LONG, fingerprint=LONG, run_id=LONG)
 
-def ingest_archives(warehouse: Warehouse, archives: DataFrame, years: YearRange = None) -> Ledger:
+
+def ingest_archives(warehouse: Warehouse, archives: DataFrame, years: YearRange = None, redo: bool = False) -> Ledger:
     """Unpack, gather, audit and parse archives, land each year, and merge the years into the ledger.
 
     `years` is the first and last archive year to load; by default all are. Damaged archives and
     faulty files are recorded and skipped. Every step replaces its own output or inserts only
-    what is missing, so after a stop at any point the same call finishes the load.
+    what is missing, so after a stop at any point the same call finishes the load. A year that
+    was finished from the very same archives is left alone, unless `redo` is set.
     """
-    return _merge_landed(warehouse, land_archives(warehouse, _within(archives, years)))
+    ledger = Ledger(warehouse)
+    delivered = _fingerprints(_within(archives, years))
+    finished = {} if redo else _finished(warehouse)
+    due = sorted(year for year, fingerprint in delivered.items() if finished.get(year) != fingerprint)
+    log.info("%d archive years delivered, %d of them to load", len(delivered), len(due))
+    if due:
+        ledger.merge_landed(land_archives(warehouse, archives.where(F.col("archive_year").isin(due))))
+        receipts = [{"archive_year": year, "fingerprint": delivered[year]} for year in due]
+        warehouse.append(FINISHED_YEARS, literal_table(warehouse.spark, receipts).coalesce(1), "run_id")
+    return ledger
 
 
 def ingest_files(warehouse: Warehouse, files: DataFrame, years: YearRange = None) -> Ledger:
-    """Like `ingest_archives`, for record files that are unpacked already."""
-    return _merge_landed(warehouse, land_files(warehouse, _within(files, years)))
+    """Land and merge record files that are unpacked already. Doing it again adds nothing."""
+    ledger = Ledger(warehouse)
+    ledger.merge_landed(land_files(warehouse, _within(files, years)))
+    return ledger
 
 
 def ingest_sales(warehouse: Warehouse, sales: DataFrame, years: YearRange = None) -> Ledger:
-    """Like `ingest_archives`, for yearly sales that are parsed already."""
+    """Land and merge yearly sales that are parsed already. Doing it again adds nothing."""
     sales = _within(sales, years)
     land_sales(warehouse, sales)
-    return _merge_landed(warehouse, archive_years(sales))
+    ledger = Ledger(warehouse)
+    ledger.merge_landed(archive_years(sales))
+    return ledger
 
 
 def _within(delivery: DataFrame, years: YearRange) -> DataFrame:
     return delivery.where(F.col("archive_year").between(*years)) if years else delivery
 
 
-def _merge_landed(warehouse: Warehouse, years: list[int]) -> Ledger:
-    ledger = Ledger(warehouse)
-    ledger.merge(landed_sales(warehouse), years)
-    return ledger
+def _fingerprints(archives: DataFrame) -> dict[int, int]:
+    """Per year, a hash that changes when an archive is added, withdrawn or altered."""
+    return dict(archives.groupBy("archive_year").agg(F.bit_xor(F.xxhash64("archive_id", "content"))).collect())
+
+
+def _finished(warehouse: Warehouse) -> dict[int, int]:
+    """Per year, the fingerprint of the archives that it was last loaded from."""
+    if not warehouse.has(FINISHED_YEARS):
+        return {}
+    receipts = warehouse.read(FINISHED_YEARS, FINISHED_YEAR)
+    return dict(receipts.groupBy("archive_year").agg(F.max_by("fingerprint", "run_id")).collect())

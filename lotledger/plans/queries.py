@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lotledger.data_folder import opened_ledger
 from lotledger.ingest.ledger import archive_years
-from lotledger.ingest.parse import landed_sales
 from lotledger.ingest.unpacking import land_archives
 from lotledger.plans.build import archives_to_report, build_models
 from lotledger.plans.ingest import ingest_archives
@@ -28,8 +27,8 @@ def annual_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = read_table(spark, data_dir, "sale_archives")
     years = archive_years(archives)
     half = len(years) // 2
-    land_archives(warehouse, archives.where(F.col("archive_year").isin(years[: half + 1])))
-    ledger.merge(landed_sales(warehouse), years[:half])
+    ingest_archives(warehouse, archives.where(F.col("archive_year").isin(years[:half])))
+    land_archives(warehouse, archives.where(F.col("archive_year").isin(years[half : half + 1])))
 
     finished = ingest_archives(warehouse, archives).stored()
     return finished.groupBy("unique_row_id").agg(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.data_folder import staged, staged_and_kept
+from lotledger.data_folder import staged, staged_and_kept, staged_terms
 from lotledger.models import publish
 from lotledger.models.calendar import dim_dates
 from lotledger.models.geography import dim_location
@@ -50,7 +50,7 @@ def classification_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_sale_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every property and contract date that still has several sales after staging."""
-    return staged_reports.duplicate_groups(staged(spark, data_dir))
+    return staged_reports.duplicate_groups(staged_terms(spark, data_dir))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column operation takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds artifacts, and without class loaders of their own, sessions share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

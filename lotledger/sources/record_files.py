@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotledger.operators.joins import join_on
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-LINE_END = r"\r\n|\r|\n"
+NAMESAKES = ("archive_year", "file_name")
 
 
 def read_record_folder(spark: SparkSession, folder: str, year: int) -> DataFrame:
@@ -29,33 +29,46 @@ def gather(files: DataFrame) -> DataFrame:
 
     A year keeps one file per name, wherever it lies: that with the greatest path, then id.
     """
-    named = files.where(is_record_file()).withColumn("file_name", F.substring_index("path", "/", -1))
-    namesakes = ["archive_year", "file_name"]
-    kept = named.groupBy(*namesakes).agg(F.max(F.struct("path", "file_id"))["file_id"].alias("gathered_file_id"))
-    return join_on(named, kept, namesakes).withColumn("gathered", F.col("file_id") == F.col("gathered_file_id"))
+    placed = join_on(_named(files), _kept_per_name(files), NAMESAKES)
+    return placed.withColumn("gathered", F.col("file_id") == F.col("gathered_file_id"))
+
+
+def gathered_files(files: DataFrame) -> DataFrame:
+    """The `file_id` of each record file that stands for its name. No content is read."""
+    return _kept_per_name(files).select(F.col("gathered_file_id").alias("file_id"))
 
 
 def replaced_files(files: DataFrame) -> DataFrame:
-    """The `file_id` of each record file that gives way to a namesake."""
+    """The `file_id` of each record file that gives way to a namesake. No content is read."""
     return gather(files).where("NOT gathered").select("file_id")
 
 
 def file_lines(files: DataFrame) -> DataFrame:
     """One row per line of the record files, with its `line_no` from 1; an empty file has one line.
 
-    `line` keeps the file's bytes, also where they are not valid UTF-8.
+    Lines end at LF, CRLF or CR. `line` keeps the file's bytes, also where they are not valid UTF-8.
     """
-    content = F.col("content")
     owner = [name for name in files.columns if name != "content"]
+    lines = files.where(is_record_file()).select(*owner, F.posexplode(_lines(F.col("content"))).alias("index", "line"))
+    return lines.select(*owner, (F.col("index") + 1).cast("long").alias("line_no"), "line")
+
+
+def _lines(content: Column) -> Column:
     unmarked = F.substr(content, F.lit(len(BYTE_ORDER_MARK) + 1))
-    checked = files.where(is_record_file()).select(
-        *owner,
-        F.when(F.startswith(content, F.lit(BYTE_ORDER_MARK)), unmarked).otherwise(content).alias("content"),
-        F.is_valid_utf8(content.cast("string")).alias("_utf8"),
-    )
+    text = F.when(F.startswith(content, F.lit(BYTE_ORDER_MARK)), unmarked).otherwise(content).cast("string")
+    # Two plain replacements and a split at one character are several times faster than a pattern.
+    text = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     # Splitting replaces invalid bytes. Latin-1 has a character for every byte and carries them through.
-    utf8 = F.col("_utf8")
-    text = F.when(utf8, content.cast("string")).otherwise(F.decode(content, "ISO-8859-1"))
-    line = F.when(utf8, F.col("_text")).otherwise(F.encode("_text", "ISO-8859-1").cast("string"))
-    pieces = checked.select(*owner, utf8, F.posexplode(F.split(text, LINE_END)).alias("_index", "_text"))
-    return pieces.select(*owner, (F.col("_index") + 1).cast("long").alias("line_no"), line.alias("line"))
+    bytewise = F.split(F.decode(text.cast("binary"), "ISO-8859-1"), "\n")
+    return F.when(F.is_valid_utf8(content.cast("string")), F.split(text, "\n")).otherwise(
+        F.transform(bytewise, lambda line: F.encode(line, "ISO-8859-1").cast("string"))
+    )
+
+
+def _named(files: DataFrame) -> DataFrame:
+    return files.where(is_record_file()).withColumn("file_name", F.substring_index("path", "/", -1))
+
+
+def _kept_per_name(files: DataFrame) -> DataFrame:
+    kept = F.max(F.struct("path", "file_id"))["file_id"]
+    return _named(files).groupBy(*NAMESAKES).agg(kept.alias("gathered_file_id"))

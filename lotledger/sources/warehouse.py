@@ -4,6 +4,7 @@ import hashlib
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotledger.sources import storage
@@ -50,10 +51,11 @@ class Warehouse:
         return storage.exists(self.spark, self.path(table))
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
-        """A table's current rows. With a declared schema, a table without files reads as empty."""
+        """A table's current rows. With a declared schema, a table that has none yet reads as empty."""
         if schema is None:
             return self.spark.read.parquet(self.path(table))
-        return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
+        folders = [self.path(table)] if self.has(table) else []
+        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
     def create(self, table: str, schema: StructType, partition: str | None = None) -> None:
         """Define an external table over the table's folder. Whatever exists already is kept."""
@@ -64,14 +66,15 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({columns}) USING parquet {layout} LOCATION {{path}}",
             path=self.path(table),
         )
-        if partition:
-            self.spark.sql(f"REPAIR TABLE {self.sql_name(table)} SYNC PARTITIONS")
-        else:
-            self.spark.catalog.refreshTable(self.sql_name(table))
+        self.spark.sql(f"{'REPAIR' if partition else 'REFRESH'} TABLE {self.sql_name(table)}")
 
     def replace(self, table: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
         """Replace a whole table, and return it as read back."""
-        return self._write(table, rows, partition, "static")
+        existed = self.has(table)
+        stored = self._write(table, rows, partition, "static")
+        if existed and partition:
+            self.spark.sql(f"REPAIR TABLE {self.sql_name(table)} DROP PARTITIONS")
+        return stored
 
     def replace_partitions(self, table: str, rows: DataFrame, partition: str) -> DataFrame:
         """Replace just the partitions that `rows` has, and return the whole table as read back.
@@ -81,6 +84,30 @@ class Warehouse:
         """
         return self._write(table, rows, partition, "dynamic")
 
+    def append(self, table: str, rows: DataFrame, partition: str, number: int | None = None) -> DataFrame:
+        """Add rows as one numbered partition, by default the next, and return just them as read back.
+
+        The partition appears through a single rename, so it is there whole or not at all. Giving
+        a number again replaces its rows, which makes a replay harmless. No rows, no partition.
+        """
+        if number is None:
+            number = self.last_number(table, partition) + 1
+        stored = self.replace_partitions(table, rows.withColumn(partition, F.lit(number)), partition)
+        return stored.where(F.col(partition) == number).drop(partition)
+
+    def numbers(self, table: str, partition: str) -> list[int]:
+        """The numbers of a table's appended partitions, ascending."""
+        names = storage.child_names(self.spark, self.path(table)) if self.has(table) else []
+        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{partition}="))
+
+    def last_number(self, table: str, partition: str) -> int:
+        """The greatest of `numbers`; 0 if there is none."""
+        return max(self.numbers(table, partition), default=0)
+
+    def partition_bytes(self, table: str, partition: str, number: int) -> int:
+        """The size of an appended partition's files."""
+        return storage.size(self.spark, f"{self.path(table)}/{partition}={number}")
+
     def _write(self, table: str, rows: DataFrame, partition: str | None, overwrite_mode: str) -> DataFrame:
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.path(table), mode="overwrite", partitionBy=partition)

@@ -5,32 +5,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.functions.keys import row_key
-from lotledger.ingest import audit, layout
+from lotledger.ingest import audit
 from lotledger.ingest.ledger import LEDGER_TABLE, Ledger
 from lotledger.ingest.parse import accepted_lines, parse_lines
 from lotledger.schemas import INT, LONG, SALE_TYPES, TEXT, schema
-from lotledger.sources.storage import materialize, scratch_folder
 from lotledger.sources.warehouse import Warehouse
 from lotledger.streaming.runner import start
 
 LANDING = "landed_record_sales"
-LANDING_REJECTS = "landing_rejected_files"
+AUDIT_PREFIX = "landing_"
 LANDED_SALES = schema(file_id=LONG, archive_year=INT, unique_row_id=TEXT, **SALE_TYPES)
 
 
 def land_record_files(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Judge, parse and key a stream of whole record files into a landing table and a reject table.
+    """Judge, parse and key a stream of whole record files into a landing table, with an audit of its own.
 
-    Each micro-batch owns one partition of both, so a replay replaces its rows and doubles none.
+    Each micro-batch owns one partition of every table, so a replay replaces its rows and doubles none.
     """
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with scratch_folder(warehouse.spark) as scratch:
-            verdicts = materialize(audit.judge_files(batch), scratch)
-            sales = parse_lines(accepted_lines(batch, verdicts), layout.ledger_columns())
-            keyed = sales.withColumn("unique_row_id", row_key()).select(*LANDED_SALES.names)
-            for table, rows in ((LANDING_REJECTS, audit.rejections(verdicts)), (LANDING, keyed)):
-                warehouse.replace_partitions(table, rows.withColumn("batch_id", F.lit(batch_id)), "batch_id")
+    def store(batch: DataFrame, number: int) -> None:
+        verdicts = audit.store_audit(warehouse, audit.judge_files(batch), AUDIT_PREFIX, number)
+        sales = parse_lines(accepted_lines(batch, verdicts)).withColumn("unique_row_id", row_key())
+        warehouse.append(LANDING, sales.select(*LANDED_SALES.names), "batch_id", number)
 
     return start(files, warehouse, LANDING, store, every=every)
 

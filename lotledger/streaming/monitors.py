@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotledger.functions.calendar import contract_year
 from lotledger.models.staging import CORRECTABLE, SALE_KEY, version_rank
-from lotledger.operators.upsert import upsert
+from lotledger.operators.upsert import KeyedTable
 from lotledger.schemas import DATE, LONG, SALE_TYPES, schema
 from lotledger.sources.warehouse import Warehouse
 from lotledger.streaming.runner import start
@@ -20,6 +19,7 @@ MONTHLY_VOLUME = "monthly_volume"
 MONTHLY_ADDITIONS = "monthly_volume_additions"
 QUALITY_COUNTERS = "weekly_quality_counters"
 
+MONTH = schema(month=DATE, sales=LONG, sales_with_unit=LONG)
 CURRENT_VALUES = ("processed_datetime", *CORRECTABLE)
 COUNTED = {
     "row_count": "true",
@@ -29,16 +29,22 @@ COUNTED = {
     "null_postcodes": "postcode IS NULL",
     "settled_before_contract": "settlement_date < contract_date",
 }
-SCHEMAS = {
-    CURRENT_SALES: schema(**{name: SALE_TYPES[name] for name in (*SALE_KEY, *CURRENT_VALUES)}, ledger_rows=LONG),
-    MONTHLY_VOLUME: schema(month=DATE, sales=LONG, sales_with_unit=LONG),
-    QUALITY_COUNTERS: schema(week_start=DATE, **dict.fromkeys(COUNTED, LONG)),
-}
 
 
-def read_monitor(warehouse: Warehouse, table: str) -> DataFrame:
-    """One of the monitored tables as it stands."""
-    return warehouse.read(table, SCHEMAS[table])
+def current_sales(warehouse: Warehouse) -> KeyedTable:
+    """The table that `track_current_sales` keeps."""
+    columns = {name: SALE_TYPES[name] for name in (*SALE_KEY, *CURRENT_VALUES)}
+    return KeyedTable(warehouse, CURRENT_SALES, schema(**columns, ledger_rows=LONG), SALE_KEY)
+
+
+def monthly_volume(warehouse: Warehouse) -> DataFrame:
+    """The counts that `track_monthly_volume` keeps."""
+    return warehouse.read(MONTHLY_VOLUME, MONTH)
+
+
+def quality_counters(warehouse: Warehouse) -> DataFrame:
+    """The counters that `track_quality` keeps."""
+    return warehouse.read(QUALITY_COUNTERS, schema(week_start=DATE, **dict.fromkeys(COUNTED, LONG)))
 
 
 def track_current_sales(warehouse: Warehouse, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -52,11 +58,7 @@ def track_current_sales(warehouse: Warehouse, records: DataFrame, every: str | N
         .agg(F.min(version_rank()).alias("current"), F.count("*").alias("ledger_rows"))
         .select(*SALE_KEY, *[f"current.{name}" for name in CURRENT_VALUES], "ledger_rows")
     )
-
-    def store(changes: DataFrame, _batch_id: int) -> None:
-        upsert(warehouse, CURRENT_SALES, changes.select("*", contract_year("contract_year")), SALE_KEY, "contract_year")
-
-    return start(sales, warehouse, CURRENT_SALES, store, "update", every)
+    return start(sales, warehouse, CURRENT_SALES, current_sales(warehouse).upsert, "update", every)
 
 
 def track_monthly_volume(warehouse: Warehouse, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -72,18 +74,14 @@ def track_monthly_volume(warehouse: Warehouse, records: DataFrame, every: str |
         .agg((F.min("seen") == F.max("seen")).alias("is_new"))
     )
 
-    def store(touched: DataFrame, batch_id: int) -> None:
-        added = (
-            touched.groupBy(F.trunc(F.to_date("contract_date"), "month").alias("month"))
-            .agg(
-                F.count_if("is_new").alias("sales"),
-                F.count_if(F.col("is_new") & F.isnotnull("section_no")).alias("sales_with_unit"),
-            )
-            .withColumn("batch_id", F.lit(batch_id))
+    def store(touched: DataFrame, number: int) -> None:
+        added = touched.groupBy(F.trunc(F.to_date("contract_date"), "month").alias("month")).agg(
+            F.count_if("is_new").alias("sales"),
+            F.count_if(F.col("is_new") & F.isnotnull("section_no")).alias("sales_with_unit"),
         )
-        additions = warehouse.replace_partitions(MONTHLY_ADDITIONS, added, "batch_id")
+        warehouse.append(MONTHLY_ADDITIONS, added, "batch_id", number)
         sums = [F.sum(name).alias(name) for name in ("sales", "sales_with_unit")]
-        warehouse.replace(MONTHLY_VOLUME, additions.groupBy("month").agg(*sums))
+        warehouse.replace(MONTHLY_VOLUME, warehouse.read(MONTHLY_ADDITIONS, MONTH).groupBy("month").agg(*sums))
 
     return start(sales, warehouse, MONTHLY_VOLUME, store, "update", every)
 
@@ -94,7 +92,7 @@ def track_quality(warehouse: Warehouse, records: DataFrame, every: str | None =
         *[F.count_if(F.expr(condition)).alias(name) for name, condition in COUNTED.items()]
     )
 
-    def store(counters: DataFrame, _batch_id: int) -> None:
+    def store(counters: DataFrame, _number: int) -> None:
         warehouse.replace(QUALITY_COUNTERS, counters)
 
     return start(weeks, warehouse, QUALITY_COUNTERS, store, "complete", every)

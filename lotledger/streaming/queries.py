@@ -11,18 +11,18 @@ def stream_current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current price and street name of every sale."""
     warehouse = Warehouse.temporary(spark)
     monitors.track_current_sales(warehouse, stream_table(spark, data_dir, "sale_ledger")).awaitTermination()
-    return monitors.read_monitor(warehouse, monitors.CURRENT_SALES)
+    return monitors.current_sales(warehouse).rows()
 
 
 def stream_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per month, each counted once."""
     warehouse = Warehouse.temporary(spark)
     monitors.track_monthly_volume(warehouse, stream_table(spark, data_dir, "sale_ledger")).awaitTermination()
-    return monitors.read_monitor(warehouse, monitors.MONTHLY_VOLUME)
+    return monitors.monthly_volume(warehouse)
 
 
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and contradictory values among incoming sales, per week of publication."""
     warehouse = Warehouse.temporary(spark)
     monitors.track_quality(warehouse, stream_table(spark, data_dir, "yearly_sales")).awaitTermination()
-    return monitors.read_monitor(warehouse, monitors.QUALITY_COUNTERS)
+    return monitors.quality_counters(warehouse)

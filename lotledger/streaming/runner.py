@@ -16,7 +16,7 @@ def start(
     output_mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hand each micro-batch to `store`, which must bear being called twice for the same batch.
+    """Hand each micro-batch and its number, from 1, to `store`, which must bear getting one twice.
 
     Progress and state are kept in the warehouse under the table's name, so a stream that is
     started again carries on. With `every`, such as '1 minute', it keeps running; otherwise it
@@ -25,7 +25,7 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
-        .foreachBatch(store)
+        .foreachBatch(lambda batch, batch_id: store(batch, batch_id + 1))
         .option("checkpointLocation", warehouse.path(f"_streams/{table}"))
         .trigger(**trigger)
         .start()

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from lotledger.operators import joins
 from lotledger.session import build_session
 from lotledger.sources.warehouse import Warehouse
 from tests import samples
@@ -14,6 +15,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session. Its time zone has daylight saving, which no result may depend on."""
     settings = {
         "spark.driver.memory": "4g",
+        # On small data, code that is compiled soon beats code that is compiled well.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "Australia/Sydney",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -48,6 +51,20 @@ def configure(spark: SparkSession):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def no_broadcasts(configure, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make every join take the way that it takes when both sides are large."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request: pytest.FixtureRequest) -> None:
+    """Run a test with and without broadcasts."""
+    if request.param == "shuffled":
+        request.getfixturevalue("no_broadcasts")
+
+
 @pytest.fixture(scope="session")
 def given_dir() -> str:
     """A data folder of realistic tables."""

@@ -1,27 +1,43 @@
-"""Every query that SQL can state returns what its statement returns."""
+"""Every query that SQL can state returns what its statement returns, and all bear empty tables."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from lotledger.catalog import named_queries
 from lotledger.sql_files import load_sql, sql_names
 from tests.compare import assert_matches_sql
 
 QUERIES = named_queries()
-STATED = [name for name in QUERIES if name in sql_names()]
-
+STATED = sql_names()
+CASES = [(name, data) for name in QUERIES for data in ("given", "awkward", "empty") if name in STATED or data == "empty"]
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    rows = assert_matches_sql(QUERIES[name](spark, data_dir), load_sql(name), data_dir)
-    assert rows > 0
 
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_bears_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def check(spark: SparkSession, name: str, data_dir: str, has_rows: bool) -> None:
+    result = QUERIES[name](spark, data_dir)
     if name in STATED:
-        assert_matches_sql(result, load_sql(name), empty_dir)
+        rows = assert_matches_sql(result, load_sql(name), data_dir)
+        assert rows > 0 or not has_rows
     elif name.endswith("_index"):
         assert [row.price_index for row in result.collect()] == [100.0] + [None] * 23
     else:
         assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def checks(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, run side by side, since one small query leaves most cores idle."""
+    chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, data): pool.submit(check, spark, name, request.getfixturevalue(f"{data}_dir"), data != "empty")
+        for name, data in ((case["name"], case["data"]) for case in chosen)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_query(checks, name, data):
+    checks[name, data].result()

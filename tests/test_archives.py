@@ -6,8 +6,10 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from lotledger.ingest import unpacking
+from lotledger.ingest.audit import FILE_AUDIT
 from lotledger.ingest.queries import archive_expand
 from lotledger.plans import queries
 from lotledger.plans.ingest import ingest_archives
@@ -61,11 +63,11 @@ def test_a_year_range_loads_only_its_years_and_leaves_no_scratch(spark, warehous
     archives = archives_table(spark, (2001, yearly("a")), (2002, yearly("b")), (2002, b"junk"), (2003, yearly("c")))
     ledger = ingest_archives(warehouse, archives, (2002, 2003))
     assert_rows(ledger.rows().select("property_id"), ["b", "c"])
-    assert_rows(warehouse.read(unpacking.UNREADABLE_ARCHIVES), [(3, 2002)])
+    assert_rows(warehouse.read(unpacking.UNREADABLE_ARCHIVES), [("3", 2002, 1)])
     assert os.listdir(shared) == []
 
 
-@pytest.mark.parametrize("table", ["yearly_sales", "keyed_sales", "sale_ledger"])
+@pytest.mark.parametrize("table", ["file_audit", "yearly_sales", "keyed_sales", "sale_ledger"])
 def test_a_load_that_stops_after_any_write_is_finished_by_the_same_call(spark, warehouse, monkeypatch, table):
     archives = archives_table(spark, (2001, yearly("a", "a", "b")), (2002, yearly("b", "c")))
     write = Warehouse.replace_partitions
@@ -83,6 +85,22 @@ def test_a_load_that_stops_after_any_write_is_finished_by_the_same_call(spark, w
     assert_rows(stored.select("property_id", "archive_year"), [("a", 2001), ("a", 2001), ("b", 2001), ("c", 2002)])
 
 
+def test_only_new_and_changed_years_are_unpacked_again(spark, warehouse):
+    def audited_runs() -> DataFrame:
+        return warehouse.read(FILE_AUDIT).select("run_id", "archive_year")
+
+    first = archives_table(spark, (2001, yearly("a")), (2002, yearly("b")))
+    ingest_archives(warehouse, first)
+    assert ingest_archives(warehouse, first).last_load() == 1
+    assert_rows(audited_runs(), [(1, 2001), (1, 2002)])
+
+    second = archives_table(spark, (2001, yearly("a")), (2002, yearly("b", "c")), (2003, yearly("d")))
+    ingest_archives(warehouse, second)
+    ledger = ingest_archives(warehouse, second, (2001, 2001), redo=True)
+    assert_rows(audited_runs(), [(1, 2001), (1, 2002), (2, 2002), (2, 2003), (3, 2001)])
+    assert_rows(ledger.stored().select("property_id", "load_id"), [("a", 1), ("b", 1), ("c", 2), ("d", 2)])
+
+
 def test_a_flipped_byte_deep_inside_spoils_the_whole_archive(spark, warehouse):
     corrupt = zipped(("fine.txt", b"fine"), ("x.dat", b"payload")).replace(b"payload", b"pAyload")
     nested = b"leaf"

@@ -8,7 +8,6 @@ import pytest
 
 from lotledger.ingest import audit, parse, quarantine, queries
 from lotledger.ingest.diagnostics import CONVERTED_FIELDS
-from lotledger.operators import joins
 from tests import brute_force
 from tests.compare import assert_records, assert_rows
 from tests.samples import files_table, line, read_rows, sale, text_file
@@ -102,9 +101,9 @@ def test_one_fault_rejects_its_file_and_no_other(spark, warehouse):
     whole = sale(building_name=None, section_no=None)
     blanks = {"property_id": "", "postcode": None, "settlement_date": None, "sale_price": None}
     assert_records(parse.landed_sales(warehouse), [whole, {**whole, **blanks, "property_description": "VACANT LAND"}])
-    rejected = [(2, "short_record"), (3, "bad_encoding"), (4, "bad_number")]
+    rejected = [("2", "short_record"), ("3", "bad_encoding"), ("4", "bad_number")]
     assert_rows(warehouse.read(audit.REJECTED_FILES).select("file_id", "reason"), rejected)
-    statuses = [(1, "ok"), *rejected, (5, "empty"), (7, "replaced")]
+    statuses = [("1", "ok"), *rejected, ("5", "empty"), ("7", "replaced")]
     assert_rows(warehouse.read(audit.FILE_AUDIT).select("file_id", "status"), statuses)
     assert not os.path.exists(warehouse.path(parse.YEARLY_TABLE).removeprefix("file:") + "/archive_year=2021")
 
@@ -117,14 +116,15 @@ def test_a_delivery_replaces_its_year_unless_it_is_empty(spark, warehouse):
     deliver((2020, line(property_id="new")), (2021, "B;short"))
     external = spark.table(warehouse.sql_name(parse.YEARLY_TABLE))
     assert_rows(external.select("archive_year", "property_id"), [(2019, "a"), (2020, "new"), (2021, "c")])
-    audited = warehouse.read(audit.FILE_AUDIT).select("archive_year", "status")
-    assert_rows(audited, [(2019, "ok"), (2020, "ok"), (2021, "short_record")])
+    audited = warehouse.read(audit.FILE_AUDIT).select("run_id", "archive_year", "status")
+    first_run = [(1, year, "ok") for year in (2019, 2020, 2021)]
+    assert_rows(audited, [*first_run, (2, 2020, "ok"), (2, 2021, "short_record")])
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 def test_long_files_and_long_skip_lists_give_the_same_rows(spark, awkward_dir, configure, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
     monkeypatch.setattr(parse, "LINES_PER_BLOCK", 4)
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.ansi.enabled": "false"})
+    configure({"spark.sql.ansi.enabled": "false"})
     expected = brute_force.parsed(brute_force.gathered(read_rows(awkward_dir, "record_files")))
     assert_records(queries.parse_record_files(spark, awkward_dir), expected)
 
