@@ -1,14 +1,12 @@
-"""What the load drops without complaint: values that do not convert, and other kinds of property.
-
-Both reports tally each file while judging it, so the files are read once.
-"""
+"""What the load drops without complaint: values that do not convert, and other kinds of property."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import strip
 from lotledger.ingest import layout
-from lotledger.ingest.audit import judge_lines
+from lotledger.ingest.audit import audit_delivery, judge_lines
+from lotledger.ingest.parse import accepted_lines
 from lotledger.operators.joins import join_on
 from lotledger.sources.record_files import gathered_files
 from lotledger.sources.storage import materialize
@@ -21,18 +19,17 @@ def conversion_errors(files: DataFrame) -> DataFrame:
 
     `example` is the least of the failed texts, as written.
     """
-    kept = F.col("is_kept")
-    lost_texts = [F.when(kept & F.isnull(name), layout.field(name)).alias(name) for name in CONVERTED_FIELDS]
-    lines = layout.read_for_ledger(judge_lines(files))
-    per_file = lines.groupBy("file_id", "archive_year", "fault", "is_kept", *lost_texts).count()
+    lines = layout.read_for_ledger(accepted_lines(files, materialize(audit_delivery(files))))
+    lost_texts = [F.when(F.isnull(name), layout.field(name)).alias(name) for name in CONVERTED_FIELDS]
     lost = strip("lost_text")
 
     def lines_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
+    # Most lines lose nothing, so counting equal ones first leaves few rows to unpivot.
     return (
-        _of_sound_files(per_file, files)
-        .where("is_kept")
+        lines.groupBy("archive_year", *lost_texts)
+        .count()
         .unpivot(["archive_year", "count"], list(CONVERTED_FIELDS), "field_name", "lost_text")
         .groupBy("archive_year", "field_name")
         .agg(
@@ -45,12 +42,18 @@ def conversion_errors(files: DataFrame) -> DataFrame:
 
 
 def description_filter(files: DataFrame) -> DataFrame:
-    """Per year and description, whether the load keeps it, and its lines, files and share of lines."""
+    """Per year and description, whether the load keeps it, and its lines, files and share of lines.
+
+    Each file is tallied while it is judged, so the files are read once.
+    """
     described = F.when(F.col("is_sale") & F.col("fault").isNull(), layout.description()).alias("description")
-    per_file = judge_lines(files).groupBy("file_id", "archive_year", "fault", described).count()
     counts = materialize(
-        _of_sound_files(per_file, files)
-        .dropna(subset="description")
+        judge_lines(files)
+        .groupBy("file_id", "archive_year", "fault", described)
+        .count()
+        .withColumn("faults", F.count("fault").over(Window.partitionBy("file_id")))
+        .where("faults = 0 AND description IS NOT NULL")
+        .join(gathered_files(files), "file_id", "left_semi")
         .groupBy("archive_year", "description")
         .agg(F.sum("count").alias("sale_lines"), F.count("*").alias("files"))
     )
@@ -63,9 +66,3 @@ def description_filter(files: DataFrame) -> DataFrame:
         "files",
         (F.col("sale_lines") / F.col("year_lines")).alias("share"),
     )
-
-
-def _of_sound_files(tallies: DataFrame, files: DataFrame) -> DataFrame:
-    """The tallies of the gathered files in which no tally has a `fault`."""
-    checked = tallies.withColumn("faults", F.count("fault").over(Window.partitionBy("file_id")))
-    return checked.where("faults = 0").join(gathered_files(files), "file_id", "left_semi")

@@ -17,7 +17,7 @@ from lotledger.learning.features import has_market_price, size_features, with_fe
 from lotledger.learning.valuation import Valuation
 from lotledger.sources.storage import materialize, scratch_folder
 
-SALE_COLUMNS = (*valuation.SALE_COLUMNS, "unit_number", "street_number", "property_category")
+SALE_COLUMNS = (*valuation.SALE_COLUMNS, "street_number", "property_category")
 
 # A price beyond this many log units from the dwelling's value is a slip, not more evidence.
 WIDEST_LOG_RATIO = 2.0
@@ -35,7 +35,8 @@ class VacantLandScorer:
     def fit(cls, sales: DataFrame, folder: str) -> Self:
         """Learn from the sales of category V and R, and save the model in `folder`."""
         labelled = sales.withColumn("label", label()).where("label IS NOT NULL")
-        dwellings = Valuation.fit(labelled.where("label = 0"), f"{folder}/dwellings")
+        # A premium per dwelling would give the training labels away, since only residences have one.
+        dwellings = Valuation.fit(labelled.where("label = 0"), f"{folder}/dwellings", valuation.NEIGHBOURHOOD_LEVELS)
         # One blank example of each class keeps the fit defined where a class has no sales.
         blanks = sales.sparkSession.sql("VALUES (0D), (1D) AS blanks(label)")
         examples = _with_features(labelled.unionByName(blanks, allowMissingColumns=True), dwellings)

@@ -1,13 +1,16 @@
 """Valuing a sale from its place, type, size, zoning and date.
 
 A linear regression explains the log price by everything but the place. What it leaves over is
-averaged per council, postcode and suburb. Those premiums stay in a table and are joined, so
-there may be any number of places. Fitting takes two passes over the sales.
+averaged over ever narrower groups, from the council down to the dwelling's own earlier sales.
+Those premiums stay in tables and are joined, so there may be any number of them. Fitting takes
+two passes over the sales.
 """
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 from typing import Self
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -16,12 +19,16 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.classify import PROPERTY_TYPES
 from lotledger.learning.features import has_market_price, size_features, with_features
+from lotledger.models.geography import SUBURB
+from lotledger.models.properties import has_property_id
 from lotledger.operators.joins import join_on
+from lotledger.sources.storage import exists
 
 SALE_COLUMNS = (
     "lga_code",
-    "postcode",
-    "suburb",
+    *SUBURB,
+    "property_id",
+    "unit_number",
     "property_type",
     "land_area_sqm",
     "area_type",
@@ -30,10 +37,11 @@ SALE_COLUMNS = (
     "sale_price",
 )
 
-# From the widest place to the narrowest. Each place's premium is drawn towards the wider one's
-# as strongly as by this many sales.
-PLACES = {"council": ("lga_code",), "postcode": ("postcode",), "suburb": ("postcode", "suburb")}
-PRIOR_SALES = 1.0
+# From the widest level to the narrowest. A group's premium is drawn towards that of the level
+# before as strongly as by this many sales.
+PRIOR_SALES = {"council": 1.0, "suburb": 1.0, "suburb_and_type": 3.0, "dwelling": 0.3}
+LEVELS = tuple(PRIOR_SALES)
+NEIGHBOURHOOD_LEVELS = LEVELS[:-1]
 
 # Old sales count for less in the regression, so that its trend is the recent one.
 YEARLY_DECAY = 0.85
@@ -44,52 +52,52 @@ HIGHEST_LOG_PRICE = math.log(2**63)
 
 @dataclass(frozen=True)
 class Valuation:
-    """A fitted model: the regression, and the summed `excess` and `weight` of each place."""
+    """A fitted model: the regression and, per level, each group's summed `excess` and `weight`."""
 
     regression: LinearRegressionModel
-    premiums: DataFrame
+    premiums: Mapping[str, DataFrame]
 
     @classmethod
-    def fit(cls, sales: DataFrame, folder: str) -> Self:
+    def fit(cls, sales: DataFrame, folder: str, levels: Sequence[str] = LEVELS) -> Self:
         """Learn from the dated sales with a positive price, and save the model in `folder`."""
+        spark = sales.sparkSession
         reliability = F.when(has_market_price(), 1.0).otherwise(NEGLIGIBLE_WEIGHT)
         known = sales.where("contract_date IS NOT NULL AND sale_price > 0").select(
             *SALE_COLUMNS, F.log("sale_price").alias("label"), reliability.alias("reliability")
         )
         # One row of no real weight keeps the regression defined when there are no sales.
-        anchor = sales.sparkSession.sql(f"SELECT 0D AS label, {NEGLIGIBLE_WEIGHT**2}D AS reliability")
+        anchor = spark.sql(f"SELECT 0D AS label, {NEGLIGIBLE_WEIGHT**2}D AS reliability")
         recency = F.pow(YEARLY_DECAY, -F.coalesce(_years(), F.lit(0.0)))
         examples = _with_features(known.unionByName(anchor, allowMissingColumns=True))
         estimator = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
         regression = estimator.fit(examples.withColumn("weight", F.col("reliability") * recency))
+        regression.write().overwrite().save(f"{folder}/regression")
 
-        place = F.when(F.grouping("suburb") == 0, "suburb").when(F.grouping("postcode") == 0, "postcode")
-        premiums = (
+        groups = _groups()
+        (
             regression.transform(examples)
-            .groupingSets(list(PLACES.values()), "lga_code", "postcode", "suburb")
-            .agg(
-                place.otherwise("council").alias("place"),
-                F.expr("sum(reliability * (label - prediction)) AS excess"),
-                F.sum("reliability").alias("weight"),
-            )
+            .select("reliability", F.expr("label - prediction AS residual"), *[groups[level] for level in levels])
+            .unpivot(["reliability", "residual"], list(levels), "level", "group")
+            .dropna(subset="group")
+            .groupBy("level", "group")
+            .agg(F.expr("sum(reliability * residual) AS excess"), F.sum("reliability").alias("weight"))
+            .write.parquet(f"{folder}/premiums", mode="overwrite", partitionBy="level")
         )
-        premiums.write.parquet(f"{folder}/premiums", mode="overwrite")
-        regression.write().overwrite().save(f"{folder}/regression")
-        return cls(regression, sales.sparkSession.read.schema(premiums.schema).parquet(f"{folder}/premiums"))
+        return cls(regression, _read_premiums(spark, folder))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The model that `fit` saved in a folder."""
-        return cls(LinearRegressionModel.load(f"{folder}/regression"), spark.read.parquet(f"{folder}/premiums"))
+        return cls(LinearRegressionModel.load(f"{folder}/regression"), _read_premiums(spark, folder))
 
     def value(self, sales: DataFrame) -> DataFrame:
         """Add `predicted_price`, in whole dollars and at least 1. The sales' own prices play no part."""
-        rows, premium = sales, F.lit(0.0)
-        for place, keys in PLACES.items():
-            known = self.premiums.where(F.col("place") == place).dropna(subset=keys)
-            rows = join_on(rows, known.select(*keys, F.struct("excess", "weight").alias(f"_{place}")), keys)
-            excess, weight = (F.coalesce(f"_{place}.{name}", F.lit(0.0)) for name in ("excess", "weight"))
-            premium = (excess + PRIOR_SALES * premium) / (weight + PRIOR_SALES)
+        rows, groups, premium = sales, _groups(), F.lit(0.0)
+        for level, known in self.premiums.items():
+            sums = known.select("group", F.struct("excess", "weight").alias(f"_{level}"))
+            rows = join_on(rows.withColumn("group", groups[level]), sums, ["group"])
+            excess, weight = (F.coalesce(f"_{level}.{name}", F.lit(0.0)) for name in ("excess", "weight"))
+            premium = (excess + PRIOR_SALES[level] * premium) / (weight + PRIOR_SALES[level])
         log_price = F.least(F.greatest(F.col("prediction") + premium, F.lit(0.0)), F.lit(HIGHEST_LOG_PRICE))
         scored = self.regression.transform(_with_features(rows))
         return scored.select(*sales.columns, F.rint(F.exp(log_price)).alias("predicted_price"))
@@ -111,6 +119,24 @@ def held_out_errors(valued: DataFrame, recent: DataFrame) -> DataFrame:
     return judged.agg(F.count("*").alias("sales"), *errors)
 
 
+def _groups() -> dict[str, Column]:
+    """Per level, the name of a sale's group; null where a part of it is unknown."""
+    parts = {
+        "council": [F.col("lga_code")],
+        "suburb": SUBURB,
+        "suburb_and_type": [*SUBURB, "property_type"],
+        "dwelling": [F.when(has_property_id(), F.col("property_id")), F.nvl("unit_number", F.lit("")), "property_type"],
+    }
+    return {level: reduce(lambda a, b: F.concat(a, F.lit("|"), b), parts[level]).alias(level) for level in LEVELS}
+
+
+def _read_premiums(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Each level is read on its own, so that Spark sees its size and broadcasts only the small ones."""
+    paths = {level: f"{folder}/premiums/level={level}" for level in LEVELS}
+    reader = spark.read.schema("group string, excess double, weight double")
+    return {level: reader.parquet(path) for level, path in paths.items() if exists(spark, path)}
+
+
 def _years() -> Column:
     return F.datediff("contract_date", F.lit(TIME_ORIGIN)) / 365.25
 

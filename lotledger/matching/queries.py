@@ -27,7 +27,7 @@ def address_variant_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def respelt_duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dwellings that seem sold twice on one day because their street is spelt in two ways."""
+    """The dwellings that seem sold twice on one day, once the spellings of their street are matched."""
     return spellings.hidden_duplicates(_respelt_sales(spark, data_dir))
 
 

@@ -1,10 +1,12 @@
 """Spellings of one street within a suburb, and the sales and properties that they keep apart.
 
-Spellings are never compared in pairs. Each is listed under its slip patterns, and a pattern
-passes on only its best-attested name, which is all that the rule for a misspelling asks about.
+Spellings are never compared in pairs. Each is listed in blocks, such as its slip patterns, and a
+block passes on only its best-attested name, which is all that the rule for a mistake asks about.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.streets import slip_patterns, street_kind, street_stem, street_words
@@ -23,7 +25,7 @@ DEAL = (*HOUSE, "unit_number", "contract_date")
 
 # Short names often differ by one letter and are different streets all the same.
 SHORTEST_STEM = 5
-# A misspelling is rare: it has at most this many sales, plus this share of the right name's.
+# A mistake is rare: it has at most this many sales, plus this share of the right name's.
 SLIP_SALES = 2
 SLIP_SHARE = 0.05
 
@@ -31,9 +33,12 @@ SLIP_SHARE = 0.05
 def street_spellings(sales: DataFrame) -> DataFrame:
     """Each spelling of a street in a suburb, its `sales`, and the usual one as `matched_street_name`.
 
-    `match` is 'exact' for the usual spelling itself, 'abbreviation' where they differ only in
-    abbreviation, punctuation or spacing, and 'misspelling' for a rare name that is one slip away
-    from a commoner one. Two well-attested names are never matched.
+    `match` is 'exact' for the usual spelling itself and 'abbreviation' where they differ only in
+    abbreviation, punctuation or spacing. A rare name is a 'misspelling' if it is one slip away
+    from a commoner one. It has the 'wrong_kind', such as WAY for ROAD, if one of its properties
+    was also sold under the commoner name. Two well-attested names are never matched.
+
+    `sales` is read twice, so pass a stored table.
     """
     words = F.col("words")
     spellings = materialize(
@@ -46,13 +51,17 @@ def street_spellings(sales: DataFrame) -> DataFrame:
     )
     # Among the names of one suburb, the least node is the one with the most sales.
     usual = F.min(F.struct(-F.col("sales"), "street_name"))["street_name"]
-    node = F.struct(*SUBURB, (-F.sum("sales")).alias("rarity"), usual.alias("street_name"))
+    node = F.struct(*SUBURB, (-F.sum("sales")).alias("rarity"), usual.alias("street_name"), "kind")
     names = materialize(spellings.groupBy(*NAME).agg(node.alias("node")))
-    resolved = names.join(component_roots(_slips(names)), "node", "left")
+    nearest = _one_slip_away(names).unionByName(_other_kind(names, spellings, sales))
+    own, other = -F.col("node.rarity"), -F.col("best.rarity")
+    mistakes = nearest.groupBy("node").agg(F.min("best").alias("best")).where(own <= SLIP_SALES + SLIP_SHARE * other)
+    resolved = names.join(component_roots(mistakes), "node", "left")
     match = (
-        F.when(F.isnotnull("root"), "misspelling")
-        .when(F.col("street_name") == F.col("node.street_name"), "exact")
-        .otherwise("abbreviation")
+        F.when(F.isnull("root") & (F.col("street_name") == F.col("node.street_name")), "exact")
+        .when(F.isnull("root"), "abbreviation")
+        .when(F.col("kind").eqNullSafe(F.col("root.kind")), "misspelling")
+        .otherwise("wrong_kind")
     )
     return join_on(spellings, resolved, NAME).select(
         *SPELLING, F.coalesce("root", "node")["street_name"].alias("matched_street_name"), match.alias("match"), "sales"
@@ -65,7 +74,11 @@ def with_usual_street(sales: DataFrame, spellings: DataFrame) -> DataFrame:
 
 
 def hidden_duplicates(sales: DataFrame) -> DataFrame:
-    """Dwellings sold on one day under several spellings. Takes the rows of `with_usual_street`."""
+    """Dwellings with several sales on one day. Takes the rows of `with_usual_street`.
+
+    Staging kept them apart because their ids, their settlement dates or the way their addresses
+    were written differ. The first and last of the ids and of the spellings show which.
+    """
     return (
         sales.where("contract_date IS NOT NULL")
         .groupBy(*DEAL)
@@ -73,8 +86,10 @@ def hidden_duplicates(sales: DataFrame) -> DataFrame:
             F.count("*").alias("sales"),
             F.min("street_name").alias("first_spelling"),
             F.max("street_name").alias("last_spelling"),
+            F.min("property_id").alias("first_property_id"),
+            F.max("property_id").alias("last_property_id"),
         )
-        .where("first_spelling != last_spelling")
+        .where("sales > 1")
     )
 
 
@@ -111,17 +126,30 @@ def variant_report(sales: DataFrame) -> DataFrame:
     return spellings.where(unusual).join(duplicates, keys, "left").join(houses, keys, "left").fillna(0)
 
 
-def _slips(names: DataFrame) -> DataFrame:
-    """Links from each rare name to the best-attested name that is one slip away."""
+def _one_slip_away(names: DataFrame) -> DataFrame:
+    """Each name with commoner ones whose stems differ from its own by a slip of the pen."""
     stem = F.col("stem")
-    block = [*SUBURB, "kind", "pattern"]
     listed = (
         names.select("*", F.explode(F.sequence(F.lit(1), F.length(stem) + 1)).alias("position"))
         .select(*NAME, "node", F.explode(slip_patterns(stem, F.col("position"))).alias("pattern"))
         .where("pattern IS NOT NULL")
     )
-    target = F.when(F.length(stem) >= SHORTEST_STEM, F.col("node"))
-    crowded = listed.groupBy(*block).agg(F.min(target).alias("best"), F.count("*").alias("names")).where("names > 1")
-    nearest = join_on(listed, crowded, block, "inner").groupBy("node").agg(F.min("best").alias("best"))
-    own, other = -F.col("node.rarity"), -F.col("best.rarity")
-    return nearest.where((own < other) & (own <= SLIP_SALES + SLIP_SHARE * other))
+    nearest = _best_in_block(listed, [*SUBURB, "kind", "pattern"], F.length(stem) >= SHORTEST_STEM)
+    return nearest.where("best.rarity < node.rarity")
+
+
+def _other_kind(names: DataFrame, spellings: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each name with those of the same stem under which one of its properties was sold."""
+    # A stem has at most one name per kind of street, so this window is small.
+    kinds = F.count("*").over(Window.partitionBy(*SUBURB, "stem"))
+    rivals = join_on(spellings, names.withColumn("kinds", kinds).where("kinds > 1"), NAME, "inner")
+    sold = join_on(sales.where(has_property_id()).select(*SPELLING, "property_id"), rivals, SPELLING, "inner")
+    block = [*SUBURB, "stem", "property_id"]
+    return _best_in_block(sold.select(*block, "node").distinct(), block, F.lit(True))
+
+
+def _best_in_block(listed: DataFrame, block: Sequence[str], may_be_best: Column) -> DataFrame:
+    """Each listed `node` with the `best`-attested one of its block, unless that is itself."""
+    best = F.min(F.when(may_be_best, F.col("node"))).alias("best")
+    crowded = listed.groupBy(*block).agg(best, F.count("*").alias("names")).where("names > 1")
+    return join_on(listed, crowded, block, "inner").where("best != node").select("node", "best")

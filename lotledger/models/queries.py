@@ -24,19 +24,19 @@ def dominant_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location dimension."""
+    """The location dimension: each postcode, suburb and council that has sales, with its key and region."""
     locations = geography.dim_location(staged(spark, data_dir), read_table(spark, data_dir, "postcode_regions"))
     return Warehouse.temporary(spark).replace(publish.DIM_LOCATION, locations)
 
 
 def dim_lga(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The council dimension."""
+    """The council dimension: each code that has sales, with its name where one is known."""
     councils = geography.dim_lga(staged(spark, data_dir), read_table(spark, data_dir, "lga_names"))
     return Warehouse.temporary(spark).replace(publish.DIM_LGA, councils)
 
 
 def dim_property(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The property dimension."""
+    """The property dimension: each property as its most recent sale describes it."""
     return Warehouse.temporary(spark).replace(publish.DIM_PROPERTY, properties.dim_property(staged(spark, data_dir)))
 
 
@@ -47,7 +47,7 @@ def dim_property_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact table."""
+    """The fact table: each sale with its keys into the calendar, locations, properties and councils."""
     return publish.publish_facts(Warehouse.temporary(spark), staged(spark, data_dir))
 
 

@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from lotledger.analytics.prices import median_prices, priced
 from lotledger.functions.calendar import contract_year
 from lotledger.functions.keys import ROW_KEY_INPUTS
+from lotledger.functions.measures import percent_change
 from lotledger.functions.text import strip
-from lotledger.models.staging import CORRECTABLE, SALE_KEY, VERSION_KEY, version_rank
-from lotledger.operators.joins import join_on
+from lotledger.models.staging import CORRECTABLE, SALE_KEY, VERSION_KEY, stage_terms, version_rank
+from lotledger.operators.joins import is_short, join_on, sift
+from lotledger.sources.storage import materialize
 from lotledger.sources.tables import literal_table
 
 ADDRESS = ("section_no", "street_no", "street_name", "locality")
@@ -113,3 +116,47 @@ def superseded_versions(ledger: DataFrame) -> DataFrame:
         .where(F.struct(*CORRECTABLE) != F.struct(*[current[name].alias(name) for name in CORRECTABLE]))
         .select(*SALE_KEY, *shown, *[current[name].alias(f"current_{name}") for name in shown])
     )
+
+
+def merge_losses(ledger: DataFrame, yearly_sales: DataFrame) -> DataFrame:
+    """What yearly sales said that is missing from the ledger into which they were merged.
+
+    The row key leaves out the address and the time of publication, so the merge can mistake news
+    for a row that it has. `lost` is 'sale' if the ledger has no version of a sale, 'correction'
+    if it lacks this version, and 'republication' if it knows the version only from an earlier
+    time, so that staging may prefer another.
+    """
+    loaded, published = F.col("loaded"), F.col("processed_datetime")
+    versions = (
+        ledger.withColumn("loaded", F.lit(True))
+        .unionByName(yearly_sales.withColumn("loaded", F.lit(False)), allowMissingColumns=True)
+        .groupBy(*VERSION_KEY)
+        .agg(
+            F.bool_or(loaded).alias("loaded"),
+            F.max(F.when(~loaded, published)).alias("delivered_datetime"),
+            F.max(F.when(loaded, published)).alias("loaded_datetime"),
+        )
+    )
+    up_to_date = loaded & F.expr("greatest(delivered_datetime, loaded_datetime) <=> loaded_datetime")
+    skipped = materialize(versions.where(~up_to_date))
+    held = sift(ledger.select(*SALE_KEY).distinct(), skipped.select(*SALE_KEY), is_short(skipped))
+    lost = F.when(loaded, "republication").when(F.col("held"), "correction").otherwise("sale")
+    return join_on(skipped, held.withColumn("held", F.lit(True)), SALE_KEY).select(
+        *VERSION_KEY, lost.alias("lost"), "delivered_datetime", "loaded_datetime"
+    )
+
+
+def year_end_revisions(ledger: DataFrame) -> DataFrame:
+    """Per contract year: its priced sales and their median as published when it ended, and as they are now."""
+
+    def figures(rows: DataFrame, name: str) -> DataFrame:
+        return median_prices(priced(stage_terms(rows)), "year").toDF("year", f"{name}_sales", f"{name}_median")
+
+    by_year_end = ledger.where(F.year("processed_datetime") <= F.year("contract_date"))
+    years = figures(by_year_end, "year_end").join(figures(ledger, "final"), "year", "right")
+    return years.fillna({"year_end_sales": 0}).withColumns(
+        {
+            "known_share": F.col("year_end_sales") / F.col("final_sales"),
+            "revision_pct": percent_change(F.col("final_median"), F.col("year_end_median")),
+        }
+    )

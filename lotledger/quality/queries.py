@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.data_folder import staged, staged_and_kept, staged_terms
+from lotledger.data_folder import opened_ledger, staged, staged_and_kept, staged_terms
 from lotledger.models import publish
 from lotledger.models.calendar import dim_dates
 from lotledger.models.geography import dim_location
@@ -53,6 +53,11 @@ def duplicate_sale_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_reports.duplicate_groups(staged_terms(spark, data_dir))
 
 
+def multi_unit_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far contracts over several units inflate each year's total value."""
+    return staged_reports.multi_unit_contracts(staged_terms(spark, data_dir))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nominal transfers and mistyped prices: sales far from the median of their peers."""
     return staged_reports.price_outliers(staged_and_kept(spark, data_dir, *staged_reports.OUTLIER_COLUMNS))
@@ -88,6 +93,18 @@ def superseded_sale_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.superseded_versions(read_table(spark, data_dir, "sale_ledger"))
 
 
+def merge_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales, corrections and republications that the merge skips because it knows their key."""
+    merged, sales = opened_ledger(spark, data_dir), read_table(spark, data_dir, "yearly_sales")
+    merged.merge(sales)
+    return ledger.merge_losses(merged.rows(), sales)
+
+
+def year_end_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each year's sales were when it ended, and how far its median price moved since."""
+    return ledger.year_end_revisions(read_table(spark, data_dir, "sale_ledger"))
+
+
 def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sales find no match in the calendar, council, region and area lookups."""
     tables = [read_table(spark, data_dir, name) for name in ("lga_names", "postcode_regions", "postcode_areas")]

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.calendar import contract_year
 from lotledger.functions.classify import LETTERED_NUMBER, TOWNHOUSE, UNIT, VACANT_CATEGORY, VACANT_LAND
+from lotledger.functions.measures import exact_amount
 from lotledger.functions.times import utc_day
+from lotledger.models.properties import has_property_id
 from lotledger.operators.joins import join_on
 from lotledger.operators.medians import median, quantile, summarize, total
 from lotledger.operators.picks import first_per_group
@@ -100,6 +102,29 @@ def duplicate_groups(sales: DataFrame) -> DataFrame:
     )
 
 
+def multi_unit_contracts(sales: DataFrame) -> DataFrame:
+    """Per year, the contracts over several units, and how much of the recorded value merely repeats them.
+
+    Units of one property with the same dates and the same positive price count as one contract,
+    each of whose sales bears the price of the whole.
+    """
+    unit = F.when(has_property_id(), F.col("unit_number"))
+    deals = (
+        sales.where("contract_date IS NOT NULL AND sale_price > 0")
+        .groupBy("property_id", "contract_date", "settlement_date", "sale_price")
+        .agg(F.count("*").alias("sales"), F.when(F.min(unit) != F.max(unit), F.count(unit)).alias("shared_by"))
+    )
+    price, repeats = exact_amount("sale_price"), F.coalesce(F.col("shared_by") - 1, F.lit(0))
+    years = deals.groupBy(contract_year()).agg(
+        F.sum("sales").alias("priced_sales"),
+        F.count("shared_by").alias("contracts"),
+        F.coalesce(F.sum("shared_by"), F.lit(0)).alias("contract_sales"),
+        F.sum(price * F.col("sales")).alias("recorded_value"),
+        F.sum(price * repeats).alias("repeated_value"),
+    )
+    return years.withColumn("repeated_share", F.expr("double(repeated_value) / double(recorded_value)"))
+
+
 def price_outliers(sales: DataFrame, factor: float = 5.0, fewest_peers: int = 3) -> DataFrame:
     """Sales priced more than `factor` times above or below the median of their postcode, year and type.
 

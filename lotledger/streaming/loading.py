@@ -1,7 +1,6 @@
 """Loading deliveries as they arrive, with the same rules as the batch jobs."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.functions.keys import row_key

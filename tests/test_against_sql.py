@@ -12,7 +12,8 @@ from tests.compare import assert_matches_sql
 
 QUERIES = named_queries()
 STATED = sql_names()
-CASES = [(name, data) for name in QUERIES for data in ("given", "awkward", "empty") if name in STATED or data == "empty"]
+CASES = [(name, data) for name in QUERIES if name in STATED for data in ("given", "awkward")]
+CASES += [(name, "empty") for name in QUERIES]
 
 
 def check(spark: SparkSession, name: str, data_dir: str, has_rows: bool) -> None:

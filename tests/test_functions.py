@@ -34,7 +34,7 @@ def either_ansi_mode(request, configure):
 
 
 def test_text_cleaning(spark):
-    expected = {None: None, "": None, " \t\xa0　": None, " a b\x85": "a b", "​x": "​x"}
+    expected = {None: None, "": None, " \t\xa0\u3000": None, "\u2028a b\x85": "a b", "\u200bx": "\u200bx"}
     assert apply(spark, text.strip_to_null, expected) == expected
     expected = {" ": "", " crèche\t": "CRÈCHE"}
     assert apply(spark, text.strip_upper, expected) == expected
@@ -64,7 +64,8 @@ def test_random_numbers_agree_with_decimal_arithmetic(spark):
 
 @pytest.mark.usefixtures("either_ansi_mode")
 def test_every_way_to_write_a_date(spark):
-    texts = [f"{year}{number:0{digits}}" for year in (2023, 2024) for digits in range(1, 5) for number in range(10**digits)]
+    endings = [f"{number:0{digits}}" for digits in range(1, 5) for number in range(10**digits)]
+    texts = [year + ending for year in ("2023", "2024") for ending in endings]
     texts += ["", "2024", " 20240131", "20240131 ", "20240131\n", "2024-01-31", "２０２４0131", "202401311"]
     found = apply(spark, times.compact_date, texts)
     assert found == {value: brute_force.moment(value, with_clock=False) for value in texts}

@@ -88,7 +88,7 @@ def test_csv_gives_back_every_text(spark, tmp_path):
 
 def test_the_region_lookup_loads_from_a_hand_kept_file(warehouse, tmp_path, caplog):
     file = tmp_path / "regions.csv"
-    file.write_text(f'﻿{REGION_HEADER}\r\n0200,8X," A, ""B"" ",0.25,Good,"",0\r\n,1RNSW,Rest of NSW,,,,\r\n')
+    file.write_text(f'\ufeff{REGION_HEADER}\r\n0200,8X," A, ""B"" ",0.25,Good,"",0\r\n,1RNSW,Rest of NSW,,,,\r\n')
     expected = [("0200", "8X", ' A, "B" ', 0.25, "Good", None, "0"), (None, "1RNSW", "Rest of NSW", *[None] * 4)]
     for _ in range(2):
         assert_rows(publish.load_region_lookup(warehouse, str(file)), expected)
