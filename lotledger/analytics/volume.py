@@ -94,11 +94,10 @@ def by_week(sales: DataFrame) -> DataFrame:
         median_price=median(F.when(counted & signing, F.col("sale_price"))),
         pending=total(pending_change),
     )
+    days = dim_dates(sales.sparkSession).groupBy("year_week_id")
+    weeks = days.agg(F.min("full_date").alias("first_day"), F.max("full_date").alias("last_day"))
     return (
-        dim_dates(sales.sparkSession)
-        .groupBy("year_week_id")
-        .agg(F.min("full_date").alias("first_day"), F.max("full_date").alias("last_day"))
-        .join(busy, "year_week_id", "left")
+        join_on(weeks, busy, ["year_week_id"])
         .fillna(0, ["contracts", "settlements", "pending"])
         .withColumn("pending", F.sum("pending").over(Window.orderBy("year_week_id")))
     )

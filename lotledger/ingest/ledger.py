@@ -80,7 +80,8 @@ class Ledger:
 
     def loads(self, after: int, through: int) -> DataFrame:
         """The rows that a span of loads inserted, in the 18 ledger columns."""
-        return self.stored().where(F.col("load_id").between(after + 1, through)).select(*SALE_LEDGER.names)
+        span = [load for load in self.warehouse.numbers(LEDGER_TABLE, "load_id") if after < load <= through]
+        return self.warehouse.read_numbered(LEDGER_TABLE, SALE_LEDGER, "load_id", span)
 
     def last_load(self) -> int:
         """The number of the latest load that inserted rows; 0 for an empty ledger."""

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lotledger.data_folder import opened_ledger
 from lotledger.ingest import audit, diagnostics, exports, parse, quarantine, unpacking
+from lotledger.ingest.ledger import archive_years
 from lotledger.ingest.reconciliation import reconcile_load
-from lotledger.plans.ingest import ingest_sales
 from lotledger.schemas import INT, LONG, SALE_TYPES, YEARLY_SALES, schema
 from lotledger.sources.record_files import gather
 from lotledger.sources.tables import read_table
@@ -82,9 +82,10 @@ def ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's row counts on the way from its dataset through its keyed batch to the ledger."""
-    ledger = opened_ledger(spark, data_dir)
+    ledger, sales = opened_ledger(spark, data_dir), read_table(spark, data_dir, "yearly_sales")
     opening = ledger.last_load()
-    ingest_sales(ledger.warehouse, read_table(spark, data_dir, "yearly_sales"))
+    parse.land_sales(ledger.warehouse, sales)
+    ledger.merge_landed(archive_years(sales))
     return reconcile_load(ledger, opening)
 
 

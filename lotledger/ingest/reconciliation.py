@@ -68,3 +68,12 @@ def reconcile_load(ledger: Ledger, after_load: int) -> DataFrame:
     for year in report.where("NOT balanced").collect():
         log.error("Archive year %d does not balance: %s", year.archive_year, year.asDict())
     return report
+
+
+def rows_per_key(ledger: Ledger, after_load: int) -> DataFrame:
+    """Each row key's `rows_before` the loads after `after_load`, and its `rows_after` them.
+
+    A key that was known before must have gained nothing, however often a load was restarted.
+    """
+    keys = ledger.stored().groupBy("unique_row_id")
+    return keys.agg(F.count_if(F.col("load_id") <= after_load).alias("rows_before"), F.count("*").alias("rows_after"))

@@ -13,7 +13,7 @@ from datetime import date
 from functools import reduce
 from typing import Self
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +54,7 @@ HIGHEST_LOG_PRICE = math.log(2**63)
 class Valuation:
     """A fitted model: the regression and, per level, each group's summed `excess` and `weight`."""
 
-    regression: LinearRegressionModel
+    regression: GeneralizedLinearRegressionModel
     premiums: Mapping[str, DataFrame]
 
     @classmethod
@@ -69,7 +69,7 @@ class Valuation:
         anchor = spark.sql(f"SELECT 0D AS label, {NEGLIGIBLE_WEIGHT**2}D AS reliability")
         recency = F.pow(YEARLY_DECAY, -F.coalesce(_years(), F.lit(0.0)))
         examples = _with_features(known.unionByName(anchor, allowMissingColumns=True))
-        estimator = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+        estimator = GeneralizedLinearRegression(family="gaussian", regParam=1e-4, weightCol="weight")
         regression = estimator.fit(examples.withColumn("weight", F.col("reliability") * recency))
         regression.write().overwrite().save(f"{folder}/regression")
 
@@ -88,7 +88,7 @@ class Valuation:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The model that `fit` saved in a folder."""
-        return cls(LinearRegressionModel.load(f"{folder}/regression"), _read_premiums(spark, folder))
+        return cls(GeneralizedLinearRegressionModel.load(f"{folder}/regression"), _read_premiums(spark, folder))
 
     def value(self, sales: DataFrame) -> DataFrame:
         """Add `predicted_price`, in whole dollars and at least 1. The sales' own prices play no part."""

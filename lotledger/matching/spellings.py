@@ -13,7 +13,7 @@ from lotledger.functions.streets import slip_patterns, street_kind, street_stem,
 from lotledger.models.geography import SUBURB
 from lotledger.models.properties import has_property_id
 from lotledger.operators.components import component_roots
-from lotledger.operators.joins import join_on
+from lotledger.operators.joins import is_short, join_on, sift
 from lotledger.sources.storage import materialize
 
 SALE_COLUMNS = (*SUBURB, "street_name", "street_number", "unit_number", "contract_date", "property_id")
@@ -116,14 +116,17 @@ def variant_report(sales: DataFrame) -> DataFrame:
     `sales` is read several times, so pass a stored table; it needs the `SALE_COLUMNS`.
     """
     spellings = materialize(street_spellings(sales))
-    unusual = F.col("match") != "exact"
-    placed = materialize(with_usual_street(sales, spellings))
-    doubled = join_on(placed.where(unusual), hidden_duplicates(placed), DEAL, "left_semi")
-    split = join_on(placed.where(unusual), split_properties(placed), HOUSE, "left_semi")
+    unusual = spellings.where("match != 'exact'")
+    respelt = materialize(with_usual_street(sales, unusual))
+    # Only sales with the same suburb and street number can turn out to be at the same house.
+    nearby = sift(sales, respelt.select(*SUBURB, "street_number"), is_short(respelt))
+    placed = materialize(with_usual_street(nearby, spellings))
+    doubled = join_on(respelt, hidden_duplicates(placed), DEAL, "left_semi")
+    split = join_on(respelt, split_properties(placed), HOUSE, "left_semi")
     duplicates = doubled.groupBy(*SPELLING).agg(F.count("*").alias("duplicate_sales"))
     houses = split.groupBy(*SPELLING).agg(F.count_distinct("street_number").alias("split_properties"))
     keys = list(SPELLING)
-    return spellings.where(unusual).join(duplicates, keys, "left").join(houses, keys, "left").fillna(0)
+    return unusual.join(duplicates, keys, "left").join(houses, keys, "left").fillna(0)
 
 
 def _one_slip_away(names: DataFrame) -> DataFrame:
@@ -134,7 +137,7 @@ def _one_slip_away(names: DataFrame) -> DataFrame:
         .select(*NAME, "node", F.explode(slip_patterns(stem, F.col("position"))).alias("pattern"))
         .where("pattern IS NOT NULL")
     )
-    nearest = _best_in_block(listed, [*SUBURB, "kind", "pattern"], F.length(stem) >= SHORTEST_STEM)
+    nearest = _best_in_block(listed, ["pattern", *SUBURB, "kind"], F.length(stem) >= SHORTEST_STEM)
     return nearest.where("best.rarity < node.rarity")
 
 
@@ -149,7 +152,9 @@ def _other_kind(names: DataFrame, spellings: DataFrame, sales: DataFrame) -> Dat
 
 
 def _best_in_block(listed: DataFrame, block: Sequence[str], may_be_best: Column) -> DataFrame:
-    """Each listed `node` with the `best`-attested one of its block, unless that is itself."""
-    best = F.min(F.when(may_be_best, F.col("node"))).alias("best")
-    crowded = listed.groupBy(*block).agg(best, F.count("*").alias("names")).where("names > 1")
-    return join_on(listed, crowded, block, "inner").where("best != node").select("node", "best")
+    """Each listed `node` with the `best`-attested one of its block, unless that is itself.
+
+    The names of a block differ in one letter or in their kind, so the alphabet or the kinds bound its size.
+    """
+    best = F.min(F.when(may_be_best, F.col("node"))).over(Window.partitionBy(*block))
+    return listed.select("node", best.alias("best")).where("best != node")

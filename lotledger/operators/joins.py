@@ -11,15 +11,20 @@ FIELD_BYTES = 16
 
 
 def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """An inner, left, semi or anti join on equally named keys, in which null matches null.
+    """An inner, left, semi or anti join on keys of equal names and types, in which null matches null.
 
-    The keys are packed into one struct. Besides making nulls comparable, this keeps the join
-    from sharing its partitioning with a neighbouring aggregation, which would stop adaptive
-    execution from splitting a hot key over several tasks. Spark broadcasts `lookup` only if its
-    size is under the session's threshold.
+    A hash of the keys leads the condition. It is quick to sort by, and it keeps the join from
+    sharing its partitioning with a neighbouring aggregation, which would stop adaptive execution
+    from splitting a hot key over several tasks. Spark broadcasts `lookup` only if its size is
+    under the session's threshold.
     """
-    packed = F.struct(*keys)
-    return rows.withColumn("_key", packed).join(lookup.withColumn("_key", packed).drop(*keys), "_key", how).drop("_key")
+    own_types, their_types = dict(rows.dtypes), dict(lookup.dtypes)
+    if unlike := [key for key in keys if own_types[key] != their_types[key]]:
+        raise TypeError(f"Keys of different types hash differently: {unlike}")
+    theirs = {key: f"_their_{key}" for key in ("_key_hash", *keys)}
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    equal = [F.col(own).eqNullSafe(F.col(their)) for own, their in theirs.items()]
+    return left.join(right.withColumnsRenamed(theirs), equal, how).drop("_key_hash", *theirs.values())
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -118,13 +118,10 @@ def _wanted_bands(bands: DataFrame, series: Sequence[str]) -> DataFrame:
 
     They gain the `_size` of the series and the number of its values `_below` them.
     """
-    whole = Window.partitionBy(*series)
-    placed = bands.withColumns(
-        {
-            "_size": F.sum("_count").over(whole),
-            "_below": F.sum("_count").over(whole.orderBy("_band")) - F.col("_count"),
-        }
-    )
+    in_order = Window.partitionBy(*series).orderBy("_band")
+    whole, so_far = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (Window.unboundedFollowing, 0))
+    values = F.sum("_count")
+    placed = bands.withColumns({"_size": values.over(whole), "_below": values.over(so_far) - F.col("_count")})
     return placed.where("_band IS NULL OR _quantile * _size BETWEEN _below AND _below + _count").drop("_count")
 
 

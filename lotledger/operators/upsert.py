@@ -30,17 +30,19 @@ class KeyedTable:
 
     def last_revision(self) -> int:
         """The number of the latest upsert that had rows; 0 for an empty table."""
-        return max(self.warehouse.last_number(table, REVISION) for table in (self._snapshots, self._changes))
+        snapshot, pending = self._state()
+        return max(snapshot + pending, default=0)
 
     def rows(self) -> DataFrame:
         """The latest snapshot with the changes since then applied."""
-        base, pending = self._state()
-        snapshot = self._read(self._snapshots, [base]).drop(REVISION)
+        snapshot, pending = self._state()
+        base = self.warehouse.read_numbered(self._snapshots, self.schema, REVISION, snapshot)
         if not pending:
-            return snapshot
-        changes = self._read(self._changes, pending)
+            return base
+        numbered = StructType([*self.schema, StructField(REVISION, IntegerType())])
+        changes = self.warehouse.read_numbered(self._changes, numbered, REVISION, pending)
         newest = changes if len(pending) == 1 else first_per_group(changes, self.keys, [F.desc(REVISION)])
-        return without_keys(snapshot, changes.select(*self.keys)).unionByName(newest.drop(REVISION))
+        return without_keys(base, changes.select(*self.keys)).unionByName(newest.drop(REVISION))
 
     def upsert(self, changes: DataFrame, revision: int) -> None:
         """Store `changes`, one row per key, in place of the rows with their keys.
@@ -48,11 +50,12 @@ class KeyedTable:
         Revisions ascend from 1, and the latest may be given again. Once the changes outweigh the
         snapshot, a new one is taken, so the work of taking them stays in proportion to the changes.
         """
-        base, _ = self._state()
-        table = self._changes if base else self._snapshots
+        snapshot, _ = self._state()
+        table = self._changes if snapshot else self._snapshots
         self.warehouse.append(table, changes.select(*self.schema.names), REVISION, revision)
-        base, pending = self._state()
-        if self._size(self._changes, pending) > self._size(self._snapshots, [base] if base else []):
+        snapshot, pending = self._state()
+        size = self.warehouse.numbered_bytes
+        if size(self._changes, REVISION, pending) > size(self._snapshots, REVISION, snapshot):
             self.compact()
 
     def compact(self) -> None:
@@ -69,14 +72,8 @@ class KeyedTable:
     def _changes(self) -> str:
         return f"{self.name}_changes"
 
-    def _state(self) -> tuple[int, list[int]]:
-        """The revision of the latest snapshot, and those that came after it."""
-        base = self.warehouse.last_number(self._snapshots, REVISION)
-        return base, [number for number in self.warehouse.numbers(self._changes, REVISION) if number > base]
-
-    def _read(self, table: str, revisions: Sequence[int]) -> DataFrame:
-        stored = StructType([*self.schema, StructField(REVISION, IntegerType())])
-        return self.warehouse.read(table, stored).where(F.col(REVISION).isin(revisions))
-
-    def _size(self, table: str, revisions: Sequence[int]) -> int:
-        return sum(self.warehouse.partition_bytes(table, REVISION, number) for number in revisions)
+    def _state(self) -> tuple[list[int], list[int]]:
+        """The revision of the latest snapshot, if there is one, and the revisions that came after it."""
+        snapshot = self.warehouse.numbers(self._snapshots, REVISION)[-1:]
+        taken = max(snapshot, default=0)
+        return snapshot, [number for number in self.warehouse.numbers(self._changes, REVISION) if number > taken]

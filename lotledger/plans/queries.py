@@ -1,11 +1,7 @@
 """The end-to-end jobs over the tables of a data folder. They run in a temporary warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lotledger.data_folder import opened_ledger
-from lotledger.ingest.ledger import archive_years
-from lotledger.ingest.unpacking import land_archives
 from lotledger.plans.build import archives_to_report, build_models
 from lotledger.plans.ingest import ingest_archives
 from lotledger.sources.tables import read_table
@@ -17,25 +13,6 @@ def annual_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_archives(Warehouse.temporary(spark), read_table(spark, data_dir, "sale_archives")).rows()
 
 
-def annual_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: each key's ledger rows before and after a load that stopped and was rerun.
-
-    The first run merges the earlier half of the years and lands one more without merging it.
-    """
-    ledger = opened_ledger(spark, data_dir)
-    warehouse, opening = ledger.warehouse, ledger.last_load()
-    archives = read_table(spark, data_dir, "sale_archives")
-    years = archive_years(archives)
-    half = len(years) // 2
-    ingest_archives(warehouse, archives.where(F.col("archive_year").isin(years[:half])))
-    land_archives(warehouse, archives.where(F.col("archive_year").isin(years[half : half + 1])))
-
-    finished = ingest_archives(warehouse, archives).stored()
-    return finished.groupBy("unique_row_id").agg(
-        F.count_if(F.col("load_id") <= opening).alias("rows_before"), F.count("*").alias("rows_after")
-    )
-
-
 def archives_to_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and median prices by year, region and type, all the way from the raw archives."""
     archives, regions = read_table(spark, data_dir, "sale_archives"), read_table(spark, data_dir, "postcode_regions")

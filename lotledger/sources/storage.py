@@ -9,10 +9,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Parquet looks at its buffers only every hundred rows or more, which is too late when rows are whole files.
+CHECK_EVERY_ROW = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path in its terms."""
@@ -82,6 +85,11 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         system.delete(location, True)
 
 
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose Parquet pages and row groups stay bounded, also where rows hold whole files."""
+    return rows.write.options(**CHECK_EVERY_ROW) if "binary" in dict(rows.dtypes).values() else rows.write
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once and read them back, which cuts their lineage.
 
@@ -89,5 +97,5 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or session_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,6 +1,7 @@
 """The place where jobs keep their tables."""
 
 import hashlib
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,10 +72,11 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
         """Replace a whole table, and return it as read back."""
         existed = self.has(table)
-        stored = self._write(table, rows, partition, "static")
+        self._write(table, rows, partition, "static")
+        self.create(table, rows.schema, partition)
         if existed and partition:
             self.spark.sql(f"REPAIR TABLE {self.sql_name(table)} DROP PARTITIONS")
-        return stored
+        return self.read(table, rows.schema)
 
     def replace_partitions(self, table: str, rows: DataFrame, partition: str) -> DataFrame:
         """Replace just the partitions that `rows` has, and return the whole table as read back.
@@ -82,18 +84,27 @@ class Warehouse:
         New partitions are written aside and renamed into place once all tasks have succeeded,
         so `rows` may be computed from the table itself.
         """
-        return self._write(table, rows, partition, "dynamic")
+        self._write(table, rows, partition, "dynamic")
+        self.create(table, rows.schema, partition)
+        return self.read(table, rows.schema)
 
     def append(self, table: str, rows: DataFrame, partition: str, number: int | None = None) -> DataFrame:
         """Add rows as one numbered partition, by default the next, and return just them as read back.
 
         The partition appears through a single rename, so it is there whole or not at all. Giving
         a number again replaces its rows, which makes a replay harmless. No rows, no partition.
+        The earlier partitions are not opened, however many there are.
         """
         if number is None:
             number = self.last_number(table, partition) + 1
-        stored = self.replace_partitions(table, rows.withColumn(partition, F.lit(number)), partition)
-        return stored.where(F.col(partition) == number).drop(partition)
+        numbered = rows.withColumn(partition, F.lit(number))
+        if not self.spark.catalog.tableExists(self.sql_name(table)):
+            self.create(table, numbered.schema, partition)
+        self._write(table, numbered, partition, "dynamic")
+        written = [number] if self.has(f"{table}/{partition}={number}") else []
+        if written:
+            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD IF NOT EXISTS PARTITION ({partition} = {number})")
+        return self.read_numbered(table, rows.schema, partition, written)
 
     def numbers(self, table: str, partition: str) -> list[int]:
         """The numbers of a table's appended partitions, ascending."""
@@ -104,12 +115,17 @@ class Warehouse:
         """The greatest of `numbers`; 0 if there is none."""
         return max(self.numbers(table, partition), default=0)
 
-    def partition_bytes(self, table: str, partition: str, number: int) -> int:
-        """The size of an appended partition's files."""
-        return storage.size(self.spark, f"{self.path(table)}/{partition}={number}")
+    def read_numbered(self, table: str, schema: StructType, partition: str, numbers: Sequence[int]) -> DataFrame:
+        """Some of the appended partitions. Unlike a filter, this lets Spark plan with their true size."""
+        folders = [self.path(f"{table}/{partition}={number}") for number in numbers]
+        reader = self.spark.read.schema(schema)
+        rows = reader.option("basePath", self.path(table)).parquet(*folders) if folders else reader.parquet()
+        return rows.select(*schema.names)
 
-    def _write(self, table: str, rows: DataFrame, partition: str | None, overwrite_mode: str) -> DataFrame:
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+    def numbered_bytes(self, table: str, partition: str, numbers: Sequence[int]) -> int:
+        """The size of the files of some appended partitions."""
+        return sum(storage.size(self.spark, self.path(f"{table}/{partition}={number}")) for number in numbers)
+
+    def _write(self, table: str, rows: DataFrame, partition: str | None, overwrite_mode: str) -> None:
+        writer = storage.writer(rows).option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.path(table), mode="overwrite", partitionBy=partition)
-        self.create(table, rows.schema, partition)
-        return self.read(table, rows.schema)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lotledger.functions.measures import one_if
 from lotledger.models.staging import CORRECTABLE, SALE_KEY, version_rank
 from lotledger.operators.upsert import KeyedTable
 from lotledger.schemas import DATE, LONG, SALE_TYPES, schema
@@ -16,7 +17,7 @@ from lotledger.streaming.runner import start
 
 CURRENT_SALES = "current_sales"
 MONTHLY_VOLUME = "monthly_volume"
-MONTHLY_ADDITIONS = "monthly_volume_additions"
+MONTHLY_HISTORY = "monthly_volume_history"
 QUALITY_COUNTERS = "weekly_quality_counters"
 
 MONTH = schema(month=DATE, sales=LONG, sales_with_unit=LONG)
@@ -66,7 +67,8 @@ def track_monthly_volume(warehouse: Warehouse, records: DataFrame, every: str |
 
     The state holds when each sale was first and last seen. The clock stands still during a
     micro-batch and its replays, so the two are equal just in the batch that brings a sale first.
-    Each batch stores its additions as a partition of its own; the table is their sum.
+    A batch adds these sales to the counts as the batch before it stored them, so a replay adds
+    them only once.
     """
     sales = (
         records.withColumn("seen", F.current_timestamp())
@@ -75,13 +77,19 @@ def track_monthly_volume(warehouse: Warehouse, records: DataFrame, every: str |
     )
 
     def store(touched: DataFrame, number: int) -> None:
-        added = touched.groupBy(F.trunc(F.to_date("contract_date"), "month").alias("month")).agg(
-            F.count_if("is_new").alias("sales"),
-            F.count_if(F.col("is_new") & F.isnotnull("section_no")).alias("sales_with_unit"),
+        previous = [earlier for earlier in warehouse.numbers(MONTHLY_HISTORY, "batch_id") if earlier < number][-1:]
+        added = touched.where("is_new").select(
+            F.trunc(F.to_date("contract_date"), "month").alias("month"),
+            F.lit(1).alias("sales"),
+            one_if(F.isnotnull("section_no")).alias("sales_with_unit"),
         )
-        warehouse.append(MONTHLY_ADDITIONS, added, "batch_id", number)
-        sums = [F.sum(name).alias(name) for name in ("sales", "sales_with_unit")]
-        warehouse.replace(MONTHLY_VOLUME, warehouse.read(MONTHLY_ADDITIONS, MONTH).groupBy("month").agg(*sums))
+        counts = (
+            warehouse.read_numbered(MONTHLY_HISTORY, MONTH, "batch_id", previous)
+            .unionByName(added)
+            .groupBy("month")
+            .agg(F.sum("sales").alias("sales"), F.sum("sales_with_unit").alias("sales_with_unit"))
+        )
+        warehouse.replace(MONTHLY_VOLUME, warehouse.append(MONTHLY_HISTORY, counts, "batch_id", number))
 
     return start(sales, warehouse, MONTHLY_VOLUME, store, "update", every)
 

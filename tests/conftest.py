@@ -15,8 +15,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session. Its time zone has daylight saving, which no result may depend on."""
     settings = {
         "spark.driver.memory": "4g",
-        # On small data, code that is compiled soon beats code that is compiled well.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.sql.session.timeZone": "Australia/Sydney",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -55,7 +55,7 @@ def configure(spark: SparkSession):
 def no_broadcasts(configure, monkeypatch: pytest.MonkeyPatch) -> None:
     """Make every join take the way that it takes when both sides are large."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])

@@ -99,11 +99,11 @@ def text_file(*lines: str) -> bytes:
 
 
 def zipped(*entries: tuple[str, bytes]) -> bytes:
-    """A zip archive of the named entries; names may repeat."""
+    """A zip archive of the named entries; names may repeat. Equal entries give equal bytes."""
     packed = io.BytesIO()
     with warnings.catch_warnings(action="ignore"), zipfile.ZipFile(packed, "w") as archive:
         for name, content in entries:
-            archive.writestr(name, content)
+            archive.writestr(zipfile.ZipInfo(name), content)
     return packed.getvalue()
 
 

@@ -2,7 +2,6 @@
 
 import hashlib
 import os
-from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -39,14 +38,6 @@ def test_ingest(spark, data_dir):
     assert_records(queries.annual_ingest(spark, data_dir), expected)
 
 
-def test_restart_drill(spark, given_dir):
-    ledger = read_rows(given_dir, "sale_ledger")
-    final = brute_force.merged(ledger, brute_force.archived_sales(read_rows(given_dir, "sale_archives")))
-    before, after = (Counter(row["unique_row_id"] for row in rows) for rows in (ledger, final))
-    assert len(after) > len(before)
-    assert_rows(queries.annual_ingest_restart(spark, given_dir), [(key, before[key], after[key]) for key in after])
-
-
 def test_price_report(spark, given_dir, tmp_path):
     ledger = brute_force.merged([], brute_force.archived_sales(read_rows(given_dir, "sale_archives")))
     folder = write_folder(tmp_path, sale_ledger=ledger, postcode_regions=read_rows(given_dir, "postcode_regions"))
@@ -70,16 +61,15 @@ def test_a_year_range_loads_only_its_years_and_leaves_no_scratch(spark, warehous
 @pytest.mark.parametrize("table", ["file_audit", "yearly_sales", "keyed_sales", "sale_ledger"])
 def test_a_load_that_stops_after_any_write_is_finished_by_the_same_call(spark, warehouse, monkeypatch, table):
     archives = archives_table(spark, (2001, yearly("a", "a", "b")), (2002, yearly("b", "c")))
-    write = Warehouse.replace_partitions
+    write = Warehouse._write
 
     def write_then_stop(self, name, *arguments):
-        stored = write(self, name, *arguments)
+        write(self, name, *arguments)
         if name == table:
             raise InterruptedError
-        return stored
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "replace_partitions", write_then_stop)
+        patch.setattr(Warehouse, "_write", write_then_stop)
         ingest_archives(warehouse, archives)
     stored = ingest_archives(warehouse, archives).stored()
     assert_rows(stored.select("property_id", "archive_year"), [("a", 2001), ("a", 2001), ("b", 2001), ("c", 2002)])

@@ -98,6 +98,19 @@ def test_key_lists_match_nulls_and_multiply_nothing(spark):
     assert joins.without_keys(rows, keys.where("false")).count() == 5
 
 
+@pytest.mark.usefixtures("either_join")
+def test_keys_that_only_hash_alike_do_not_match(spark):
+    rows = table(spark, [{"a": "x", "b": None}, {"a": None, "b": "x"}], schema(a=TEXT, b=TEXT))
+    assert rows.select(F.xxhash64("a", "b")).distinct().count() == 1
+    found = joins.join_on(rows, rows.where("a = 'x'").withColumn("mark", F.lit(1)), ["a", "b"])
+    assert_rows(found, [("x", None, 1), (None, "x", None)])
+
+
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="id"):
+        joins.join_on(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_a_key_list_is_broadcast_by_its_bytes_and_not_its_rows(spark, monkeypatch):
     def is_broadcast(key: str) -> bool:
         kept = joins.without_keys(pairs(spark, [("a", 1)]), pairs(spark, [(key, 0)]).select("key"))

@@ -27,10 +27,9 @@ def deliver(warehouse: Warehouse, tmp_path: Path, monkeypatch: pytest.MonkeyPatc
 
     def run(start: Callable, schema: StructType, deliveries: Sequence[list[dict]], crash_after: str) -> None:
         def write_then_crash(self, name, *arguments):
-            stored = write(self, name, *arguments)
+            write(self, name, *arguments)
             if name == crash_after:
                 raise InterruptedError("made-up crash")
-            return stored
 
         def catch_up(number: int) -> None:
             pq.write_table(arrow_table(deliveries[number], schema), inbox / f"{number}.parquet")
@@ -61,7 +60,7 @@ def test_current_sales(warehouse, deliver, awkward_dir):
 
 def test_monthly_volume(warehouse, deliver, awkward_dir):
     deliveries = in_any_order(read_rows(awkward_dir, "sale_ledger"))
-    deliver(monitors.track_monthly_volume, SALE_LEDGER, deliveries, crash_after=monitors.MONTHLY_ADDITIONS)
+    deliver(monitors.track_monthly_volume, SALE_LEDGER, deliveries, crash_after=monitors.MONTHLY_HISTORY)
     assert_matches_sql(monitors.monthly_volume(warehouse), load_sql("stream_monthly_volume"), awkward_dir)
 
 
