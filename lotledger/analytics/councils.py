@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.classify import UNIT
 from lotledger.functions.measures import exact_amount
 from lotledger.models.properties import has_property_id
-from lotledger.operators.joins import join_on
+from lotledger.operators.joins import join_lookup
 from lotledger.operators.medians import median, summarize
 
 
@@ -16,7 +16,7 @@ def yearly_scorecard(facts: DataFrame, calendar: DataFrame, councils: DataFrame)
     `councils` gives one `lga_name` per `lga_code`. `facts` is read twice, so pass a stored table.
     """
     keys = ["year", "lga_code"]
-    dated = join_on(facts.where("lga_code IS NOT NULL"), calendar.select("date_id", "year"), ["date_id"], "inner")
+    dated = join_lookup(facts.where("lga_code IS NOT NULL"), calendar.select("date_id", "year"), ["date_id"], "inner")
     totals = dated.groupBy(*keys).agg(
         F.count("*").alias("sales"),
         F.count_distinct(F.when(has_property_id(), F.col("property_id"))).alias("properties"),

@@ -12,7 +12,7 @@ from lotledger.functions.classify import UNIT
 from lotledger.functions.measures import percent_change, share, year_before
 from lotledger.models.calendar import FIRST_YEAR, LAST_YEAR
 from lotledger.models.geography import METRO, REGIONAL, SUBURB, dominant_areas, with_region
-from lotledger.operators.joins import join_on
+from lotledger.operators.joins import join_lookup
 
 
 def yearly_growth(sales: DataFrame, *series: str) -> DataFrame:
@@ -45,7 +45,7 @@ def suburb_median_growth(sales: DataFrame) -> DataFrame:
 def area_growth_ranking(sales: DataFrame, areas: DataFrame) -> DataFrame:
     """Large (sa4) and small (sa2) statistical areas, each level ranked by median yearly growth."""
     levels = F.create_map(F.lit("sa4"), "sa4_code", F.lit("sa2"), "sa2_code")
-    placed = join_on(sales, dominant_areas(areas), ["postcode"], "inner").select(
+    placed = join_lookup(sales, dominant_areas(areas), ["postcode"], "inner").select(
         "contract_date", "sale_price", F.explode(levels).alias("area_level", "area_code")
     )
     # Six decimals keep floating-point noise from breaking a tie.

@@ -7,7 +7,7 @@ from lotledger.functions.calendar import contract_year
 from lotledger.functions.classify import HOUSE, TOWNHOUSE, UNIT, VACANT_LAND
 from lotledger.functions.measures import year_before
 from lotledger.models.geography import with_region
-from lotledger.operators.medians import median, summarize, total, trailing_medians
+from lotledger.operators.medians import FINE, median, summarize, total, trailing_medians
 
 ALL_TYPES = "ALL"
 SQUARE_METRES = "M"
@@ -91,7 +91,7 @@ def land_per_square_metre(sales: DataFrame, regions: DataFrame) -> DataFrame:
         ["region", "zoning", "year"],
         count="sales",
         median_area_sqm=median("land_area_sqm"),
-        median_price_per_sqm=median(F.col("sale_price") / F.col("land_area_sqm")),
+        median_price_per_sqm=median(F.col("sale_price") / F.col("land_area_sqm"), FINE),
     )
 
 

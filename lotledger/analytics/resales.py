@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.calendar import contract_year
 from lotledger.functions.measures import percent_change
 from lotledger.models.properties import has_property_id
-from lotledger.operators.medians import median, summarize, total
+from lotledger.operators.medians import FINE, median, summarize, total
 from lotledger.operators.picks import first_per_group
 
 # Units share the id of their building.
@@ -50,8 +50,8 @@ def returns_by_year(pairs: DataFrame) -> DataFrame:
         ["year"],
         count="resales",
         median_days_held=median("days_held"),
-        median_gain_pct=median("gain_pct"),
-        median_annual_growth_pct=median("annual_growth_pct"),
+        median_gain_pct=median("gain_pct", FINE),
+        median_annual_growth_pct=median("annual_growth_pct", FINE),
         losses=total(F.col("sale_price") < F.col("previous_price")),
     )
     return years.select(

@@ -11,9 +11,10 @@ from lotledger import schemas
 from lotledger.catalog import named_queries
 from lotledger.functions.classify import PROPERTY_TYPES
 from lotledger.ingest import exports
-from lotledger.ingest.ledger import Ledger
-from lotledger.ingest.parse import landed_sales
+from lotledger.ingest.ledger import LEDGER_TABLE, Ledger
+from lotledger.ingest.parse import YEARLY_TABLE, landed_sales
 from lotledger.ingest.reconciliation import reconcile_load
+from lotledger.learning import backtests
 from lotledger.models import incremental, publish
 from lotledger.plans.build import build_models, build_star
 from lotledger.plans.ingest import ingest_archives, ingest_files, ingest_sales
@@ -35,6 +36,11 @@ STREAMS = {
     "monthly-volume": (monitors.track_monthly_volume, schemas.SALE_LEDGER),
     "quality": (monitors.track_quality, schemas.YEARLY_SALES),
 }
+LEARNERS = {
+    "prices": backtests.value_recent_sales,
+    "vacant-land": backtests.score_recent_sales,
+    "volume": backtests.forecast_past_year,
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -65,14 +71,14 @@ def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> int:
         ingest_files(warehouse, _read_record_files(spark, *args.record_files), args.years)
     else:
         ingest_sales(warehouse, _read(spark, args.yearly_sales, schemas.YEARLY_SALES), args.years)
-    report = reconcile_load(ledger, opening)
+    report = reconcile_load(ledger, opening, args.years)
     report.orderBy("archive_year").show(100)
     return int(not report.where("NOT balanced").isEmpty())
 
 
 def _build(warehouse: Warehouse, args: argparse.Namespace) -> int:
     spark = warehouse.spark
-    ledger = _read(spark, args.ledger, schemas.SALE_LEDGER) if args.ledger else Ledger(warehouse).rows()
+    ledger = _read(spark, args.ledger, schemas.SALE_LEDGER) if args.ledger else _ledger(warehouse).rows()
     checks = model_checks(PROPERTY_TYPES if args.accept_staged_types else DOCUMENTED_TYPES)
     build = build_models(warehouse, ledger, _read(spark, args.regions, schemas.POSTCODE_REGIONS), checks)
     if args.councils:
@@ -82,7 +88,7 @@ def _build(warehouse: Warehouse, args: argparse.Namespace) -> int:
 
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> int:
-    ledger = Ledger(warehouse)
+    ledger = _ledger(warehouse)
     incremental.refresh_staging(ledger)
     incremental.refresh_properties(ledger)
     if args.compact:
@@ -92,8 +98,9 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> int:
 
 
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    _require(warehouse, publish.STAGE_SALES, made_by="build")
     market = Market(
-        sales=incremental.refresh_staging(Ledger(warehouse)) if args.live else warehouse.read(publish.STAGE_SALES),
+        sales=incremental.refresh_staging(_ledger(warehouse)) if args.live else warehouse.read(publish.STAGE_SALES),
         regions=warehouse.read(publish.REGION_LOOKUP),
         areas=_read(warehouse.spark, args.areas, schemas.POSTCODE_AREAS),
         council_names=_read(warehouse.spark, args.councils, schemas.LGA_NAMES),
@@ -102,19 +109,27 @@ def _report(warehouse: Warehouse, args: argparse.Namespace) -> int:
     return 0
 
 
+def _train(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    _require(warehouse, publish.STAGE_SALES, made_by="build")
+    LEARNERS[args.model](warehouse, warehouse.read(publish.STAGE_SALES), args.before)
+    return 0
+
+
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> int:
     if args.lenient_csv:
         exports.export_lenient_csv(warehouse, _read_record_files(warehouse.spark, *args.lenient_csv))
     elif args.unix_times:
+        _require(warehouse, YEARLY_TABLE, made_by="ingest")
         exports.export_unix_times(warehouse, landed_sales(warehouse))
     else:
-        exports.partition_ledger(warehouse, Ledger(warehouse).rows()).orderBy("contract_year").show(300)
+        exports.partition_ledger(warehouse, _ledger(warehouse).rows()).orderBy("contract_year").show(300)
     return 0
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> int:
     start, schema = STREAMS[args.job]
-    start(warehouse, warehouse.spark.readStream.schema(schema).parquet(args.inbox), args.every).awaitTermination()
+    arrivals = warehouse.spark.readStream.schema(schema).parquet(args.inbox, recursiveFileLookup=True)
+    start(warehouse, arrivals, args.every).awaitTermination()
     return 0
 
 
@@ -127,6 +142,17 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _require(warehouse: Warehouse, table: str, made_by: str) -> None:
+    """Stop if a table is missing, so that a mistyped warehouse is not taken for an empty one."""
+    if not warehouse.has(table):
+        raise SystemExit(f"There is no {warehouse.path(table)}; run `{made_by}` first.")
+
+
+def _ledger(warehouse: Warehouse) -> Ledger:
+    _require(warehouse, LEDGER_TABLE, made_by="ingest")
+    return Ledger(warehouse)
+
+
 def _read(spark: SparkSession, path: str | None, schema: StructType) -> DataFrame:
     """A Parquet or CSV input; one that was not given has no rows."""
     if path is None:
@@ -175,6 +201,10 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--councils", help="council names, Parquet or .csv")
     report.add_argument("--live", action="store_true", help="refresh and read the incrementally kept sales")
 
+    train = command("train", _train, "fit a model on the earlier years and judge it on the later ones")
+    train.add_argument("model", choices=LEARNERS)
+    train.add_argument("--before", type=int, required=True, metavar="YEAR", help="the first year to hold out")
+
     export = command("export", _export, "write copies of the sales for other consumers")
     copy = export.add_mutually_exclusive_group(required=True)
     copy.add_argument("--lenient-csv", nargs=2, metavar=("YEAR", "FOLDER"), help="record files as CSV, uncleaned")
@@ -183,13 +213,13 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "keep a table up to date from a folder of arriving Parquet files")
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--inbox", required=True, help="the folder to watch")
+    stream.add_argument("--inbox", required=True, help="the folder to watch, with all folders in it")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
     commands.add_parser("list", help="list the named queries")
     query = commands.add_parser("query", help="run a named query over a folder of input tables")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder of the input tables")
+    query.add_argument("--data", required=True, help="folder of the input tables, or a warehouse")
     query.add_argument("--output", help="a new folder for the result as Parquet; otherwise it is shown")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.keys import row_key
 from lotledger.ingest.parse import landed_sales
-from lotledger.operators.joins import is_short, join_on, sift
+from lotledger.operators.joins import is_short, join_skewed, sift
 from lotledger.schemas import INT, KEYED_SALES, SALE_LEDGER, SALE_TYPES, TEXT, schema
+from lotledger.sources.storage import scratch_folder
 from lotledger.sources.warehouse import Warehouse, clustered
 
 log = logging.getLogger(__name__)
@@ -20,10 +21,21 @@ KEYED_TABLE = "keyed_sales"
 # Besides the 18 ledger columns, a stored row names the batch and the load that brought it.
 STORED_LEDGER = schema(unique_row_id=TEXT, **SALE_TYPES, archive_year=INT, load_id=INT)
 
+# The first and the last archive year, or None for all.
+YearRange = tuple[int, int] | None
+
 
 def archive_years(delivery: DataFrame) -> list[int]:
-    """The years of a delivery in ascending order."""
-    return sorted(row.archive_year for row in delivery.select("archive_year").distinct().collect())
+    """The years of a delivery in ascending order. Rows without one belong to no batch and are refused."""
+    years = [row.archive_year for row in delivery.select("archive_year").distinct().collect()]
+    if None in years:
+        raise ValueError("The delivery has rows without an archive_year.")
+    return sorted(years)
+
+
+def within(delivery: DataFrame, years: YearRange) -> DataFrame:
+    """The part of a delivery that belongs to the years."""
+    return delivery.where(F.col("archive_year").between(*years)) if years else delivery
 
 
 def with_row_keys(sales: DataFrame) -> DataFrame:
@@ -49,14 +61,14 @@ def key_origins(keyed: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_rows(keyed: DataFrame, ledger: DataFrame) -> DataFrame:
+def unmatched_rows(keyed: DataFrame, ledger: DataFrame, scratch: str | None = None) -> DataFrame:
     """The rows that merging the batches one by one, in ascending year, would insert.
 
     A new key enters with all its rows of the first year that brings it, so a single pass serves
     any number of years.
     """
     admitted = key_origins(keyed, ledger).where("NOT known")
-    return join_on(keyed, admitted, ["unique_row_id", "archive_year"], "left_semi")
+    return join_skewed(keyed, admitted, ["unique_row_id", "archive_year"], "left_semi", scratch)
 
 
 class Ledger:
@@ -106,7 +118,8 @@ class Ledger:
     def _merge(self, sales: DataFrame, years: Sequence[int]) -> None:
         chosen = F.col("archive_year").isin(list(years))
         keyed = self.warehouse.replace_partitions(KEYED_TABLE, with_row_keys(sales.where(chosen)), "archive_year")
-        self._append(unmatched_rows(keyed.where(chosen), self.stored()))
+        with scratch_folder(self.warehouse.spark) as scratch:
+            self._append(unmatched_rows(keyed.where(chosen), self.stored(), scratch))
         log.info("Merged %d yearly batches; the ledger is at load %d", len(years), self.last_load())
 
     def _append(self, rows: DataFrame) -> None:

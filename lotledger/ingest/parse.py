@@ -20,7 +20,7 @@ LINES_PER_BLOCK = 20_000
 def accepted_lines(files: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The kept lines of the files that are 'ok' in `verdicts`, a stored audit of `files`."""
     audited_as = audit.stored_file_id().alias("_audited_as")
-    skipped = verdicts.where(F.col("status") != audit.OK).select(audited_as)
+    skipped = verdicts.where(F.col("status").isin(*audit.FAULTS, audit.REPLACED)).select(audited_as)
     accepted = without_keys(files.select("*", audited_as), skipped)
     return file_lines(accepted.drop("_audited_as")).where(layout.is_kept())
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.measures import one_if
-from lotledger.ingest.ledger import KEYED_TABLE, Ledger, key_origins
+from lotledger.ingest.ledger import KEYED_TABLE, Ledger, YearRange, key_origins, within
 from lotledger.ingest.parse import landed_sales
 from lotledger.schemas import KEYED_SALES
 
@@ -55,15 +55,15 @@ def reconcile(source: DataFrame, keyed: DataFrame, before: DataFrame, inserted:
     )
 
 
-def reconcile_load(ledger: Ledger, after_load: int) -> DataFrame:
-    """Reconcile the stored layers with the ledger's loads after `after_load`.
+def reconcile_load(ledger: Ledger, after_load: int, years: YearRange = None) -> DataFrame:
+    """Reconcile the stored layers of `years` with the ledger's loads after `after_load`, which merged them.
 
     The report is stored and returned, and each year that does not balance is logged as an error.
     """
     warehouse, stored = ledger.warehouse, ledger.stored()
     is_new = F.col("load_id") > after_load
-    keyed = warehouse.read(KEYED_TABLE, KEYED_SALES)
-    counts = reconcile(landed_sales(warehouse), keyed, stored.where(~is_new), stored.where(is_new))
+    source, keyed = within(landed_sales(warehouse), years), within(warehouse.read(KEYED_TABLE, KEYED_SALES), years)
+    counts = reconcile(source, keyed, stored.where(~is_new), stored.where(is_new))
     report = warehouse.replace(RECONCILIATION, counts)
     for year in report.where("NOT balanced").collect():
         log.error("Archive year %d does not balance: %s", year.archive_year, year.asDict())

@@ -21,7 +21,7 @@ from lotledger.functions.classify import PROPERTY_TYPES
 from lotledger.learning.features import has_market_price, size_features, with_features
 from lotledger.models.geography import SUBURB
 from lotledger.models.properties import has_property_id
-from lotledger.operators.joins import join_on
+from lotledger.operators.joins import join_lookup
 from lotledger.sources.storage import exists
 
 SALE_COLUMNS = (
@@ -95,7 +95,7 @@ class Valuation:
         rows, groups, premium = sales, _groups(), F.lit(0.0)
         for level, known in self.premiums.items():
             sums = known.select("group", F.struct("excess", "weight").alias(f"_{level}"))
-            rows = join_on(rows.withColumn("group", groups[level]), sums, ["group"])
+            rows = join_lookup(rows.withColumn("group", groups[level]), sums, ["group"])
             excess, weight = (F.coalesce(f"_{level}.{name}", F.lit(0.0)) for name in ("excess", "weight"))
             premium = (excess + PRIOR_SALES[level] * premium) / (weight + PRIOR_SALES[level])
         log_price = F.least(F.greatest(F.col("prediction") + premium, F.lit(0.0)), F.lit(HIGHEST_LOG_PRICE))
@@ -115,7 +115,8 @@ def held_out_errors(valued: DataFrame, recent: DataFrame) -> DataFrame:
         F.percentile_approx(F.abs(F.col(guess) / F.col("sale_price") - 1), 0.5).alias(name)
         for name, guess in (("model", "predicted_price"), ("baseline", "baseline_price"))
     ]
-    judged = join_on(valued.where("sale_price > 0"), baselines, ["property_type"], "inner")
+    # Staging knows four property types, which bounds the broadcast.
+    judged = valued.where("sale_price > 0").join(F.broadcast(baselines), "property_type")
     return judged.agg(F.count("*").alias("sales"), *errors)
 
 
@@ -131,7 +132,7 @@ def _groups() -> dict[str, Column]:
 
 
 def _read_premiums(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Each level is read on its own, so that Spark sees its size and broadcasts only the small ones."""
+    """The levels that the model has, each as a table of its own, so that the small ones can be broadcast."""
     paths = {level: f"{folder}/premiums/level={level}" for level in LEVELS}
     reader = spark.read.schema("group string, excess double, weight double")
     return {level: reader.parquet(path) for level, path in paths.items() if exists(spark, path)}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotledger.models.properties import has_property_id
 from lotledger.operators.components import component_roots
-from lotledger.operators.joins import join_on
+from lotledger.operators.joins import join_on, join_skewed
 from lotledger.sources.storage import materialize
 
 # Compared exactly. An address with a null in it matches nothing.
@@ -22,10 +22,9 @@ def recover_blank_ids(sales: DataFrame) -> DataFrame:
         .groupBy(*ADDRESS)
         .agg(F.count("*").alias("candidates"), F.min("property_id").alias("candidate"))
     )
-    return join_on(sales.where(~has_property_id()), ids, ADDRESS).select(
-        "unique_row_id",
-        "contract_date",
-        *ADDRESS,
+    blank = materialize(sales.where(~has_property_id()).select("unique_row_id", "contract_date", *ADDRESS))
+    return join_skewed(blank, ids, ADDRESS).select(
+        *blank.columns,
         F.coalesce("candidates", F.lit(0)).alias("candidates"),
         F.when(F.col("candidates") == 1, F.col("candidate")).alias("recovered_property_id"),
     )

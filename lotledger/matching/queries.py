@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.data_folder import staged, staged_and_kept
 from lotledger.matching import identities, spellings
+from lotledger.sources.storage import materialize
 
 
 def _respelt_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = staged_and_kept(spark, data_dir, *spellings.SALE_COLUMNS)
-    return spellings.with_usual_street(sales, spellings.street_spellings(sales))
+    return spellings.with_usual_street(sales, materialize(spellings.street_spellings(sales)))
 
 
 def blank_id_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from lotledger.functions.streets import slip_patterns, street_kind, street_stem,
 from lotledger.models.geography import SUBURB
 from lotledger.models.properties import has_property_id
 from lotledger.operators.components import component_roots
-from lotledger.operators.joins import is_short, join_on, sift
+from lotledger.operators.joins import is_short, join_lookup, join_on, join_skewed, sift
 from lotledger.sources.storage import materialize
 
 SALE_COLUMNS = (*SUBURB, "street_name", "street_number", "unit_number", "contract_date", "property_id")
@@ -38,7 +38,7 @@ def street_spellings(sales: DataFrame) -> DataFrame:
     from a commoner one. It has the 'wrong_kind', such as WAY for ROAD, if one of its properties
     was also sold under the commoner name. Two well-attested names are never matched.
 
-    `sales` is read twice, so pass a stored table.
+    `sales` is read several times, so pass a stored table.
     """
     words = F.col("words")
     spellings = materialize(
@@ -69,8 +69,8 @@ def street_spellings(sales: DataFrame) -> DataFrame:
 
 
 def with_usual_street(sales: DataFrame, spellings: DataFrame) -> DataFrame:
-    """The sales that have a full address, with their `matched_street_name`."""
-    return join_on(sales.where("street_number IS NOT NULL"), spellings.drop("sales"), SPELLING, "inner")
+    """The sales that have a full address, with their `matched_street_name` from stored `spellings`."""
+    return join_lookup(sales.where("street_number IS NOT NULL"), spellings.drop("sales"), SPELLING, "inner")
 
 
 def hidden_duplicates(sales: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def _other_kind(names: DataFrame, spellings: DataFrame, sales: DataFrame) -> Dat
     # A stem has at most one name per kind of street, so this window is small.
     kinds = F.count("*").over(Window.partitionBy(*SUBURB, "stem"))
     rivals = join_on(spellings, names.withColumn("kinds", kinds).where("kinds > 1"), NAME, "inner")
-    sold = join_on(sales.where(has_property_id()).select(*SPELLING, "property_id"), rivals, SPELLING, "inner")
+    sold = join_skewed(sales.where(has_property_id()).select(*SPELLING, "property_id"), rivals, SPELLING, "inner")
     block = [*SUBURB, "stem", "property_id"]
     return _best_in_block(sold.select(*block, "node").distinct(), block, F.lit(True))
 

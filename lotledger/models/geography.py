@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.keys import LOCATION_KEY_INPUTS, location_key
-from lotledger.operators.joins import join_on
+from lotledger.operators.joins import join_lookup, join_on
 from lotledger.operators.picks import first_per_group
 
 # The two regions that the models use: their names and their codes.
@@ -49,7 +49,7 @@ def dominant_areas(areas: DataFrame) -> DataFrame:
 def with_region(rows: DataFrame, regions: DataFrame) -> DataFrame:
     """Add `region`, the name of the postcode's dominant region; null if it has none."""
     names = dominant_regions(regions).select("postcode", F.col("gccsa_name").alias("region"))
-    return join_on(rows, names, ["postcode"])
+    return join_lookup(rows, names, ["postcode"])
 
 
 def dim_location(sales: DataFrame, regions: DataFrame) -> DataFrame:

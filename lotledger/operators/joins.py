@@ -5,10 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.sources.storage import materialize
+
 # The most that is sent to every executor, and what a field takes there besides its text.
 BROADCAST_BYTES = 32 * 2**20
 FIELD_BYTES = 16
 
+# A key is hot from about this many rows on, as judged from this share of them.
+HOT_ROWS = 20_000
+PROBED_SHARE = 0.001
+# So many hot keys get a route of their own. Any further ones go with the rest.
+ROUTED_KEYS = 1_000
+
 
 def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join on keys of equal names and types, in which null matches null.
@@ -27,16 +35,39 @@ def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     return left.join(right.withColumnsRenamed(theirs), equal, how).drop("_key_hash", *theirs.values())
 
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is not listed. Bulky rows stay where they are unless the list is large.
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Like `join_on`, but `lookup` is measured first, so it should be stored or cheap to compute.
+
+    If it fits a broadcast, the rows stay where they are, hot keys and all.
+    """
+    row_bytes = F.octet_length(F.struct(*lookup.columns).cast("string")) + FIELD_BYTES * len(lookup.columns)
+    (size,) = lookup.agg(F.sum(row_bytes)).first()
+    return join_on(rows, F.broadcast(lookup) if (size or 0) <= BROADCAST_BYTES else lookup, keys, how)
 
-    The list is measured first, so pass stored rows.
+
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", scratch: str | None = None
+) -> DataFrame:
+    """Like `join_on`, for a large `lookup` and stored `rows` that may be countless copies of each other.
+
+    Adaptive execution goes by compressed size, which copies hardly have. So the rows of hot keys
+    stay where they are and get their part of `lookup` by broadcast; only the others are shuffled.
+    Which keys count as hot decides the route of a row, never the result. If there are any,
+    `lookup` is stored in `scratch`, or else until the application ends.
     """
-    row_bytes = F.octet_length(F.struct(*keys.columns).cast("string")) + FIELD_BYTES * len(keys.columns)
-    (size,) = keys.agg(F.sum(row_bytes)).first()
-    if size is None:
-        return rows
-    return join_on(rows, F.broadcast(keys) if size <= BROADCAST_BYTES else keys, keys.columns, "left_anti")
+    key_hash = F.xxhash64(*keys)
+    probed = rows.select(key_hash.alias("hash")).sample(PROBED_SHARE, seed=0).groupBy("hash").count()
+    hot = probed.where(F.col("count") >= HOT_ROWS * PROBED_SHARE).orderBy(F.desc("count")).take(ROUTED_KEYS)
+    if not hot:
+        return join_on(rows, lookup, keys, how)
+    is_hot, stored = key_hash.isin([key.hash for key in hot]), materialize(lookup, scratch)
+    in_place = join_lookup(rows.where(is_hot), stored.where(is_hot), keys, how)
+    return in_place.unionByName(join_on(rows.where(~is_hot), stored, keys, how))
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is not in a stored list."""
+    return join_lookup(rows, keys, keys.columns, "left_anti")
 
 
 def is_short(keys: DataFrame) -> bool:
@@ -45,7 +76,7 @@ def is_short(keys: DataFrame) -> bool:
 
 
 def sift(rows: DataFrame, keys: DataFrame, short: bool) -> DataFrame:
-    """All rows whose key is listed, and the rare others whose key has the same 64-bit hash.
+    """All stored rows whose key is listed, and the rare others whose key has the same 64-bit hash.
 
     Only hashes of the list travel. If it `is_short`, they are broadcast and no row is shuffled.
     """
@@ -53,4 +84,4 @@ def sift(rows: DataFrame, keys: DataFrame, short: bool) -> DataFrame:
     marked, hashes = rows.select("*", key_hash), keys.select(key_hash)
     if short:
         return marked.join(F.broadcast(hashes), "_hash", "left_semi").drop("_hash")
-    return join_on(marked, hashes.distinct(), ["_hash"], "left_semi").drop("_hash")
+    return join_skewed(marked, hashes.distinct(), ["_hash"], "left_semi").drop("_hash")

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from lotledger.operators.joins import join_on
 
-# A band is 0.4% wide: under 4,000 whole-dollar prices around a million.
-BANDS_PER_LOG_UNIT = 256
+# Bands per log unit. A coarse one is 0.4% wide, which is under 4,000 whole-dollar prices around
+# a million. Ratios hardly ever repeat, so theirs are 256 times narrower.
+COARSE, FINE = 2**8, 2**16
 
 
 class Statistic(NamedTuple):
@@ -26,26 +27,27 @@ class Statistic(NamedTuple):
 
     value: Column
     weight: Column
-    quantile: float | None
+    quantile: float | None = None
+    bands: int = COARSE
 
 
-def quantile(value: Column | str, fraction: float) -> Statistic:
+def quantile(value: Column | str, fraction: float, bands: int = COARSE) -> Statistic:
     """The value with this fraction of the others below it, or the mean of two that both qualify.
 
-    Nulls are ignored, and a group without values gives null.
+    Nulls are ignored, and a group without values gives null. `bands` shifts only the work.
     """
     number = (F.col(value) if isinstance(value, str) else value).cast("double")
-    return Statistic(number, number.isNotNull().cast("long"), fraction)
+    return Statistic(number, number.isNotNull().cast("long"), fraction, bands)
 
 
-def median(value: Column | str) -> Statistic:
+def median(value: Column | str, bands: int = COARSE) -> Statistic:
     """The middle value, or the mean of the middle two."""
-    return quantile(value, 0.5)
+    return quantile(value, 0.5, bands)
 
 
 def total(amount: Column) -> Statistic:
     """The sum of a whole number, or the number of rows that meet a condition. Nulls add nothing."""
-    return Statistic(F.lit(None).cast("double"), F.coalesce(amount.cast("long"), F.lit(0)), None)
+    return Statistic(F.lit(None).cast("double"), F.coalesce(amount.cast("long"), F.lit(0)))
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], count: str | None = None, **statistics: Statistic) -> DataFrame:
@@ -64,7 +66,8 @@ def summarize(rows: DataFrame, keys: Sequence[str], count: str | None = None, **
         )
         for place, statistic in enumerate(statistics.values())
     ]
-    counts = _count_values(rows.select(*keys, F.inline(F.array(*samples))), series)
+    bands = F.get(F.lit([statistic.bands for statistic in statistics.values()]), "_statistic")
+    counts = _count_values(rows.select(*keys, F.inline(F.array(*samples))), series, bands)
     wanted = _wanted_bands(_count_bands(counts, series), series)
     candidates = join_on(counts, wanted, [*series, "_band"], "inner").repartition(*keys)
 
@@ -88,7 +91,7 @@ def trailing_medians(rows: DataFrame, keys: Sequence[str], period: str, value: s
     samples = rows.dropna(subset=[period, value]).select(
         *series, F.col(value).cast("double").alias("_value"), F.lit(1).alias("_count")
     )
-    counts = _count_values(samples, series)
+    counts = _count_values(samples, series, F.lit(COARSE))
     now = F.col(period)
     in_windows = _count_bands(counts, series).withColumn(period, F.explode(F.sequence(now, now + (length - 1))))
     wanted = (
@@ -104,8 +107,8 @@ def trailing_medians(rows: DataFrame, keys: Sequence[str], period: str, value: s
     )
 
 
-def _count_values(samples: DataFrame, series: Sequence[str]) -> DataFrame:
-    band = F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * BANDS_PER_LOG_UNIT)
+def _count_values(samples: DataFrame, series: Sequence[str], bands: Column) -> DataFrame:
+    band = F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * bands)
     return samples.groupBy(*series, "_value").agg(F.sum("_count").alias("_count")).withColumn("_band", band)
 
 

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.ingest.ledger import Ledger, archive_years
+from lotledger.ingest.ledger import Ledger, YearRange, archive_years, within
 from lotledger.ingest.parse import land_files, land_sales
 from lotledger.ingest.unpacking import land_archives
 from lotledger.schemas import LONG, schema
@@ -14,8 +14,6 @@ from lotledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-YearRange = tuple[int, int] | None
-
 # One row for each time that a year's archives went all the way into the ledger.
 FINISHED_YEARS = "finished_years"
 FINISHED_YEAR = schema(archive_year=LONG, fingerprint=LONG, run_id=LONG)
@@ -30,7 +28,7 @@ def ingest_archives(warehouse: Warehouse, archives: DataFrame, years: YearRange
     was finished from the very same archives is left alone, unless `redo` is set.
     """
     ledger = Ledger(warehouse)
-    delivered = _fingerprints(_within(archives, years))
+    delivered = _fingerprints(within(archives, years))
     finished = {} if redo else _finished(warehouse)
     due = sorted(year for year, fingerprint in delivered.items() if finished.get(year) != fingerprint)
     log.info("%d archive years delivered, %d of them to load", len(delivered), len(due))
@@ -44,23 +42,19 @@ def ingest_archives(warehouse: Warehouse, archives: DataFrame, years: YearRange
 def ingest_files(warehouse: Warehouse, files: DataFrame, years: YearRange = None) -> Ledger:
     """Land and merge record files that are unpacked already. Doing it again adds nothing."""
     ledger = Ledger(warehouse)
-    ledger.merge_landed(land_files(warehouse, _within(files, years)))
+    ledger.merge_landed(land_files(warehouse, within(files, years)))
     return ledger
 
 
 def ingest_sales(warehouse: Warehouse, sales: DataFrame, years: YearRange = None) -> Ledger:
     """Land and merge yearly sales that are parsed already. Doing it again adds nothing."""
-    sales = _within(sales, years)
+    ledger, sales = Ledger(warehouse), within(sales, years)
+    delivered = archive_years(sales)
     land_sales(warehouse, sales)
-    ledger = Ledger(warehouse)
-    ledger.merge_landed(archive_years(sales))
+    ledger.merge_landed(delivered)
     return ledger
 
 
-def _within(delivery: DataFrame, years: YearRange) -> DataFrame:
-    return delivery.where(F.col("archive_year").between(*years)) if years else delivery
-
-
 def _fingerprints(archives: DataFrame) -> dict[int, int]:
     """Per year, a hash that changes when an archive is added, withdrawn or altered."""
     return dict(archives.groupBy("archive_year").agg(F.bit_xor(F.xxhash64("archive_id", "content"))).collect())

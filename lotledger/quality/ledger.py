@@ -139,7 +139,7 @@ def merge_losses(ledger: DataFrame, yearly_sales: DataFrame) -> DataFrame:
     )
     up_to_date = loaded & F.expr("greatest(delivered_datetime, loaded_datetime) <=> loaded_datetime")
     skipped = materialize(versions.where(~up_to_date))
-    held = sift(ledger.select(*SALE_KEY).distinct(), skipped.select(*SALE_KEY), is_short(skipped))
+    held = sift(ledger.select(*SALE_KEY), skipped.select(*SALE_KEY), is_short(skipped)).distinct()
     lost = F.when(loaded, "republication").when(F.col("held"), "correction").otherwise("sale")
     return join_on(skipped, held.withColumn("held", F.lit(True)), SALE_KEY).select(
         *VERSION_KEY, lost.alias("lost"), "delivered_datetime", "loaded_datetime"

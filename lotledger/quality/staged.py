@@ -8,7 +8,7 @@ from lotledger.functions.classify import LETTERED_NUMBER, TOWNHOUSE, UNIT, VACAN
 from lotledger.functions.measures import exact_amount
 from lotledger.functions.times import utc_day
 from lotledger.models.properties import has_property_id
-from lotledger.operators.joins import join_on
+from lotledger.operators.joins import join_skewed
 from lotledger.operators.medians import median, quantile, summarize, total
 from lotledger.operators.picks import first_per_group
 
@@ -128,7 +128,7 @@ def multi_unit_contracts(sales: DataFrame) -> DataFrame:
 def price_outliers(sales: DataFrame, factor: float = 5.0, fewest_peers: int = 3) -> DataFrame:
     """Sales priced more than `factor` times above or below the median of their postcode, year and type.
 
-    `sales` is read twice, so pass a stored table; it needs the `OUTLIER_COLUMNS`.
+    `sales` is read several times, so pass a stored table; it needs the `OUTLIER_COLUMNS`.
     """
     keys = ["postcode", "year", "property_type"]
     priced = sales.dropna(subset=["postcode", "contract_date", "sale_price"]).select(
@@ -136,7 +136,7 @@ def price_outliers(sales: DataFrame, factor: float = 5.0, fewest_peers: int = 3)
     )
     peers = summarize(priced, keys, count="peer_sales", peer_median=median("sale_price"))
     price, typical = F.col("sale_price").cast("double"), F.col("peer_median")
-    judged = join_on(priced, peers.where((F.col("peer_sales") >= fewest_peers) & (typical > 0)), keys, "inner")
+    judged = join_skewed(priced, peers.where((F.col("peer_sales") >= fewest_peers) & (typical > 0)), keys, "inner")
     direction = F.when(price * factor < typical, "low").when(price > typical * factor, "high")
     return judged.withColumn("direction", direction).where("direction IS NOT NULL")
 

@@ -4,13 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# What Spark reads only when it starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column operation takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds artifacts, and without class loaders of their own, sessions share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Hot join keys and hot output partitions are split at run time.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A hot join key is split even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sales compress so well that the usual floor of 1 MB leaves cores idle on small steps.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Estimates from compressed files run low, so all but tiny lookups are broadcast only once measured.
     "spark.sql.autoBroadcastJoinThreshold": "2m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
@@ -19,15 +27,24 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every column operation takes longer than planning the query.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # No job adds artifacts, and without class loaders of their own, sessions share their generated code.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("lotledger").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Create or reuse a session. Without `master`, the one given to spark-submit applies.
+
+    `settings` override everything else, and what spark-submit was given overrides the `DEFAULTS`.
+    """
+    builder = SparkSession.builder.appName("lotledger").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    one_per_core = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local(spark) else {}
+    for key, value in (DEFAULTS | one_per_core).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

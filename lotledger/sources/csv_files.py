@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lotledger.sources.storage import materialize
+
 # RFC 4180 quoting, with white space left alone.
 DIALECT = {
     "header": True,
@@ -32,5 +34,9 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 
 def read_lookup_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a lookup whose header names the schema's columns, in any letter case. Empty text is null."""
-    return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").schema(schema).csv(path)
+    """Read a lookup whose header names the schema's columns, in any letter case. Empty text is null.
+
+    It is read at once, so a malformed file fails before any table is replaced by it.
+    """
+    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return materialize(reader.schema(schema).csv(path))

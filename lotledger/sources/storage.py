@@ -11,6 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from lotledger.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Parquet looks at its buffers only every hundred rows or more, which is too late when rows are whole files.
@@ -59,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lotledger-"))
     return context.getCheckpointDir()

@@ -6,11 +6,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.schemas import INPUT_TABLES
+from lotledger.sources.storage import exists
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `NAME.parquet`, a file or a folder, under its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read `NAME.parquet`, a file or a folder, or else a warehouse's table `NAME`, under its declared schema."""
+    declared, path = INPUT_TABLES[name], f"{data_dir}/{name}"
+    if exists(spark, f"{path}.parquet"):
+        path += ".parquet"
+    return spark.read.schema(declared).parquet(path).select(*declared.names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

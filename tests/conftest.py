@@ -58,6 +58,13 @@ def no_broadcasts(configure, monkeypatch: pytest.MonkeyPatch) -> None:
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def hot_keys(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make the twenty commonest of the repeated keys count as hot."""
+    for name, value in {"PROBED_SHARE": 1.0, "HOT_ROWS": 2, "ROUTED_KEYS": 20}.items():
+        monkeypatch.setattr(joins, name, value)
+
+
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_join(request: pytest.FixtureRequest) -> None:
     """Run a test with and without broadcasts."""

@@ -7,8 +7,11 @@ import pytest
 from lotledger.catalog import named_queries
 from lotledger.cli import main
 from lotledger.ingest import exports
+from lotledger.ingest.reconciliation import RECONCILIATION
+from lotledger.learning.backtests import VOLUME_FORECAST
 from lotledger.models import incremental, publish
 from lotledger.plans.reports import REPORTS
+from lotledger.session import build_session
 from lotledger.sql_files import load_sql, sql_names
 from lotledger.streaming import monitors
 from tests.compare import assert_matches_sql, assert_rows
@@ -25,7 +28,7 @@ def put(path: Path, content: bytes) -> None:
     path.write_bytes(content)
 
 
-def test_from_files_on_disk_to_a_live_report(run, warehouse, tmp_path):
+def test_from_files_on_disk_to_a_live_report(spark, run, warehouse, tmp_path):
     week = zipped(("x.DAT", text_file(line(), line(property_id="2", sale_price="600000"))))
     put(tmp_path / "zips/2020.ZIP", zipped(("week.zip", week)))
     put(tmp_path / "zips/2021.zip", b"a made-up error page")
@@ -41,7 +44,8 @@ def test_from_files_on_disk_to_a_live_report(run, warehouse, tmp_path):
     assert_rows(warehouse.read(publish.DIM_LGA), [("001", "First", True)])
     assert run("refresh") == 0
 
-    assert run("ingest", "--record-files", 2022, tmp_path / "late") == 0
+    assert run("ingest", "--record-files", 2022, tmp_path / "late", "--years", 2022, 2024) == 0
+    assert_rows(warehouse.read(RECONCILIATION), [(2022, 1, 1, 1, 0, 0, 1, 3, True)])
     for options, median in ((), 700_000.0), (("--live",), 750_000.0):
         assert run("report", "--only", "median_price_by_region", *options) == 0
         expected = [(2020, "Greater Sydney", kind, 2, median) for kind in ("HOUSE", "ALL")]
@@ -53,6 +57,10 @@ def test_from_files_on_disk_to_a_live_report(run, warehouse, tmp_path):
         assert run("export", *options) == 0
     assert warehouse.read(exports.UNIX_TIME_TABLE).count() == warehouse.read(exports.LEDGER_BY_YEAR).count() == 3
     assert warehouse.has(f"{exports.LENIENT_CSV}/archive_year=2022")
+    assert_rows(named_queries()["dedup_funnel"](spark, warehouse.root), [(2020, 3, 3, 2, 1 / 3)])
+
+    assert run("train", "volume", "--before", 2021) == 0
+    assert warehouse.read(VOLUME_FORECAST).where("year(month) = 2021").count() == 12
 
 
 def test_a_failed_check_sets_the_status_and_all_reports_still_publish(run, warehouse, awkward_dir):
@@ -67,14 +75,23 @@ def test_a_failed_check_sets_the_status_and_all_reports_still_publish(run, wareh
 
 
 def test_a_stream_takes_what_has_arrived(run, warehouse, awkward_dir, tmp_path):
-    put(tmp_path / "inbox/first.parquet", Path(awkward_dir, "yearly_sales.parquet").read_bytes())
+    put(tmp_path / "inbox/delivery/first.parquet", Path(awkward_dir, "yearly_sales.parquet").read_bytes())
     assert run("stream", "quality", "--inbox", tmp_path / "inbox") == 0
     assert_matches_sql(monitors.quality_counters(warehouse), load_sql("stream_quality_counters"), awkward_dir)
 
 
-def test_the_guide_describes_every_named_query():
-    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
-    assert [name for name in named_queries() if f"| `{name}` |" not in guide] == []
+@pytest.mark.parametrize("command", ["refresh", "report", "export --unix-times", "build --regions unread.csv"])
+def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(run, command):
+    with pytest.raises(SystemExit, match="There is no"):
+        run(*command.split())
+
+
+def test_session_defaults_give_way_to_what_was_set(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "7m"})
+    assert build_session() is spark
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "7m"
+    assert spark.conf.get("spark.sql.session.timeZone") == "Australia/Sydney"
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_named_queries_are_listed_and_run(spark, awkward_dir, tmp_path, capsys):

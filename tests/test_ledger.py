@@ -33,6 +33,11 @@ def test_one_merge_equals_merging_year_by_year_and_a_second_adds_nothing(spark,
         assert ledger.last_load() == 2
 
 
+def test_rows_without_a_year_are_refused_and_not_dropped(spark, warehouse):
+    with pytest.raises(ValueError, match="without an archive_year"):
+        Ledger(warehouse).merge(yearly(spark, sale(archive_year=None)))
+
+
 def test_reconciliation_notices_a_row_lost_on_the_way(spark, warehouse, caplog):
     rows = [sale(archive_year=year, property_id=name) for year, name in [(1, "a"), (1, "a"), (2, "a"), (2, "b")]]
     ledger = ingest_sales(warehouse, yearly(spark, *rows))

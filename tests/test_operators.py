@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotledger.operators import joins
 from lotledger.operators.components import component_roots
-from lotledger.operators.medians import median, quantile, summarize, total, trailing_medians
+from lotledger.operators.medians import COARSE, FINE, median, quantile, summarize, total, trailing_medians
 from lotledger.operators.picks import first_per_group
 from lotledger.operators.upsert import KeyedTable
 from lotledger.schemas import DOUBLE, INT, TEXT, schema
@@ -44,7 +44,8 @@ def samples() -> list[dict]:
 
 
 @pytest.mark.usefixtures("either_join")
-def test_summaries_are_exact(spark):
+@pytest.mark.parametrize("bands", [COARSE, FINE])
+def test_summaries_are_exact(spark, bands):
     groups = defaultdict(list)
     for row in samples():
         groups[row["key"]].append(row["value"])
@@ -57,7 +58,7 @@ def test_summaries_are_exact(spark):
         table(spark, samples(), SAMPLES),
         ["key"],
         count="known",
-        middle=median("value"),
+        middle=median("value", bands),
         least=quantile("value", 0.0),
         greatest=quantile("value", 1.0),
         size=total(F.lit(1)),

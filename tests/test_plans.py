@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.analytics import queries as analytics
+from lotledger.catalog import named_queries
 from lotledger.data_folder import staged, staged_terms
 from lotledger.ingest import audit, diagnostics, layout, parse
-from lotledger.operators.joins import join_on
+from lotledger.operators.joins import join_on, join_skewed
 from lotledger.sources.record_files import gathered_files
 from lotledger.sources.tables import read_table
+from lotledger.sql_files import load_sql
+from tests.compare import assert_matches_sql
 
 # The JVM leaves a longer method to its interpreter, which is many times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -45,6 +48,11 @@ def test_a_report_reads_only_its_columns_and_filters_at_the_scan(spark, given_di
         assert "IsNotNull(contract_date)" in scan and "building_name" not in scan and "unique_row_id" not in scan
 
 
+def test_sales_are_not_shuffled_to_meet_a_small_lookup(spark, given_dir, plan, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert re.findall(r"\w+Join", plan(analytics.type_mix_by_region(spark, given_dir))) == ["BroadcastHashJoin"]
+
+
 def test_gathering_reads_no_content(spark, given_dir, plan):
     assert "content" not in plan(gathered_files(read_table(spark, given_dir, "record_files")))
 
@@ -84,3 +92,17 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, configure,
     joined = join_on(rows, rows.groupBy("key").count().where("count > 0"), ["key"], how)
     tasks = joined.select("load", F.spark_partition_id().alias("task")).toPandas().task
     assert len(tasks) == 90_000 and tasks.value_counts().max() < 9_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_identical_copies_are_spread_without_adaptive_execution(spark, configure, how):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(180_000, numPartitions=8).selectExpr("if(id % 3 = 0, NULL, id) AS key")
+    tasks = join_skewed(rows, rows.distinct(), ["key"], how).select(F.spark_partition_id().alias("task")).toPandas()
+    assert len(tasks) == 180_000 and tasks.task.value_counts().max() < 18_000
+
+
+@pytest.mark.usefixtures("hot_keys", "either_join")
+@pytest.mark.parametrize("name", ["merge_losses", "price_outliers", "blank_id_recovery"])
+def test_the_route_of_hot_keys_changes_no_result(spark, awkward_dir, name):
+    assert assert_matches_sql(named_queries()[name](spark, awkward_dir), load_sql(name), awkward_dir) > 0

@@ -4,8 +4,8 @@ import os
 from unittest.mock import Mock
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from lotledger.models import publish
 from lotledger.schemas import INT, TEXT, schema
@@ -95,8 +95,11 @@ def test_the_region_lookup_loads_from_a_hand_kept_file(warehouse, tmp_path, capl
     assert "1 rows" in caplog.text
 
 
-def test_a_lookup_with_swapped_columns_is_refused(warehouse, tmp_path):
+def test_a_lookup_with_swapped_columns_is_refused_and_the_earlier_one_stays(warehouse, tmp_path):
     file = tmp_path / "regions.csv"
+    file.write_text(f"{REGION_HEADER}\n0200,8X,,,,,\n")
+    publish.load_region_lookup(warehouse, str(file))
     file.write_text(REGION_HEADER.replace("POSTCODE,GCCSA_CODE_2021", "GCCSA_CODE_2021,POSTCODE") + "\n8X,0200,,,,,\n")
     with pytest.raises(Py4JJavaError, match="header does not conform"):
         publish.load_region_lookup(warehouse, str(file))
+    assert_rows(warehouse.read(publish.REGION_LOOKUP), [("0200", "8X", *[None] * 5)])
