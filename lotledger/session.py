@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Results do not depend on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +49,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in one process and not on a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session's owner has left unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -11,12 +11,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from lotledger.session import is_local
+from lotledger.session import configured, is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Parquet looks at its buffers only every hundred rows or more, which is too late when rows are whole files.
 CHECK_EVERY_ROW = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+# Once a result is stored, nothing reads the shuffle files that led to it.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -57,14 +59,12 @@ def size(spark: SparkSession, path: str) -> int:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lotledger-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def session_folder(spark: SparkSession) -> str:
@@ -99,5 +99,6 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or session_folder(spark)}/{uuid.uuid4().hex}"
-    writer(rows).parquet(path)
+    with configured(spark, FREE_SHUFFLES):
+        writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
