@@ -4,13 +4,11 @@ Chains halve in length with every pass, so even long ones need few passes. A nod
 are only ever aggregated or joined, never gathered, so a hub may have any number of them.
 """
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.joins import join_on
-from lotledger.sources.storage import materialize, scratch_folder
+from lotledger.sources.storage import materialize, successive_results
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -20,14 +18,11 @@ def component_roots(links: DataFrame) -> DataFrame:
     executor repeats no more than one, and is removed when the next has been written.
     """
     ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-    edges = ends.where("node != root")
-    with ExitStack() as last_pass:
-        while True:
-            with last_pass.pop_all():
-                edges = materialize(edges.distinct(), last_pass.enter_context(scratch_folder(links.sparkSession)))
-            if _is_stars(edges):
-                return materialize(edges)
-            edges = _merge_roots(_skip_to_grandparents(edges))
+    with successive_results(links.sparkSession) as store:
+        edges = store(ends.where("node != root").distinct())
+        while not _is_stars(edges):
+            edges = store(_merge_roots(_skip_to_grandparents(edges)).distinct())
+        return materialize(edges)
 
 
 def _least_roots(edges: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ loss of any executor, and later plans see their true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -102,3 +102,15 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     with configured(spark, FREE_SHUFFLES):
         writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def successive_results(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for a chain of steps. Each result is removed when the next is stored or the block ends."""
+    with ExitStack() as latest:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return materialize(rows, latest.enter_context(scratch_folder(spark)))
+
+        yield store
