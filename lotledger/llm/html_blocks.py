@@ -34,6 +34,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 
 
@@ -68,7 +69,7 @@ def read_page(html: str) -> tuple[list[Element], list[Run]]:
 
     for text, is_end, tag, attributes in _tokens(html):
         if text:
-            runs.append(Run(unescape(text), stack[-1], block))
+            runs.append(Run(_decoded(text), stack[-1], block))
         if tag == "br":
             runs.append(Run(" ", stack[-1], block))
         elif tag and tag not in INLINE:
@@ -106,6 +107,11 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[position:], False, "", ""
 
 
+def _decoded(text: str) -> str:
+    """Eight digits tell whether a numeric reference names a character, and Python refuses to read thousands."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _innermost_block(stack: list[Element]) -> str:
     return next(element.tag for element in reversed(stack) if element.tag not in INLINE)
 
