@@ -17,7 +17,7 @@ from lotledger.llm.arrays import HashIndex, binary_values, run_bounds
 from lotledger.llm.frames import map_texts, with_text
 from lotledger.llm.pii_examples import Example, starter_examples
 from lotledger.llm.pii_patterns import PATTERN_KINDS, pattern_spans
-from lotledger.llm.pii_tokens import read_tokens
+from lotledger.llm.pii_tokens import read_tokens, telling_features
 from lotledger.llm.skip_chain import SkipChain, fit_skip_chain
 
 LABELS = ("ordinary", "person", "account", "secret")
@@ -38,7 +38,7 @@ def fit_tagger(examples: Sequence[Example], *, penalty: float = 0.1) -> SkipChai
     for (_, spans), own in zip(examples, map(slice, bounds, bounds[1:])):
         for kind, start, end in spans:
             labels[own][(tokens.start[own] < end) & (tokens.end[own] > start)] = LABELS.index(kind)
-    return fit_skip_chain(tokens.graph, labels, len(LABELS), penalty)
+    return fit_skip_chain(tokens.graph, labels, len(LABELS), telling_features(tokens, labels > 0), penalty)
 
 
 @cache

@@ -98,7 +98,7 @@ def _example(draw: random.Random, number: int) -> Example:
     if number % 2:
         frames += [INTRODUCTIONS[number // 2 % len(INTRODUCTIONS)]]
         mentions = ["{surname}", "{surname}", "{possessive}"] + ["{name}", "{given}"] * ("{name}" in frames[-1])
-        frames += draw.choices(mentions, k=draw.randint(0, 4))
+        frames += draw.choices(mentions, k=draw.choice((0, 0, 1, 1, 2, 3, 12)))
         cued = draw.choice(draw.choice((ACCOUNTS, SECRETS)))
         frames += [cued] + re.findall(r"\{\w+\}", cued) * (draw.random() < 0.3)
     draw.shuffle(frames)

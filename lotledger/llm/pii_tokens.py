@@ -18,6 +18,9 @@ LOWER, CAPITALISED, UPPER, MIXED_CASE, DIGITS, LETTERS_AND_DIGITS = range(6)
 LENGTH_STEPS = (2, 3, 5, 8, 12, 20)
 # Two words are similar if they start with the same five bytes, whatever their case.
 STEM_BYTES = 5
+# How often the examples must show a feature, and for a cue, what share of those must be personal data.
+LEAST_OCCURRENCES = 5
+LEAST_PRECISION = 0.8
 
 # Whether a character of two UTF-8 bytes, such as É or Ж, is a capital.
 _IS_CAPITAL = np.array([chr(point).isupper() for point in range(0x800)])
@@ -25,9 +28,13 @@ _CASELESS_STEM = np.uint64(int.from_bytes(b"\xdf" * STEM_BYTES, "little"))
 
 
 class Tokens(NamedTuple):
-    """For each variable: its text, its start and end there in code points, and whether it adjoins the one before."""
+    """The graph of the variables, whose first `look_templates` features describe looks and the others cues.
+
+    For each variable: its text, its start and end there in code points, and whether it adjoins the one before.
+    """
 
     graph: TokenGraph
+    look_templates: int
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
@@ -57,12 +64,29 @@ def read_tokens(texts: pa.Array) -> Tokens:
 
     distinct, word = np.unique(in_text[at], return_inverse=True)
     also_lower = np.bincount(HashIndex(distinct).find(in_text[shape == LOWER])[1], minlength=len(distinct))[word] > 0
-    graph = TokenGraph(_features(words, text, shape, mark, at, also_lower), (neighbours, repeated, similar))
+    looks, cues = _features(words, text, shape, mark, at, also_lower)
+    # Evidence says no more for being repeated: linked mentions share their looks, and each cue among them counts once.
+    tree = _skip_trees(len(at), repeated, similar)
+    values = np.vstack([np.broadcast_to(_shares(tree), looks.shape), _shares(cues + tree.view(np.uint64))])
+    graph = TokenGraph(np.vstack([looks, cues]), values, (neighbours, repeated, similar))
     continuations = np.flatnonzero(data >> 6 == 2)
     origin, start, end = (
         place - np.searchsorted(continuations, place) for place in (bounds[text[at]], words.starts[at], words.ends[at])
     )
-    return Tokens(graph, text[at], start - origin, end - origin, adjoins)
+    return Tokens(graph, len(looks), text[at], start - origin, end - origin, adjoins)
+
+
+def telling_features(tokens: Tokens, is_personal: np.ndarray) -> np.ndarray:
+    """The features worth a weight: common looks, and common cues that mostly stand beside personal data.
+
+    Other context is left out, since it would add up over many mentions and drown a telling one.
+    """
+    looks, cues = np.split(tokens.graph.features, [tokens.look_templates])
+    looks, look_counts = np.unique(looks, return_counts=True)
+    cues, cue, counts = np.unique(cues, return_inverse=True, return_counts=True)
+    personal = np.bincount(cue[:, is_personal].reshape(-1), minlength=len(cues))
+    is_telling = (personal >= LEAST_OCCURRENCES) & (personal >= LEAST_PRECISION * counts)
+    return np.concatenate([looks[look_counts >= LEAST_OCCURRENCES], cues[is_telling]])
 
 
 def _shapes(data: np.ndarray, words: Words) -> np.ndarray:
@@ -103,10 +127,28 @@ def _link_equal(keys: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.nd
     return edges, np.sort(tokens[bounds[:-1]])
 
 
+def _shares(keys: np.ndarray) -> np.ndarray:
+    """For each key, one divided by the number of times that it occurs."""
+    _, key, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    return 1 / counts[key]
+
+
+def _skip_trees(tokens: int, *skip_edges: np.ndarray) -> np.ndarray:
+    """For each token, the first one that skip edges connect it to."""
+    root, (earlier, later) = np.arange(tokens), np.hstack(skip_edges)
+    root[later] = earlier
+    while not np.array_equal(onward := root[root], root):
+        root = onward
+    return root
+
+
 def _features(
     words: Words, text: np.ndarray, shape: np.ndarray, mark: np.ndarray, at: np.ndarray, also_lower: np.ndarray
-) -> np.ndarray:
-    """Hashes of what is known of each variable. `mark` is the last character before a word, one space aside."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of how each variable and its surroundings look, and of the words around it.
+
+    `mark` is the last character before a word, one space aside.
+    """
     first, end = words.bounds[text[at]], words.bounds[text[at] + 1]
 
     def nearby(values: np.ndarray, offset: int) -> np.ndarray:
@@ -116,7 +158,7 @@ def _features(
     size = np.searchsorted(LENGTH_STEPS, words.ends[at] - words.starts[at], "right")
     previous, second, third = (nearby(words.hashes, -back) for back in (1, 2, 3))
     is_word = own < DIGITS
-    templates = [
+    looks = [
         (own, size),
         (own, before),
         (own, after),
@@ -124,6 +166,8 @@ def _features(
         (own, nearby(shape, -1), before == ord(" ")),
         (own, nearby(shape, 1), after == ord(" ")),
         (words.hashes[at],),
+    ]
+    cues = [
         (is_word, previous),
         (own, previous, before),
         (is_word, second, nearby(shape, -1), before),
@@ -131,7 +175,11 @@ def _features(
         (is_word, third),
         (is_word, nearby(words.hashes, 1)),
     ]
-    features = np.repeat(seeded_values(0, len(templates))[:, None], len(at), axis=1)
+    return _hashed(looks, seed=0), _hashed(cues, seed=1)
+
+
+def _hashed(templates: list[tuple[np.ndarray, ...]], seed: int) -> np.ndarray:
+    features = np.repeat(seeded_values(seed, len(templates))[:, None], len(templates[0][0]), axis=1)
     for row, parts in zip(features, templates):
         for part in parts:
             row *= HASH_BASE

@@ -18,13 +18,13 @@ from lotledger.llm.optimise import minimise
 
 # The sweeps are counted, not watched, so a document's result does not depend on those processed beside it.
 SWEEPS = 12
-LEAST_OCCURRENCES = 6
 
 
 class TokenGraph(NamedTuple):
-    """Hashed features of shape (templates, tokens), and for each kind of edge the two ends, of shape (2, edges)."""
+    """Hashed features and their values, of shape (templates, tokens), and the (2, edges) ends of each kind of edge."""
 
     features: np.ndarray
+    values: np.ndarray
     edges: tuple[np.ndarray, ...]
 
 
@@ -47,7 +47,7 @@ class SkipChain:
         """The probability of each label for each token. `index` is that of the model's features."""
         tokens = graph.features.shape[1]
         found, feature = index.find(graph.features.reshape(-1))
-        scores = _sum_by(found % max(tokens, 1), self.weights[:, feature], tokens)
+        scores = _sum_by(found % max(tokens, 1), self.weights[:, feature] * graph.values.take(found), tokens)
         return propagate(scores, graph.edges, self.potentials).tokens
 
 
@@ -67,15 +67,13 @@ def propagate(scores: np.ndarray, edges: tuple[np.ndarray, ...], potentials: np.
     return Beliefs(_normalised(total), np.split(cavity, bounds_of(sizes)[1:-1], axis=2))
 
 
-def fit_skip_chain(graph: TokenGraph, labels: np.ndarray, n_labels: int, penalty: float) -> SkipChain:
-    """The model under which the tokens' `labels` are likeliest, with a ridge `penalty`.
-
-    Features that occur fewer than `LEAST_OCCURRENCES` times are left out.
-    """
-    hashes, counts = np.unique(graph.features, return_counts=True)
-    features, tokens = hashes[counts >= LEAST_OCCURRENCES], len(labels)
+def fit_skip_chain(
+    graph: TokenGraph, labels: np.ndarray, n_labels: int, features: np.ndarray, penalty: float
+) -> SkipChain:
+    """The model of some `features` under which the tokens' `labels` are likeliest, with a ridge `penalty`."""
+    tokens = len(labels)
     found, feature = HashIndex(features).find(graph.features.reshape(-1))
-    token, truth = found % max(tokens, 1), np.eye(n_labels)[:, labels]
+    token, value, truth = found % max(tokens, 1), graph.values.take(found), np.eye(n_labels)[:, labels]
     agreements = np.array([(labels[left] == labels[right]).sum() for left, right in graph.edges])
     degree = np.bincount(np.hstack(graph.edges).reshape(-1), minlength=tokens)
 
@@ -85,7 +83,7 @@ def fit_skip_chain(graph: TokenGraph, labels: np.ndarray, n_labels: int, penalty
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         model = model_of(parameters)
-        scores = _sum_by(token, model.weights[:, feature], tokens)
+        scores = _sum_by(token, model.weights[:, feature] * value, tokens)
         beliefs = propagate(scores, graph.edges, model.potentials)
         entropy, expected = ((degree - 1) * _p_log_p(beliefs.tokens)).sum(), []
         for potential, cavity in zip(model.potentials, beliefs.cavities):
@@ -93,7 +91,7 @@ def fit_skip_chain(graph: TokenGraph, labels: np.ndarray, n_labels: int, penalty
             joint /= joint.sum(axis=(0, 1))
             entropy -= _p_log_p(joint).sum()
             expected.append(joint.trace().sum())
-        excess = _sum_by(feature, (beliefs.tokens - truth)[:, token], len(features))
+        excess = _sum_by(feature, (beliefs.tokens - truth)[:, token] * value, len(features))
         gradient = np.concatenate([excess.reshape(-1), expected - agreements])
         return (gradient + penalty / 2 * parameters) @ parameters + entropy, gradient + penalty * parameters
 
