@@ -17,6 +17,8 @@ SIGN_OF_SIZE = r"[eEiI]|\d{19}"
 
 # Up to this magnitude a double holds every half exactly.
 EXACT_HALVES = 2.0**52
+# No bigint is this large. Such text is never cast to a decimal, which raises on an extreme exponent.
+BEYOND_BIGINT = 1e19
 
 
 def _is_finite(number: Column) -> Column:
@@ -26,7 +28,8 @@ def _is_finite(number: Column) -> Column:
 def _rounded(decimal_text: Column) -> Column:
     number = decimal_text.try_cast("double")
     exact = F.bround(decimal_text.try_cast("decimal(38,18)")).try_cast("long")
-    return F.when(F.abs(number) <= EXACT_HALVES, F.rint(number).try_cast("long")).otherwise(exact)
+    size = F.abs(number)
+    return F.when(size <= EXACT_HALVES, F.floor(F.rint(number))).when(size < BEYOND_BIGINT, exact)
 
 
 def real_number(text: Column) -> Column:
