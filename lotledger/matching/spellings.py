@@ -30,13 +30,14 @@ SLIP_SALES = 2
 SLIP_SHARE = 0.05
 
 
-def street_spellings(sales: DataFrame) -> DataFrame:
+def street_spellings(sales: DataFrame, shortest_stem: int = SHORTEST_STEM) -> DataFrame:
     """Each spelling of a street in a suburb, its `sales`, and the usual one as `matched_street_name`.
 
     `match` is 'exact' for the usual spelling itself and 'abbreviation' where they differ only in
     abbreviation, punctuation or spacing. A rare name is a 'misspelling' if it is one slip away
     from a commoner one. It has the 'wrong_kind', such as WAY for ROAD, if one of its properties
     was also sold under the commoner name. Two well-attested names are never matched.
+    Where the commoner name has fewer letters than `shortest_stem`, a slip needs that evidence too.
 
     `sales` is read several times, so pass a stored table.
     """
@@ -53,7 +54,7 @@ def street_spellings(sales: DataFrame) -> DataFrame:
     usual = F.min(F.struct(-F.col("sales"), "street_name"))["street_name"]
     node = F.struct(*SUBURB, (-F.sum("sales")).alias("rarity"), usual.alias("street_name"), "kind")
     names = materialize(spellings.groupBy(*NAME).agg(node.alias("node")))
-    nearest = _one_slip_away(names).unionByName(_other_kind(names, spellings, sales))
+    nearest = _one_slip_away(names, spellings, sales, shortest_stem).unionByName(_other_kind(names, spellings, sales))
     own, other = -F.col("node.rarity"), -F.col("best.rarity")
     mistakes = nearest.groupBy("node").agg(F.min("best").alias("best")).where(own <= SLIP_SALES + SLIP_SHARE * other)
     resolved = names.join(component_roots(mistakes), "node", "left")
@@ -74,10 +75,9 @@ def with_usual_street(sales: DataFrame, spellings: DataFrame) -> DataFrame:
 
 
 def hidden_duplicates(sales: DataFrame) -> DataFrame:
-    """Dwellings with several sales on one day. Takes the rows of `with_usual_street`.
+    """Dwellings with sales on one day under several spellings. Takes the rows of `with_usual_street`.
 
-    Staging kept them apart because their ids, their settlement dates or the way their addresses
-    were written differ. The first and last of the ids and of the spellings show which.
+    Sales that all share one spelling are left out, since exact comparison finds them.
     """
     return (
         sales.where("contract_date IS NOT NULL")
@@ -89,7 +89,7 @@ def hidden_duplicates(sales: DataFrame) -> DataFrame:
             F.min("property_id").alias("first_property_id"),
             F.max("property_id").alias("last_property_id"),
         )
-        .where("sales > 1")
+        .where("first_spelling != last_spelling")
     )
 
 
@@ -129,26 +129,40 @@ def variant_report(sales: DataFrame) -> DataFrame:
     return unusual.join(duplicates, keys, "left").join(houses, keys, "left").fillna(0)
 
 
-def _one_slip_away(names: DataFrame) -> DataFrame:
-    """Each name with commoner ones whose stems differ from its own by a slip of the pen."""
-    stem = F.col("stem")
-    listed = (
-        names.select("*", F.explode(F.sequence(F.lit(1), F.length(stem) + 1)).alias("position"))
-        .select(*NAME, "node", F.explode(slip_patterns(stem, F.col("position"))).alias("pattern"))
-        .where("pattern IS NOT NULL")
-    )
-    nearest = _best_in_block(listed, ["pattern", *SUBURB, "kind"], F.length(stem) >= SHORTEST_STEM)
-    return nearest.where("best.rarity < node.rarity")
+def _one_slip_away(names: DataFrame, spellings: DataFrame, sales: DataFrame, shortest_stem: int) -> DataFrame:
+    """Each name with commoner ones whose stems differ from its own by a slip of the pen.
+
+    Short stems meet only in the blocks of a property that was sold under both.
+    """
+    length, block = F.length("stem"), ["pattern", *SUBURB, "kind"]
+    by_spelling = _best_in_block(_with_slip_patterns(names), block, length >= shortest_stem)
+    short = _with_slip_patterns(_properties_of(names.where(length <= shortest_stem), spellings, sales))
+    by_property = _best_in_block(short, [*block, "property_id"], F.lit(True))
+    return by_spelling.unionByName(by_property).where("best.rarity < node.rarity")
 
 
 def _other_kind(names: DataFrame, spellings: DataFrame, sales: DataFrame) -> DataFrame:
     """Each name with those of the same stem under which one of its properties was sold."""
     # A stem has at most one name per kind of street, so this window is small.
     kinds = F.count("*").over(Window.partitionBy(*SUBURB, "stem"))
-    rivals = join_on(spellings, names.withColumn("kinds", kinds).where("kinds > 1"), NAME, "inner")
-    sold = join_skewed(sales.where(has_property_id()).select(*SPELLING, "property_id"), rivals, SPELLING, "inner")
-    block = [*SUBURB, "stem", "property_id"]
-    return _best_in_block(sold.select(*block, "node").distinct(), block, F.lit(True))
+    rivals = _properties_of(names.withColumn("kinds", kinds).where("kinds > 1"), spellings, sales)
+    return _best_in_block(rivals, [*SUBURB, "stem", "property_id"], F.lit(True))
+
+
+def _with_slip_patterns(names: DataFrame) -> DataFrame:
+    stem = F.col("stem")
+    return (
+        names.select("*", F.explode(F.sequence(F.lit(1), F.length(stem) + 1)).alias("position"))
+        .select(*names.columns, F.explode(slip_patterns(stem, F.col("position"))).alias("pattern"))
+        .where("pattern IS NOT NULL")
+    )
+
+
+def _properties_of(names: DataFrame, spellings: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each of the names with each `property_id` that was sold under it."""
+    spelt = join_on(spellings, names, NAME, "inner")
+    sold = join_skewed(sales.where(has_property_id()).select(*SPELLING, "property_id"), spelt, SPELLING, "inner")
+    return sold.select(*NAME, "node", "property_id").distinct()
 
 
 def _best_in_block(listed: DataFrame, block: Sequence[str], may_be_best: Column) -> DataFrame:

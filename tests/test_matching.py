@@ -1,8 +1,10 @@
 """Street spellings, on made-up suburbs and against the property ids of realistic data."""
 
+import random
 from collections import defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations, count, product
+from string import ascii_uppercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from lotledger.matching import queries, spellings
 from lotledger.schemas import TEXT, schema
 from lotledger.sources.storage import materialize
 from tests.compare import assert_rows, sql_records
-from tests.samples import sale, staged, table
+from tests.samples import read_rows, sale, staged, table, write_folder
 
 
 def street(name: str | None, sales: int, _numbers=count(), **changes) -> list[dict]:
@@ -53,6 +55,8 @@ def test_which_spellings_are_matched(spark):
         *street("HARBOR STREET", 2),
         *street("HRABOR ST", 1),
         *street("HARBOUR WAY", 1, property_id="corner"),
+        *street("ELM RD", 30, property_id="elms"),
+        *street("ELN RD", 1, property_id="elms"),
         # Each of these is a street of its own, or cannot be placed.
         *street("HARBOUR LN", 1),
         *street("BARBOUR ST", 20),
@@ -73,6 +77,7 @@ def test_which_spellings_are_matched(spark):
             ("HARBOR STREET", "HARBOUR ST", "misspelling", 2),
             ("HRABOR ST", "HARBOUR ST", "misspelling", 1),
             ("HARBOUR WAY", "HARBOUR ST", "wrong_kind", 1),
+            ("ELN RD", "ELM RD", "misspelling", 1),
         ],
     )
 
@@ -83,7 +88,8 @@ def test_what_a_spelling_hides(spark):
         *street("HARBOUR ST", 30),
         *street("HARBOUR ST", 1, property_id="old", **house),
         *street("HARBOR ST", 1, property_id="new", **house),
-        *street("HARBOUR STREET", 1),
+        # Exact comparison finds these two, so their spelling hides nothing.
+        *street("HARBOUR STREET", 2, **house | {"street_no": "9001"}),
     ]
     sales = materialize(staged(spark, rows))
     report = spellings.variant_report(sales).select("street_name", "duplicate_sales", "split_properties")
@@ -105,3 +111,70 @@ def test_nearly_all_spellings_of_one_property_are_united(spark, given_dir):
     united = [len({usual.get(name, name[2]) for name in names}) == 1 for names in written.values() if len(names) > 1]
     assert len(united) > 100
     assert sum(united) >= 0.9 * len(united)
+
+
+@pytest.fixture(scope="module")
+def relodged_dir(given_dir, tmp_path_factory) -> str:
+    """A data folder whose ledger also holds the sales whose addresses were typed in anew."""
+    rows = read_rows(given_dir, "sale_ledger") + read_rows(given_dir, "relodged_sales")
+    return write_folder(tmp_path_factory.mktemp("relodged"), sale_ledger=rows)
+
+
+@pytest.fixture(scope="module")
+def houses(spark, relodged_dir) -> dict[tuple, list[dict]]:
+    """The staged sales of each house, once the spellings of its street are matched."""
+    variants = queries.address_variant_matching(spark, relodged_dir).collect()
+    usual, sold = {tuple(row[:3]): row.matched_street_name for row in variants}, defaultdict(list)
+    for row in sql_records("stage_sales", relodged_dir):
+        spelling = tuple(row[name] for name in spellings.SPELLING)
+        if None not in (*spelling, row["street_number"]):
+            sold[*spelling[:2], usual.get(spelling, spelling[2]), row["street_number"]].append(row)
+    return sold
+
+
+def test_respelt_duplicates_match_brute_force(spark, relodged_dir, houses):
+    deals, expected = defaultdict(list), []
+    for house, rows in houses.items():
+        for row in rows:
+            deals[*house, row["unit_number"], row["contract_date"]].append(row)
+    for deal, rows in deals.items():
+        names, ids = ({row[column] for row in rows} for column in ("street_name", "property_id"))
+        if deal[-1] and len(names) > 1:
+            expected.append((*deal, len(rows), min(names), max(names), min(ids), max(ids)))
+    assert len(expected) > 20
+    assert_rows(queries.respelt_duplicate_sales(spark, relodged_dir), expected)
+
+
+def test_respelt_split_properties_match_brute_force(spark, relodged_dir, houses):
+    expected = []
+    for house, rows in houses.items():
+        ids = defaultdict(set)
+        for row in (row for row in rows if row["property_id"]):
+            ids[row["street_name"]].add(row["property_id"])
+        together, apart = len(set().union(*ids.values())), max(map(len, ids.values()), default=0)
+        if together > apart:
+            expected.append((*house, len(ids), together, apart))
+    assert len(expected) > 20
+    assert_rows(queries.respelt_split_properties(spark, relodged_dir), expected)
+
+
+def test_few_different_streets_are_merged(spark):
+    """Each made-up street has a neighbour whose name differs in one letter, and one sale in thirty is misspelt."""
+    draw, rows, truth = random.Random(3), [], {}
+
+    def slipped(stem: str) -> str:
+        place = draw.randrange(len(stem))
+        return stem[:place] + draw.choice(sorted(set(ascii_uppercase) - {stem[place]})) + stem[place + 1 :]
+
+    for stem in ("".join(draw.choices(ascii_uppercase, k=draw.randint(3, 10))) for _ in range(100)):
+        for real in (stem, slipped(stem)):
+            for _ in range(draw.randint(1, 80)):
+                written = f"{slipped(real) if draw.random() < 1 / 30 else real} RD"
+                truth.setdefault(written, real)
+                rows += street(written, 1, property_id=f"{real} {draw.randrange(10)}")
+            truth[f"{real} RD"] = real
+    found = spellings.street_spellings(materialize(staged(spark, rows))).collect()
+    wrong = [row for row in found if truth[row.street_name] != truth[row.matched_street_name]]
+    slips = [row for row in found if row.street_name != f"{truth[row.street_name]} RD"]
+    assert sum(row.sales for row in wrong) < 0.005 * len(rows)
+    assert sum(row.matched_street_name == f"{truth[row.street_name]} RD" for row in slips) > 0.85 * len(slips)
