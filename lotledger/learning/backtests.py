@@ -2,6 +2,7 @@
 
 Every job leaves its model, its predictions and a one-row table of its quality in the warehouse.
 The valuation and the scorer read their sales several times, so pass them a stored table.
+`years` is the first and last contract year to use; by default all dated sales are.
 """
 
 import logging
@@ -9,8 +10,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.ingest.ledger import YearRange
 from lotledger.learning import forecast, vacant_land, valuation
-from lotledger.models.calendar import FIRST_YEAR, LAST_YEAR
+from lotledger.models.calendar import FIRST_YEAR
 from lotledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,9 +34,11 @@ def quality_table(table: str) -> str:
     return f"{table}_quality"
 
 
-def value_recent_sales(warehouse: Warehouse, sales: DataFrame, first_held_out: int = 2023) -> DataFrame:
+def value_recent_sales(
+    warehouse: Warehouse, sales: DataFrame, first_held_out: int = 2023, years: YearRange = None
+) -> DataFrame:
     """Value the sales from `first_held_out` on, priced or not, by what the years before them teach."""
-    earlier, later = _split(sales, first_held_out)
+    earlier, later = _split(sales, first_held_out, years)
     model = valuation.Valuation.fit(earlier, model_folder(warehouse, VALUATIONS))
     columns = (*SALE_IDS, "contract_date", "property_type", "sale_price", "predicted_price")
     valued = warehouse.replace(VALUATIONS, model.value(later).select(*columns))
@@ -43,9 +47,11 @@ def value_recent_sales(warehouse: Warehouse, sales: DataFrame, first_held_out: i
     return valued
 
 
-def score_recent_sales(warehouse: Warehouse, sales: DataFrame, first_held_out: int = 2020) -> DataFrame:
+def score_recent_sales(
+    warehouse: Warehouse, sales: DataFrame, first_held_out: int = 2020, years: YearRange = None
+) -> DataFrame:
     """Score the sales from `first_held_out` on as vacant land, by what the years before them teach."""
-    earlier, later = _split(sales, first_held_out)
+    earlier, later = _split(sales, first_held_out, years)
     model = vacant_land.VacantLandScorer.fit(earlier, model_folder(warehouse, VACANT_SCORES))
     columns = (*SALE_IDS, "contract_date", "property_category", "property_type_flag", "vacant_score")
     scored = warehouse.replace(VACANT_SCORES, model.score(later).select(*columns))
@@ -53,16 +59,22 @@ def score_recent_sales(warehouse: Warehouse, sales: DataFrame, first_held_out: i
     return scored
 
 
-def forecast_past_year(warehouse: Warehouse, sales: DataFrame, held_out: int = 2023) -> DataFrame:
-    """Forecast the councils' monthly sales for a year whose true figures are known."""
-    months = warehouse.replace(VOLUME_FORECAST, forecast.forecast_volume(sales, held_out))
+def forecast_past_year(
+    warehouse: Warehouse, sales: DataFrame, held_out: int = 2023, years: YearRange = None
+) -> DataFrame:
+    """Forecast the councils' monthly sales for a year whose true figures are known.
+
+    The history starts with the first of `years`, or else with the first year that was published in full.
+    """
+    first_year = years[0] if years else FIRST_YEAR
+    months = warehouse.replace(VOLUME_FORECAST, forecast.forecast_volume(sales, held_out, first_year))
     _record(warehouse, VOLUME_FORECAST, forecast.held_out_errors(months))
     return months
 
 
-def _split(sales: DataFrame, first_held_out: int) -> tuple[DataFrame, DataFrame]:
+def _split(sales: DataFrame, first_held_out: int, years: YearRange) -> tuple[DataFrame, DataFrame]:
     year = F.year("contract_date")
-    covered = sales.where(year.between(FIRST_YEAR, LAST_YEAR))
+    covered = sales.where(year.between(*years)) if years else sales
     return covered.where(year < first_held_out), covered.where(year >= first_held_out)
 
 

@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.data_folder import staged, staged_and_kept
 from lotledger.learning import backtests, segments, vacant_land, valuation
+from lotledger.models.calendar import PUBLISHED_YEARS
 from lotledger.sources.warehouse import Warehouse
 
 
 def sale_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of 2023 and 2024, valued by a model of the years before."""
     sales = staged_and_kept(spark, data_dir, "unique_row_id", *valuation.SALE_COLUMNS)
-    return backtests.value_recent_sales(Warehouse.temporary(spark), sales)
+    return backtests.value_recent_sales(Warehouse.temporary(spark), sales, years=PUBLISHED_YEARS)
 
 
 def vacant_land_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales from 2020 on, scored by how much they look like vacant land."""
     sales = staged_and_kept(spark, data_dir, "unique_row_id", *vacant_land.SALE_COLUMNS, "property_type_flag")
-    return backtests.score_recent_sales(Warehouse.temporary(spark), sales)
+    return backtests.score_recent_sales(Warehouse.temporary(spark), sales, years=PUBLISHED_YEARS)
 
 
 def suburb_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,9 @@ SALE_COLUMNS = (*valuation.SALE_COLUMNS, "street_number", "property_category")
 # A price beyond this many log units from the dwelling's value is a slip, not more evidence.
 WIDEST_LOG_RATIO = 2.0
 SCORE_DECIMALS = 5
+# The fit ends when no coefficient moves by more than this. One that needs so many steps has gone wrong.
+TOLERANCE = 1e-6
+MOST_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -41,9 +44,11 @@ class VacantLandScorer:
         blanks = sales.sparkSession.sql("VALUES (0D), (1D) AS blanks(label)")
         examples = _with_features(labelled.unionByName(blanks, allowMissingColumns=True), dwellings)
         # Newton steps reach the same optimum on every run, and in far fewer passes than L-BFGS.
-        estimator = GeneralizedLinearRegression(family="binomial", regParam=1e-3, maxIter=8)
+        estimator = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=TOLERANCE, maxIter=MOST_STEPS)
         with scratch_folder(sales.sparkSession) as scratch:
             classifier = estimator.fit(materialize(examples.select("label", "features"), scratch))
+        if classifier.summary.numIterations >= MOST_STEPS:
+            raise ArithmeticError(f"The vacant-land classifier has not converged after {MOST_STEPS} steps.")
         classifier.write().overwrite().save(f"{folder}/classifier")
         return cls(dwellings, classifier)
 

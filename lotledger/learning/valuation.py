@@ -95,7 +95,10 @@ class Valuation:
         rows, groups, premium = sales, _groups(), F.lit(0.0)
         for level, known in self.premiums.items():
             sums = known.select("group", F.struct("excess", "weight").alias(f"_{level}"))
-            rows = join_lookup(rows.withColumn("group", groups[level]), sums, ["group"])
+            # Sales without a group match nothing, and are scattered so that they do not meet in one task.
+            scatter = F.when(groups[level].isNull(), F.xxhash64(*SUBURB, "unit_number", "contract_date"))
+            keyed = rows.withColumns({"group": groups[level], "scatter": scatter})
+            rows = join_lookup(keyed, sums.withColumn("scatter", F.lit(None).cast("long")), ["group", "scatter"])
             excess, weight = (F.coalesce(f"_{level}.{name}", F.lit(0.0)) for name in ("excess", "weight"))
             premium = (excess + PRIOR_SALES[level] * premium) / (weight + PRIOR_SALES[level])
         log_price = F.least(F.greatest(F.col("prediction") + premium, F.lit(0.0)), F.lit(HIGHEST_LOG_PRICE))

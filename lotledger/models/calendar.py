@@ -14,6 +14,7 @@ LAST_DAY = date(2030, 12, 30)
 # The years for which sales have been published in full.
 FIRST_YEAR = 2001
 LAST_YEAR = 2024
+PUBLISHED_YEARS = (FIRST_YEAR, LAST_YEAR)
 
 
 def in_calendar(day: Column) -> Column:

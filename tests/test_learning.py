@@ -1,7 +1,8 @@
 """The learned models: accuracy on held-out years, no leak from them, and odd rows."""
 
 import math
-from collections import Counter
+import statistics
+from collections import Counter, defaultdict
 from datetime import date
 
 import numpy as np
@@ -11,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.data_folder import staged
-from lotledger.learning import backtests, forecast, queries, segments
+from lotledger.functions.classify import UNIT, VACANT_LAND
+from lotledger.learning import backtests, forecast, queries, segments, vacant_land
 from lotledger.learning.vacant_land import VacantLandScorer
 from lotledger.learning.valuation import Valuation
+from lotledger.models.calendar import PUBLISHED_YEARS
 from lotledger.sources.storage import materialize
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, sql_records
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +34,7 @@ def altered(sales: DataFrame, since: int, **values: object) -> DataFrame:
 
 
 def test_valuation_beats_the_median_of_the_type_without_seeing_later_prices(spark, warehouse, sales):
-    valued = backtests.value_recent_sales(warehouse, sales)
+    valued = backtests.value_recent_sales(warehouse, sales, years=PUBLISHED_YEARS)
     priced = valued.where("sale_price > 0").toPandas()
     last_year = sales.where("year(contract_date) = 2022 AND sale_price > 0").toPandas()
     baseline = priced.property_type.map(last_year.groupby("property_type").sale_price.median())
@@ -45,11 +48,11 @@ def test_valuation_beats_the_median_of_the_type_without_seeing_later_prices(spar
     saved = Valuation.load(spark, backtests.model_folder(warehouse, backtests.VALUATIONS))
     assert_rows(saved.value(sales.where("year(contract_date) IN (2023, 2024)")).select(*columns), predictions)
     blinded = altered(sales, 2023, sale_price=1, unique_row_id="")
-    assert_rows(backtests.value_recent_sales(warehouse, blinded).select(*columns), predictions)
+    assert_rows(backtests.value_recent_sales(warehouse, blinded, years=PUBLISHED_YEARS).select(*columns), predictions)
 
 
 def test_vacant_land_ranks_high_without_its_label(spark, warehouse, sales):
-    scored = backtests.score_recent_sales(warehouse, sales)
+    scored = backtests.score_recent_sales(warehouse, sales, years=PUBLISHED_YEARS)
     scores = scored.toPandas().groupby("property_category").vacant_score
     vacant, residences = (scores.get_group(category).to_numpy() for category in "VR")
     area = np.mean((np.sign(vacant[:, None] - residences) + 1) / 2)
@@ -62,7 +65,19 @@ def test_vacant_land_ranks_high_without_its_label(spark, warehouse, sales):
     saved = VacantLandScorer.load(spark, backtests.model_folder(warehouse, backtests.VACANT_SCORES))
     assert_rows(saved.score(sales.where("year(contract_date) BETWEEN 2020 AND 2024")).select(*columns), predictions)
     blinded = altered(sales, 2020, property_category="V", property_type="Vacant Land", property_description="")
-    assert_rows(backtests.score_recent_sales(warehouse, blinded).select(*columns), predictions)
+    assert_rows(backtests.score_recent_sales(warehouse, blinded, years=PUBLISHED_YEARS).select(*columns), predictions)
+
+
+def test_a_classifier_that_has_not_converged_is_refused(sales, tmp_path, monkeypatch):
+    monkeypatch.setattr(vacant_land, "MOST_STEPS", 3)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        VacantLandScorer.fit(sales, str(tmp_path))
+
+
+def test_sales_of_any_year_can_be_held_out(warehouse, sales):
+    a_year_on = sales.withColumn("contract_date", F.add_months("contract_date", 12))
+    valued = backtests.value_recent_sales(warehouse, a_year_on, 2025)
+    assert valued.count() == a_year_on.where("year(contract_date) >= 2025").count() > 100
 
 
 def test_the_forecast_beats_the_year_before_without_seeing_its_own(warehouse, sales):
@@ -81,6 +96,20 @@ def test_the_forecast_beats_the_year_before_without_seeing_its_own(warehouse, sa
     assert_rows(blind, [(row.lga_code, row.month, 0, row.year_ago_sales, row.forecast_sales) for row in months])
 
 
+def test_suburb_profiles_match_plain_python(spark, data_dir):
+    suburbs = defaultdict(list)
+    for row in sql_records("stage_sales", data_dir):
+        if None not in (row["suburb"], row["postcode"]) and (row["sale_price"] or 0) > 0:
+            suburbs[row["suburb"], row["postcode"]].append(row)
+    expected = [
+        (*suburb, len(rows), float(statistics.median(row["sale_price"] for row in rows)))
+        + tuple(statistics.fmean(row["property_type"] == kind for row in rows) for kind in (UNIT, VACANT_LAND))
+        for suburb, rows in suburbs.items()
+        if len(rows) >= 5
+    ]
+    assert_rows(queries.suburb_segments(spark, data_dir).drop("segment"), expected)
+
+
 def test_segments_are_stable_and_tighter_than_price_bands(sales):
     profiles = materialize(segments.suburb_profiles(sales))
     found = segments.segment(profiles)
