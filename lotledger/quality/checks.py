@@ -57,18 +57,20 @@ def offending_values(models: Mapping[str, DataFrame], checks: Sequence[Check]) -
     if len({(check.model, check.test, check.column_name) for check in checks}) < len(checks):
         raise ValueError("A column can have each test only once.")
     offers: dict[str, list[Column]] = {}
-    for check in checks:
-        offers.setdefault(check.model, []).append(_offer(check, check.column_name, is_parent=False))
+    for number, check in enumerate(checks):
+        offers.setdefault(check.model, []).append(_offer(number, check, check.column_name, is_parent=False))
         if check.parent:
             model, column = check.parent
-            offers.setdefault(model, []).append(_offer(check, column, is_parent=True))
+            offers.setdefault(model, []).append(_offer(number, check, column, is_parent=True))
     suspects = [models[model].select(F.inline(F.array(*columns))).where("suspect") for model, columns in offers.items()]
+    names = [F.lit([getattr(check, name) for check in checks])[F.col("number")].alias(name) for name in CHECK_KEY]
     return (
         reduce(DataFrame.unionByName, suspects)
-        .groupBy(*CHECK_KEY, "value")
+        .groupBy("number", "value")
         .agg(F.count("*").alias("row_count"), F.bool_or("is_parent").alias("has_parent"))
-        .where(~F.col("has_parent") & ((F.col("test") != UNIQUE) | (F.col("row_count") > 1)))
-        .drop("has_parent")
+        .where(~F.col("has_parent"))
+        .select(*names, "value", "row_count")
+        .where((F.col("test") != UNIQUE) | (F.col("row_count") > 1))
     )
 
 
@@ -103,7 +105,7 @@ def raise_on_error(report: DataFrame) -> None:
         raise ChecksFailed(failed, report)
 
 
-def _offer(check: Check, column: str, is_parent: bool) -> Column:
+def _offer(number: int, check: Check, column: str, is_parent: bool) -> Column:
     value = F.col(column)
     if check.test == NOT_NULL:
         suspect = value.isNull()
@@ -112,7 +114,7 @@ def _offer(check: Check, column: str, is_parent: bool) -> Column:
     else:
         suspect = value.isNotNull()
     return F.struct(
-        *[F.lit(getattr(check, name)).alias(name) for name in CHECK_KEY],
+        F.lit(number).alias("number"),
         value.cast("string").alias("value"),
         suspect.alias("suspect"),
         F.lit(is_parent).alias("is_parent"),
