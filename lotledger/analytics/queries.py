@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.analytics import councils, growth, indexes, mix, prices, resales, volume
+from lotledger.analytics import comparables, councils, growth, indexes, mix, prices, resales, volume
 from lotledger.data_folder import staged, staged_terms
 from lotledger.models.calendar import dim_dates
 from lotledger.models.facts import fact_sales
@@ -157,3 +157,8 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A yearly price index from all sales, with the mix of suburbs and types held constant."""
     return indexes.mix_adjusted_index(staged(spark, data_dir))
+
+
+def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale's five best comparables of the year before: same suburb and type, nearest in land area."""
+    return comparables.comparable_sales(staged(spark, data_dir))

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lotledger.analytics import councils, growth, indexes, mix, prices, resales, volume
-from lotledger.models.calendar import dim_dates
+from lotledger.analytics import comparables, councils, growth, indexes, mix, prices, resales, volume
+from lotledger.models.calendar import FIRST_YEAR, PUBLISHED_YEARS, dim_dates
 from lotledger.models.facts import fact_sales
 from lotledger.quality.staged import quality_report
 from lotledger.sources.storage import materialize
@@ -19,12 +20,16 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class Market:
-    """What the reports read: stored staged sales, the lookups, and results that several of them share."""
+    """What the reports read: stored staged sales, the lookups, and results that several of them share.
+
+    `years` is the first and last year of the price indexes and of the comparisons of growth.
+    """
 
     sales: DataFrame
     regions: DataFrame
     areas: DataFrame
     council_names: DataFrame
+    years: tuple[int, int] = PUBLISHED_YEARS
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -36,7 +41,7 @@ class Market:
 
     @cached_property
     def unit_growth(self) -> DataFrame:
-        return materialize(growth.unit_growth(self.sales))
+        return materialize(growth.unit_growth(self.sales, *self.years))
 
 
 REPORTS: dict[str, Callable[[Market], DataFrame]] = {
@@ -51,7 +56,7 @@ REPORTS: dict[str, Callable[[Market], DataFrame]] = {
     "top_unit_suburbs": lambda m: growth.fastest_suburbs(m.unit_growth),
     "top_suburbs_by_region": lambda m: growth.fastest_suburbs_by_region(m.unit_growth, m.regions),
     "area_growth_ranking": lambda m: growth.area_growth_ranking(m.sales, m.areas),
-    "metro_regional_growth": lambda m: growth.metro_against_regional(m.sales, m.regions),
+    "metro_regional_growth": lambda m: growth.metro_against_regional(m.sales, m.regions, m.years[0]),
     "zoning_price_trend": lambda m: growth.yearly_growth(m.sales, "zoning"),
     "sales_volume_by_period": lambda m: volume.by_period(m.sales),
     "sales_volume_by_area": lambda m: volume.by_area(m.sales, m.regions, m.areas),
@@ -65,12 +70,22 @@ REPORTS: dict[str, Callable[[Market], DataFrame]] = {
     "lga_yearly_scorecard": lambda m: councils.yearly_scorecard(fact_sales(m.sales), m.calendar, m.council_names),
     "repeat_sale_appreciation": lambda m: m.resales,
     "resale_returns_by_year": lambda m: resales.returns_by_year(m.resales),
-    "repeat_sales_index": lambda m: indexes.repeat_sales_index(m.resales),
-    "mix_adjusted_price_index": lambda m: indexes.mix_adjusted_index(m.sales),
+    "repeat_sales_index": lambda m: indexes.repeat_sales_index(m.resales, *m.years),
+    "mix_adjusted_price_index": lambda m: indexes.mix_adjusted_index(m.sales, *m.years),
+    "comparable_sales": lambda m: comparables.comparable_sales(m.sales),
     "qa_report": lambda m: quality_report(m.sales),
 }
 
 
+def reported_years(sales: DataFrame) -> tuple[int, int]:
+    """From the first fully published year to that of the latest contract.
+
+    A contract dated after its own publication is a slip, and does not lengthen the span.
+    """
+    credible = sales.where("contract_date <= processed_datetime AND processed_datetime <= current_timestamp()")
+    return FIRST_YEAR, max(FIRST_YEAR, credible.agg(F.max(F.year("contract_date"))).first()[0] or FIRST_YEAR)
+
+
 def publish_reports(warehouse: Warehouse, market: Market, names: Sequence[str] = ()) -> None:
     """Replace the table of each named report, or of all of them."""
     for name in names or REPORTS:
