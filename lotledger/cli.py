@@ -11,18 +11,19 @@ from lotledger import schemas
 from lotledger.catalog import named_queries
 from lotledger.functions.classify import PROPERTY_TYPES
 from lotledger.ingest import exports
+from lotledger.ingest.compaction import TARGET_FILE_BYTES, compact_ledger
 from lotledger.ingest.ledger import LEDGER_TABLE, Ledger
 from lotledger.ingest.parse import YEARLY_TABLE, landed_sales
 from lotledger.ingest.reconciliation import reconcile_load
 from lotledger.learning import backtests
 from lotledger.models import incremental, publish
+from lotledger.models.live_view import publish_staging_view
 from lotledger.plans.build import build_models, build_star
-from lotledger.plans.ingest import ingest_archives, ingest_files, ingest_sales
-from lotledger.plans.reports import REPORTS, Market, publish_reports
+from lotledger.plans.ingest import ingest_archive_folder, ingest_archives, ingest_files, ingest_sales
+from lotledger.plans.reports import REPORTS, Market, publish_reports, reported_years
 from lotledger.quality.checks import log_outcomes
 from lotledger.quality.suite import DOCUMENTED_TYPES, model_checks
 from lotledger.session import build_session
-from lotledger.sources.archives import read_archive_folder
 from lotledger.sources.csv_files import read_lookup_csv
 from lotledger.sources.record_files import read_record_folder
 from lotledger.sources.warehouse import Warehouse
@@ -63,14 +64,16 @@ def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> int:
     if args.start_from:
         ledger.start_from(_read(spark, args.start_from, schemas.SALE_LEDGER))
     opening = ledger.last_load()
+    options = {"years": args.years, "quarantine": args.quarantine}
     if args.archives:
-        ingest_archives(warehouse, read_archive_folder(spark, args.archives), args.years, args.redo)
+        ingest_archive_folder(warehouse, args.archives, redo=args.redo, **options)
     elif args.archive_table:
-        ingest_archives(warehouse, _read(spark, args.archive_table, schemas.SALE_ARCHIVES), args.years, args.redo)
+        ingest_archives(warehouse, _read(spark, args.archive_table, schemas.SALE_ARCHIVES), redo=args.redo, **options)
     elif args.record_files:
-        ingest_files(warehouse, _read_record_files(spark, *args.record_files), args.years)
+        ingest_files(warehouse, _read_record_files(spark, *args.record_files), **options)
     else:
         ingest_sales(warehouse, _read(spark, args.yearly_sales, schemas.YEARLY_SALES), args.years)
+    publish_staging_view(ledger)
     report = reconcile_load(ledger, opening, args.years)
     report.orderBy("archive_year").show(100)
     return int(not report.where("NOT balanced").isEmpty())
@@ -81,6 +84,8 @@ def _build(warehouse: Warehouse, args: argparse.Namespace) -> int:
     ledger = _read(spark, args.ledger, schemas.SALE_LEDGER) if args.ledger else _ledger(warehouse).rows()
     checks = model_checks(PROPERTY_TYPES if args.accept_staged_types else DOCUMENTED_TYPES)
     build = build_models(warehouse, ledger, _read(spark, args.regions, schemas.POSTCODE_REGIONS), checks)
+    if not args.ledger:
+        publish.record_staging_build(warehouse, _ledger(warehouse).last_load())
     if args.councils:
         build_star(warehouse, build.models[publish.STAGE_SALES], _read(spark, args.councils, schemas.LGA_NAMES))
     build.summary().show()
@@ -97,13 +102,20 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    compact_ledger(_ledger(warehouse), args.file_mb * 2**20).orderBy("contract_year").show(300)
+    return 0
+
+
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> int:
     _require(warehouse, publish.STAGE_SALES, made_by="build")
+    sales = incremental.refresh_staging(_ledger(warehouse)) if args.live else publish.built_staging(warehouse)
     market = Market(
-        sales=incremental.refresh_staging(_ledger(warehouse)) if args.live else warehouse.read(publish.STAGE_SALES),
+        sales=sales,
         regions=warehouse.read(publish.REGION_LOOKUP),
         areas=_read(warehouse.spark, args.areas, schemas.POSTCODE_AREAS),
         council_names=_read(warehouse.spark, args.councils, schemas.LGA_NAMES),
+        years=args.years or reported_years(sales),
     )
     publish_reports(warehouse, market, args.only)
     return 0
@@ -111,7 +123,7 @@ def _report(warehouse: Warehouse, args: argparse.Namespace) -> int:
 
 def _train(warehouse: Warehouse, args: argparse.Namespace) -> int:
     _require(warehouse, publish.STAGE_SALES, made_by="build")
-    LEARNERS[args.model](warehouse, warehouse.read(publish.STAGE_SALES), args.before)
+    LEARNERS[args.model](warehouse, publish.built_staging(warehouse), args.before, args.years)
     return 0
 
 
@@ -178,13 +190,14 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = command("ingest", _ingest, "load deliveries into the ledger and reconcile the load")
     source = ingest.add_mutually_exclusive_group(required=True)
-    source.add_argument("--archives", metavar="FOLDER", help="zip files whose names start with their year")
+    source.add_argument("--archives", metavar="FOLDER", help="zip files of any size, named after their year")
     source.add_argument("--archive-table", metavar="PARQUET", help="archives as rows")
     source.add_argument("--record-files", nargs=2, metavar=("YEAR", "FOLDER"), help="one year's unpacked files")
     source.add_argument("--yearly-sales", metavar="PARQUET", help="sales that are parsed already")
     ingest.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="archive years to load")
     ingest.add_argument("--start-from", metavar="PARQUET", help="ledger to take over if the warehouse has none")
     ingest.add_argument("--redo", action="store_true", help="also unpack the archives that were loaded before")
+    ingest.add_argument("--quarantine", action="store_true", help="set aside faulty lines, not their whole files")
 
     build = command("build", _build, "rebuild the models and run their checks")
     build.add_argument("--regions", required=True, help="postcode-to-region lookup, Parquet or .csv")
@@ -195,15 +208,20 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, "apply new ledger loads to the incrementally kept models")
     refresh.add_argument("--compact", action="store_true", help="take snapshots, which are cheaper to read")
 
+    compact = command("compact", _compact, "merge the ledger's small files into large ones")
+    compact.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES // 2**20, help="size to aim at")
+
     report = command("report", _report, "publish the market reports from the built models")
     report.add_argument("--only", nargs="+", choices=REPORTS, default=(), metavar="NAME", help="by default all")
     report.add_argument("--areas", help="postcode-to-area lookup, Parquet or .csv; without it no sale has an area")
     report.add_argument("--councils", help="council names, Parquet or .csv")
+    report.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="span of indexes and growth")
     report.add_argument("--live", action="store_true", help="refresh and read the incrementally kept sales")
 
     train = command("train", _train, "fit a model on the earlier years and judge it on the later ones")
     train.add_argument("model", choices=LEARNERS)
     train.add_argument("--before", type=int, required=True, metavar="YEAR", help="the first year to hold out")
+    train.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="contract years; by default all")
 
     export = command("export", _export, "write copies of the sales for other consumers")
     copy = export.add_mutually_exclusive_group(required=True)

@@ -12,13 +12,21 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.numbers import is_oversized
 from lotledger.ingest import layout
-from lotledger.sources.record_files import file_lines, gathered_files
+from lotledger.schemas import INT, LONG, TEXT, schema
+from lotledger.sources.record_files import file_lines, gathered_files, lines_before
 from lotledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 FILE_AUDIT = "file_audit"
 REJECTED_FILES = "rejected_files"
+VERDICTS = schema(
+    file_id=TEXT,
+    archive_year=INT,
+    path=TEXT,
+    status=TEXT,
+    **dict.fromkeys(("sale_lines", "loaded_rows", "quarantined_lines", "size_bytes"), LONG),
+)
 
 # Faults, gravest first, and the other states of a file.
 BAD_ENCODING, SHORT_RECORD, BAD_NUMBER = FAULTS = ("bad_encoding", "short_record", "bad_number")
@@ -37,36 +45,41 @@ def judge_lines(files: DataFrame, faults: Sequence[str] = FAULTS) -> DataFrame:
     return lines.withColumn("fault", F.coalesce(*[F.when(applies[fault], fault) for fault in faults]))
 
 
-def judge_files(files: DataFrame, faults: Sequence[str] = FAULTS) -> DataFrame:
-    """One row per record file: its `status`, its `sale_lines` and the `loaded_rows` that it gives."""
+def judge_files(files: DataFrame, faults: Sequence[str] = FAULTS, by_line: bool = False) -> DataFrame:
+    """One row per record file: its `status`, `sale_lines`, `loaded_rows`, `quarantined_lines` and `size_bytes`.
+
+    A faulty file gives no rows, unless it is loaded `by_line`: then only its faulty lines are set aside.
+    """
+    starts_content, by_gravity = F.col("line_no") == lines_before(files) + 1, F.lit(list(faults))
     tallies = (
-        judge_lines(files, faults)
+        judge_lines(files.withColumn("size_bytes", F.length("content")), faults)
         .groupBy("file_id", "archive_year", "path")
         .agg(
-            F.coalesce(*[F.when(F.bool_or(F.col("fault") == fault), fault) for fault in faults]).alias("fault"),
+            F.get(by_gravity, F.min(F.array_position(by_gravity, F.col("fault"))).cast("int") - 1).alias("fault"),
+            F.count("fault").alias("faulty"),
             F.count_if("is_sale").alias("sales"),
-            F.count_if("is_kept").alias("kept"),
+            F.count_if(F.col("is_kept") & F.isnull("fault")).alias("sound"),
+            F.sum(F.when(starts_content, F.col("size_bytes"))).alias("size_bytes"),
         )
     )
-    status = F.coalesce("fault", F.when(F.col("kept") > 0, OK).otherwise(EMPTY))
+    status = F.coalesce("fault", F.when(F.col("sound") > 0, OK).otherwise(EMPTY))
     return tallies.select(
         "file_id",
         "archive_year",
         "path",
         status.alias("status"),
         F.when(status != BAD_ENCODING, F.col("sales")).alias("sale_lines"),
-        F.when(status == OK, F.col("kept")).otherwise(0).alias("loaded_rows"),
+        F.when((status == OK) | by_line, F.col("sound")).otherwise(0).alias("loaded_rows"),
+        (F.col("faulty") * int(by_line)).alias("quarantined_lines"),
+        "size_bytes",
     )
 
 
-def audit_delivery(files: DataFrame, faults: Sequence[str] = FAULTS) -> DataFrame:
+def audit_delivery(files: DataFrame, faults: Sequence[str] = FAULTS, by_line: bool = False) -> DataFrame:
     """Like `judge_files`, but a file that gives way to a namesake is 'replaced' and loads nothing."""
-    judged = judge_files(files, faults)
-    gathered = F.col("gathered")
-    outcome = {
-        "status": F.when(gathered, F.col("status")).otherwise(REPLACED),
-        "loaded_rows": F.when(gathered, F.col("loaded_rows")).otherwise(0),
-    }
+    judged = judge_files(files, faults, by_line)
+    if_replaced = {"status": REPLACED, "loaded_rows": 0, "quarantined_lines": 0}
+    outcome = {name: F.when(F.col("gathered"), F.col(name)).otherwise(value) for name, value in if_replaced.items()}
     marks = gathered_files(files).withColumn("gathered", F.lit(True))
     return judged.join(marks, "file_id", "left").withColumns(outcome).select(*judged.columns)
 
@@ -95,8 +108,8 @@ def store_audit(warehouse: Warehouse, audit: DataFrame, prefix: str = "", run: i
     return stored
 
 
-def log_audit(audit: DataFrame) -> list[int]:
-    """Log each year's files and rows, and return the years that have rows to load."""
+def log_audit(audit: DataFrame) -> dict[int, int]:
+    """Log each year's files and rows, and return the rows to load of each year that has some."""
     years = audit.groupBy("archive_year").agg(
         F.count("*").alias("files"),
         F.count_if(F.col("status") == REPLACED).alias("replaced"),
@@ -107,4 +120,4 @@ def log_audit(audit: DataFrame) -> list[int]:
     for year in summary:
         level = logging.WARNING if year.rejected else logging.INFO
         log.log(level, "%d: %d files, %d replaced, %d rejected, %d rows to load", *year)
-    return [year.archive_year for year in summary if year.loaded_rows]
+    return {year.archive_year: year.loaded_rows for year in summary if year.loaded_rows}

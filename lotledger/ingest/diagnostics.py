@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from lotledger.functions.text import strip
 from lotledger.ingest import layout
 from lotledger.ingest.audit import audit_delivery, judge_lines
+from lotledger.ingest.layout import CONVERTED_FIELDS
 from lotledger.ingest.parse import accepted_lines
 from lotledger.operators.joins import join_on
 from lotledger.sources.record_files import gathered_files
 from lotledger.sources.storage import materialize
 
-CONVERTED_FIELDS = ("processed_datetime", "postcode", "land_area_sqm", "contract_date", "settlement_date", "sale_price")
-
 
 def conversion_errors(files: DataFrame) -> DataFrame:
     """Per year and typed field, how many loaded values were `blank`, `failed` or `converted`.

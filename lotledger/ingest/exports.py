@@ -8,7 +8,7 @@ from lotledger.functions.measures import exact_amount
 from lotledger.functions.times import unix_time
 from lotledger.ingest import audit, layout
 from lotledger.ingest.parse import accepted_lines, parse_lines
-from lotledger.schemas import TIME_COLUMNS
+from lotledger.schemas import TIME_COLUMNS, YEARLY_SALES
 from lotledger.sources.csv_files import write_csv
 from lotledger.sources.warehouse import Warehouse, clustered
 
@@ -26,9 +26,8 @@ def export_lenient_csv(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     Odd numbers are kept here, so only bad encoding and short records reject a file.
     """
     verdicts = audit.store_audit(warehouse, audit.audit_delivery(files, LENIENT_FAULTS), "lenient_")
-    audit.log_audit(verdicts)
-    sales = parse_lines(accepted_lines(files, verdicts), layout.read_leniently)
-    return write_csv(sales.drop("file_id"), warehouse.path(LENIENT_CSV), "archive_year")
+    sales = parse_lines(accepted_lines(files, verdicts), audit.log_audit(verdicts), layout.read_leniently)
+    return write_csv(sales.select(*YEARLY_SALES.names), warehouse.path(LENIENT_CSV), "archive_year")
 
 
 def export_unix_times(warehouse: Warehouse, sales: DataFrame) -> DataFrame:

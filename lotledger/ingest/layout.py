@@ -6,6 +6,7 @@ wherever it pushes the filter, and would split again for each of them.
 """
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ POSITIONS = {
     "property_description": 18,
 }
 
+# The fields whose text may fail to convert.
+CONVERTED_FIELDS = ("processed_datetime", "postcode", "land_area_sqm", "contract_date", "settlement_date", "sale_price")
+
 # The times that the ledger accepts, and the wider range of the lenient reading.
 LEDGER_TIMES = ("1989-12-31 00:00:00", "2262-04-11 00:00:00")
 LENIENT_TIMES = ("1677-09-22 00:00:00", "2262-04-11 23:59:00")
@@ -85,6 +89,13 @@ def read_for_ledger(lines: DataFrame) -> DataFrame:
     return _read(lines, conversions, LEDGER_TIMES)
 
 
+def failed_fields() -> Column:
+    """After `read_for_ledger`: a bit for each of the `CONVERTED_FIELDS` that was not blank and still became null."""
+    failed = [F.isnull(name) & _is_filled(name) for name in CONVERTED_FIELDS]
+    bits = [F.shiftleft(flag.cast("int"), place) for place, flag in enumerate(failed)]
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
+
 def read_leniently(lines: DataFrame) -> DataFrame:
     """Add the sale columns for inspection: text as written, and numbers with their fractions."""
     conversions = {
@@ -95,6 +106,11 @@ def read_leniently(lines: DataFrame) -> DataFrame:
     return _read(lines, conversions, LENIENT_TIMES)
 
 
+def _is_filled(name: str) -> Column:
+    """One pattern generates less code than cutting the field out, which keeps the parser's method compilable."""
+    return F.col("line").rlike(rf"^(?:[^;]*+;){{{POSITIONS[name]}}}\p{{IsWhite_Space}}*+[^;]")
+
+
 def _read(lines: DataFrame, conversions: Mapping[str, Conversion], valid_times: tuple[str, str]) -> DataFrame:
     """Split, convert and bound in three projections, so that no value is computed twice."""
     conversions = {**conversions, **TIME_FORMS, "property_description": strip_upper}

@@ -1,25 +1,36 @@
 """The insert-only ledger of every sale record loaded so far."""
 
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.functions.calendar import contract_year
 from lotledger.functions.keys import row_key
-from lotledger.ingest.parse import landed_sales
+from lotledger.ingest.parse import LANDED_SALES, YEARLY_TABLE
 from lotledger.operators.joins import is_short, join_skewed, sift
 from lotledger.schemas import INT, KEYED_SALES, SALE_LEDGER, SALE_TYPES, TEXT, schema
-from lotledger.sources.storage import scratch_folder
-from lotledger.sources.warehouse import Warehouse, clustered
+from lotledger.sources.storage import move, scratch_folder
+from lotledger.sources.warehouse import Warehouse, clustered, is_among, partition_value
 
 log = logging.getLogger(__name__)
 
 LEDGER_TABLE = "sale_ledger"
 KEYED_TABLE = "keyed_sales"
+# A folder for each load, with one in it for each contract year that gained rows.
+LOAD_JOURNAL = "_ledger_loads"
+# While a compaction replaces the open files of some years, their rows are read from here.
+STANDBY = "_ledger_standby"
 
-# Besides the 18 ledger columns, a stored row names the batch and the load that brought it.
-STORED_LEDGER = schema(unique_row_id=TEXT, **SALE_TYPES, archive_year=INT, load_id=INT)
+# Loads add files to the open tier of a year. Files that are large enough move on to the sealed one.
+CONTRACT_YEAR, TIER = PARTITIONS = ("contract_year", "tier")
+OPEN, SEALED = "open", "sealed"
+
+# Besides the 18 ledger columns, a stored row names the batch, the file and the load that brought it.
+ORIGIN = {"archive_year": INT, "file_id": TEXT}
+STORED_LEDGER = schema(unique_row_id=TEXT, **SALE_TYPES, **ORIGIN, load_id=INT, contract_year=INT, tier=TEXT)
 
 # The first and the last archive year, or None for all.
 YearRange = tuple[int, int] | None
@@ -39,8 +50,8 @@ def within(delivery: DataFrame, years: YearRange) -> DataFrame:
 
 
 def with_row_keys(sales: DataFrame) -> DataFrame:
-    """Yearly sales with their `unique_row_id`."""
-    return sales.withColumn("unique_row_id", row_key()).select(*KEYED_SALES.names)
+    """Yearly sales with their `unique_row_id`, and their `file_id` if they have one."""
+    return sales.withColumn("unique_row_id", row_key()).select(*KEYED_SALES.names, *{"file_id"} & {*sales.columns})
 
 
 def key_origins(keyed: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -72,37 +83,46 @@ def unmatched_rows(keyed: DataFrame, ledger: DataFrame, scratch: str | None = No
 
 
 class Ledger:
-    """The ledger table of a warehouse; it is created if absent.
+    """The ledger table of a warehouse, partitioned by contract year; it is created if absent.
 
-    Each load is one partition, which appears through a single rename. So a load that is cut off
-    leaves nothing, and later steps can read just the loads that they have not seen.
+    A load is written aside and enters the journal through a single rename; its files are then moved
+    into their years. So a load that is cut off before the rename leaves nothing, and one cut off after
+    it is completed when the ledger is next opened. The journal tells later steps which years to read.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        warehouse.create(LEDGER_TABLE, STORED_LEDGER, "load_id")
+        self._complete_last_load()
 
     def stored(self) -> DataFrame:
-        """The current rows with their `archive_year` and `load_id`."""
-        return self.warehouse.read(LEDGER_TABLE, STORED_LEDGER)
-
-    def rows(self) -> DataFrame:
-        """The current rows in the 18 ledger columns."""
-        return self.stored().select(*SALE_LEDGER.names)
-
-    def loads(self, after: int, through: int) -> DataFrame:
-        """The rows that a span of loads inserted, in the 18 ledger columns."""
-        span = [load for load in self.warehouse.numbers(LEDGER_TABLE, "load_id") if after < load <= through]
-        return self.warehouse.read_numbered(LEDGER_TABLE, SALE_LEDGER, "load_id", span)
+        """The current rows with the further columns of `STORED_LEDGER`."""
+        rows = self.warehouse.read(LEDGER_TABLE, STORED_LEDGER)
+        if years := self._standby_years():
+            return rows.where(~is_among(CONTRACT_YEAR, years) | (F.col(TIER) != OPEN)).unionByName(self._standby())
+        return rows
+
+    def rows(self, contract_years: Collection[int | None] | None = None) -> DataFrame:
+        """The current rows in the 18 ledger columns. Given `contract_years`, no other partition is read."""
+        rows = self.stored() if contract_years is None else self.stored().where(is_among(CONTRACT_YEAR, contract_years))
+        return rows.select(*SALE_LEDGER.names)
+
+    def years_since(self, load: int) -> set[int | None]:
+        """The contract years that have gained rows after a load. None stands for rows without a date."""
+        later = [number for number in self.warehouse.numbers(LOAD_JOURNAL, "load_id") if number > load]
+        return {partition_value(year) for number in later for year in self.warehouse.children(_journal(number))}
+
+    def inserted_since(self, load: int) -> DataFrame:
+        """The stored rows that were inserted after a load."""
+        return self.stored().where(is_among(CONTRACT_YEAR, self.years_since(load)) & (F.col("load_id") > load))
 
     def last_load(self) -> int:
         """The number of the latest load that inserted rows; 0 for an empty ledger."""
-        return self.warehouse.last_number(LEDGER_TABLE, "load_id")
+        return self.warehouse.last_number(LOAD_JOURNAL, "load_id")
 
     def start_from(self, rows: DataFrame) -> None:
         """Take over an existing ledger with its keys as they are, unless this one has rows already."""
         if not self.last_load():
-            self._append(rows.withColumn("archive_year", F.lit(None).cast("int")))
+            self.insert(rows.select(*SALE_LEDGER.names))
 
     def merge(self, sales: DataFrame) -> None:
         """Key yearly sales, replace those years' keyed batches, and insert the unmatched rows.
@@ -113,14 +133,49 @@ class Ledger:
 
     def merge_landed(self, years: Sequence[int]) -> None:
         """Like `merge`, for the warehouse's own yearly datasets, which are keyed without a shuffle."""
-        self._merge(landed_sales(self.warehouse), years)
+        self._merge(self.warehouse.read(YEARLY_TABLE, LANDED_SALES), years)
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows as the next load, whatever their keys. Years that gain none are not touched."""
+        self.restore_standby()
+        load = self.last_load() + 1
+        unknown = {name: F.lit(None).cast(kind) for name, kind in ORIGIN.items() if name not in rows.columns}
+        stamped = rows.withColumns(unknown).select(
+            *SALE_LEDGER.names, *ORIGIN, F.lit(load).alias("load_id"), contract_year(CONTRACT_YEAR)
+        )
+        if self.warehouse.add_folder(_journal(load), clustered(stamped, CONTRACT_YEAR), CONTRACT_YEAR):
+            self._complete_last_load()
+
+    def restore_standby(self) -> None:
+        """If a compaction was stopped, write its standby rows into their years. Its folder is set aside."""
+        if self._standby_years():
+            self.warehouse.replace_partitions(LEDGER_TABLE, self._standby(), *PARTITIONS)
+            retired = self.warehouse.path(f"_retired/{uuid.uuid4().hex}")
+            move(self.warehouse.spark, self.warehouse.path(STANDBY), retired)
+            log.warning("Finished a compaction that had stopped; %s is no longer needed", retired)
 
     def _merge(self, sales: DataFrame, years: Sequence[int]) -> None:
+        self.restore_standby()
         chosen = F.col("archive_year").isin(list(years))
         keyed = self.warehouse.replace_partitions(KEYED_TABLE, with_row_keys(sales.where(chosen)), "archive_year")
         with scratch_folder(self.warehouse.spark) as scratch:
-            self._append(unmatched_rows(keyed.where(chosen), self.stored(), scratch))
+            self.insert(unmatched_rows(keyed.where(chosen), self.stored(), scratch))
         log.info("Merged %d yearly batches; the ledger is at load %d", len(years), self.last_load())
 
-    def _append(self, rows: DataFrame) -> None:
-        self.warehouse.append(LEDGER_TABLE, rows.select(*SALE_LEDGER.names, "archive_year"), "load_id")
+    def _complete_last_load(self) -> None:
+        warehouse, journal = self.warehouse, _journal(self.last_load())
+        for year in warehouse.children(journal):
+            for name in warehouse.children(f"{journal}/{year}"):
+                target = warehouse.path(f"{LEDGER_TABLE}/{year}/{TIER}={OPEN}/{name}")
+                move(warehouse.spark, warehouse.path(f"{journal}/{year}/{name}"), target)
+        warehouse.create(LEDGER_TABLE, STORED_LEDGER, *PARTITIONS)
+
+    def _standby_years(self) -> set[int | None]:
+        return set(map(partition_value, self.warehouse.children(STANDBY)))
+
+    def _standby(self) -> DataFrame:
+        return self.warehouse.read(STANDBY, STORED_LEDGER).withColumn(TIER, F.lit(OPEN))
+
+
+def _journal(load: int) -> str:
+    return f"{LOAD_JOURNAL}/load_id={load}"

@@ -1,49 +1,58 @@
 """Turning record files into typed sales, and landing them as one Parquet dataset per year."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.ingest import audit, layout
 from lotledger.operators.joins import without_keys
-from lotledger.schemas import YEARLY_SALES
+from lotledger.schemas import INT, SALE_TYPES, TEXT, YEARLY_SALES, schema
 from lotledger.sources.record_files import file_lines
 from lotledger.sources.warehouse import Warehouse, clustered
 
 YEARLY_TABLE = "yearly_sales"
+QUARANTINED_LINES = "quarantined_lines"
 
-# A longer file is parsed by several tasks.
-LINES_PER_BLOCK = 20_000
+# A row that was parsed here also names its file, and which of its fields did not convert.
+LANDED_SALES = schema(archive_year=INT, **SALE_TYPES, file_id=TEXT, failed_fields=INT)
+
+# A year is parsed in blocks of about so many lines, to which a long file is dealt in runs of so many.
+LINES_PER_BLOCK = 200_000
+LINES_PER_RUN = 10_000
 
 
 def accepted_lines(files: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The kept lines of the files that are 'ok' in `verdicts`, a stored audit of `files`."""
-    audited_as = audit.stored_file_id().alias("_audited_as")
-    skipped = verdicts.where(F.col("status").isin(*audit.FAULTS, audit.REPLACED)).select(audited_as)
-    accepted = without_keys(files.select("*", audited_as), skipped)
-    return file_lines(accepted.drop("_audited_as")).where(layout.is_kept())
+    return file_lines(_without_status(files, verdicts, *audit.FAULTS, audit.REPLACED)).where(layout.is_kept())
 
 
-def parse_lines(lines: DataFrame, read: Callable[[DataFrame], DataFrame] = layout.read_for_ledger) -> DataFrame:
-    """Kept lines as sales with their `file_id` and `archive_year`, arranged for writing by year.
+def parse_lines(
+    lines: DataFrame, year_rows: Mapping[int, int], read: Callable[[DataFrame], DataFrame] = layout.read_for_ledger
+) -> DataFrame:
+    """Kept lines with their sale columns, arranged for writing by year. `year_rows` is from their audit.
 
     The one shuffle comes before the parsing, so it also evens out the work of long files.
     """
-    blocks = lines.withColumn("_block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
-    return read(blocks.hint("rebalance", "archive_year", "_block")).select("file_id", *YEARLY_SALES.names)
+    blocks = math.ceil(max(year_rows.values(), default=1) / LINES_PER_BLOCK)
+    block = F.pmod(F.xxhash64("file_id", F.floor(F.col("line_no") / LINES_PER_RUN)), F.lit(blocks))
+    return read(lines.withColumn("_block", block).hint("rebalance", "archive_year", "_block"))
 
 
-def land_files(warehouse: Warehouse, files: DataFrame) -> list[int]:
+def land_files(warehouse: Warehouse, files: DataFrame, quarantine: bool = False) -> list[int]:
     """Gather, audit and parse record files, and replace the datasets of the years that give rows.
 
-    A year without rows keeps what it had. Each row remembers its `file_id`. Returns the years
-    written.
+    A fault rejects its file; with `quarantine`, only the faulty lines are set aside, byte for byte.
+    A year without rows keeps what it had. Returns the years written.
     """
     warehouse.create(YEARLY_TABLE, YEARLY_SALES, "archive_year")
-    verdicts = audit.store_audit(warehouse, audit.audit_delivery(files))
-    warehouse.replace_partitions(YEARLY_TABLE, parse_lines(accepted_lines(files, verdicts)), "archive_year")
-    return audit.log_audit(verdicts)
+    verdicts = audit.store_audit(warehouse, audit.audit_delivery(files, by_line=quarantine))
+    year_rows, files = audit.log_audit(verdicts), files.withColumn("file_id", audit.stored_file_id())
+    lines = _quarantine_faults(warehouse, files, verdicts) if quarantine else accepted_lines(files, verdicts)
+    sales = parse_lines(lines, year_rows).withColumn("failed_fields", layout.failed_fields())
+    warehouse.replace_partitions(YEARLY_TABLE, sales.select(*LANDED_SALES.names), "archive_year")
+    return list(year_rows)
 
 
 def land_sales(warehouse: Warehouse, sales: DataFrame) -> None:
@@ -55,3 +64,19 @@ def land_sales(warehouse: Warehouse, sales: DataFrame) -> None:
 def landed_sales(warehouse: Warehouse) -> DataFrame:
     """All yearly datasets under the declared schema."""
     return warehouse.read(YEARLY_TABLE, YEARLY_SALES)
+
+
+def _without_status(files: DataFrame, verdicts: DataFrame, *statuses: str) -> DataFrame:
+    audited_as = audit.stored_file_id().alias("_audited_as")
+    skipped = verdicts.where(F.col("status").isin(*statuses)).select(audited_as)
+    return without_keys(files.select("*", audited_as), skipped).drop("_audited_as")
+
+
+def _quarantine_faults(warehouse: Warehouse, files: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Store the gathered files' faulty lines under the number of their audit, and return the sound kept lines."""
+    lines = audit.judge_lines(_without_status(files, verdicts, audit.REPLACED))
+    faulty = lines.dropna(subset="fault").selectExpr(
+        "file_id", "line_no", "archive_year", "fault AS reason", "binary(line) AS raw_bytes"
+    )
+    warehouse.append(QUARANTINED_LINES, faulty, "run_id", warehouse.last_number(audit.FILE_AUDIT, "run_id"))
+    return lines.where("is_kept AND fault IS NULL")

@@ -1,35 +1,24 @@
 """Loading line by line: only the faulty lines are set aside, not the files that hold them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lotledger.ingest.audit import judge_lines
-from lotledger.ingest.parse import parse_lines
-from lotledger.operators.joins import join_on, without_keys
-from lotledger.sources.record_files import replaced_files
-from lotledger.sources.storage import materialize, scratch_folder
+from lotledger.ingest.audit import FILE_AUDIT, VERDICTS
+from lotledger.ingest.parse import QUARANTINED_LINES, land_files
+from lotledger.operators.joins import join_on
+from lotledger.schemas import INT, LONG, TEXT, schema
 from lotledger.sources.warehouse import Warehouse
 
-QUARANTINED_LINES = "quarantined_lines"
-SALVAGED_SALES = "salvaged_sales"
+FAULTY_LINES = schema(file_id=TEXT, line_no=LONG, archive_year=INT, reason=TEXT)
 
 
 def load_by_line(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Store the gathered files' faulty lines byte for byte, and the sales of all their sound lines.
+    """Store the gathered files' faulty lines byte for byte, and land the sales of all their sound lines.
 
     Returns one row per faulty line, with its `reason` and the `salvaged_rows` of its file.
     """
-    with scratch_folder(warehouse.spark) as scratch:
-        lines = judge_lines(without_keys(files, materialize(replaced_files(files), scratch)))
-        faulty = lines.dropna(subset="fault").select(
-            "file_id",
-            "line_no",
-            "archive_year",
-            F.col("fault").alias("reason"),
-            F.col("line").cast("binary").alias("raw_bytes"),
-        )
-        quarantined = warehouse.replace(QUARANTINED_LINES, faulty)
-        sound = parse_lines(lines.where("is_kept AND fault IS NULL"))
-        salvaged = warehouse.replace(SALVAGED_SALES, sound, "archive_year")
-    per_file = salvaged.groupBy("file_id").agg(F.count("*").alias("salvaged_rows"))
-    return join_on(quarantined.drop("raw_bytes"), per_file, ["file_id"]).fillna({"salvaged_rows": 0})
+    earlier = warehouse.last_number(FILE_AUDIT, "run_id")
+    land_files(warehouse, files, quarantine=True)
+    run = [number for number in warehouse.numbers(QUARANTINED_LINES, "run_id") if number > earlier]
+    faulty = warehouse.read_numbered(QUARANTINED_LINES, FAULTY_LINES, "run_id", run)
+    verdicts = warehouse.read_numbered(FILE_AUDIT, VERDICTS, "run_id", run)
+    return join_on(faulty, verdicts.selectExpr("file_id", "loaded_rows AS salvaged_rows"), ["file_id"])

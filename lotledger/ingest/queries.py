@@ -7,12 +7,19 @@ from lotledger.data_folder import opened_ledger
 from lotledger.ingest import audit, diagnostics, exports, parse, quarantine, unpacking
 from lotledger.ingest.ledger import archive_years
 from lotledger.ingest.reconciliation import reconcile_load
-from lotledger.schemas import INT, LONG, SALE_TYPES, YEARLY_SALES, schema
+from lotledger.ingest.run_log import logged_files
+from lotledger.plans.ingest import ingest_files
+from lotledger.schemas import YEARLY_SALES
 from lotledger.sources.record_files import gather
 from lotledger.sources.tables import read_table
 from lotledger.sources.warehouse import Warehouse
 
 
+def _numbered(files: DataFrame) -> DataFrame:
+    """The warehouse holds file ids as text; those of a data folder are numbers."""
+    return files.withColumn("file_id", F.col("file_id").cast("long"))
+
+
 def archive_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file inside the nested archives, and the archives that cannot be read."""
     return unpacking.expand_archives(Warehouse.temporary(spark), read_table(spark, data_dir, "sale_archives"))
@@ -28,19 +35,28 @@ def record_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of each gathered file, with its rows before and after parsing."""
     files = read_table(spark, data_dir, "record_files")
     verdicts = audit.store_audit(Warehouse.temporary(spark), audit.audit_delivery(files))
-    return verdicts.where(F.col("status") != audit.REPLACED).withColumn("file_id", F.col("file_id").cast("long"))
+    gathered = verdicts.where(F.col("status") != audit.REPLACED)
+    return _numbered(gathered.select("file_id", "archive_year", "path", "status", "sale_lines", "loaded_rows"))
 
 
 def parse_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed sales of all sound record files, as read back from the yearly datasets."""
     warehouse = Warehouse.temporary(spark)
     parse.land_files(warehouse, read_table(spark, data_dir, "record_files"))
-    return warehouse.read(parse.YEARLY_TABLE, schema(file_id=LONG, archive_year=INT, **SALE_TYPES))
+    return _numbered(warehouse.read(parse.YEARLY_TABLE, parse.LANDED_SALES).select("file_id", *YEARLY_SALES.names))
 
 
 def record_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faulty lines of the record files, and how many sales their files still give."""
-    return quarantine.load_by_line(Warehouse.temporary(spark), read_table(spark, data_dir, "record_files"))
+    return _numbered(quarantine.load_by_line(Warehouse.temporary(spark), read_table(spark, data_dir, "record_files")))
+
+
+def ingest_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each record file gave in a load that rejects faulty files, and in a second that quarantines lines."""
+    warehouse, files = Warehouse.temporary(spark), read_table(spark, data_dir, "record_files")
+    ingest_files(warehouse, files)
+    ingest_files(warehouse, files, quarantine=True)
+    return _numbered(logged_files(warehouse)).withColumnRenamed("run_id", "run_no").drop("size_bytes")
 
 
 def conversion_error_report(spark: SparkSession, data_dir: str) -> DataFrame:

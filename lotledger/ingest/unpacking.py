@@ -34,14 +34,15 @@ def expand_archives(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
     return files.unionByName(damaged, allowMissingColumns=True)
 
 
-def land_archives(warehouse: Warehouse, archives: DataFrame) -> list[int]:
-    """Unpack archives and land their record files. Returns the years written.
+def land_archives(warehouse: Warehouse, archives: DataFrame, quarantine: bool = False) -> list[int]:
+    """Unpack archives of any size and land their record files. Returns the years written.
 
     Damaged archives are added to a table. The unpacked files are not kept.
     """
     with scratch_folder(warehouse.spark) as scratch:
-        entries = materialize(unpack(archives).where(is_record_file() | (F.col("kind") == unzip.UNREADABLE)), scratch)
+        unpacked = unpack(archives, scratch)
+        entries = materialize(unpacked.where(is_record_file() | (F.col("kind") == unzip.UNREADABLE)), scratch)
         listed = unreadable_archives(entries).withColumn("archive_id", F.col("archive_id").cast("string"))
         if damaged := warehouse.append(UNREADABLE_ARCHIVES, listed, "run_id").count():
             log.warning("%d archives are unreadable; see %s", damaged, warehouse.path(UNREADABLE_ARCHIVES))
-        return land_files(warehouse, intact_files(entries))
+        return land_files(warehouse, intact_files(entries), quarantine)

@@ -2,23 +2,28 @@
 
 A model's revisions are numbered like the ledger loads that they reflect, so the rows and the
 record of progress appear together, and a refresh that was cut off is simply done again. The
-first refresh builds the model.
+first refresh builds the model. The date of contract is part of a sale's key, so a later one reads
+only the ledger's years that have gained rows.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.ingest.ledger import Ledger
+from lotledger.functions.calendar import contract_year
+from lotledger.functions.measures import exact_amount
+from lotledger.ingest.ledger import CONTRACT_YEAR, Ledger
 from lotledger.models.properties import DESCRIPTION, has_property_id, latest_sales
 from lotledger.models.staging import SALE_KEY, current_versions, stage_sales, staged_columns
-from lotledger.operators.joins import is_short, sift
+from lotledger.operators.joins import is_short, join_on, sift
 from lotledger.operators.upsert import KeyedTable
 from lotledger.schemas import DATE, INT, SALE_TYPES, STAGED_COLUMNS, STAGED_TYPES, TEXT, schema
 from lotledger.sources.warehouse import Warehouse
 
 # Cleaning loses case and white space, which tell sales apart, so the key is also stored as published.
 PUBLISHED_KEY = {f"published_{name}": name for name in SALE_KEY}
-STORED_SALE = schema(**STAGED_TYPES, **{stored: SALE_TYPES[name] for stored, name in PUBLISHED_KEY.items()})
+STORED_SALE = schema(
+    **STAGED_TYPES, **{stored: SALE_TYPES[name] for stored, name in PUBLISHED_KEY.items()}, contract_year=INT
+)
 STORED_PROPERTY = schema(
     property_id=TEXT, **dict.fromkeys(DESCRIPTION, TEXT), last_sold=DATE, inserted_in=INT, updated_in=INT
 )
@@ -26,7 +31,7 @@ STORED_PROPERTY = schema(
 
 def live_staging(warehouse: Warehouse) -> KeyedTable:
     """The table that `refresh_staging` keeps."""
-    return KeyedTable(warehouse, "live_stage_sales", STORED_SALE, list(PUBLISHED_KEY))
+    return KeyedTable(warehouse, "live_stage_sales", STORED_SALE, list(PUBLISHED_KEY), CONTRACT_YEAR)
 
 
 def live_properties(warehouse: Warehouse) -> KeyedTable:
@@ -43,15 +48,27 @@ def refresh_staging(ledger: Ledger) -> DataFrame:
     table = live_staging(ledger.warehouse)
     applied, latest = table.last_revision(), ledger.last_load()
     if latest > applied:
-        rows = ledger.loads(0, latest)
-        if applied:
-            arrived = ledger.loads(applied, latest)
-            rows = sift(rows, arrived.select(*SALE_KEY), is_short(arrived))
+        rows = rows_of_touched_sales(ledger, applied) if applied else ledger.rows()
         published = [F.col(name).alias(stored) for stored, name in PUBLISHED_KEY.items()]
-        table.upsert(current_versions(rows).select(*staged_columns(), *published), latest)
+        table.upsert(current_versions(rows).select(*staged_columns(), *published, contract_year(CONTRACT_YEAR)), latest)
     return table.rows().select(*STAGED_COLUMNS)
 
 
+def rows_of_touched_sales(ledger: Ledger, after_load: int) -> DataFrame:
+    """All ledger rows of the sales that have gained a row after a load."""
+    arrived = ledger.inserted_since(after_load)
+    return sift(ledger.rows(ledger.years_since(after_load)), arrived.select(*SALE_KEY), is_short(arrived))
+
+
+def year_balances(ledger: Ledger, after_load: int) -> DataFrame:
+    """For each contract year as stored: the rows inserted after a load, all its rows, and its staged sales."""
+    inserted = F.count_if(F.col("load_id") > after_load).alias("inserted_rows")
+    rows = ledger.stored().groupBy(CONTRACT_YEAR).agg(inserted, F.count("*").alias("ledger_rows"))
+    value = F.sum(exact_amount("sale_price")).alias("staged_value")
+    sales = live_staging(ledger.warehouse).rows().groupBy(CONTRACT_YEAR).agg(F.count("*").alias("staged_sales"), value)
+    return join_on(rows, sales, [CONTRACT_YEAR])
+
+
 def refresh_properties(ledger: Ledger) -> DataFrame:
     """Bring the stored property dimension up to date, and return it; it equals a full rebuild.
 
@@ -63,14 +80,14 @@ def refresh_properties(ledger: Ledger) -> DataFrame:
     applied, latest = table.last_revision(), ledger.last_load()
     if latest > applied > 0:
         day = F.to_date("contract_date")
-        arrived = ledger.loads(applied, latest)
+        arrived, touched_years = ledger.inserted_since(applied), ledger.rows(ledger.years_since(applied))
         short = is_short(arrived)
         new_days = arrived.where(has_property_id()).groupBy("property_id").agg(F.max(day).alias("day"))
-        offered = _described(sift(ledger.loads(0, latest).withColumn("day", day), new_days, short), latest)
+        offered = _described(sift(touched_years.withColumn("day", day), new_days, short), latest)
         stored = sift(table.rows(), arrived.select("property_id"), short) if short else table.rows()
         table.upsert(_news(offered, stored), latest)
     elif latest > applied:
-        table.upsert(_described(ledger.loads(0, latest), latest), latest)
+        table.upsert(_described(ledger.rows(), latest), latest)
     return table.rows()
 
 

@@ -5,10 +5,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.ingest.ledger import LOAD_JOURNAL
 from lotledger.models.facts import fact_sales
 from lotledger.models.staging import stage_sales
 from lotledger.schemas import POSTCODE_REGIONS
 from lotledger.sources.csv_files import read_lookup_csv
+from lotledger.sources.storage import make_folder
 from lotledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,6 +23,8 @@ DIM_LGA = "dim_lga"
 DIM_PROPERTY = "dim_property"
 DIM_PROPERTY_HISTORY = "dim_property_history"
 FACT_SALES = "fact_sales"
+# A folder for each ledger load at which the stored staged sales were built.
+STAGING_BUILDS = "_staging_builds"
 
 
 def load_region_lookup(warehouse: Warehouse, csv_path: str) -> DataFrame:
@@ -36,6 +40,19 @@ def publish_staging(warehouse: Warehouse, ledger: DataFrame) -> DataFrame:
     return warehouse.replace(STAGE_SALES, stage_sales(ledger))
 
 
+def record_staging_build(warehouse: Warehouse, load: int) -> None:
+    """Note that the stored staged sales reflect the warehouse's ledger up to a load."""
+    make_folder(warehouse.spark, warehouse.path(f"{STAGING_BUILDS}/load_id={load}"))
+
+
+def built_staging(warehouse: Warehouse) -> DataFrame:
+    """The stored staged sales. Logs a warning if the ledger has had loads since they were built."""
+    built, loaded = (warehouse.last_number(folder, "load_id") for folder in (STAGING_BUILDS, LOAD_JOURNAL))
+    if loaded > built:
+        log.warning("%s is behind the ledger: it reflects load %d of %d; build it again", STAGE_SALES, built, loaded)
+    return warehouse.read(STAGE_SALES)
+
+
 def publish_facts(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """Store the fact table, and log how many sales have no date key or no location key."""
     facts = warehouse.replace(FACT_SALES, fact_sales(sales))

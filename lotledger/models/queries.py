@@ -1,9 +1,14 @@
 """The models over the tables of a data folder. They are stored in a temporary warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotledger.data_folder import opened_ledger, staged
+from lotledger.functions.calendar import contract_year
+from lotledger.functions.measures import exact_amount
 from lotledger.models import geography, incremental, properties, publish, staging
+from lotledger.models.live_view import publish_staging_view
+from lotledger.sources.storage import materialize
 from lotledger.sources.tables import read_table
 from lotledger.sources.warehouse import Warehouse
 
@@ -66,3 +71,34 @@ def dim_property_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     opening = ledger.last_load()
     ledger.merge(read_table(spark, data_dir, "yearly_sales"))
     return incremental.property_changes(incremental.refresh_properties(ledger), opening)
+
+
+def partitioned_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contract year of the ledger and of staging after two loads: the earlier archive years, then the last."""
+    ledger, sales = opened_ledger(spark, data_dir), read_table(spark, data_dir, "yearly_sales")
+    incremental.refresh_staging(ledger)
+    is_last, balances = F.col("archive_year") == sales.agg(F.max("archive_year")).first()[0], []
+    for number, batches in enumerate((sales.where(~is_last), sales.where(is_last)), 1):
+        opening = ledger.last_load()
+        ledger.merge(batches)
+        incremental.refresh_staging(ledger)
+        years = incremental.year_balances(ledger, opening)
+        balances.append(materialize(years.select(F.lit(number).alias("load_no"), "*")))
+    return balances[0].unionByName(balances[1])
+
+
+def staging_live_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and their value by year and type, as one SQL view shows them before and after a load."""
+    ledger = opened_ledger(spark, data_dir)
+    view = publish_staging_view(ledger)
+
+    def reading(moment: str) -> DataFrame:
+        groups = spark.sql(f"SELECT * FROM {view}").groupBy(contract_year(), "property_type")
+        value = F.sum(exact_amount("sale_price"))
+        return materialize(groups.agg(F.count("*").alias(f"sales_{moment}"), value.alias(f"value_{moment}")))
+
+    before = reading("before")
+    ledger.merge(read_table(spark, data_dir, "yearly_sales"))
+    both = before.unionByName(reading("after"), allowMissingColumns=True).groupBy("year", "property_type")
+    figures = [F.max(name).alias(name) for name in ("sales_before", "sales_after", "value_before", "value_after")]
+    return both.agg(*figures).fillna(0, ["sales_before", "sales_after"])

@@ -14,8 +14,9 @@ FIELD_BYTES = 16
 # A key is hot from about this many rows on, as judged from this share of them.
 HOT_ROWS = 20_000
 PROBED_SHARE = 0.001
-# So many hot keys get a route of their own. Any further ones go with the rest.
-ROUTED_KEYS = 1_000
+# So many of the hottest keys for each shuffle partition get a route of their own. Any further key
+# then holds less than a quarter of an even partition.
+ROUTED_KEYS_PER_PARTITION = 4
 
 
 def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -57,7 +58,8 @@ def join_skewed(
     """
     key_hash = F.xxhash64(*keys)
     probed = rows.select(key_hash.alias("hash")).sample(PROBED_SHARE, seed=0).groupBy("hash").count()
-    hot = probed.where(F.col("count") >= HOT_ROWS * PROBED_SHARE).orderBy(F.desc("count")).take(ROUTED_KEYS)
+    routed = ROUTED_KEYS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = probed.where(F.col("count") >= HOT_ROWS * PROBED_SHARE).orderBy(F.desc("count")).take(routed)
     if not hot:
         return join_on(rows, lookup, keys, how)
     is_hot, stored = key_hash.isin([key.hash for key in hot]), materialize(lookup, scratch)

@@ -8,25 +8,30 @@ latest revision that has it. Nothing is rewritten in place, so a write that is c
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lotledger.operators.joins import without_keys
 from lotledger.operators.picks import first_per_group
-from lotledger.sources.warehouse import Warehouse
+from lotledger.sources.warehouse import Warehouse, clustered, is_among, partition_value
 
 REVISION = "revision"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key, stored as the tables NAME_snapshots and NAME_changes."""
+    """One row per key, stored as the tables NAME_snapshots and NAME_changes.
+
+    `partition` may name an integer column that the key determines. Revisions are then stored by it,
+    and a read joins only the partitions that have changed since the snapshot.
+    """
 
     warehouse: Warehouse
     name: str
     schema: StructType
     keys: Sequence[str]
+    partition: str | None = None
 
     def last_revision(self) -> int:
         """The number of the latest upsert that had rows; 0 for an empty table."""
@@ -39,10 +44,11 @@ class KeyedTable:
         base = self.warehouse.read_numbered(self._snapshots, self.schema, REVISION, snapshot)
         if not pending:
             return base
-        numbered = StructType([*self.schema, StructField(REVISION, IntegerType())])
-        changes = self.warehouse.read_numbered(self._changes, numbered, REVISION, pending)
+        changes = self.warehouse.read_numbered(self._changes, self._numbered, REVISION, pending)
         newest = changes if len(pending) == 1 else first_per_group(changes, self.keys, [F.desc(REVISION)])
-        return without_keys(base, changes.select(*self.keys)).unionByName(newest.drop(REVISION))
+        changed = self._in_changed_partition(pending)
+        unchanged = without_keys(base.where(changed), changes.select(*self.keys)).unionByName(base.where(~changed))
+        return unchanged.unionByName(newest.drop(REVISION))
 
     def upsert(self, changes: DataFrame, revision: int) -> None:
         """Store `changes`, one row per key, in place of the rows with their keys.
@@ -52,7 +58,7 @@ class KeyedTable:
         """
         snapshot, _ = self._state()
         table = self._changes if snapshot else self._snapshots
-        self.warehouse.append(table, changes.select(*self.schema.names), REVISION, revision)
+        self._append(table, changes.select(*self.schema.names), revision)
         snapshot, pending = self._state()
         size = self.warehouse.numbered_bytes
         if size(self._changes, REVISION, pending) > size(self._snapshots, REVISION, snapshot):
@@ -62,7 +68,25 @@ class KeyedTable:
         """Take a snapshot, after which reading needs no join and earlier revisions are never read."""
         _, pending = self._state()
         if pending:
-            self.warehouse.append(self._snapshots, self.rows(), REVISION, pending[-1])
+            self._append(self._snapshots, self.rows(), pending[-1])
+
+    def _append(self, table: str, rows: DataFrame, revision: int) -> None:
+        folder = f"{table}/{REVISION}={revision}"
+        if self.partition is None:
+            self.warehouse.append(table, rows, REVISION, revision)
+        elif not self.warehouse.has(folder):
+            self.warehouse.add_folder(folder, clustered(rows, self.partition), self.partition)
+            self.warehouse.create(table, self._numbered, REVISION, self.partition)
+
+    def _in_changed_partition(self, revisions: Sequence[int]) -> Column:
+        if self.partition is None:
+            return F.lit(True)
+        folders = [self.warehouse.children(f"{self._changes}/{REVISION}={revision}") for revision in revisions]
+        return is_among(self.partition, {partition_value(name) for names in folders for name in names})
+
+    @property
+    def _numbered(self) -> StructType:
+        return StructType([*self.schema, StructField(REVISION, IntegerType())])
 
     @property
     def _snapshots(self) -> str:

@@ -37,21 +37,26 @@ class Build(NamedTuple):
         return reduce(DataFrame.unionByName, sizes).join(tests, "model", "left").fillna(0)
 
 
-def build_models(
-    warehouse: Warehouse, ledger: DataFrame, regions: DataFrame, checks: Sequence[Check] | None = None
-) -> Build:
-    """Replace the region lookup, the staged sales, the locations and the calendar; then check them.
-
-    Failing checks neither stop nor undo the build; `checks.raise_on_error` acts on them.
-    """
+def publish_models(warehouse: Warehouse, ledger: DataFrame, regions: DataFrame) -> dict[str, DataFrame]:
+    """Replace the region lookup, the staged sales, the locations and the calendar; return them by name."""
     regions = warehouse.replace(publish.REGION_LOOKUP, regions)
     sales = publish.publish_staging(warehouse, ledger)
-    models = {
+    return {
         publish.REGION_LOOKUP: regions,
         publish.STAGE_SALES: sales,
         publish.DIM_LOCATION: warehouse.replace(publish.DIM_LOCATION, geography.dim_location(sales, regions)),
         publish.DIM_DATES: warehouse.replace(publish.DIM_DATES, dim_dates(warehouse.spark)),
     }
+
+
+def build_models(
+    warehouse: Warehouse, ledger: DataFrame, regions: DataFrame, checks: Sequence[Check] | None = None
+) -> Build:
+    """Publish the models, then check them.
+
+    Failing checks neither stop nor undo the build; `checks.raise_on_error` acts on them.
+    """
+    models = publish_models(warehouse, ledger, regions)
     return Build(models, run_checks(warehouse, models, checks or model_checks()))
 
 

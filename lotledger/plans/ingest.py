@@ -1,14 +1,17 @@
 """The load of yearly deliveries into the ledger."""
 
 import logging
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.ingest.ledger import Ledger, YearRange, archive_years, within
 from lotledger.ingest.parse import land_files, land_sales
+from lotledger.ingest.run_log import log_run
 from lotledger.ingest.unpacking import land_archives
 from lotledger.schemas import LONG, schema
+from lotledger.sources.archives import read_archive_folder
 from lotledger.sources.tables import literal_table
 from lotledger.sources.warehouse import Warehouse
 
@@ -18,31 +21,47 @@ log = logging.getLogger(__name__)
 FINISHED_YEARS = "finished_years"
 FINISHED_YEAR = schema(archive_year=LONG, fingerprint=LONG, run_id=LONG)
 
+# Years are loaded together up to this size of their archives, so a late failure repeats no more than that.
+BYTES_PER_COMMIT = 64 * 2**30
 
-def ingest_archives(warehouse: Warehouse, archives: DataFrame, years: YearRange = None, redo: bool = False) -> Ledger:
-    """Unpack, gather, audit and parse archives, land each year, and merge the years into the ledger.
+
+def ingest_archives(
+    warehouse: Warehouse,
+    archives: DataFrame,
+    years: YearRange = None,
+    redo: bool = False,
+    quarantine: bool = False,
+    bytes_per_commit: int = BYTES_PER_COMMIT,
+) -> Ledger:
+    """Unpack, gather, audit and parse archives, land each year, merge the years into the ledger, and log each file.
 
     `years` is the first and last archive year to load; by default all are. Damaged archives and
-    faulty files are recorded and skipped. Every step replaces its own output or inserts only
-    what is missing, so after a stop at any point the same call finishes the load. A year that
-    was finished from the very same archives is left alone, unless `redo` is set.
+    faulty files are recorded and skipped; with `quarantine`, a file loses only its faulty lines.
+    Years are finished in ascending groups. Every step replaces its own output or inserts only what
+    is missing, so after a stop at any point the same call finishes the load. A year that was
+    finished from the very same archives is left alone, unless `redo` is set.
     """
     ledger = Ledger(warehouse)
-    delivered = _fingerprints(within(archives, years))
+    fingerprints, sizes = _delivered_years(within(archives, years), quarantine)
     finished = {} if redo else _finished(warehouse)
-    due = sorted(year for year, fingerprint in delivered.items() if finished.get(year) != fingerprint)
-    log.info("%d archive years delivered, %d of them to load", len(delivered), len(due))
-    if due:
-        ledger.merge_landed(land_archives(warehouse, archives.where(F.col("archive_year").isin(due))))
-        receipts = [{"archive_year": year, "fingerprint": delivered[year]} for year in due]
+    due = sorted(year for year, fingerprint in fingerprints.items() if finished.get(year) != fingerprint)
+    log.info("%d archive years delivered, %d of them to load", len(fingerprints), len(due))
+    for group in _commit_groups(due, sizes, bytes_per_commit):
+        _merge_and_log(ledger, land_archives(warehouse, archives.where(F.col("archive_year").isin(group)), quarantine))
+        receipts = [{"archive_year": year, "fingerprint": fingerprints[year]} for year in group]
         warehouse.append(FINISHED_YEARS, literal_table(warehouse.spark, receipts).coalesce(1), "run_id")
     return ledger
 
 
-def ingest_files(warehouse: Warehouse, files: DataFrame, years: YearRange = None) -> Ledger:
-    """Land and merge record files that are unpacked already. Doing it again adds nothing."""
+def ingest_archive_folder(warehouse: Warehouse, folder: str, **options) -> Ledger:
+    """`ingest_archives` for the zip files under a folder. They and the files in them may have any size."""
+    return ingest_archives(warehouse, read_archive_folder(warehouse.spark, folder), **options)
+
+
+def ingest_files(warehouse: Warehouse, files: DataFrame, years: YearRange = None, quarantine: bool = False) -> Ledger:
+    """Land, merge and log record files that are unpacked already. Doing it again adds nothing."""
     ledger = Ledger(warehouse)
-    ledger.merge_landed(land_files(warehouse, within(files, years)))
+    _merge_and_log(ledger, land_files(warehouse, within(files, years), quarantine))
     return ledger
 
 
@@ -55,9 +74,33 @@ def ingest_sales(warehouse: Warehouse, sales: DataFrame, years: YearRange = None
     return ledger
 
 
-def _fingerprints(archives: DataFrame) -> dict[int, int]:
-    """Per year, a hash that changes when an archive is added, withdrawn or altered."""
-    return dict(archives.groupBy("archive_year").agg(F.bit_xor(F.xxhash64("archive_id", "content"))).collect())
+def _merge_and_log(ledger: Ledger, years: Sequence[int]) -> None:
+    opening = ledger.last_load()
+    ledger.merge_landed(years)
+    log_run(ledger, years, opening)
+
+
+def _delivered_years(archives: DataFrame, quarantine: bool) -> tuple[dict[int, int], dict[int, int]]:
+    """Per year, a hash that changes when an archive is added, withdrawn, altered or read another way; and its bytes.
+
+    Archives in a folder are told apart by their size and time, so finished years are not read again.
+    """
+    is_listed = "modified" in archives.columns
+    size = F.col("size_bytes") if is_listed else F.length("content")
+    identity = F.xxhash64("archive_id", size, "modified" if is_listed else "content", F.lit(quarantine))
+    years = archives.groupBy("archive_year").agg(F.bit_xor(identity), F.sum(size)).collect()
+    return {year: fingerprint for year, fingerprint, _ in years}, {year: total or 0 for year, _, total in years}
+
+
+def _commit_groups(years: Sequence[int], sizes: Mapping[int, int], limit: int) -> Iterator[list[int]]:
+    group = []
+    for year in years:
+        if group and sum(sizes[member] for member in [*group, year]) > limit:
+            yield group
+            group = []
+        group.append(year)
+    if group:
+        yield group
 
 
 def _finished(warehouse: Warehouse) -> dict[int, int]:

@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.plans.build import archives_to_report, build_models
+from lotledger.data_folder import opened_ledger
+from lotledger.ingest.ledger import LEDGER_TABLE
+from lotledger.plans.build import archives_to_report, build_models, publish_models
 from lotledger.plans.ingest import ingest_archives
+from lotledger.quality.dictionary import data_dictionary
+from lotledger.quality.suite import model_checks
 from lotledger.sources.tables import read_table
 from lotledger.sources.warehouse import Warehouse
 
@@ -23,3 +27,10 @@ def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the check results of each model after a full build."""
     ledger, regions = read_table(spark, data_dir, "sale_ledger"), read_table(spark, data_dir, "postcode_regions")
     return build_models(Warehouse.temporary(spark), ledger, regions).summary()
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionary of the ledger, the region lookup and the models, as read from the catalog."""
+    ledger = opened_ledger(spark, data_dir)
+    models = publish_models(ledger.warehouse, ledger.rows(), read_table(spark, data_dir, "postcode_regions"))
+    return data_dictionary(ledger.warehouse, [LEDGER_TABLE, *models], model_checks())

@@ -14,6 +14,13 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# Streams keep one state row per sale, which is more than a heap holds.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A hot join key is split even where that costs a further shuffle.
@@ -23,11 +30,7 @@ DEFAULTS = {
     # Estimates from compressed files run low, so all but tiny lookups are broadcast only once measured.
     "spark.sql.autoBroadcastJoinThreshold": "2m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
-    # Streams keep one state row per sale, which is more than a heap holds.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
 }
 
 

@@ -1,5 +1,6 @@
 """Nested zip archives as a source of files."""
 
+import logging
 from functools import partial
 
 from pyspark import cloudpickle
@@ -7,35 +8,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.operators.joins import without_keys
-from lotledger.sources import unzip
+from lotledger.sources import storage, unzip
+
+log = logging.getLogger(__name__)
 
 # The helper travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(unzip)
 
+# An archive up to this size is read by Spark as one value; a larger one is read in place, member by member.
+WHOLE_ARCHIVE_BYTES = 128 * 2**20
+# The most of a member that a task holds, where there is a scratch folder.
+ENTRY_BYTES = 8 * 2**20
+
+# Four digits at the start of a name, or else a year that stands apart from other digits.
+YEAR_IN_NAME = r"^\d{4}|(?<!\d)(?:19|20)\d\d(?!\d)"
+
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The zip files under a folder whose names start with their year, as in 2024.zip.
+    """The zip files under a folder. Each must have its year in its name, as in 2024.zip or sales_2024.zip.
 
-    The path serves as the archive's id.
+    The path serves as the archive's id. A large archive has a `location` in place of its `content`.
     """
-    files = spark.read.load(
-        folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="[0-9][0-9][0-9][0-9]*.[zZ][iI][pP]"
-    )
-    name = F.substring_index("path", "/", -1)
-    return files.select(
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[zZ][iI][pP]")
+    # Taken from the listing, so that a filter on the year skips the other files unread.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    year = F.regexp_substr(name, F.lit(YEAR_IN_NAME)).cast("int")
+    undated, listed = files.agg(F.min(F.when(year.isNull(), F.col("path"))), F.count("*")).first()
+    if undated:
+        raise ValueError(f"An archive has no year in its name: {undated}")
+    if empty := len(files.inputFiles()) - listed:
+        log.warning("%d archives under %s have no bytes", empty, folder)
+    listing = [
         F.col("path").alias("archive_id"),
-        F.substring(name, 1, 4).cast("int").alias("archive_year"),
+        year.alias("archive_year"),
         name.alias("archive_name"),
-        "content",
-    )
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified"),
+    ]
+    small = files.where(F.col("length") <= WHOLE_ARCHIVE_BYTES).select(*listing, "content")
+    large = files.where(F.col("length") > WHOLE_ARCHIVE_BYTES).select(*listing, F.col("path").alias("location"))
+    return small.unionByName(large, allowMissingColumns=True)
 
 
-def unpack(archives: DataFrame) -> DataFrame:
+def unpack(archives: DataFrame, scratch: str | None = None) -> DataFrame:
     """Every entry of the archives, at any depth: `path`, `position`, `kind` and `content`.
 
     `position` numbers the entry within each archive around it. `kind` is 'file', or 'unreadable'
     for a damaged part. Outer archives are opened first and their members, still compressed, are
     dealt out over the cluster, so one huge archive is unpacked by many tasks.
+
+    Given a shared `scratch` folder, nothing large is held whole: inner archives are opened from there,
+    and a long file comes as several rows, each with its `lines_before`.
     """
     outer = archives.select(
         "archive_id",
@@ -44,10 +67,14 @@ def unpack(archives: DataFrame) -> DataFrame:
         F.array().cast("array<int>").alias("position"),
         F.lit(unzip.ARCHIVE).alias("kind"),
         "content",
+        F.col("location") if "location" in archives.columns else F.lit(None).cast("string").alias("location"),
+        F.lit(0).cast("long").alias("lines_before"),
     )
-    entry = outer.schema.toNullable()
-    members = outer.mapInArrow(partial(unzip.unpack_batches, nested=False), entry)
-    return members.repartition("archive_id", "position").mapInArrow(partial(unzip.unpack_batches, nested=True), entry)
+    limits = scratch and unzip.Limits(storage.qualified(archives.sparkSession, scratch), ENTRY_BYTES)
+    entry, unpack_batches = outer.schema.toNullable(), partial(unzip.unpack_batches, limits=limits)
+    members = outer.mapInArrow(partial(unpack_batches, nested=False), entry)
+    dealt = members.repartition("archive_id", "position", "lines_before")
+    return dealt.mapInArrow(partial(unpack_batches, nested=True), entry).drop("location")
 
 
 def unreadable_archives(entries: DataFrame) -> DataFrame:
@@ -61,5 +88,5 @@ def intact_files(entries: DataFrame) -> DataFrame:
     `file_id` orders the files by archive, then as they are stored in it.
     """
     return without_keys(entries, entries.where(F.col("kind") == unzip.UNREADABLE).select("archive_id")).select(
-        F.struct("archive_id", "position").alias("file_id"), "archive_year", "path", "content"
+        F.struct("archive_id", "position").alias("file_id"), "archive_year", "path", "content", "lines_before"
     )

@@ -1,7 +1,8 @@
 """Record files as a source of lines.
 
 Files are rows of `file_id`, `archive_year`, `path` and `content`. The id may have any type that
-can be ordered.
+can be ordered. A long file may come as several rows that are cut at line ends; a further column,
+`lines_before`, then says where each starts.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,24 +39,26 @@ def gathered_files(files: DataFrame) -> DataFrame:
     return _kept_per_name(files).select(F.col("gathered_file_id").alias("file_id"))
 
 
-def replaced_files(files: DataFrame) -> DataFrame:
-    """The `file_id` of each record file that gives way to a namesake. No content is read."""
-    return gather(files).where("NOT gathered").select("file_id")
-
-
 def file_lines(files: DataFrame) -> DataFrame:
     """One row per line of the record files, with its `line_no` from 1; an empty file has one line.
 
     Lines end at LF, CRLF or CR. `line` keeps the file's bytes, also where they are not valid UTF-8.
     """
+    before = lines_before(files)
     owner = [name for name in files.columns if name != "content"]
-    lines = files.where(is_record_file()).select(*owner, F.posexplode(_lines(F.col("content"))).alias("index", "line"))
-    return lines.select(*owner, (F.col("index") + 1).cast("long").alias("line_no"), "line")
+    numbered = F.posexplode(_lines(F.col("content"), before == 0)).alias("index", "line")
+    lines = files.where(is_record_file()).select(*owner, numbered)
+    return lines.select(*owner, (before + F.col("index") + 1).alias("line_no"), "line")
+
+
+def lines_before(files: DataFrame) -> Column:
+    """How many lines of its file come before a row's content."""
+    return F.col("lines_before") if "lines_before" in files.columns else F.lit(0).cast("long")
 
 
-def _lines(content: Column) -> Column:
-    unmarked = F.substr(content, F.lit(len(BYTE_ORDER_MARK) + 1))
-    text = F.when(F.startswith(content, F.lit(BYTE_ORDER_MARK)), unmarked).otherwise(content).cast("string")
+def _lines(content: Column, starts_file: Column) -> Column:
+    is_marked = starts_file & F.startswith(content, F.lit(BYTE_ORDER_MARK))
+    text = F.when(is_marked, F.substr(content, F.lit(len(BYTE_ORDER_MARK) + 1))).otherwise(content).cast("string")
     # Two plain replacements and a split at one character are several times faster than a pattern.
     text = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     # Splitting replaces invalid bytes. Latin-1 has a character for every byte and carries them through.

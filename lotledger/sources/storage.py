@@ -23,7 +23,7 @@ FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tru
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -46,9 +46,29 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The names of what lies directly in a folder."""
+    """The names of what lies directly in a folder, but for markers and checksums; none if it does not exist."""
+    return list(_children(spark, path))
+
+
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The bytes of each of the `child_names` of a folder of files."""
+    return {name: status.getLen() for name, status in _children(spark, path).items()}
+
+
+def _children(spark: SparkSession, path: str) -> dict:
     system, location = _locate(spark, path)
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    statuses = system.listStatus(location) if system.exists(location) else []
+    named = {status.getPath().getName(): status for status in statuses}
+    return {name: named[name] for name in sorted(named) if not name.startswith(("_", "."))}
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet. It may have been moved there already."""
+    system, destination = _locate(spark, target)
+    origin = _locate(spark, source)[1]
+    system.mkdirs(destination.getParent())
+    if (system.exists(destination) or not system.rename(origin, destination)) and system.exists(origin):
+        raise OSError(f"Cannot move {source} to {target}")
 
 
 def size(spark: SparkSession, path: str) -> int:
@@ -67,9 +87,9 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-def session_folder(spark: SparkSession) -> str:
-    """Make a new folder in the shared one. It is removed when the application ends."""
-    path = f"{shared_folder(spark).rstrip('/')}/lotledger-{uuid.uuid4().hex}"
+def session_folder(spark: SparkSession, parent: str | None = None) -> str:
+    """Make a new folder in `parent`, by default the shared one. It is removed when the application ends."""
+    path = f"{(parent or shared_folder(spark)).rstrip('/')}/lotledger-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
@@ -77,9 +97,9 @@ def session_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """Make a new folder in the shared one, and remove it when the block ends."""
-    path = session_folder(spark)
+def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """Make a new folder in `parent`, by default the shared one, and remove it when the block ends."""
+    path = session_folder(spark, parent)
     try:
         yield path
     finally:

@@ -2,12 +2,18 @@
 
 import io
 import lzma
+import shutil
 import struct
+import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import ExitStack
+from typing import BinaryIO, NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 
 # What reading a cut-off, corrupt, encrypted or oddly compressed archive raises.
 DAMAGE = (
@@ -30,45 +36,75 @@ ENTRY = pa.schema(
         ("position", pa.list_(pa.int32())),
         ("kind", pa.string()),
         ("content", pa.binary()),
+        ("location", pa.string()),
+        ("lines_before", pa.int64()),
     ]
 )
 FILE, ARCHIVE, UNREADABLE = "file", "archive", "unreadable"
 
 
-def _entries(folder: str, position: list[int], content: bytes, nested: bool) -> Iterator[tuple]:
-    """The entries of one archive. An inner archive's path is the folder that it unpacks to."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for number, member in enumerate(archive.infolist()):
-            if member.is_dir():
-                continue
-            path, place, data = folder + member.filename, [*position, number], archive.read(member)
-            if not member.filename.lower().endswith(".zip"):
-                yield path, place, FILE, data
-            elif nested:
-                yield from _entries(path[:-4] + "/", place, data, nested)
-            else:
-                yield path[:-4] + "/", place, ARCHIVE, data
+class Entry(NamedTuple):
+    """A file or a piece of one, an archive, or a note of damage.
 
+    An archive has its `content` or lies at a `location`, and its path is the folder that it unpacks to.
+    """
 
-def _unpack(path: str, position: list[int], kind: str, content: bytes, nested: bool) -> Iterator[tuple]:
-    if kind != ARCHIVE:
-        yield path, position, kind, content
-        return
-    try:
-        yield from _entries(path, position, content, nested)
-    except DAMAGE:
-        yield path, position, UNREADABLE, None
+    path: str
+    position: list[int]
+    kind: str
+    content: bytes | None = None
+    location: str | None = None
+    lines_before: int = 0
 
 
-def _to_batch(owners: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
-    rows, *columns = zip(*found)
-    batch = owners.take(pa.array(rows))
-    for field, values in zip(ENTRY, columns):
-        batch = batch.append_column(field, pa.array(values, field.type))
-    return batch
+class Limits(NamedTuple):
+    """A member above `entry_bytes` is never held whole: a file leaves in pieces, and an archive goes to `scratch`."""
+
+    scratch: str
+    entry_bytes: int
+
+
+class StorageFailure(Exception):
+    """The file system failed. That says nothing about the archive, so the task fails and is tried again."""
+
+
+class StoredFile(io.RawIOBase):
+    """A file of any size on a file system that PyArrow knows, by its path as Spark spells it."""
+
+    def __init__(self, location: str, for_writing: bool = False):
+        uri = quote(location.replace("s3a://", "s3://", 1), safe="/:@")
+        system, path = self._guarded(FileSystem.from_uri, uri)
+        self._file = self._guarded(system.open_output_stream if for_writing else system.open_input_file, path)
+
+    def readinto(self, buffer: memoryview) -> int:
+        return self._guarded(self._file.readinto, buffer)
+
+    def write(self, data: bytes) -> int:
+        return self._guarded(self._file.write, data)
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def tell(self) -> int:
+        return self._file.tell()
+
+    def seekable(self) -> bool:
+        return self._file.seekable()
 
+    def close(self) -> None:
+        if hasattr(self, "_file"):
+            self._guarded(self._file.close)
+        super().close()
 
-def unpack_batches(batches: Iterator[pa.RecordBatch], nested: bool) -> Iterator[pa.RecordBatch]:
+    @staticmethod
+    def _guarded(action, *arguments):
+        try:
+            return action(*arguments)
+        except (OSError, pa.ArrowException) as error:
+            raise StorageFailure(str(error)) from error
+
+
+def unpack_batches(batches: Iterator[pa.RecordBatch], nested: bool, limits: Limits | None) -> Iterator[pa.RecordBatch]:
     """Replace each archive row by its entries; columns beyond `ENTRY` are copied to them.
 
     Entries leave in batches of bounded size, so an archive is never held unpacked as a whole.
@@ -78,11 +114,80 @@ def unpack_batches(batches: Iterator[pa.RecordBatch], nested: bool) -> Iterator[
         owners = batch.drop_columns(ENTRY.names)
         found, size = [], 0
         for row in range(batch.num_rows):
-            for entry in _unpack(*(batch[name][row].as_py() for name in ENTRY.names), nested):
+            for entry in _unpack(Entry(*(batch[name][row].as_py() for name in ENTRY.names)), nested, limits):
                 found.append((row, *entry))
-                size += len(entry[0]) + len(entry[-1] or b"")
+                size += len(entry.path) + len(entry.content or b"")
                 if size >= BATCH_BYTES:
                     yield _to_batch(owners, found)
                     found, size = [], 0
         if found:
             yield _to_batch(owners, found)
+
+
+def _unpack(outer: Entry, nested: bool, limits: Limits | None) -> Iterator[Entry]:
+    """The archives that are being read lie on a stack, by size and checksum, so they may be nested to any depth."""
+    if outer.kind != ARCHIVE:
+        yield outer
+        return
+    stack = {None: _members(outer, limits)}
+    try:
+        while stack:
+            identity, entry = next(next(reversed(stack.values())), (None, None))
+            if entry is None:
+                stack.popitem()
+            elif entry.kind != ARCHIVE or not nested:
+                yield entry
+            elif identity in stack:
+                raise zipfile.BadZipFile("The archive contains itself.")
+            else:
+                stack[identity] = _members(entry, limits)
+    except DAMAGE:
+        yield Entry(outer.path, outer.position, UNREADABLE)
+
+
+def _members(outer: Entry, limits: Limits | None) -> Iterator[tuple[tuple[int, int], Entry]]:
+    """The entries directly in one archive, each with its size and checksum."""
+    with ExitStack() as opened:
+        source = opened.enter_context(StoredFile(outer.location) if outer.location else io.BytesIO(outer.content))
+        archive = opened.enter_context(zipfile.ZipFile(source))
+        for number, member in enumerate(archive.infolist()):
+            if not member.is_dir():
+                with archive.open(member) as stream:
+                    too_large = limits if limits and member.file_size > limits.entry_bytes else None
+                    for entry in _read(stream, outer.path + member.filename, [*outer.position, number], too_large):
+                        yield (member.file_size, member.CRC), entry
+
+
+def _read(stream: BinaryIO, path: str, position: list[int], limits: Limits | None) -> Iterator[Entry]:
+    if not path.lower().endswith(".zip"):
+        for lines_before, piece in _pieces(stream, limits.entry_bytes) if limits else [(0, stream.read())]:
+            yield Entry(path, position, FILE, piece, lines_before=lines_before)
+    elif limits:
+        location = f"{limits.scratch}/{uuid.uuid4().hex}.zip"
+        with StoredFile(location, for_writing=True) as copy:
+            shutil.copyfileobj(stream, copy, limits.entry_bytes)
+        yield Entry(path[:-4] + "/", position, ARCHIVE, location=location)
+    else:
+        yield Entry(path[:-4] + "/", position, ARCHIVE, stream.read())
+
+
+def _pieces(stream: BinaryIO, size: int) -> Iterator[tuple[int, bytes]]:
+    """A file cut at line ends, each piece with the number of lines before it. CR and LF of one end stay together."""
+    lines, rest = 0, b""
+    while more := stream.read(size):
+        rest += more
+        cut = max(rest.rfind(b"\n"), rest.rfind(b"\r", 0, -1)) + 1
+        if cut:
+            piece, rest = rest[:cut], rest[cut:]
+            yield lines, piece
+            lines += piece.count(b"\n") + piece.count(b"\r") - piece.count(b"\r\n")
+    if rest:
+        yield lines, rest
+
+
+def _to_batch(owners: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+    rows, *columns = zip(*found)
+    batch = owners.take(pa.array(rows))
+    for field, values in zip(ENTRY, columns):
+        batch = batch.append_column(field, pa.array(values, field.type))
+    return batch

@@ -1,15 +1,22 @@
 """The place where jobs keep their tables."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotledger.descriptions import DESCRIPTIONS
 from lotledger.sources import storage
 
+# Spark swaps a partition in only after all its tasks have succeeded, but empties an unpartitioned
+# folder first. So a table without partitions is stored as this single one.
+EDITION, CURRENT = "edition", "current"
+# The name of a partition's folder where its value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def clustered(rows: DataFrame, partition: str) -> DataFrame:
     """Arrange rows so that each partition is written as few, evenly sized files.
@@ -19,6 +26,18 @@ def clustered(rows: DataFrame, partition: str) -> DataFrame:
     return rows.hint("rebalance", partition)
 
 
+def partition_value(folder: str) -> int | None:
+    """The number in the name of a partition's folder."""
+    value = folder.rpartition("=")[2]
+    return None if value == NULL_PARTITION else int(value)
+
+
+def is_among(column: str, values: Collection[int | None]) -> Column:
+    """Whether a column has one of the values, which may include null. It is never null, and prunes partitions."""
+    known = F.col(column).isNotNull() & F.col(column).isin([value for value in values if value is not None])
+    return known | F.col(column).isNull() if None in values else known
+
+
 class Warehouse:
     """Parquet tables under one folder, each also listed in one database of the session's catalog.
 
@@ -54,38 +73,46 @@ class Warehouse:
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """A table's current rows. With a declared schema, a table that has none yet reads as empty."""
         if schema is None:
-            return self.spark.read.parquet(self.path(table))
+            return self.spark.read.parquet(self.path(table)).drop(EDITION)
         folders = [self.path(table)] if self.has(table) else []
         return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
-    def create(self, table: str, schema: StructType, partition: str | None = None) -> None:
-        """Define an external table over the table's folder. Whatever exists already is kept."""
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-        layout = f"PARTITIONED BY ({partition})" if partition else ""
-        storage.make_folder(self.spark, self.path(table))
+    def create(self, table: str, schema: StructType, *partitions: str) -> None:
+        """List the table's folder in the catalog, with its descriptions. Whatever exists already is kept."""
+        columns = [f"`{field.name}` {field.dataType.simpleString()} {_comment(table, field.name)}" for field in schema]
+        layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+        folder = self.path(table if partitions else f"{table}/{EDITION}={CURRENT}")
+        storage.make_folder(self.spark, folder)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({columns}) USING parquet {layout} LOCATION {{path}}",
-            path=self.path(table),
+            f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({', '.join(columns)}) USING parquet {layout} "
+            f"{_comment(table)} LOCATION {{folder}}",
+            folder=folder,
         )
-        self.spark.sql(f"{'REPAIR' if partition else 'REFRESH'} TABLE {self.sql_name(table)}")
+        self.spark.sql(f"{'REPAIR' if partitions else 'REFRESH'} TABLE {self.sql_name(table)}")
+
+    def create_view(self, view: str, columns: Sequence[str], query: str) -> None:
+        """List a query in the catalog under a name, with its descriptions, in place of an earlier one."""
+        described = ", ".join(f"`{column}` {_comment(view, column)}" for column in columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(view)} ({described}) {_comment(view)} AS {query}")
 
     def replace(self, table: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
-        """Replace a whole table, and return it as read back."""
-        existed = self.has(table)
-        self._write(table, rows, partition, "static")
-        self.create(table, rows.schema, partition)
-        if existed and partition:
-            self.spark.sql(f"REPAIR TABLE {self.sql_name(table)} DROP PARTITIONS")
+        """Replace a whole table, and return it as read back. If computing `rows` fails, the old ones stay."""
+        earlier = self._files_by_partition(table)
+        self._write(table, rows if partition else rows.withColumn(EDITION, F.lit(CURRENT)), partition or EDITION)
+        # File names are unique to a write, so a partition that has kept its files got no new rows.
+        for folder, _ in earlier and earlier & self._files_by_partition(table):
+            rows.drop(partition or EDITION).limit(0).write.parquet(self.path(f"{table}/{folder}"), mode="overwrite")
+        self.create(table, rows.schema, *filter(None, [partition]))
         return self.read(table, rows.schema)
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition: str) -> DataFrame:
+    def replace_partitions(self, table: str, rows: DataFrame, *partitions: str) -> DataFrame:
         """Replace just the partitions that `rows` has, and return the whole table as read back.
 
         New partitions are written aside and renamed into place once all tasks have succeeded,
         so `rows` may be computed from the table itself.
         """
-        self._write(table, rows, partition, "dynamic")
-        self.create(table, rows.schema, partition)
+        self._write(table, rows, *partitions)
+        self.create(table, rows.schema, *partitions)
         return self.read(table, rows.schema)
 
     def append(self, table: str, rows: DataFrame, partition: str, number: int | None = None) -> DataFrame:
@@ -100,16 +127,32 @@ class Warehouse:
         numbered = rows.withColumn(partition, F.lit(number))
         if not self.spark.catalog.tableExists(self.sql_name(table)):
             self.create(table, numbered.schema, partition)
-        self._write(table, numbered, partition, "dynamic")
+        self._write(table, numbered, partition)
         written = [number] if self.has(f"{table}/{partition}={number}") else []
         if written:
             self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD IF NOT EXISTS PARTITION ({partition} = {number})")
         return self.read_numbered(table, rows.schema, partition, written)
 
+    def add_folder(self, folder: str, rows: DataFrame, partition: str) -> bool:
+        """Write rows by partition as a new folder, which appears through a single rename.
+
+        No rows, no folder; returns whether there were any.
+        """
+        with storage.scratch_folder(self.spark, self.path("_incoming")) as incoming:
+            storage.writer(rows).parquet(f"{incoming}/rows", partitionBy=partition)
+            has_rows = bool(storage.child_names(self.spark, f"{incoming}/rows"))
+            if has_rows:
+                storage.move(self.spark, f"{incoming}/rows", self.path(folder))
+        return has_rows
+
+    def children(self, folder: str) -> list[str]:
+        """The names of the partitions or files in one of the warehouse's folders."""
+        return storage.child_names(self.spark, self.path(folder))
+
     def numbers(self, table: str, partition: str) -> list[int]:
         """The numbers of a table's appended partitions, ascending."""
-        names = storage.child_names(self.spark, self.path(table)) if self.has(table) else []
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{partition}="))
+        values = {partition_value(name) for name in self.children(table) if name.startswith(f"{partition}=")}
+        return sorted(values - {None})
 
     def last_number(self, table: str, partition: str) -> int:
         """The greatest of `numbers`; 0 if there is none."""
@@ -126,6 +169,16 @@ class Warehouse:
         """The size of the files of some appended partitions."""
         return sum(storage.size(self.spark, self.path(f"{table}/{partition}={number}")) for number in numbers)
 
-    def _write(self, table: str, rows: DataFrame, partition: str | None, overwrite_mode: str) -> None:
-        writer = storage.writer(rows).option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path(table), mode="overwrite", partitionBy=partition)
+    def _files_by_partition(self, table: str) -> set[tuple[str, tuple[str, ...]]]:
+        return {(folder, tuple(self.children(f"{table}/{folder}"))) for folder in self.children(table)}
+
+    def _write(self, table: str, rows: DataFrame, *partitions: str) -> None:
+        writer = storage.writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(table), mode="overwrite", partitionBy=list(partitions))
+
+
+def _comment(table: str, column: str | None = None) -> str:
+    """The clause that describes a table or one of its columns, if there is a description."""
+    described = DESCRIPTIONS.get(table)
+    text = described and (described.columns.get(column) if column else described.table)
+    return "COMMENT '{}'".format(text.replace("'", r"\'")) if text else ""

@@ -1,6 +1,7 @@
 """Loading deliveries as they arrive, with the same rules as the batch jobs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.functions.keys import row_key
@@ -12,6 +13,7 @@ from lotledger.sources.warehouse import Warehouse
 from lotledger.streaming.runner import start
 
 LANDING = "landed_record_sales"
+STREAMED_YEARS = "streamed_years"
 AUDIT_PREFIX = "landing_"
 LANDED_SALES = schema(file_id=LONG, archive_year=INT, unique_row_id=TEXT, **SALE_TYPES)
 
@@ -24,8 +26,9 @@ def land_record_files(warehouse: Warehouse, files: DataFrame, every: str | None
 
     def store(batch: DataFrame, number: int) -> None:
         verdicts = audit.store_audit(warehouse, audit.judge_files(batch), AUDIT_PREFIX, number)
-        sales = parse_lines(accepted_lines(batch, verdicts)).withColumn("unique_row_id", row_key())
-        warehouse.append(LANDING, sales.select(*LANDED_SALES.names), "batch_id", number)
+        sales = parse_lines(accepted_lines(batch, verdicts), audit.log_audit(verdicts))
+        keyed = sales.withColumn("unique_row_id", row_key())
+        warehouse.append(LANDING, keyed.select(*LANDED_SALES.names), "batch_id", number)
 
     return start(files, warehouse, LANDING, store, every=every)
 
@@ -39,7 +42,24 @@ def merge_yearly_sales(warehouse: Warehouse, sales: DataFrame, every: str | None
     """Merge a stream of yearly sales into the ledger. A replay finds its keys there and adds nothing.
 
     A year must arrive within one micro-batch: move its finished folder into the watched one, and
-    set no limit of files per trigger.
+    set no limit of files per trigger. The stream fails if a year comes again with other rows, since
+    a second part would lose the rows that share a key with the first.
     """
     ledger = Ledger(warehouse)
-    return start(sales, warehouse, LEDGER_TABLE, lambda batch, _: ledger.merge(batch), every=every)
+
+    def store(batch: DataFrame, number: int) -> None:
+        _require_whole_years(warehouse, batch, number)
+        ledger.merge(batch)
+
+    return start(sales, warehouse, LEDGER_TABLE, store, every=every)
+
+
+def _require_whole_years(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
+    """Record the size and a checksum of each year of a micro-batch, unless they contradict an earlier one's."""
+    checksum = F.sum(F.xxhash64(*SALE_TYPES).cast("decimal(38,0)")).alias("checksum")
+    years = batch.groupBy("archive_year").agg(F.count("*").alias("row_count"), checksum)
+    receipts = warehouse.spark.createDataFrame(years.toArrow())
+    earlier = {row.archive_year: row for row in warehouse.read(STREAMED_YEARS, receipts.schema).collect()}
+    if parted := sorted(row.archive_year for row in receipts.collect() if earlier.get(row.archive_year, row) != row):
+        raise ValueError(f"The archive years {parted} have arrived in parts; a year must be merged whole.")
+    warehouse.append(STREAMED_YEARS, receipts.coalesce(1), "batch_id", number)

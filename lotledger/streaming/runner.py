@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lotledger.session import STATE_ON_DISK, configured
 from lotledger.sources.warehouse import Warehouse
 
 
@@ -20,13 +21,14 @@ def start(
 
     Progress and state are kept in the warehouse under the table's name, so a stream that is
     started again carries on. With `every`, such as '1 minute', it keeps running; otherwise it
-    takes what has arrived and ends.
+    takes what has arrived and ends. State is held in RocksDB unless the session names another store.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, batch_id: store(batch, batch_id + 1))
-        .option("checkpointLocation", warehouse.path(f"_streams/{table}"))
-        .trigger(**trigger)
-        .start()
-    )
+    with configured(rows.sparkSession, STATE_ON_DISK):
+        return (
+            rows.writeStream.outputMode(output_mode)
+            .foreachBatch(lambda batch, batch_id: store(batch, batch_id + 1))
+            .option("checkpointLocation", warehouse.path(f"_streams/{table}"))
+            .trigger(**trigger)
+            .start()
+        )

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -51,6 +52,29 @@ def configure(spark: SparkSession):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def crash_after(monkeypatch: pytest.MonkeyPatch):
+    """A block in which a job crashes just after it has written a table, or a folder under that name."""
+
+    def crashing(write, table: str):
+        def write_then_crash(self, name, *arguments):
+            written = write(self, name, *arguments)
+            if name.partition("/")[0] == table:
+                raise InterruptedError("made-up crash")
+            return written
+
+        return write_then_crash
+
+    @contextmanager
+    def block(table: str) -> Iterator[None]:
+        with monkeypatch.context() as patch:
+            for method in ("_write", "add_folder"):
+                patch.setattr(Warehouse, method, crashing(getattr(Warehouse, method), table))
+            yield
+
+    return block
+
+
 @pytest.fixture
 def no_broadcasts(configure, monkeypatch: pytest.MonkeyPatch) -> None:
     """Make every join take the way that it takes when both sides are large."""
@@ -60,8 +84,8 @@ def no_broadcasts(configure, monkeypatch: pytest.MonkeyPatch) -> None:
 
 @pytest.fixture
 def hot_keys(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make the twenty commonest of the repeated keys count as hot."""
-    for name, value in {"PROBED_SHARE": 1.0, "HOT_ROWS": 2, "ROUTED_KEYS": 20}.items():
+    """Make the two dozen commonest of the repeated keys count as hot."""
+    for name, value in {"PROBED_SHARE": 1.0, "HOT_ROWS": 2, "ROUTED_KEYS_PER_PARTITION": 3}.items():
         monkeypatch.setattr(joins, name, value)
 
 

@@ -23,6 +23,8 @@ def check(spark: SparkSession, name: str, data_dir: str, has_rows: bool) -> None
         assert rows > 0 or not has_rows
     elif name.endswith("_index"):
         assert [row.price_index for row in result.collect()] == [100.0] + [None] * 23
+    elif name == "warehouse_catalog":
+        assert {row.row_count for row in result.collect() if row.table_name != "dim_dates"} == {0}
     else:
         assert result.collect() == []
 

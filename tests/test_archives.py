@@ -1,7 +1,9 @@
 """Archives, from unpacking to the ledger and the report. All damage is made up."""
 
 import hashlib
+import io
 import os
+import zipfile
 
 import pyarrow as pa
 import pytest
@@ -9,11 +11,13 @@ from pyspark.sql import DataFrame
 
 from lotledger.ingest import unpacking
 from lotledger.ingest.audit import FILE_AUDIT
+from lotledger.ingest.parse import QUARANTINED_LINES
 from lotledger.ingest.queries import archive_expand
+from lotledger.ingest.run_log import logged_files
 from lotledger.plans import queries
-from lotledger.plans.ingest import ingest_archives
+from lotledger.plans.ingest import ingest_archive_folder, ingest_archives
+from lotledger.sources import archives as archive_sources
 from lotledger.sources import storage, unzip
-from lotledger.sources.warehouse import Warehouse
 from lotledger.sql_files import load_sql
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_records, assert_rows
@@ -58,18 +62,10 @@ def test_a_year_range_loads_only_its_years_and_leaves_no_scratch(spark, warehous
     assert os.listdir(shared) == []
 
 
-@pytest.mark.parametrize("table", ["file_audit", "yearly_sales", "keyed_sales", "sale_ledger"])
-def test_a_load_that_stops_after_any_write_is_finished_by_the_same_call(spark, warehouse, monkeypatch, table):
+@pytest.mark.parametrize("table", ["file_audit", "yearly_sales", "keyed_sales", "_ledger_loads", "ingest_run_log"])
+def test_a_load_that_stops_after_any_write_is_finished_by_the_same_call(spark, warehouse, crash_after, table):
     archives = archives_table(spark, (2001, yearly("a", "a", "b")), (2002, yearly("b", "c")))
-    write = Warehouse._write
-
-    def write_then_stop(self, name, *arguments):
-        write(self, name, *arguments)
-        if name == table:
-            raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "_write", write_then_stop)
+    with crash_after(table), pytest.raises(InterruptedError):
         ingest_archives(warehouse, archives)
     stored = ingest_archives(warehouse, archives).stored()
     assert_rows(stored.select("property_id", "archive_year"), [("a", 2001), ("a", 2001), ("b", 2001), ("c", 2002)])
@@ -94,17 +90,75 @@ def test_only_new_and_changed_years_are_unpacked_again(spark, warehouse):
 def test_a_flipped_byte_deep_inside_spoils_the_whole_archive(spark, warehouse):
     corrupt = zipped(("fine.txt", b"fine"), ("x.dat", b"payload")).replace(b"payload", b"pAyload")
     nested = b"leaf"
-    for level in range(40):
+    for level in range(1500):
         nested = zipped(("n.zip" if level else "leaf.txt", nested))
     archives = archives_table(spark, (2001, zipped(("top.dat", b"top"), ("in.zip", corrupt))), (2001, nested))
     listing = unpacking.expand_archives(warehouse, archives).select("archive_id", "path", "depth", "status")
-    assert_rows(listing, [(1, None, None, "unreadable"), (2, "n/" * 39 + "leaf.txt", 40, "ok")])
+    assert_rows(listing, [(1, None, None, "unreadable"), (2, "n/" * 1499 + "leaf.txt", 1500, "ok")])
 
 
 def test_a_large_archive_leaves_in_bounded_batches(monkeypatch):
     monkeypatch.setattr(unzip, "BATCH_BYTES", 250)
     content = zipped(*[(f"{number}.dat", bytes(100)) for number in range(10)])
-    outer = pa.record_batch([[""], [[]], [unzip.ARCHIVE], [content]], schema=unzip.ENTRY)
-    batches = list(unzip.unpack_batches([outer.add_column(0, "archive_id", [7])], nested=True))
+    outer = pa.record_batch([[""], [[]], [unzip.ARCHIVE], [content], [None], [0]], schema=unzip.ENTRY)
+    batches = list(unzip.unpack_batches([outer.add_column(0, "archive_id", [7])], nested=True, limits=None))
     assert [batch.num_rows for batch in batches] == [3, 3, 3, 1]
     assert pa.Table.from_batches(batches)["archive_id"].to_pylist() == [7] * 10
+
+
+def test_an_archive_that_contains_itself_is_unreadable(monkeypatch):
+    # Stands in for a real self-containing zip: whatever is opened lists the same inner archive again.
+    open_zip, content = zipfile.ZipFile, zipped(("again.zip", b"itself"))
+    monkeypatch.setattr(zipfile, "ZipFile", lambda _: open_zip(io.BytesIO(content)))
+    outer = pa.record_batch([[""], [[]], [unzip.ARCHIVE], [content], [None], [0]], schema=unzip.ENTRY)
+    (entries,) = unzip.unpack_batches([outer.add_column(0, "archive_id", [7])], nested=True, limits=None)
+    assert entries["kind"].to_pylist() == [unzip.UNREADABLE]
+
+
+def test_a_failing_file_system_is_not_taken_for_a_damaged_archive(tmp_path):
+    outer = pa.record_batch([[""], [[]], [unzip.ARCHIVE], [None], [f"file:{tmp_path}/gone.zip"], [0]], unzip.ENTRY)
+    with pytest.raises(unzip.StorageFailure):
+        list(unzip.unpack_batches([outer], nested=True, limits=None))
+
+
+def test_after_a_crash_only_the_unfinished_groups_of_years_are_unpacked(spark, warehouse, crash_after):
+    archives = archives_table(spark, (2003, yearly("c")), (2002, yearly("b")), (2001, yearly("b")))
+    two_years = 2 * len(yearly("a"))
+    with crash_after("finished_years"), pytest.raises(InterruptedError):
+        ingest_archives(warehouse, archives, bytes_per_commit=two_years)
+    ledger = ingest_archives(warehouse, archives, bytes_per_commit=two_years)
+    assert_rows(warehouse.read(FILE_AUDIT).select("run_id", "archive_year"), [(1, 2001), (1, 2002), (2, 2003)])
+    assert_rows(ledger.stored().select("property_id", "archive_year"), [("b", 2001), ("c", 2003)])
+
+
+def test_every_zip_of_a_folder_is_dated_or_refused(spark, tmp_path):
+    for name in ("20200101.zip", "sales 2021+%.ZIP"):
+        (tmp_path / name).write_bytes(yearly("a"))
+    listed = archive_sources.read_archive_folder(spark, str(tmp_path)).select("archive_name", "archive_year")
+    assert_rows(listed, [("20200101.zip", 2020), ("sales 2021+%.ZIP", 2021)])
+    (tmp_path / "latest.zip").write_bytes(yearly("a"))
+    with pytest.raises(ValueError, match="latest.zip"):
+        archive_sources.read_archive_folder(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("quarantine", [False, True])
+def test_archives_and_files_too_large_to_hold_load_like_small_ones(warehouse, tmp_path, monkeypatch, quarantine):
+    monkeypatch.setattr(archive_sources, "WHOLE_ARCHIVE_BYTES", 1000)
+    monkeypatch.setattr(archive_sources, "ENTRY_BYTES", 97)
+    ends, mark = ("\r\n", "\r", "\n"), "\ufeff"
+    # Only at the start of a file is the byte-order mark no part of its line.
+    sound = "".join(f"{mark * (n % 5 == 0)}{line(property_id=str(n))}{ends[n % 3]}" for n in range(300)).encode()
+    faulty = sound.replace(b"2000", b"2001") + b"B;cut"
+    folder = tmp_path / "year ly"
+    folder.mkdir()
+    (folder / "2020.zip").write_bytes(zipped(("a.zip", zipped(("b.zip", zipped(("x.DAT", sound))))), ("y.DAT", faulty)))
+    (folder / "2021.zip").write_bytes(zipped(("z.DAT", sound))[:-30])
+    ledger = ingest_archive_folder(warehouse, str(folder), quarantine=quarantine)
+
+    kept = [found for content in [sound, faulty][: 1 + quarantine] for found in brute_force.lines({"content": content})]
+    assert_records(ledger.rows().drop("unique_row_id"), [found.values() for found in kept if found.kept])
+    logged = logged_files(warehouse).select("file_name", "status", "size_bytes", "parsed_rows")
+    assert_rows(logged, [("x.DAT", "ok", len(sound), 241), ("y.DAT", "short_record", len(faulty), 241 * quarantine)])
+    assert_rows(warehouse.read(unpacking.UNREADABLE_ARCHIVES).select("archive_year"), [(2021,)])
+    if quarantine:
+        assert_rows(warehouse.read(QUARANTINED_LINES).select("line_no", "raw_bytes"), [(301, b"B;cut")])

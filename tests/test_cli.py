@@ -7,9 +7,11 @@ import pytest
 from lotledger.catalog import named_queries
 from lotledger.cli import main
 from lotledger.ingest import exports
+from lotledger.ingest.parse import QUARANTINED_LINES
 from lotledger.ingest.reconciliation import RECONCILIATION
 from lotledger.learning.backtests import VOLUME_FORECAST
 from lotledger.models import incremental, publish
+from lotledger.models.live_view import STAGING_VIEW
 from lotledger.plans.reports import REPORTS
 from lotledger.session import build_session
 from lotledger.sql_files import load_sql, sql_names
@@ -28,11 +30,12 @@ def put(path: Path, content: bytes) -> None:
     path.write_bytes(content)
 
 
-def test_from_files_on_disk_to_a_live_report(spark, run, warehouse, tmp_path):
+def test_from_files_on_disk_to_a_live_report(spark, run, warehouse, tmp_path, caplog):
     week = zipped(("x.DAT", text_file(line(), line(property_id="2", sale_price="600000"))))
     put(tmp_path / "zips/2020.ZIP", zipped(("week.zip", week)))
     put(tmp_path / "zips/2021.zip", b"a made-up error page")
     put(tmp_path / "late/a/y.dat", text_file(line(sale_price="900000", processed_datetime="20220101 00:00")))
+    put(tmp_path / "late/z.dat", text_file("B;cut"))
     header = "POSTCODE,GCCSA_CODE_2021,GCCSA_NAME_2021,RATIO_FROM_TO"
     header += ",INDIV_TO_REGION_QLTY_INDICATOR,OVERALL_QUALITY_INDICATOR,BMOS_NULL_FLAG"
     put(tmp_path / "regions.csv", text_file(header, "2000,1GSYD,Greater Sydney,1,,,"))
@@ -43,13 +46,19 @@ def test_from_files_on_disk_to_a_live_report(spark, run, warehouse, tmp_path):
     assert run("build", *lookups, "--accept-staged-types") == 0
     assert_rows(warehouse.read(publish.DIM_LGA), [("001", "First", True)])
     assert run("refresh") == 0
+    publish.built_staging(warehouse)
+    assert "behind the ledger" not in caplog.text
 
-    assert run("ingest", "--record-files", 2022, tmp_path / "late", "--years", 2022, 2024) == 0
+    assert run("ingest", "--record-files", 2022, tmp_path / "late", "--years", 2022, 2024, "--quarantine") == 0
+    assert_rows(spark.sql(f"SELECT sale_price FROM {warehouse.sql_name(STAGING_VIEW)}"), [(600_000,), (900_000,)])
+    assert_rows(warehouse.read(QUARANTINED_LINES).select("raw_bytes"), [(b"B;cut",)])
+    assert run("compact") == 0
     assert_rows(warehouse.read(RECONCILIATION), [(2022, 1, 1, 1, 0, 0, 1, 3, True)])
     for options, median in ((), 700_000.0), (("--live",), 750_000.0):
         assert run("report", "--only", "median_price_by_region", *options) == 0
         expected = [(2020, "Greater Sydney", kind, 2, median) for kind in ("HOUSE", "ALL")]
         assert_rows(warehouse.read("median_price_by_region"), expected)
+    assert "behind the ledger" in caplog.text
     assert run("refresh", "--compact") == 0
     assert "Join" not in incremental.live_staging(warehouse).rows()._jdf.queryExecution().toString()
 
@@ -68,7 +77,8 @@ def test_a_failed_check_sets_the_status_and_all_reports_still_publish(run, wareh
         return f"{awkward_dir}/{name}.parquet"
 
     assert run("build", "--ledger", given("sale_ledger"), "--regions", given("postcode_regions")) == 1
-    assert run("report", "--areas", given("postcode_areas"), "--councils", given("lga_names")) == 0
+    lookups = "--areas", given("postcode_areas"), "--councils", given("lga_names")
+    assert run("report", *lookups, "--years", 2001, 2024) == 0
     assert all(map(warehouse.has, REPORTS))
     for name in sorted(REPORTS.keys() & sql_names()):
         assert_matches_sql(warehouse.read(name), load_sql(name), awkward_dir)

@@ -1,16 +1,23 @@
 """The insert-only merge, its reconciliation, and the models that follow the ledger load by load."""
 
 import random
+import re
+from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
-from lotledger.ingest.ledger import KEYED_TABLE, Ledger
+from lotledger.ingest import compaction
+from lotledger.ingest.compaction import compact_ledger
+from lotledger.ingest.ledger import KEYED_TABLE, LEDGER_TABLE, STANDBY, Ledger
 from lotledger.ingest.reconciliation import reconcile_load
 from lotledger.models import incremental
+from lotledger.models.live_view import publish_staging_view
 from lotledger.models.properties import DESCRIPTION
 from lotledger.plans.ingest import ingest_sales
-from lotledger.schemas import YEARLY_SALES
+from lotledger.schemas import SALE_LEDGER, YEARLY_SALES
+from lotledger.sources.warehouse import Warehouse
 from lotledger.sql_files import load_sql
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_records, assert_rows
@@ -86,3 +93,96 @@ def test_a_refresh_writes_only_what_the_load_touched(spark, warehouse):
         assert_rows(changed, [("1", "updated"), ("new", "inserted")])
         assert warehouse.read("live_stage_sales_changes").count() == 4
         assert warehouse.read("live_dim_property_changes").count() == 2
+
+
+def files_of(warehouse: Warehouse) -> dict[Path, int]:
+    folder = Path(warehouse.path(LEDGER_TABLE).removeprefix("file:"))
+    return {file.relative_to(folder): file.stat().st_size for file in folder.rglob("*.parquet")}
+
+
+def signed_in(year: int | None, *property_ids: object) -> list[dict]:
+    day = year and datetime(year, 6, 1)
+    return [sale(property_id=str(own), unique_row_id=str(own), contract_date=day) for own in property_ids]
+
+
+@pytest.mark.usefixtures("either_join")
+def test_a_load_and_its_refresh_touch_only_the_years_that_gain_rows(spark, warehouse, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    ledger = Ledger(warehouse)
+    ledger.start_from(table(spark, signed_in(2001, *range(300)) + signed_in(2020, "a") + signed_in(None, "b")))
+    incremental.refresh_staging(ledger)
+    incremental.refresh_properties(ledger)
+    before = files_of(warehouse)
+    ledger.merge(yearly(spark, *signed_in(2020, "c"), *signed_in(None, "d")))
+    assert ledger.years_since(1) == {2020, None} and before.items() < files_of(warehouse).items()
+
+    # The untouched year is corrupted on purpose, so that any read of it fails.
+    for file in (file for file in files_of(warehouse) if file.parts[0] == "contract_year=2001"):
+        Path(warehouse.path(LEDGER_TABLE).removeprefix("file:"), file).write_bytes(b"not Parquet")
+    sales = incremental.refresh_staging(ledger)
+    assert sales.count() == incremental.refresh_properties(ledger).count() == 304
+    plan = sales._jdf.queryExecution().executedPlan().toString()
+    joined_scan = re.search(r"LeftAnti.*?FileScan ([^\n]*)", plan, re.DOTALL)
+    assert re.search(r"PartitionFilters: \[[^\]]*contract_year#\d+ = 2020", joined_scan[1])
+
+
+def test_the_view_shows_each_load_as_a_rebuild_would(spark, warehouse, awkward_dir):
+    ledger = Ledger(warehouse)
+    view = publish_staging_view(ledger)
+    assert spark.sql(f"SELECT * FROM {view}").count() == 0
+    ledger.start_from(table(spark, read_rows(awkward_dir, "sale_ledger")))
+    assert_matches_sql(spark.sql(f"SELECT * FROM {view}"), load_sql("stage_sales"), awkward_dir)
+    ledger.merge(yearly(spark, *read_rows(awkward_dir, "yearly_sales")))
+    compact_ledger(ledger)
+    in_another_session = spark.newSession().sql(f"SELECT * FROM {view}")
+    assert_matches_sql(in_another_session, load_sql("staging_incremental_refresh"), awkward_dir)
+    assert all(column.description for column in spark.catalog.listColumns(view))
+
+
+@pytest.fixture
+def fragmented(spark, warehouse) -> tuple[Ledger, list[dict]]:
+    """2001 has one small file and the null year seven; 2020 has a large one, and six that add up to two more."""
+    draw, ledger = random.Random(9), Ledger(warehouse)
+    ids = [[draw.randbytes(40).hex() for _ in range(count)] for count in (1500, 200, 200, 200, 200, 200, 200)]
+    loads = [signed_in(2020, *own) + signed_in(None, "twin", "twin") for own in ids]
+    loads[0] += signed_in(2001, "alone")
+    for load in loads:
+        ledger.insert(table(spark, load))
+    return ledger, sum(loads, [])
+
+
+def test_compaction_merges_only_small_files_and_then_has_nothing_to_do(spark, warehouse, fragmented):
+    (ledger, rows), target = fragmented, 90_000
+    before = files_of(warehouse)
+    report = compact_ledger(ledger, target).select("contract_year", "row_count", "files_before", "files_after")
+    assert_rows(report, [(2001, 1, 1, 1), (2020, 2700, 7, 3), (None, 14, 7, 1)])
+    after = files_of(warehouse)
+    untouched = {(file.parts[0], file.name) for file in before} & {(file.parts[0], file.name) for file in after}
+    assert sorted(year for year, _ in untouched) == ["contract_year=2001", "contract_year=2020"]
+    assert set(Counter(file.parts[0] for file, size in after.items() if size < target / 2).values()) == {1}
+    assert_records(ledger.rows(), [dict.fromkeys(SALE_LEDGER.names) | row for row in rows])
+    assert spark.table(warehouse.sql_name(LEDGER_TABLE)).count() == len(rows)
+    assert ledger.inserted_since(6).count() == 202
+    compact_ledger(ledger, target)
+    assert files_of(warehouse) == after
+
+
+def test_a_compaction_that_fails_or_stops_leaves_every_row_readable(spark, warehouse, fragmented, monkeypatch):
+    ledger, rows = fragmented
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="nothing was replaced"):
+        patch.setattr(compaction, "clustered", lambda copied, _: copied.limit(10))
+        compact_ledger(ledger)
+    assert ledger.rows().count() == len(rows)
+
+    def lose_rows_and_stop(self, name, replacement, *partitions):
+        write(self, name, replacement.limit(1), *partitions)
+        raise InterruptedError("made-up crash")
+
+    write = Warehouse._write
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "_write", lose_rows_and_stop)
+        compact_ledger(ledger)
+    assert Ledger(warehouse).rows().count() == len(rows)
+    ledger.merge(yearly(spark, *signed_in(2020, "later")))
+    assert not warehouse.has(STANDBY)
+    assert spark.table(warehouse.sql_name(LEDGER_TABLE)).count() == len(rows) + 1

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.analytics import comparables
 from lotledger.analytics import queries as analytics
 from lotledger.catalog import named_queries
 from lotledger.data_folder import staged, staged_terms
 from lotledger.ingest import audit, diagnostics, layout, parse
 from lotledger.operators.joins import join_on, join_skewed
+from lotledger.schemas import YEARLY_SALES
 from lotledger.sources.record_files import gathered_files
 from lotledger.sources.tables import read_table
 from lotledger.sql_files import load_sql
@@ -70,7 +72,10 @@ def test_parsing_generates_methods_that_the_jvm_compiles(spark, given_dir, plan,
     files = read_table(spark, given_dir, "record_files")
     lines = audit.judge_lines(files)
     shuffled = lines.where("is_kept AND fault IS NULL").repartition(2)
-    steps = [parse.parse_lines(shuffled, read) for read in (layout.read_for_ledger, layout.read_leniently)]
+    steps = [
+        parse.parse_lines(shuffled, {}).select("file_id", *YEARLY_SALES.names, layout.failed_fields()),
+        parse.parse_lines(shuffled, {}, layout.read_leniently).select(*YEARLY_SALES.names),
+    ]
     for step in [*steps, lines.dropna(subset="fault"), audit.judge_files(files), diagnostics.conversion_errors(files)]:
         assert "Python" not in plan(step)
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(step, "codegen")))) < LONGEST_COMPILED_METHOD
@@ -106,3 +111,8 @@ def test_identical_copies_are_spread_without_adaptive_execution(spark, configure
 @pytest.mark.parametrize("name", ["merge_losses", "price_outliers", "blank_id_recovery"])
 def test_the_route_of_hot_keys_changes_no_result(spark, awkward_dir, name):
     assert assert_matches_sql(named_queries()[name](spark, awkward_dir), load_sql(name), awkward_dir) > 0
+
+
+def test_markets_that_are_split_into_tiles_give_the_same_comparables(spark, given_dir, monkeypatch):
+    monkeypatch.setattr(comparables, "ROWS_PER_TASK", 60)
+    assert assert_matches_sql(analytics.comparable_sales(spark, given_dir), load_sql("comparable_sales"), given_dir)

@@ -7,10 +7,10 @@ from datetime import datetime
 import pytest
 
 from lotledger.ingest import audit, parse, quarantine, queries
-from lotledger.ingest.diagnostics import CONVERTED_FIELDS
+from lotledger.ingest.layout import CONVERTED_FIELDS
 from tests import brute_force
 from tests.compare import assert_records, assert_rows
-from tests.samples import files_table, line, read_rows, sale, text_file
+from tests.samples import files_table, line, read_rows, sale, text_file, write_folder
 
 
 @pytest.fixture
@@ -66,6 +66,47 @@ def test_conversion_errors(spark, data_dir, files):
     assert_rows(queries.conversion_error_report(spark, data_dir), expected)
 
 
+def test_run_log(spark, data_dir, files):
+    expected, ledger = [], []
+    for run in (1, 2):
+        taken = {
+            file["file_id"]: [found for found in brute_force.lines(file) if found.kept and not found.fault]
+            for file in files
+            if run == 2 or brute_force.status(file) == "ok"
+        }
+        sales = [{**file, **found.values()} for file in files for found in taken.get(file["file_id"], [])]
+        opening, ledger = len(ledger), brute_force.merged(ledger, sales)
+        inserted = Counter(row["file_id"] for row in ledger[opening:])
+        for file in files:
+            own, status, lines = file["file_id"], brute_force.status(file), brute_force.lines(file)
+            texts = {name: [found.fields[name] for found in taken.get(own, [])] for name in CONVERTED_FIELDS}
+            failed = [
+                sum(text.strip() != "" and brute_force.ledger_value(name, text) is None for text in texts[name])
+                for name in CONVERTED_FIELDS
+            ]
+            sale_lines = None if status == "bad_encoding" else sum(found.is_sale for found in lines)
+            counts = len(taken.get(own, [])), inserted[own], (run - 1) * sum(bool(found.fault) for found in lines)
+            name = file["path"].rpartition("/")[2]
+            expected.append((run, own, file["archive_year"], name, status, sale_lines, *counts, *failed))
+    logged = queries.ingest_run_log(spark, data_dir)
+    assert_rows(logged, expected)
+
+    sums = logged.where("run_no = 1").groupBy("archive_year").sum(*[f"failed_{name}" for name in CONVERTED_FIELDS])
+    by_field = [(year, *field) for year, *counts in sums.collect() for field in zip(CONVERTED_FIELDS, counts)]
+    assert_rows(queries.conversion_error_report(spark, data_dir)["archive_year", "field_name", "failed"], by_field)
+
+
+def test_no_exponent_is_extreme_enough_to_stop_a_load(spark, tmp_path):
+    extremes = ["1e2147483647", "-12e2147483646", "1e99999999999"]
+    content = text_file(*[line(sale_price=text, land_area_sqm=text) for text in [*extremes, "7e-2147483648"]])
+    file = {"file_id": 1, "archive_year": 2020, "path": "x.dat", "content": content}
+    folder = write_folder(tmp_path, record_files=[file])
+    amounts = queries.parse_record_files(spark, folder).select("sale_price", "land_area_sqm")
+    assert_rows(amounts, [(None, None)] * 3 + [(0, 0)])
+    failures = queries.conversion_error_report(spark, folder).where("failed > 0").select("field_name", "failed")
+    assert_rows(failures, [("sale_price", 3), ("land_area_sqm", 3)])
+
+
 def test_description_filter(spark, data_dir, files):
     holders, year_lines = defaultdict(list), Counter()
     for file in (file for file in files if brute_force.status(file) in ("ok", "empty")):
@@ -123,7 +164,8 @@ def test_a_delivery_replaces_its_year_unless_it_is_empty(spark, warehouse):
 
 @pytest.mark.usefixtures("no_broadcasts")
 def test_long_files_and_long_skip_lists_give_the_same_rows(spark, awkward_dir, configure, monkeypatch):
-    monkeypatch.setattr(parse, "LINES_PER_BLOCK", 4)
+    monkeypatch.setattr(parse, "LINES_PER_BLOCK", 20)
+    monkeypatch.setattr(parse, "LINES_PER_RUN", 4)
     configure({"spark.sql.ansi.enabled": "false"})
     expected = brute_force.parsed(brute_force.gathered(read_rows(awkward_dir, "record_files")))
     assert_records(queries.parse_record_files(spark, awkward_dir), expected)
@@ -132,7 +174,7 @@ def test_long_files_and_long_skip_lists_give_the_same_rows(spark, awkward_dir, c
 def test_quarantine_keeps_raw_bytes_and_sound_lines(spark, warehouse):
     content = b"\xef\xbb\xbf" + text_file(line(street_name="CAFÉ RD"), "") + b"C;\xc3\x28\xff\rB;cut"
     report = quarantine.load_by_line(warehouse, files_table(spark, (2020, "x.dat", content)))
-    assert_rows(report, [(1, 3, 2020, "bad_encoding", 1), (1, 4, 2020, "short_record", 1)])
-    assert_rows(warehouse.read(quarantine.QUARANTINED_LINES).select("raw_bytes"), [(b"C;\xc3\x28\xff",), (b"B;cut",)])
-    salvaged = warehouse.read(quarantine.SALVAGED_SALES).select("street_name", "contract_date")
+    assert_rows(report, [("1", 3, 2020, "bad_encoding", 1), ("1", 4, 2020, "short_record", 1)])
+    assert_rows(warehouse.read(parse.QUARANTINED_LINES).select("raw_bytes"), [(b"C;\xc3\x28\xff",), (b"B;cut",)])
+    salvaged = parse.landed_sales(warehouse).select("street_name", "contract_date")
     assert_rows(salvaged, [("CAFÉ RD", datetime(2020, 1, 15))])

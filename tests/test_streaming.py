@@ -10,27 +10,23 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from lotledger.ingest.audit import REJECTED_FILES
-from lotledger.ingest.ledger import LEDGER_TABLE, Ledger
+from lotledger.ingest.ledger import LOAD_JOURNAL, Ledger
 from lotledger.schemas import RECORD_FILES, SALE_LEDGER, YEARLY_SALES
+from lotledger.session import STATE_ON_DISK
+from lotledger.sources.tables import stream_table
 from lotledger.sources.warehouse import Warehouse
 from lotledger.sql_files import load_sql
 from lotledger.streaming import loading, monitors
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_records, assert_rows
-from tests.samples import arrow_table, read_rows, table
+from tests.samples import arrow_table, read_rows, sale, table
 
 
 @pytest.fixture
-def deliver(warehouse: Warehouse, tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Callable:
+def deliver(warehouse: Warehouse, tmp_path: Path, crash_after: Callable) -> Callable:
     """Run a stream after each of three deliveries. The second run crashes just after it wrote a table."""
-    write = Warehouse._write
-
-    def run(start: Callable, schema: StructType, deliveries: Sequence[list[dict]], crash_after: str) -> None:
-        def write_then_crash(self, name, *arguments):
-            write(self, name, *arguments)
-            if name == crash_after:
-                raise InterruptedError("made-up crash")
 
+    def run(start: Callable, schema: StructType, deliveries: Sequence[list[dict]], crashing_table: str) -> None:
         def catch_up(number: int) -> None:
             pq.write_table(arrow_table(deliveries[number], schema), inbox / f"{number}.parquet")
             start(warehouse, warehouse.spark.readStream.schema(schema).parquet(str(inbox))).awaitTermination()
@@ -38,8 +34,7 @@ def deliver(warehouse: Warehouse, tmp_path: Path, monkeypatch: pytest.MonkeyPatc
         inbox = tmp_path / "inbox"
         inbox.mkdir()
         catch_up(0)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-            patch.setattr(Warehouse, "_write", write_then_crash)
+        with crash_after(crashing_table), pytest.raises(StreamingQueryException, match="made-up crash"):
             catch_up(1)
         catch_up(2)
 
@@ -54,25 +49,25 @@ def in_any_order(rows: list[dict]) -> list[list[dict]]:
 
 def test_current_sales(warehouse, deliver, awkward_dir):
     deliveries = in_any_order(read_rows(awkward_dir, "sale_ledger"))
-    deliver(monitors.track_current_sales, SALE_LEDGER, deliveries, crash_after="current_sales_changes")
+    deliver(monitors.track_current_sales, SALE_LEDGER, deliveries, crashing_table="current_sales_changes")
     assert_matches_sql(monitors.current_sales(warehouse).rows(), load_sql("stream_current_sales"), awkward_dir)
 
 
 def test_monthly_volume(warehouse, deliver, awkward_dir):
     deliveries = in_any_order(read_rows(awkward_dir, "sale_ledger"))
-    deliver(monitors.track_monthly_volume, SALE_LEDGER, deliveries, crash_after=monitors.MONTHLY_HISTORY)
+    deliver(monitors.track_monthly_volume, SALE_LEDGER, deliveries, crashing_table=monitors.MONTHLY_HISTORY)
     assert_matches_sql(monitors.monthly_volume(warehouse), load_sql("stream_monthly_volume"), awkward_dir)
 
 
 def test_quality_counters(warehouse, deliver, awkward_dir):
     deliveries = in_any_order(read_rows(awkward_dir, "yearly_sales"))
-    deliver(monitors.track_quality, YEARLY_SALES, deliveries, crash_after=monitors.QUALITY_COUNTERS)
+    deliver(monitors.track_quality, YEARLY_SALES, deliveries, crashing_table=monitors.QUALITY_COUNTERS)
     assert_matches_sql(monitors.quality_counters(warehouse), load_sql("stream_quality_counters"), awkward_dir)
 
 
 def test_record_files(warehouse, deliver, awkward_dir):
     files = read_rows(awkward_dir, "record_files")
-    deliver(loading.land_record_files, RECORD_FILES, in_any_order(files), crash_after=loading.LANDING)
+    deliver(loading.land_record_files, RECORD_FILES, in_any_order(files), crashing_table=loading.LANDING)
     sales = brute_force.parsed(brute_force.record_files(files))
     keyed = [{**row, "unique_row_id": brute_force.row_key(row)} for row in sales]
     assert_records(loading.landed_record_sales(warehouse), keyed)
@@ -87,5 +82,28 @@ def test_ledger(spark, warehouse, deliver, awkward_dir):
     ledger = Ledger(warehouse)
     ledger.start_from(table(spark, opening))
     years = [[row for row in sales if row["archive_year"] == year] for year in (2001, 2002, 2024)]
-    deliver(loading.merge_yearly_sales, YEARLY_SALES, years, crash_after=LEDGER_TABLE)
+    deliver(loading.merge_yearly_sales, YEARLY_SALES, years, crashing_table=LOAD_JOURNAL)
     assert_records(ledger.rows(), brute_force.merged(opening, sales))
+
+
+def test_a_year_may_come_again_but_not_in_parts(spark, warehouse, tmp_path):
+    def deliver(name: str, unit: str) -> None:
+        pq.write_table(arrow_table([sale(section_no=unit)], YEARLY_SALES), tmp_path / f"{name}.parquet")
+        sales = spark.readStream.schema(YEARLY_SALES).parquet(f"{tmp_path}/*.parquet")
+        loading.merge_yearly_sales(warehouse, sales).awaitTermination()
+
+    deliver("first", unit="1")
+    deliver("again", unit="1")
+    assert Ledger(warehouse).rows().count() == 1
+    with pytest.raises(StreamingQueryException, match="arrived in parts"):
+        deliver("rest", unit="2")
+
+
+def test_state_is_held_in_rocksdb_in_a_session_that_names_no_store(spark, warehouse, awkward_dir, configure):
+    configure(STATE_ON_DISK)
+    for key in STATE_ON_DISK:
+        spark.conf.unset(key)
+    stream = monitors.track_quality(warehouse, stream_table(spark, awkward_dir, "yearly_sales"))
+    stream.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in stream.lastProgress.stateOperators[0].customMetrics)
+    assert all(spark.conf.get(key, None) is None for key in STATE_ON_DISK)

@@ -7,12 +7,16 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
+from lotledger.descriptions import DESCRIPTIONS
 from lotledger.models import publish
+from lotledger.models.calendar import dim_dates
+from lotledger.plans.queries import warehouse_catalog
+from lotledger.quality.dictionary import data_dictionary
 from lotledger.schemas import INT, TEXT, schema
 from lotledger.sources import storage
 from lotledger.sources.csv_files import write_csv
 from lotledger.sources.warehouse import Warehouse
-from tests.compare import assert_rows
+from tests.compare import assert_rows, sql_records
 from tests.samples import ODD_TEXTS, table
 
 NOTES = schema(note=TEXT, year=INT)
@@ -51,6 +55,48 @@ def test_a_failed_append_leaves_nothing(spark, warehouse):
     assert_rows(warehouse.read("numbers"), [(0, 1), (1, 1)])
 
 
+@pytest.mark.parametrize("partition", [None, "year"])
+def test_a_failed_replace_leaves_the_old_rows_and_an_empty_one_none(spark, warehouse, partition):
+    def assert_holds(*rows):
+        assert_rows(warehouse.read("notes"), rows)
+        assert_rows(spark.table(warehouse.sql_name("notes")), rows)
+
+    warehouse.replace("notes", notes(spark, ("a", 1), ("b", None)), partition)
+    failing = spark.range(8, numPartitions=8).selectExpr("if(id = 7, raise_error('made-up failure'), 'x') AS note")
+    with pytest.raises((SparkRuntimeException, Py4JJavaError), match="made-up failure"):
+        warehouse.replace("notes", failing.selectExpr("note", "1 AS year"), partition)
+    assert_holds(("a", 1), ("b", None))
+    warehouse.replace("notes", notes(spark), partition)
+    assert_holds()
+
+
+def test_descriptions_reach_the_catalog_and_outlast_a_rebuild(spark, warehouse):
+    for _ in range(2):
+        warehouse.replace(publish.DIM_DATES, dim_dates(spark))
+        listed = data_dictionary(warehouse, [publish.DIM_DATES], []).collect()
+        assert {row.table_description for row in listed} == {DESCRIPTIONS[publish.DIM_DATES].table}
+        assert all(row.column_description == DESCRIPTIONS[publish.DIM_DATES].columns[row.column_name] for row in listed)
+
+
+def test_the_dictionary_describes_every_published_column(spark, awkward_dir):
+    listed = warehouse_catalog(spark, awkward_dir).toPandas().set_index(["table_name", "column_name"])
+    tables = listed.groupby("table_name")
+    sizes = {"sale_ledger": 18, "postcode_regions": 7, "stage_sales": 20, "dim_location": 6, "dim_dates": 11}
+    assert tables.column_description.nunique().to_dict() == tables.position.max().to_dict() == sizes
+    assert set(tables.table_description.nunique()) == {1}
+    staged_rows = len(sql_records("stage_sales", awkward_dir))
+    assert listed.loc["stage_sales", "unique_row_id"].tolist()[:4] == [1, "string", "not_null,unique", staged_rows]
+    assert listed.loc["sale_ledger", "contract_date"].tolist()[:4] == [13, "timestamp_ntz", "", 1800]
+
+
+def test_a_chain_of_steps_keeps_only_its_latest_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path))
+    with storage.successive_results(spark) as store:
+        rows = store(store(spark.range(3)).where("id > 0"))
+        assert len(os.listdir(tmp_path)) == 1 and rows.count() == 2
+    assert os.listdir(tmp_path) == []
+
+
 def test_a_database_name_must_be_plain(spark, tmp_path):
     with pytest.raises(ValueError, match="database name"):
         Warehouse(spark, str(tmp_path), "sales; DROP DATABASE x")
