@@ -3,8 +3,10 @@
 Equal vectors collapse into one node. Each node visits its cells in several tables (see `e8`), and
 the visitors of a cell are compared in bounded tiles. A pair may meet in many cells, but it counts
 only in the first, which any task can work out from the two vectors. So pairs are never shuffled.
+Crowds of very close vectors are linked through a pivot instead of pair by pair; see `tiles`.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,6 +21,7 @@ from lotledger.llm.e8 import LatticeHash
 from lotledger.llm.frames import one_per_id
 from lotledger.llm.tiles import (
     LINK_SUMMARY,
+    ROUNDING,
     Pairs,
     deal_into_tiles,
     link_classes,
@@ -30,7 +33,7 @@ from lotledger.operators.joins import join_on
 from lotledger.sources.storage import materialize, scratch_folder
 
 # The visitors in one block of a cell, and the vector components that a task works on in one go.
-BLOCK_NODES = 512
+BLOCK_NODES = 256
 COMPONENTS_AT_ONCE = 2**18
 
 
@@ -60,30 +63,47 @@ def cosine_components(
         lattice = LatticeHash.plan(nodes.count(), threshold, recall, probes, seed)
         cells = nodes.mapInArrow(partial(_visit_cells, lattice), "bucket long, node long, home boolean")
         visits = materialize(cells, scratch).withColumn("weight", F.lit(1))
-        members = deal_into_tiles(visits, BLOCK_NODES, (F.count("*") > 1) & F.max("home")).join(nodes, "node")
-        summaries = materialize(map_tiles(members, partial(_verify, lattice, threshold), LINK_SUMMARY), scratch)
+        worth_comparing, near_pivot = (F.count("*") > 1) & F.max("home"), partial(_near_pivot, nodes, threshold)
+        tiling = deal_into_tiles(visits, BLOCK_NODES, worth_comparing, near_pivot, scratch)
+        verified = map_tiles(tiling.described(nodes), partial(_verify, lattice, threshold), LINK_SUMMARY)
+        summaries = materialize(verified, scratch).unionByName(tiling.cliques)
         linked = join_on(vectors.where(usable), link_classes(nodes, summaries), ["embedding"], "inner")
         alone = vectors.where(~usable).select("vec_id", F.lit(0).alias("n_links"), F.col("vec_id").alias("root"))
         rows = linked.select("vec_id", "n_links", "root").unionByName(alone).withColumnRenamed("root", "component_id")
         return materialize(rows.withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
 
-def _by_length(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _near_pivot(nodes: DataFrame, threshold: float, pivots: DataFrame) -> DataFrame:
+    """The nodes whose angle to their pivot is under half of the angle that links."""
+
+    def cosine(own: pa.Array, other: pa.Array) -> pa.Array:
+        cosines = np.zeros(len(own))
+        for (numbers, a), (_, b) in zip(_by_length(own), _by_length(other)):
+            cosines[numbers] = (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
+        return pa.array(cosines)
+
+    centres = nodes.selectExpr("node AS pivot", "embedding AS centre")
+    paired = join_on(pivots.join(nodes, "node"), centres, ["pivot"], "inner").where("size(embedding) = size(centre)")
+    is_near = F.arrow_udf(cosine, "double")("embedding", "centre") > math.cos(math.acos(threshold) / 2) + ROUNDING
+    return paired.where(is_near).select("node", "pivot", "copies")
+
+
+def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row numbers and the matrix of the vectors of each length.
 
     Each vector is scaled by a power of two, which changes no cosine and keeps its squares in range.
     """
-    lengths = pc.list_value_length(rows["embedding"]).to_numpy()
+    lengths = pc.list_value_length(embeddings).to_numpy()
     for length in np.unique(lengths):
         numbers = np.flatnonzero(lengths == length)
-        vectors = rows["embedding"].take(numbers).flatten().to_numpy().astype(float).reshape(-1, length)
+        vectors = embeddings.take(numbers).flatten().to_numpy().astype(float).reshape(-1, length)
         yield numbers, np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
 def _visit_cells(lattice: LatticeHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in portions(pc.list_value_length(batch["embedding"]).to_numpy(), COMPONENTS_AT_ONCE):
-            for numbers, vectors in _by_length(batch[part]):
+            for numbers, vectors in _by_length(batch["embedding"][part]):
                 node = np.repeat(batch["node"][part].to_numpy()[numbers], 1 + lattice.probes)
                 home = np.arange(len(node)) % (1 + lattice.probes) == 0
                 for table in range(lattice.tables):
@@ -93,7 +113,7 @@ def _visit_cells(lattice: LatticeHash, batches: Iterator[pa.RecordBatch]) -> Ite
 def _verify(lattice: LatticeHash, threshold: float, members: pa.RecordBatch) -> pa.RecordBatch:
     links = (
         (numbers[left], numbers[right])
-        for numbers, vectors in _by_length(members)
+        for numbers, vectors in _by_length(members["embedding"])
         for left, right in _first_links(members.drop_columns("embedding").take(numbers), vectors, lattice, threshold)
     )
     return summarise_links(members, links)

@@ -6,6 +6,8 @@
 3. Within tiles of the buckets, signatures are compared a few values at a time. A pair is dropped
    once the posterior probability that it reaches the threshold falls below the tolerance.
 4. Only nodes with a surviving pair fetch their text, and those pairs are verified on their shingles.
+
+Crowds of very close copies are linked through a pivot instead of pair by pair; see `tiles`.
 """
 
 from collections.abc import Iterator
@@ -21,6 +23,7 @@ from lotledger.llm.frames import map_texts, one_per_id, readable
 from lotledger.llm.minhash import BAND_VALUES, Pruning, shingles, signatures
 from lotledger.llm.tiles import (
     LINK_SUMMARY,
+    ROUNDING,
     Pairs,
     deal_into_tiles,
     link_classes,
@@ -30,11 +33,11 @@ from lotledger.llm.tiles import (
     tile_pairs,
 )
 from lotledger.llm.words import text_chunks
-from lotledger.operators.joins import is_short, join_on, sift, without_keys
+from lotledger.operators.joins import is_short, join_lookup, join_on, sift, without_keys
 from lotledger.sources.storage import materialize, scratch_folder
 
 # A block of a bucket holds about so many nodes or so many shingles, whichever is reached first.
-BLOCK_NODES = 512
+BLOCK_NODES = 256
 BLOCK_SHINGLES = 2**19
 # What a task compares in one go: pairs of signatures, and bytes of shingle bitmaps.
 PAIRS_AT_ONCE = 2**16
@@ -80,11 +83,15 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, tolerance: f
     with scratch_folder(docs.sparkSession) as scratch:
         sketches = materialize(sketched.select("node", "digest", "sketch.*"), scratch)
         nodes = materialize(_collapse_copies(sketches), scratch)
-        hopeful = materialize(_hopeful_members(nodes, pruning), scratch)
-        wanted = hopeful.select("node").distinct()
-        members = hopeful.join(sift(texts, wanted, is_short(hopeful)), "node")
+        near_pivot = partial(_near_pivot, nodes, texts, shingle_words, threshold, scratch)
+        tiling = deal_into_tiles(_banded(nodes, pruning), BLOCK_SHINGLES, F.count("*") > 1, near_pivot, scratch)
+        signed = tiling.described(nodes.select("node", "copies", "signature"))
+        pruned = map_tiles(signed, partial(_keep_hopeful, pruning), signed.schema.toNullable().toDDL())
+        hopeful = materialize(pruned, scratch)
+        members = hopeful.join(_texts_of(hopeful.select("node"), texts), "node")
         verified = map_tiles(members, partial(_verify, pruning, shingle_words, threshold), LINK_SUMMARY)
-        classes = link_classes(nodes.select("digest", "node", "copies"), materialize(verified, scratch))
+        summaries = materialize(verified, scratch).unionByName(tiling.cliques)
+        classes = link_classes(nodes.select("digest", "node", "copies"), summaries)
         rows = join_on(sketches.select(F.col("node").alias("doc_id"), "digest"), classes, ["digest"], "inner")
         kept = F.col("doc_id") == F.col("root")
         return materialize(rows.select("doc_id", F.col("root").alias("class_id"), "n_links", kept.alias("kept")))
@@ -95,16 +102,35 @@ def _collapse_copies(sketches: DataFrame) -> DataFrame:
     return sketches.groupBy("digest").agg(F.min("node").alias("node"), F.count("*").alias("copies"), *shared)
 
 
-def _hopeful_members(nodes: DataFrame, pruning: Pruning) -> DataFrame:
-    """The members of each tile that have a pair there which survives the pruning."""
+def _banded(nodes: DataFrame, pruning: Pruning) -> DataFrame:
+    """Each node that has shingles as a member of one bucket for each band."""
     band = F.explode(F.sequence(F.lit(0), F.lit(pruning.bands - 1))).alias("band")
     values = F.substring("signature", F.col("band") * BAND_VALUES + 1, F.lit(BAND_VALUES))
     weight = F.greatest("shingles", F.lit(BLOCK_SHINGLES // BLOCK_NODES))
     banded = nodes.where("shingles > 0").select("*", band)
-    members = banded.select(F.xxhash64("band", values).alias("bucket"), "band", "node", weight.alias("weight"))
-    tiled = deal_into_tiles(members, BLOCK_SHINGLES, F.count("*") > 1)
-    signed = tiled.join(nodes.select("node", "copies", "signature"), "node")
-    return map_tiles(signed, partial(_keep_hopeful, pruning), signed.schema.toNullable().toDDL())
+    return banded.select(F.xxhash64("band", values).alias("bucket"), "band", "node", weight.alias("weight"))
+
+
+def _texts_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of some stored nodes. If those are few, no other text is shuffled."""
+    return sift(texts, wanted.distinct(), is_short(wanted))
+
+
+def _near_pivot(
+    nodes: DataFrame, texts: DataFrame, shingle_words: int, threshold: float, scratch: str, pivots: DataFrame
+) -> DataFrame:
+    """One minus the Jaccard similarity is a distance; this keeps the nodes within half of what links."""
+
+    def similarity(own: pa.Array, other: pa.Array) -> pa.Array:
+        pairs = zip(_shingle_sets(own, shingle_words), _shingle_sets(other, shingle_words))
+        sizes = ((len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in pairs)
+        return pa.array([common / (both - common) for common, both in sizes], pa.float64())
+
+    needed = materialize(_texts_of(pivots.select("node"), texts), scratch)
+    centres = needed.toDF("pivot", "pivot_text").join(pivots.select("pivot").distinct(), "pivot")
+    paired = join_lookup(pivots.join(needed, "node"), materialize(centres, scratch), ["pivot"], "inner")
+    is_near = F.arrow_udf(similarity, "double")("text", "pivot_text") > (1 + threshold) / 2 + ROUNDING
+    return paired.where(is_near).select("node", "pivot").join(nodes.select("node", "copies"), "node")
 
 
 def _sketch(shingle_words: int, length: int, seed: int, texts: pa.Array) -> pa.Array:
@@ -137,7 +163,7 @@ def _verify(pruning: Pruning, shingle_words: int, threshold: float, members: pa.
 
 def _verified_pairs(members: pa.RecordBatch, pruning: Pruning, shingle_words: int, threshold: float) -> Iterator[Pairs]:
     """The candidates are found again from the signatures, which is cheaper than shuffling them."""
-    bounds, sets = tile_bounds(members), _shingle_sets(members["text"], shingle_words)
+    bounds, sets = tile_bounds(members), list(_shingle_sets(members["text"], shingle_words))
     tile, sizes = owners(bounds), np.array([len(hashes) for hashes in sets])
     current, bitmaps = None, None
     for left, right in _candidates(members, pruning):
@@ -152,13 +178,11 @@ def _verified_pairs(members: pa.RecordBatch, pruning: Pruning, shingle_words: in
         yield left[similar], right[similar]
 
 
-def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    sets = []
+def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     for chunk in text_chunks(texts):
         hashes, bounds = shingles(texts[chunk], shingle_words)
         for own in map(np.sort, np.split(hashes, bounds[1:-1])):
-            sets.append(own[run_bounds(own)[:-1]])
-    return sets
+            yield own[run_bounds(own)[:-1]]
 
 
 def _shared_bitmaps(sets: list[np.ndarray]) -> np.ndarray:

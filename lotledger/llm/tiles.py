@@ -3,9 +3,15 @@
 A bucket is cut into blocks of bounded weight, and each pair of its blocks is a *tile*, which a task
 compares in memory. So a bucket of any size spreads over the cluster. All that leaves a tile is one
 row for each member: how many links it has there, and the least member that they connect it to.
+
+A crowd of near copies would still fill a number of tiles that grows with its square. So each member
+of a crowded bucket is first compared with one central *pivot*. Those within half the greatest linking
+distance of the same pivot are a *clique*: by the triangle inequality all are linked with each other,
+so their links are counted without comparing them, and they need no tiles among themselves.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,26 +21,57 @@ from pyspark.sql import functions as F
 from lotledger.llm.arrays import owners, portions, ranges, run_bounds
 from lotledger.operators.components import component_roots
 from lotledger.operators.joins import join_on
+from lotledger.sources.storage import materialize
 
 LINK_SUMMARY = "node long, links long, root long"
+# Nearness to a pivot must hold by this margin, so that rounding makes no link of a clique false.
+ROUNDING = 1e-9
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
-def deal_into_tiles(members: DataFrame, block_weight: int, worth_comparing: Column) -> DataFrame:
-    """Repeat each member (`bucket`, `node`, `weight`, ...) for every tile that it belongs to.
+class Tiling(NamedTuple):
+    """What is left to compare, and the links that are settled without comparing.
 
-    Adds the `tile` within the bucket and the `side`, which is 1 or 2 in a tile of two blocks and 0
-    where a block is compared with itself. Buckets that fail the aggregate `worth_comparing` go.
+    members: each member once for each of its tiles, with the `tile` within its bucket and its `side`,
+        which is 1 or 2 in a tile of two blocks and 0 where a block is compared with itself.
+    cliques: a `LINK_SUMMARY` for each node of a clique.
     """
-    blocks = F.least(F.ceil(F.sum("weight") / block_weight), F.count("*"))
-    buckets = members.groupBy("bucket").agg(blocks.alias("blocks"), worth_comparing.alias("worth")).where("worth")
-    placed = join_on(members.drop("weight"), buckets.drop("worth"), ["bucket"], "inner").withColumns(
-        {"own": F.pmod(F.xxhash64("node"), "blocks"), "other": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))}
-    )
-    tile = F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")
-    side = F.when(F.col("own") < F.col("other"), 1).when(F.col("own") > F.col("other"), 2).otherwise(0)
-    return placed.withColumns({"tile": tile, "side": side}).drop("own", "other", "blocks")
+
+    members: DataFrame
+    cliques: DataFrame
+
+    def described(self, nodes: DataFrame) -> DataFrame:
+        """The members with the columns of their node and their `clique`, which is the node itself if it has none."""
+        named = nodes.join(self.cliques.select("node", "root"), "node", "left")
+        return self.members.join(named.select(*nodes.columns, F.coalesce("root", "node").alias("clique")), "node")
+
+
+def deal_into_tiles(
+    members: DataFrame,
+    block_weight: int,
+    worth_comparing: Column,
+    near_pivot: Callable[[DataFrame], DataFrame],
+    scratch: str,
+) -> Tiling:
+    """Deal members (`bucket`, `node`, `weight`, ...) into tiles. Buckets that fail the aggregate `worth_comparing` go.
+
+    `near_pivot` gets stored rows of `node` and `pivot`, and returns those that lie within half the
+    linking distance, with the node's `copies`.
+    """
+    is_crowded = (F.sum("weight") > block_weight).alias("is_crowded")
+    buckets = members.groupBy("bucket").agg(is_crowded, worth_comparing.alias("worth")).where("worth").drop("worth")
+    placed = materialize(join_on(members, buckets, ["bucket"], "inner"), scratch)
+    crowded, columns = placed.where("is_crowded"), [name for name in members.columns if name != "weight"]
+    whole = placed.where("NOT is_crowded").selectExpr(*columns, "0L AS tile", "0 AS side")
+    if not crowded.count():
+        return Tiling(whole, placed.selectExpr("node", "0L AS links", "node AS root").limit(0))
+    near = materialize(near_pivot(materialize(_pivots(crowded), scratch)), scratch)
+    sizes = near.groupBy("pivot").agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    cliques = join_on(near, sizes, ["pivot"], "inner").selectExpr("node", "size - copies AS links", "root")
+    cliques = materialize(cliques, scratch)
+    tiled = _tiles_of_crowds(crowded.join(cliques.select("node", "root"), "node", "left"), block_weight)
+    return Tiling(whole.unionByName(tiled.select(*whole.columns)), cliques)
 
 
 def map_tiles(members: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
@@ -53,15 +90,16 @@ def tile_bounds(members: pa.RecordBatch) -> np.ndarray:
 
 
 def tile_pairs(members: pa.RecordBatch, at_once: int) -> Iterator[Pairs]:
-    """The row numbers of the pairs that a batch's tiles stand for, about `at_once` at a time."""
-    bounds, side = tile_bounds(members), members["side"].to_numpy()
+    """The row numbers of the pairs that a batch's tiles stand for, but for those of a clique, `at_once` at a time."""
+    bounds, side, clique = tile_bounds(members), members["side"].to_numpy(), members["clique"].to_numpy()
     tile = owners(bounds)
     second_side = bounds[:-1] + np.bincount(tile[side == 1], minlength=len(bounds) - 1)
     end = bounds[1:][tile]
     first_partner = np.choose(side, [np.arange(len(side)) + 1, second_side[tile], end])
     for rows in portions(end - first_partner, at_once):
         left, right = ranges(first_partner[rows], end[rows] - first_partner[rows])
-        yield left + rows.start, right
+        unsettled = clique[rows][left] != clique[right]
+        yield left[unsettled] + rows.start, right[unsettled]
 
 
 def summarise_links(members: pa.RecordBatch, links: Iterable[Pairs]) -> pa.RecordBatch:
@@ -90,6 +128,33 @@ def link_classes(nodes: DataFrame, summaries: DataFrame) -> DataFrame:
     )
 
 
+def _pivots(crowded: DataFrame) -> DataFrame:
+    """For each node, the most central node that it shares a crowded bucket with: the one that is in the most."""
+    ranks = crowded.groupBy("node").agg(F.struct(F.count("*"), F.xxhash64("node"), "node").alias("rank"))
+    leaders = crowded.join(ranks, "node").groupBy("bucket").agg(F.max("rank").alias("rank"))
+    led = join_on(crowded.select("bucket", "node"), leaders, ["bucket"], "inner")
+    return led.groupBy("node").agg(F.max("rank")["node"].alias("pivot"))
+
+
+def _tiles_of_crowds(members: DataFrame, block_weight: int) -> DataFrame:
+    """The heaviest clique of a bucket fills its last blocks, which meet only the blocks of the other members."""
+    groups = members.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"))
+    clique_weight = F.when(F.isnotnull("root"), F.col("weight")).otherwise(0)
+    buckets = groups.groupBy("bucket").agg(
+        F.max(F.struct(clique_weight, "root"))["root"].alias("heaviest"),
+        F.ceil(F.max(clique_weight) / block_weight).alias("inner"),
+        F.ceil((F.sum("weight") - F.max(clique_weight)) / block_weight).alias("outer"),
+    )
+    is_inner, draw, outer = F.col("root") == F.col("heaviest"), F.xxhash64("node"), F.col("outer")
+    own = F.when(is_inner, outer + F.pmod(draw, "inner")).otherwise(F.pmod(draw, outer))
+    met = F.when(is_inner, outer).otherwise(outer + F.col("inner"))
+    placed = join_on(members, buckets.where(outer > 0), ["bucket"], "inner")
+    placed = placed.withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), met - 1))})
+    tile = F.greatest("own", "other") * outer + F.least("own", "other")
+    side = F.when(F.col("own") < F.col("other"), 1).when(F.col("own") > F.col("other"), 2).otherwise(0)
+    return placed.withColumns({"tile": tile, "side": side})
+
+
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in filter(len, batches):

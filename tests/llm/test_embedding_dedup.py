@@ -64,9 +64,10 @@ def test_a_crowded_cell_is_tiled_and_each_link_counts_once(spark, monkeypatch, n
     monkeypatch.setattr(embedding_dedup, "BLOCK_NODES", 20)
     draw = np.random.default_rng(2)
     centres = unit(draw.normal(size=(3, 32)))
-    vectors = np.vstack([at_cosine(draw, centres[[0] * 150 + [1] * 9], 0.995), centres[[0] * 80 + [2] * 2]])
+    tight, loose = at_cosine(draw, centres[[0] * 150 + [1] * 9], 0.995), at_cosine(draw, centres[[0] * 60], 0.945)
+    vectors = np.vstack([tight, loose, centres[[0] * 80 + [2] * 2]])
     rows = list(zip(draw.permutation(len(vectors)).tolist(), vectors.tolist()))
-    assert_rows(cosine_components(embeddings(spark, rows)), brute_force(rows))
+    assert_rows(cosine_components(embeddings(spark, rows), recall=1 - 1e-7), brute_force(rows))
 
 
 def test_the_given_vectors_match_brute_force(spark, given_dir):

@@ -5,10 +5,12 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lotledger.llm.arrays import HashIndex, binary_array, binary_values, portions, seeded_values
 from lotledger.llm.frames import map_texts, one_per_id
-from lotledger.llm.tiles import summarise_links, tile_pairs
+from lotledger.llm.tiles import deal_into_tiles, summarise_links, tile_pairs
+from tests.compare import assert_rows
 from lotledger.llm.words import ngram_hashes, positions, split_words
 from tests.llm.corpus import classes_of, documents, words_of
 
@@ -54,10 +56,22 @@ def test_portions_respect_their_limit_but_never_lose_an_element():
     assert list(portions(np.array([2, 2, 9, 0, 1]), 4)) == [slice(0, 2), slice(2, 3), slice(3, 5)]
 
 
-def test_tiles_stand_for_the_pairs_within_or_across_their_blocks():
-    members = pa.record_batch({"bucket": [1] * 7 + [2], "tile": [0] * 3 + [1] * 5, "side": [0, 0, 0, 1, 1, 2, 2, 1]})
+def test_tiles_stand_for_the_pairs_within_or_across_their_blocks_but_not_within_a_clique():
+    tiles = {"bucket": [1] * 7 + [2], "tile": [0] * 3 + [1] * 5, "side": [0, 0, 0, 1, 1, 2, 2, 1]}
+    members = pa.record_batch(tiles | {"clique": [0, 1, 2, 3, 4, 5, 4, 7]})
     pairs = [pair for left, right in tile_pairs(members, 2) for pair in zip(left, right)]
-    assert pairs == [(0, 1), (0, 2), (1, 2), (3, 5), (3, 6), (4, 5), (4, 6)]
+    assert pairs == [(0, 1), (0, 2), (1, 2), (3, 5), (3, 6), (4, 5)]
+
+
+def test_a_clique_fills_tiles_in_proportion_to_its_size_and_not_to_its_square(spark, tmp_path):
+    def all_but_five(pivots):
+        return pivots.where("node >= 5").selectExpr("node", "pivot", "2L AS copies")
+
+    members = spark.range(10_000).selectExpr("0L AS bucket", "id AS node", "1 AS weight")
+    tiling = deal_into_tiles(members, 100, F.lit(True), all_but_five, str(tmp_path))
+    tiles = [size for _, size in tiling.members.groupBy("tile").count().collect()]
+    assert sum(tiles) < 11_000 and max(tiles) < 200
+    assert_rows(tiling.cliques, [(node, 2 * 9994, 5) for node in range(5, 10_000)])
 
 
 def test_link_summaries_keep_degrees_and_connections():
