@@ -65,12 +65,15 @@ def similarity_classes(
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, tolerance: float = 1e-4, seed: int = 0
 ) -> DataFrame:
-    """The document that `similarity_classes` keeps of each class, with all its columns."""
-    docs = one_per_id(docs, "doc_id", "text")
-    classes = _classes(docs, shingle_words, threshold, tolerance, seed)
+    """The document that `similarity_classes` keeps of each class, with all its columns.
+
+    Rows without an id belong to no class, and stay.
+    """
+    named = one_per_id(docs, "doc_id", "text")
+    classes = _classes(named, shingle_words, threshold, tolerance, seed)
     dropped = materialize(classes.where(~F.col("kept")).select("doc_id"))
-    wrapped = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
-    return without_keys(wrapped, dropped).select("row.*")
+    wrapped = named.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
+    return without_keys(wrapped, dropped).select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
 def _classes(docs: DataFrame, shingle_words: int, threshold: float, tolerance: float, seed: int) -> DataFrame:

@@ -49,7 +49,7 @@ def test_each_stage_acts_on_what_was_planted_for_it_and_on_nothing_else(spark, p
         docs = kept
     assert lost == {
         "toxicity": Counter(TOXIC),
-        "near_duplicates": Counter([COPY, NEAR_COPY, EMPTY_TEXT, 3, None]),
+        "near_duplicates": Counter([COPY, NEAR_COPY, EMPTY_TEXT, 3]),
         "decontamination": Counter([LEAK]),
         "personal_data": Counter([PRIVATE]),
     }
@@ -64,7 +64,8 @@ def test_the_run_mixes_only_what_all_stages_kept(spark, planted):
     for piece in pieces:
         words[piece.source] += len(piece.text.split())
     assert words.total() == pytest.approx(100 * 120 + 3 + 20_000, rel=0.01)
-    assert [words[source] / words.total() for source in ("a", "b", None)] == pytest.approx([1 / 6, 2 / 6, 3 / 6], abs=0.01)
+    shares = [words[source] / words.total() for source in ("a", "b", None)]
+    assert shares == pytest.approx([1 / 6, 2 / 6, 3 / 6], abs=0.01)
 
 
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):
