@@ -27,8 +27,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact and near copies.
 
-    Null and empty texts are copies of each other. Rows without an id go, and of rows with the same
-    id, the one with the least text is judged.
+    Null and empty texts are copies of each other. Rows without an id stay, and of rows with the
+    same id, the one with the least text is judged.
     """
     return drop_near_duplicates(docs)
 
