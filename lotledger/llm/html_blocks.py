@@ -40,11 +40,12 @@ _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for ta
 
 @dataclass(eq=False, repr=False)
 class Element:
-    """An element of the page, with the one that holds it."""
+    """An element of the page, with the one that holds it and the tag of the innermost block that it is or lies in."""
 
     tag: str
     attributes: dict[str, str]
     parent: "Element | None"
+    block_tag: str
 
 
 class Run(NamedTuple):
@@ -57,7 +58,7 @@ class Run(NamedTuple):
 
 def read_page(html: str) -> tuple[list[Element], list[Run]]:
     """The elements of a page, each after the one that holds it, and its text in page order."""
-    elements, runs, block = [Element("", {}, None)], [], 0
+    elements, runs, block = [Element("", {}, None, "")], [], 0
     stack, open_tags = elements.copy(), Counter()
 
     def close(tag: str) -> None:
@@ -82,12 +83,13 @@ def read_page(html: str) -> tuple[list[Element], list[Run]]:
         if tag not in INLINE:
             close("head")
             close("p")
-            while (ended := _innermost_block(stack)) in IMPLIED_ENDS.get(tag, ()):
-                close(ended)
+            while stack[-1].block_tag in IMPLIED_ENDS.get(tag, ()):
+                close(stack[-1].block_tag)
         elif tag == "a":
             close("a")
         if not attributes.endswith(("'/", '"/', " /")) and attributes != "/":
-            elements.append(Element(tag, _attributes(attributes), stack[-1]))
+            block_tag = stack[-1].block_tag if tag in INLINE else tag
+            elements.append(Element(tag, _attributes(attributes), stack[-1], block_tag))
             stack.append(elements[-1])
             open_tags[tag] += 1
     return elements, runs
@@ -112,9 +114,5 @@ def _decoded(text: str) -> str:
     return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _innermost_block(stack: list[Element]) -> str:
-    return next(element.tag for element in reversed(stack) if element.tag not in INLINE)
-
-
 def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)} if source else {}

@@ -20,6 +20,8 @@ FURNITURE_WORDS = frozenset(
     "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies "
     "reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Words by which a first class names content; later classes then only qualify it, as in "entry-content share-on".
+CONTENT_WORDS = frozenset("article entry story".split())
 # A class that starts with one of these describes a state or a topic, as in "has-sidebar" or "tag-cookies".
 STATE_WORDS = frozenset("has no with without is tag category".split())
 
@@ -45,7 +47,9 @@ def role_of(element: Element) -> Role:
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         if hidden or attributes.get("role") in FURNITURE_ROLES or _UNSEEN.search(attributes.get("style", "")):
             return Role.FURNITURE
-        if any(map(_names_furniture, f"{attributes.get('class', '')} {attributes.get('id', '')}".split())):
+        names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+        telling = names if not names or CONTENT_WORDS.isdisjoint(_words(names[0])) else names[:1]
+        if any(map(_names_furniture, telling)):
             return Role.SUSPECT
         if attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody":
             return Role.CONTENT
@@ -60,6 +64,10 @@ def path_step(element: Element) -> str:
     return ".".join([element.tag, *_WORD.findall(names[0])])
 
 
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in _WORD.findall(name)]
+
+
 def _names_furniture(name: str) -> bool:
-    words = [word.lower() for word in _WORD.findall(name)]
+    words = _words(name)
     return not FURNITURE_WORDS.isdisjoint(words) and words[0] not in STATE_WORDS

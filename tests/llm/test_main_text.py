@@ -17,6 +17,7 @@ SECOND = "Crews worked through the day, filling sandbags, moving cars and callin
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p><p>{FIRST}</p>"
 CHATTER = "I was there, and it was worse than this says; really, much worse. " * 9
 LINKS = "".join(f'<li><a href="/{number}">Another story, number {number}.</a>' for number in range(30))
+FRAGMENTS = [*"<>/\"'=& x.", "<p>", "</p>", "<li>", "<!--", "<script>", "<a href", "</div>", "&#"]
 
 PAGES = {
     "marked furniture": (
@@ -29,8 +30,9 @@ PAGES = {
         f"<div class=a1><ul>{LINKS}</ul></div><div class=b2>We use cookies.</div><div class=c3><h1>Flood</h1>"
         f"<div class=d4>{BODY}</div></div><div class=e5><div><p>Nice one!</p></div><div><p>Thanks.</p></div></div>"
     ),
-    "table layout": f"<table><tr><td class=l><ul>{LINKS}</ul><td class=m><h1>Flood</h1>{BODY}<td class=r>Weather</table>",
+    "table layout": f"<table><tr><td class=l><ul>{LINKS}</ul><td class=m><h1>Flood</h1>{BODY}<td class=r>Sun</table>",
     "wrapped in a form": f"<body class=nav-open><form><div class=sidebar-layout><h1>Flood</h1>{BODY}</div></form>",
+    "qualified class": f"<h1>Flood</h1><div class='entry share-on'>{BODY}</div><div class=entry-share>{CHATTER}</div>",
     "unseen text": (
         f"<head><title>Tab</title><style>p>b{{}}</style><body><article><h1>Flood</h1><!-- <p>{CHATTER} -->{BODY}"
         f'<script>a="</p>{CHATTER}"</script><p hidden>{CHATTER}<p style="display: none">{CHATTER}<ul>{LINKS}</ul>'
@@ -54,7 +56,7 @@ def test_markup_references_and_white_space_are_resolved():
     assert content_blocks(page, 0.3) == ["Fish & chips! 1 < 2 <p> café.", "Cut"]
 
 
-@given(st.lists(st.sampled_from([*"<>/\"'=& x.", "<p>", "</p>", "<li>", "<!--", "<script>", "<a href", "</div>", "&#"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 @settings(deadline=None, database=None, max_examples=500)
 def test_no_markup_is_too_broken(parts):
     assert all(block == " ".join(block.split()) != "" for block in content_blocks("".join(parts), 0.3))
