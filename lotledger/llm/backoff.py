@@ -36,7 +36,8 @@ from lotledger.sources.storage import materialize, scratch_folder
 BLOCK_BYTES = 2**22
 SHARD_NGRAMS = 2**20
 # Word numbers and counts are mostly small, which only an entropy coder turns to account.
-COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+# A task reads a whole row group of blocks at once, so those are kept small.
+COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd", "parquet.block.size": str(2**24)}
 
 BLOCKS = "n_words long, doc_ids array<long>, bounds binary, vocabulary binary, words binary"
 SUMS = "doc_id long, n_words long, log_score double, matched array<long>"
