@@ -11,7 +11,6 @@ A token is a run of characters other than space, tab, line feed, vertical tab, f
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\xbf -ⁿ　-〿]+")
+WORD = re.compile(r"[^\x00-\x2f\x3a-\x60\x7b-\xbf\u2000-\u207f\u3000-\u303f]+")
 SYLLABLES = [onset + vowel for onset in "b ch d f g k l m n p r s t v".split() for vowel in "aeiouäé"]
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}

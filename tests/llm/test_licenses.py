@@ -61,7 +61,8 @@ def test_the_filters_lose_no_block_that_meets_the_threshold(spark, threshold):
 
 def test_every_notice_is_told_from_its_relatives_however_it_is_wrapped(spark):
     draw = random.Random(9)
-    texts = [f"{prose(draw, draw.randint(0, 99))}\n# {textwrap.fill(text, 30)}\n{prose(draw, 70)}" for _, text in TEMPLATES]
+    wrapped = [textwrap.fill(text, 30) for _, text in TEMPLATES]
+    texts = [f"{prose(draw, draw.randint(0, 99))}\n# {notice}\n{prose(draw, 70)}" for notice in wrapped]
     rows = sorted(scan_licenses(documents(spark, enumerate(texts)), phrases={}).collect())
     assert [(row.labels, row.score) for row in rows] == [([label], 1.0) for label, _ in TEMPLATES]
 
