@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ STANDBY = "_ledger_standby"
 # Loads add files to the open tier of a year. Files that are large enough move on to the sealed one.
 CONTRACT_YEAR, TIER = PARTITIONS = ("contract_year", "tier")
 OPEN, SEALED = "open", "sealed"
+RENAMES_AT_ONCE = 8
 
 # Besides the 18 ledger columns, a stored row names the batch, the file and the load that brought it.
 ORIGIN = {"archive_year": INT, "file_id": TEXT}
@@ -164,10 +166,14 @@ class Ledger:
 
     def _complete_last_load(self) -> None:
         warehouse, journal = self.warehouse, _journal(self.last_load())
-        for year in warehouse.children(journal):
+
+        def move_files(year: str) -> None:
             for name in warehouse.children(f"{journal}/{year}"):
                 target = warehouse.path(f"{LEDGER_TABLE}/{year}/{TIER}={OPEN}/{name}")
                 move(warehouse.spark, warehouse.path(f"{journal}/{year}/{name}"), target)
+
+        with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+            list(pool.map(move_files, warehouse.children(journal)))
         warehouse.create(LEDGER_TABLE, STORED_LEDGER, *PARTITIONS)
 
     def _standby_years(self) -> set[int | None]:

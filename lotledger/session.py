@@ -30,6 +30,9 @@ DEFAULTS = {
     # Estimates from compressed files run low, so all but tiny lookups are broadcast only once measured.
     "spark.sql.autoBroadcastJoinThreshold": "2m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+    # A table has a folder for each of a few dozen years, which are listed faster than a job is started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.sql.hive.gatherFastStats": "false",
     **STATE_ON_DISK,
 }
 
