@@ -45,14 +45,14 @@ BITMAP_BYTES_AT_ONCE = 2**20
 
 
 def similarity_classes(
-    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, tolerance: float = 1e-4, seed: int = 0
+    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, tolerance: float = 1e-6, seed: int = 0
 ) -> DataFrame:
     """Link documents (`doc_id`, `text`) whose shingle sets have a Jaccard similarity of `threshold` or more.
 
     Returns for each document its `doc_id`, `class_id` (the least id that links lead to, its own
     included), `n_links` (the documents linked directly, copies included) and `kept` (whether it is
     the first of its class). No link is false. A pair just at the threshold is missed with a
-    probability of the order of `tolerance`, and closer pairs far more rarely.
+    probability under ten times `tolerance`, and closer pairs far more rarely.
 
     A null text is empty. A text of fewer than `shingle_words` words is one shingle, and texts
     without words link only with their exact copies. Rows without an id are left out, and rows with
@@ -63,7 +63,7 @@ def similarity_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, tolerance: float = 1e-4, seed: int = 0
+    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, tolerance: float = 1e-6, seed: int = 0
 ) -> DataFrame:
     """The document that `similarity_classes` keeps of each class, with all its columns.
 
