@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotledger.ingest.ledger import LOAD_JOURNAL
 from lotledger.models.facts import fact_sales
-from lotledger.models.staging import stage_sales
+from lotledger.models.staging import stage_stored_sales
 from lotledger.schemas import POSTCODE_REGIONS
 from lotledger.sources.csv_files import read_lookup_csv
 from lotledger.sources.storage import make_folder
@@ -37,7 +37,7 @@ def load_region_lookup(warehouse: Warehouse, csv_path: str) -> DataFrame:
 
 def publish_staging(warehouse: Warehouse, ledger: DataFrame) -> DataFrame:
     """Store the staged sales, so that the models and reports after them need not de-duplicate."""
-    return warehouse.replace(STAGE_SALES, stage_sales(ledger))
+    return warehouse.replace(STAGE_SALES, stage_stored_sales(ledger))
 
 
 def record_staging_build(warehouse: Warehouse, load: int) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lotledger.functions import classify
 from lotledger.functions.text import strip_to_null, strip_upper
 from lotledger.functions.times import local_time, utc_instant
+from lotledger.operators.joins import hot_key_test
 from lotledger.operators.picks import first_per_group
 from lotledger.schemas import SALE_LEDGER
 
@@ -55,8 +56,8 @@ def _latest(hashed: DataFrame) -> DataFrame:
     return first_per_group(hashed, ["_sale_hash", *SALE_KEY], order).select(*SALE_LEDGER.names)
 
 
-def _versions(ledger: DataFrame) -> DataFrame:
-    copies = _hashed(ledger).groupBy("_sale_hash", *VERSION_KEY)
+def _versions(hashed: DataFrame) -> DataFrame:
+    copies = hashed.groupBy("_sale_hash", *VERSION_KEY)
     return copies.agg(
         F.max("processed_datetime").alias("processed_datetime"),
         *[F.min(name).alias(name) for name in DESCRIPTIVE],
@@ -70,12 +71,12 @@ def collapse_repeats(ledger: DataFrame) -> DataFrame:
     It has the latest publication time of the copies and, so that reruns agree, the least
     non-null value of each descriptive column.
     """
-    return _versions(ledger).select(*SALE_LEDGER.names, "copies")
+    return _versions(_hashed(ledger)).select(*SALE_LEDGER.names, "copies")
 
 
 def current_versions(ledger: DataFrame) -> DataFrame:
     """One ledger row per sale: its current version, in the order of `version_rank`."""
-    return _latest(_versions(ledger))
+    return _latest(_versions(_hashed(ledger)))
 
 
 def staged_columns() -> list[Column]:
@@ -110,6 +111,18 @@ def stage_sales(ledger: DataFrame) -> DataFrame:
     return current_versions(ledger).select(*staged_columns())
 
 
+def stage_stored_sales(ledger: DataFrame) -> DataFrame:
+    """`stage_sales` for a stored ledger whose every column is wanted.
+
+    An ordinary sale has few copies, so it is cheaper to shuffle its rows once, unreduced, and do both
+    steps there. A sample finds the sales with very many rows, which keep the way that reduces first.
+    """
+    is_hot = hot_key_test(ledger, SALE_KEY)
+    ordinary = _hashed(ledger if is_hot is None else ledger.where(~is_hot)).repartition("_sale_hash")
+    sales = _latest(_versions(ordinary)).select(*staged_columns())
+    return sales if is_hot is None else sales.unionByName(stage_sales(ledger.where(is_hot)))
+
+
 def stage_terms(ledger: DataFrame) -> DataFrame:
     """The `TERMS` of `stage_sales`. A sale's latest row has them all, so one shuffle is enough."""
     return _latest(_hashed(ledger)).select(*staged_columns()).select(*TERMS)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.sources.storage import materialize
@@ -56,15 +56,21 @@ def join_skewed(
     Which keys count as hot decides the route of a row, never the result. If there are any,
     `lookup` is stored in `scratch`, or else until the application ends.
     """
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
+        return join_on(rows, lookup, keys, how)
+    stored = materialize(lookup, scratch)
+    in_place = join_lookup(rows.where(is_hot), stored.where(is_hot), keys, how)
+    return in_place.unionByName(join_on(rows.where(~is_hot), stored, keys, how))
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the keys that a sample of stored rows shows to be hot; None if there are none."""
     key_hash = F.xxhash64(*keys)
     probed = rows.select(key_hash.alias("hash")).sample(PROBED_SHARE, seed=0).groupBy("hash").count()
     routed = ROUTED_KEYS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = probed.where(F.col("count") >= HOT_ROWS * PROBED_SHARE).orderBy(F.desc("count")).take(routed)
-    if not hot:
-        return join_on(rows, lookup, keys, how)
-    is_hot, stored = key_hash.isin([key.hash for key in hot]), materialize(lookup, scratch)
-    in_place = join_lookup(rows.where(is_hot), stored.where(is_hot), keys, how)
-    return in_place.unionByName(join_on(rows.where(~is_hot), stored, keys, how))
+    return key_hash.isin([key.hash for key in hot]) if hot else None
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

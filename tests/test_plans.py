@@ -108,7 +108,7 @@ def test_identical_copies_are_spread_without_adaptive_execution(spark, configure
 
 
 @pytest.mark.usefixtures("hot_keys", "either_join")
-@pytest.mark.parametrize("name", ["merge_losses", "price_outliers", "blank_id_recovery"])
+@pytest.mark.parametrize("name", ["merge_losses", "price_outliers", "blank_id_recovery", "stage_sales"])
 def test_the_route_of_hot_keys_changes_no_result(spark, awkward_dir, name):
     assert assert_matches_sql(named_queries()[name](spark, awkward_dir), load_sql(name), awkward_dir) > 0
 
