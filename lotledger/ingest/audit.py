@@ -95,6 +95,16 @@ def stored_file_id() -> Column:
     return F.col("file_id").cast("string")
 
 
+def next_run(warehouse: Warehouse, prefix: str = "") -> int:
+    """The number under which the next audit will be stored."""
+    return warehouse.last_number(prefix + FILE_AUDIT, "run_id") + 1
+
+
+def stored_audit(warehouse: Warehouse, run: int) -> DataFrame:
+    """The verdicts of one run."""
+    return warehouse.read_numbered(FILE_AUDIT, VERDICTS, "run_id", [run])
+
+
 def store_audit(warehouse: Warehouse, audit: DataFrame, prefix: str = "", run: int | None = None) -> DataFrame:
     """Add one run's verdicts to the audit table and its faulty files to the reject table.
 
@@ -102,7 +112,7 @@ def store_audit(warehouse: Warehouse, audit: DataFrame, prefix: str = "", run: i
     the run's verdicts as read back.
     """
     if run is None:
-        run = warehouse.last_number(prefix + FILE_AUDIT, "run_id") + 1
+        run = next_run(warehouse, prefix)
     stored = warehouse.append(prefix + FILE_AUDIT, audit.withColumn("file_id", stored_file_id()), "run_id", run)
     warehouse.append(prefix + REJECTED_FILES, rejections(stored), "run_id", run)
     return stored

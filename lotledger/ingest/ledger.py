@@ -53,7 +53,8 @@ def within(delivery: DataFrame, years: YearRange) -> DataFrame:
 
 def with_row_keys(sales: DataFrame) -> DataFrame:
     """Yearly sales with their `unique_row_id`, and their `file_id` if they have one."""
-    return sales.withColumn("unique_row_id", row_key()).select(*KEYED_SALES.names, *{"file_id"} & {*sales.columns})
+    origin = ["file_id"] if "file_id" in sales.columns else []
+    return sales.withColumn("unique_row_id", row_key()).select(*KEYED_SALES.names, *origin)
 
 
 def key_origins(keyed: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from lotledger.ingest.audit import FILE_AUDIT, VERDICTS
+from lotledger.ingest.audit import next_run, stored_audit
 from lotledger.ingest.parse import QUARANTINED_LINES, land_files
 from lotledger.operators.joins import join_on
 from lotledger.schemas import INT, LONG, TEXT, schema
@@ -16,9 +16,7 @@ def load_by_line(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     Returns one row per faulty line, with its `reason` and the `salvaged_rows` of its file.
     """
-    earlier = warehouse.last_number(FILE_AUDIT, "run_id")
+    run = next_run(warehouse)
     land_files(warehouse, files, quarantine=True)
-    run = [number for number in warehouse.numbers(QUARANTINED_LINES, "run_id") if number > earlier]
-    faulty = warehouse.read_numbered(QUARANTINED_LINES, FAULTY_LINES, "run_id", run)
-    verdicts = warehouse.read_numbered(FILE_AUDIT, VERDICTS, "run_id", run)
-    return join_on(faulty, verdicts.selectExpr("file_id", "loaded_rows AS salvaged_rows"), ["file_id"])
+    salvaged = stored_audit(warehouse, run).selectExpr("file_id", "loaded_rows AS salvaged_rows")
+    return join_on(warehouse.read_numbered(QUARANTINED_LINES, FAULTY_LINES, "run_id", [run]), salvaged, ["file_id"])

@@ -22,16 +22,13 @@ LOGGED_FILE = schema(
 )
 
 
-def log_run(ledger: Ledger, years: Sequence[int], after_load: int) -> None:
-    """Add a row for each gathered file of the latest audit, whose `years` were merged after a ledger load.
+def log_run(ledger: Ledger, run: int, years: Sequence[int], after_load: int) -> None:
+    """Add a row for each gathered file of a run's audit, whose `years` were merged after a ledger load.
 
     The counts come from the stored yearly datasets and the stored ledger, not from the audit's
     expectations. Earlier runs keep their rows.
     """
     warehouse = ledger.warehouse
-    run = warehouse.last_number(audit.FILE_AUDIT, "run_id")
-    if run == warehouse.last_number(RUN_LOG, "run_id"):
-        return
     parsed = warehouse.read(YEARLY_TABLE, LANDED_SALES).where(F.col("archive_year").isin(list(years)))
     inserted = ledger.inserted_since(after_load).select("file_id", "load_id")
     failures = [F.sum(F.getbit("failed_fields", F.lit(bit))).alias(name) for bit, name in enumerate(FAILURES)]
@@ -42,7 +39,7 @@ def log_run(ledger: Ledger, years: Sequence[int], after_load: int) -> None:
         .agg(F.count("failed_fields").alias("parsed_rows"), F.count("load_id").alias("inserted_rows"), *failures)
     )
     files = (
-        warehouse.read_numbered(audit.FILE_AUDIT, audit.VERDICTS, "run_id", [run])
+        audit.stored_audit(warehouse, run)
         .where(F.col("status") != audit.REPLACED)
         .withColumn("file_name", F.substring_index("path", "/", -1))
         .join(counts, "file_id", "left")

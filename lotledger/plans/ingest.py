@@ -1,11 +1,12 @@
 """The load of yearly deliveries into the ledger."""
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.ingest.audit import next_run
 from lotledger.ingest.ledger import Ledger, YearRange, archive_years, within
 from lotledger.ingest.parse import land_files, land_sales
 from lotledger.ingest.run_log import log_run
@@ -47,7 +48,7 @@ def ingest_archives(
     due = sorted(year for year, fingerprint in fingerprints.items() if finished.get(year) != fingerprint)
     log.info("%d archive years delivered, %d of them to load", len(fingerprints), len(due))
     for group in _commit_groups(due, sizes, bytes_per_commit):
-        _merge_and_log(ledger, land_archives(warehouse, archives.where(F.col("archive_year").isin(group)), quarantine))
+        _load(ledger, land_archives, archives.where(F.col("archive_year").isin(group)), quarantine)
         receipts = [{"archive_year": year, "fingerprint": fingerprints[year]} for year in group]
         warehouse.append(FINISHED_YEARS, literal_table(warehouse.spark, receipts).coalesce(1), "run_id")
     return ledger
@@ -61,7 +62,7 @@ def ingest_archive_folder(warehouse: Warehouse, folder: str, **options) -> Ledge
 def ingest_files(warehouse: Warehouse, files: DataFrame, years: YearRange = None, quarantine: bool = False) -> Ledger:
     """Land, merge and log record files that are unpacked already. Doing it again adds nothing."""
     ledger = Ledger(warehouse)
-    _merge_and_log(ledger, land_files(warehouse, within(files, years), quarantine))
+    _load(ledger, land_files, within(files, years), quarantine)
     return ledger
 
 
@@ -74,10 +75,11 @@ def ingest_sales(warehouse: Warehouse, sales: DataFrame, years: YearRange = None
     return ledger
 
 
-def _merge_and_log(ledger: Ledger, years: Sequence[int]) -> None:
-    opening = ledger.last_load()
+def _load(ledger: Ledger, land: Callable[..., list[int]], delivery: DataFrame, quarantine: bool) -> None:
+    run, opening = next_run(ledger.warehouse), ledger.last_load()
+    years = land(ledger.warehouse, delivery, quarantine)
     ledger.merge_landed(years)
-    log_run(ledger, years, opening)
+    log_run(ledger, run, years, opening)
 
 
 def _delivered_years(archives: DataFrame, quarantine: bool) -> tuple[dict[int, int], dict[int, int]]:

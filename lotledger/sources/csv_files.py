@@ -36,7 +36,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 def read_lookup_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a lookup whose header names the schema's columns, in any letter case. Empty text is null.
 
-    It is read at once, so a malformed file fails before any table is replaced by it.
+    It is read at once, so a malformed file stops a job before that has replaced any table.
     """
     reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return materialize(reader.schema(schema).csv(path))

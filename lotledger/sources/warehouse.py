@@ -100,7 +100,7 @@ class Warehouse:
         earlier = self._files_by_partition(table)
         self._write(table, rows if partition else rows.withColumn(EDITION, F.lit(CURRENT)), partition or EDITION)
         # File names are unique to a write, so a partition that has kept its files got no new rows.
-        for folder, _ in earlier and earlier & self._files_by_partition(table):
+        for folder, _ in earlier & self._files_by_partition(table):
             rows.drop(partition or EDITION).limit(0).write.parquet(self.path(f"{table}/{folder}"), mode="overwrite")
         self.create(table, rows.schema, *filter(None, [partition]))
         return self.read(table, rows.schema)
@@ -128,10 +128,9 @@ class Warehouse:
         if not self.spark.catalog.tableExists(self.sql_name(table)):
             self.create(table, numbered.schema, partition)
         self._write(table, numbered, partition)
-        written = [number] if self.has(f"{table}/{partition}={number}") else []
-        if written:
+        if self.has(f"{table}/{partition}={number}"):
             self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD IF NOT EXISTS PARTITION ({partition} = {number})")
-        return self.read_numbered(table, rows.schema, partition, written)
+        return self.read_numbered(table, rows.schema, partition, [number])
 
     def add_folder(self, folder: str, rows: DataFrame, partition: str) -> bool:
         """Write rows by partition as a new folder, which appears through a single rename.
@@ -160,7 +159,8 @@ class Warehouse:
 
     def read_numbered(self, table: str, schema: StructType, partition: str, numbers: Sequence[int]) -> DataFrame:
         """Some of the appended partitions. Unlike a filter, this lets Spark plan with their true size."""
-        folders = [self.path(f"{table}/{partition}={number}") for number in numbers]
+        named = (f"{table}/{partition}={number}" for number in numbers)
+        folders = [self.path(folder) for folder in named if self.has(folder)]
         reader = self.spark.read.schema(schema)
         rows = reader.option("basePath", self.path(table)).parquet(*folders) if folders else reader.parquet()
         return rows.select(*schema.names)
