@@ -28,7 +28,7 @@ def address_variant_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def respelt_duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dwellings that seem sold twice on one day, once the spellings of their street are matched."""
+    """The dwellings that seem sold twice on one day, under different spellings of their street."""
     return spellings.hidden_duplicates(_respelt_sales(spark, data_dir))
 
 
