@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.ingest.parse import land_files
+from lotledger.session import configured
 from lotledger.sources import unzip
 from lotledger.sources.archives import intact_files, unpack, unreadable_archives
 from lotledger.sources.record_files import is_record_file
@@ -17,6 +18,9 @@ log = logging.getLogger(__name__)
 UNPACKED_FILES = "unpacked_files"
 UNREADABLE_ARCHIVES = "unreadable_archives"
 
+# An unpacked row may hold megabytes, and Parquet is otherwise read thousands of rows at a time.
+LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "4", "parquet.block.size": str(32 * 2**20)}
+
 
 def expand_archives(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
     """Store what the archives hold, and list it: a row per file, or one for a damaged archive."""
@@ -39,7 +43,7 @@ def land_archives(warehouse: Warehouse, archives: DataFrame, quarantine: bool =
 
     Damaged archives are added to a table. The unpacked files are not kept.
     """
-    with scratch_folder(warehouse.spark) as scratch:
+    with scratch_folder(warehouse.spark) as scratch, configured(warehouse.spark, LARGE_ROWS):
         unpacked = unpack(archives, scratch)
         entries = materialize(unpacked.where(is_record_file() | (F.col("kind") == unzip.UNREADABLE)), scratch)
         listed = unreadable_archives(entries).withColumn("archive_id", F.col("archive_id").cast("string"))
