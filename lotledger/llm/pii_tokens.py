@@ -65,10 +65,13 @@ def read_tokens(texts: pa.Array) -> Tokens:
     distinct, word = np.unique(in_text[at], return_inverse=True)
     also_lower = np.bincount(HashIndex(distinct).find(in_text[shape == LOWER])[1], minlength=len(distinct))[word] > 0
     looks, cues = _features(words, text, shape, mark, at, also_lower)
-    # Evidence says no more for being repeated: linked mentions share their looks, and each cue among them counts once.
+    # Evidence says no more for being repeated: linked mentions share their looks, and each cue
+    # and each neighbour among them counts once.
     tree = _skip_trees(len(at), repeated, similar)
     values = np.vstack([np.broadcast_to(_shares(tree), looks.shape), _shares(cues + tree.view(np.uint64))])
-    graph = TokenGraph(np.vstack([looks, cues]), values, (neighbours, repeated, similar))
+    side_by_side = _shares(tree[neighbours[0]] * len(at) + tree[neighbours[1]])
+    strengths = (side_by_side, np.ones(repeated.shape[1]), np.ones(similar.shape[1]))
+    graph = TokenGraph(np.vstack([looks, cues]), values, (neighbours, repeated, similar), strengths)
     continuations = np.flatnonzero(data >> 6 == 2)
     origin, start, end = (
         place - np.searchsorted(continuations, place) for place in (bounds[text[at]], words.starts[at], words.ends[at])
@@ -116,15 +119,13 @@ def _shapes(data: np.ndarray, words: Words) -> np.ndarray:
 def _link_equal(keys: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Edges among the tokens of each key, and the first token of each, in ascending order.
 
-    Mention `i` is joined to `i` less its lowest set bit. That takes one edge for each mention, and no
-    mention is more than log2(mentions) edges from the first.
+    Every later mention is joined to the first. That takes one edge for each mention, and evidence
+    reaches any mention over two edges, so it fades no more among thousands than among three.
     """
     order = np.argsort(keys, kind="stable")
     bounds, tokens = run_bounds(keys[order]), tokens[order]
-    mention = np.arange(len(keys)) - bounds[owners(bounds)]
-    later = np.flatnonzero(mention)
-    edges = np.array([tokens[later - (mention[later] & -mention[later])], tokens[later]])
-    return edges, np.sort(tokens[bounds[:-1]])
+    first = tokens[bounds[owners(bounds)]]
+    return np.array([first, tokens])[:, first != tokens], np.sort(tokens[bounds[:-1]])
 
 
 def _shares(keys: np.ndarray) -> np.ndarray:

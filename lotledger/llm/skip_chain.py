@@ -8,6 +8,7 @@ come from sum-product message passing, and training maximises the Bethe approxim
 Arrays over labels have the label as their first axis.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,11 +22,19 @@ SWEEPS = 12
 
 
 class TokenGraph(NamedTuple):
-    """Hashed features and their values, of shape (templates, tokens), and the (2, edges) ends of each kind of edge."""
+    """Hashed features and their values, of shape (templates, tokens), and the (2, edges) ends of each kind of edge.
+
+    An edge's strength is the share of its kind's log potential that it carries.
+    """
 
     features: np.ndarray
     values: np.ndarray
     edges: tuple[np.ndarray, ...]
+    strengths: tuple[np.ndarray, ...]
+
+    def edge_potentials(self, potentials: np.ndarray) -> list[np.ndarray]:
+        """The log potential of each edge, by kind."""
+        return [potential * strength for potential, strength in zip(potentials, self.strengths)]
 
 
 class Beliefs(NamedTuple):
@@ -48,14 +57,14 @@ class SkipChain:
         tokens = graph.features.shape[1]
         found, feature = index.find(graph.features.reshape(-1))
         scores = _sum_by(found % max(tokens, 1), self.weights[:, feature] * graph.values.take(found), tokens)
-        return propagate(scores, graph.edges, self.potentials).tokens
+        return propagate(scores, graph.edges, graph.edge_potentials(self.potentials)).tokens
 
 
-def propagate(scores: np.ndarray, edges: tuple[np.ndarray, ...], potentials: np.ndarray) -> Beliefs:
+def propagate(scores: np.ndarray, edges: tuple[np.ndarray, ...], potentials: Sequence[np.ndarray | float]) -> Beliefs:
     """Pass messages along all edges at once, `SWEEPS` times, given the log potentials of tokens and edges."""
     linked, ends = np.unique(np.hstack(edges), return_inverse=True)
     sizes = [pairs.shape[1] for pairs in edges]
-    reward = np.repeat(np.expm1(potentials), sizes)
+    reward = np.expm1(np.concatenate(list(map(np.broadcast_to, potentials, sizes))))
     own, ends = scores[:, linked], ends.reshape(2, -1)
     # Entry [:, side, edge] is the log message that this end of the edge receives from the other.
     received, gathered = np.zeros((len(scores), *ends.shape)), own
@@ -74,7 +83,8 @@ def fit_skip_chain(
     tokens = len(labels)
     found, feature = HashIndex(features).find(graph.features.reshape(-1))
     token, value, truth = found % max(tokens, 1), graph.values.take(found), np.eye(n_labels)[:, labels]
-    agreements = np.array([(labels[left] == labels[right]).sum() for left, right in graph.edges])
+    agrees = [labels[left] == labels[right] for left, right in graph.edges]
+    agreements = np.array(list(map(np.dot, agrees, graph.strengths)))
     degree = np.bincount(np.hstack(graph.edges).reshape(-1), minlength=tokens)
 
     def model_of(parameters: np.ndarray) -> SkipChain:
@@ -84,13 +94,14 @@ def fit_skip_chain(
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         model = model_of(parameters)
         scores = _sum_by(token, model.weights[:, feature] * value, tokens)
-        beliefs = propagate(scores, graph.edges, model.potentials)
+        potentials = graph.edge_potentials(model.potentials)
+        beliefs = propagate(scores, graph.edges, potentials)
         entropy, expected = ((degree - 1) * _p_log_p(beliefs.tokens)).sum(), []
-        for potential, cavity in zip(model.potentials, beliefs.cavities):
-            joint = cavity[:, None, 0] * np.exp(potential * np.eye(n_labels))[:, :, None] * cavity[None, :, 1]
+        for potential, strength, cavity in zip(potentials, graph.strengths, beliefs.cavities):
+            joint = cavity[:, None, 0] * np.exp(np.eye(n_labels)[:, :, None] * potential) * cavity[None, :, 1]
             joint /= joint.sum(axis=(0, 1))
             entropy -= _p_log_p(joint).sum()
-            expected.append(joint.trace().sum())
+            expected.append(joint.trace() @ strength)
         excess = _sum_by(feature, (beliefs.tokens - truth)[:, token] * value, len(features))
         gradient = np.concatenate([excess.reshape(-1), expected - agreements])
         return (gradient + penalty / 2 * parameters) @ parameters + entropy, gradient + penalty * parameters

@@ -86,6 +86,17 @@ def test_skip_edges_carry_one_telling_mention_to_distant_and_similar_ones(spark)
     assert found_in(spark, [told], linear_chain) == [[("person", "Okafor")]]
 
 
+@pytest.mark.parametrize("introduction", ["Dr. Okafor", "Dr. Ada Okafor", "signed by Ada Okafor"])
+@pytest.mark.parametrize("mention", ["Okafor", "Ada Okafor"])
+def test_one_telling_mention_reaches_any_number_of_others_wherever_it_stands(spark, introduction, mention):
+    bare, told = f"and then {mention} left the room ", f"we saw it {introduction} today "
+    texts = [bare * before + told + bare * after for before, after in product((0, 1, 21, 2500), repeat=2)]
+    *found, untold = found_in(spark, [*texts, bare * 5000])
+    assert untold == []
+    for text, spans in zip(texts, found):
+        assert sum(kind == "person" and name.endswith("Okafor") for kind, name in spans) == text.count("Okafor")
+
+
 def test_mentions_are_linked_without_pairing_them_all():
     neighbours, repeated, similar = read_tokens(pa.array(["Ana Berg and " * 1000, "Ana"])).graph.edges
     assert (neighbours.shape[1], repeated.shape[1], similar.shape[1]) == (1000, 1998, 0)
