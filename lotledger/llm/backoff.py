@@ -18,16 +18,7 @@ from pyspark.sql import functions as F
 
 from lotledger.llm.arrays import binary_array, binary_values, owners
 from lotledger.llm.frames import readable
-from lotledger.llm.packets import (
-    ADDRESS,
-    ANSWERS,
-    answer,
-    answers_in_order,
-    ask,
-    per_answered_block,
-    per_group,
-    shard_of,
-)
+from lotledger.llm.packets import QUESTIONS, Exchange, Records, Route, per_answered_block
 from lotledger.llm.words import ngram_hashes, positions, split_words, text_chunks
 from lotledger.session import configured
 from lotledger.sources.storage import materialize, scratch_folder
@@ -69,13 +60,17 @@ def backoff_scores(
         unnamed = corpus.select(F.lit(None).cast("long"), readable("text"))
         encoded = encoded.unionByName(_encode(unnamed, scored=False, counted=True))
     with scratch_folder(spark) as scratch, configured(spark, COMPACT_FILES):
-        blocks = materialize(encoded.withColumn("block", F.monotonically_increasing_id()), scratch)
-        words, counted = blocks.agg(F.sum("n_words"), F.sum(F.when(F.col("counted"), F.col("n_words")))).first()
-        shards = max(spark.sparkContext.defaultParallelism, math.ceil((words or 0) / SHARD_NGRAMS))
-        scorer = _Scorer(order, discount, counted or 0)
+        # Blocks that only add to the counts get negative numbers, and no answers.
+        number = F.monotonically_increasing_id() - F.when(F.col("scored"), 0).otherwise(2**62)
+        blocks = materialize(encoded.withColumn("block", number), scratch)
+        counted_words = F.sum(F.when(F.col("counted"), F.col("n_words")))
+        n_blocks, words, counted = blocks.agg(F.count("*"), F.sum("n_words"), counted_words).fillna(0).first()
+        route = Route.plan(n_blocks, max(spark.sparkContext.defaultParallelism, math.ceil(words / SHARD_NGRAMS)))
+        count_type = np.min_scalar_type(counted)
+        table = _CountTable(route, key_type=np.uint64, value_type=count_type, answer_type=count_type)
         # One order at a time, so that only one count table is being shuffled.
-        counts = [materialize(_joined_counts(blocks, n, shards, scorer), scratch) for n in range(1, order + 1)]
-        answers = reduce(DataFrame.unionByName, counts)
+        counts = [materialize(_joined_counts(blocks, n, table), scratch) for n in range(1, order + 1)]
+        answers, scorer = reduce(DataFrame.unionByName, counts), _Scorer(table, order, discount, counted)
         sums = materialize(per_answered_block(blocks.where("scored"), answers, scorer.sum_by_document, SUMS))
     perplexity = F.exp(-F.try_divide("log_score", "n_words"))
     return sums.select("doc_id", "n_words", "log_score", perplexity.alias("perplexity"), "matched")
@@ -106,42 +101,38 @@ def _decode(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return vocabulary[numbers], binary_values(block["bounds"], np.int64)[0]
 
 
-def _joined_counts(blocks: DataFrame, n: int, shards: int, scorer: "_Scorer") -> DataFrame:
+class _CountTable(Exchange):
+    """The corpus counts of the n-grams of one order, partitioned by their hashes."""
+
+    def resolve(self, asked: Records) -> np.ndarray:
+        """Add up one partition, and look every n-gram that was sent up in it."""
+        table_row = np.unique(asked.keys, return_inverse=True)[1]
+        return np.bincount(table_row, asked.values)[table_row]
+
+
+def _joined_counts(blocks: DataFrame, n: int, table: _CountTable) -> DataFrame:
     """For each block that is scored, the corpus counts of its distinct n-grams."""
-    schema = f"{ADDRESS}, ngrams binary, counts binary, scored boolean"
-    partial_counts = blocks.mapInArrow(partial(_count_ngrams, n, shards), schema)
-    return per_group(partial_counts, "shard", scorer.join_totals, ANSWERS).withColumn("n", F.lit(n))
+    partial_counts = blocks.mapInArrow(partial(_count_ngrams, n, table), QUESTIONS)
+    return table.answers(partial_counts).where("block >= 0").withColumn("n", F.lit(n))
 
 
-def _count_ngrams(n: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(n: int, table: _CountTable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, flags in enumerate(batch.select(["block", "scored", "counted"]).to_pylist()):
+        for row, flags in enumerate(batch.select(["block", "counted"]).to_pylist()):
             hashes, bounds = _decode(batch[row : row + 1])
             position = positions(bounds)
             ngrams, counts = np.unique(ngram_hashes(hashes, position, n)[position >= n - 1], return_counts=True)
-            counts = (counts * flags["counted"]).astype(np.uint32)
-            rows = ask(flags["block"], shard_of(ngrams, shards), ngrams=ngrams, counts=counts)
-            yield from rows.append_column("scored", pa.repeat(flags["scored"], len(rows))).to_batches()
+            rows = table.ask(flags["block"], table.route.shard_of(ngrams), ngrams, counts * flags["counted"])
+            yield from rows.to_batches()
 
 
 @dataclass(frozen=True)
 class _Scorer:
+    table: _CountTable
     order: int
     discount: float
     counted_words: int
 
-    @property
-    def count_type(self) -> np.dtype:
-        """The narrowest type that holds any count."""
-        return np.min_scalar_type(self.counted_words)
-
-    def join_totals(self, asked: pa.Table) -> pa.Table:
-        """Add up one partition of a count table, and look every n-gram that was sent up in it."""
-        ngrams, bounds = binary_values(asked["ngrams"], np.uint64)
-        table_row = np.unique(ngrams, return_inverse=True)[1]
-        table = np.bincount(table_row, binary_values(asked["counts"], np.uint32)[0]).astype(self.count_type)
-        return answer(asked, table[table_row], bounds).filter(asked["scored"])
-
     def sum_by_document(self, block: pa.Table, counts: pa.Table) -> pa.Table:
         hashes, bounds = _decode(block)
         doc, position, lengths = owners(bounds), positions(bounds), np.diff(bounds)
@@ -152,7 +143,7 @@ class _Scorer:
             whole = np.flatnonzero(position >= n - 1)
             ngram = np.unique(ngram_hashes(hashes, position, n)[whole], return_inverse=True)[1]
             count = np.zeros(len(hashes), np.int64)
-            count[whole] = answers_in_order(counts.filter(pc.equal(counts["n"], n)), self.count_type)[ngram]
+            count[whole] = self.table.answers_in_order(counts.filter(pc.equal(counts["n"], n)))[ngram]
             if is_counted:
                 _, pair, own = np.unique(ngram * len(lengths) + doc[whole], return_inverse=True, return_counts=True)
                 count[whole] -= own[pair]

@@ -1,27 +1,39 @@
-"""Shuffling many small records as a few rows.
+"""Shuffling many small records as a few rows, to tasks that stay bounded however common a key is.
 
 A *block* is a bounded share of the documents, and a *shard* a bounded share of the hashed keys.
 Each block sends one row to each shard that it has keys for, and the cells of that row are packed
-arrays. The shard answers with a row that holds one value for each key, in the same order. Blocks
-send each key once, so a key that occurs everywhere costs its shard one record for each block.
+arrays. The shard answers with a row that holds one value for each key, in the same order.
+
+Blocks send each key once, so a key that occurs everywhere costs its shard one record for each
+sender. Beyond `FAN_IN` blocks, *relays* stand between. A relay takes what a band of blocks has for
+a range of shards, merges equal keys, asks on as if it were one block, and hands the answers down.
+So no task hears from much more than `FAN_IN` senders, and rows stay well filled at any size.
 """
 
+import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable
+from dataclasses import dataclass, replace
+from typing import ClassVar, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from lotledger.llm.arrays import binary_array, binary_values, owners, run_bounds
 
-from lotledger.llm.arrays import binary_array, binary_values, run_bounds
+# With blocks of 4 MB, 64 GB of text need no relay and a petabyte needs one level of them.
+FAN_IN = 2**14
 
-ADDRESS = "shard long, block long"
-ANSWERS = f"{ADDRESS}, answers binary"
+QUESTIONS = "shard long, block long, keys binary, values binary, targets binary"
+ANSWERS = "shard long, block long, answers binary"
 
 
-def per_group(rows: DataFrame, key: str, task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Run a task on the rows of each `shard` or each `block`."""
+def per_group(groups: GroupedData, task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Run a task on the rows of each group."""
     # Spark counts a function's parameters, and would take the `self` of a method for the key.
-    return rows.groupBy(key).applyInArrow(lambda group: task(group), schema)
+    return groups.applyInArrow(lambda group: task(group), schema)
 
 
 def per_answered_block(
@@ -32,23 +44,117 @@ def per_answered_block(
     return paired.applyInArrow(lambda block, answered: task(block, answered), schema)
 
 
-def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each scrambled hash. It follows the upper half, so sorted hashes are grouped by shard."""
-    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
-
-
-def ask(block: int, shard: np.ndarray, **fields: np.ndarray) -> pa.Table:
-    """The rows that carry a block's records, which are given in ascending order of `shard`."""
-    bounds = run_bounds(shard)
-    address = {"shard": shard[bounds[:-1]], "block": np.full(len(bounds) - 1, block, np.int64)}
-    return pa.table(address | {name: binary_array(values, bounds) for name, values in fields.items()})
-
-
-def answer(asked: pa.Table, answers: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    """The rows that return a value for each record of `asked`, whose rows hold the records within `bounds`."""
-    return asked.select(["shard", "block"]).append_column("answers", binary_array(answers, bounds))
-
-
-def answers_in_order(answered: pa.Table, dtype: np.dtype | type) -> np.ndarray:
-    """All answers to one block, in the order in which it asked."""
-    return binary_values(answered.sort_by("shard")["answers"], dtype)[0]
+class Route(NamedTuple):
+    """The number of shards, the levels of relays before them, and the senders that each task hears from."""
+
+    shards: int
+    relays: int
+    fan_in: int
+
+    @classmethod
+    def plan(cls, blocks: int, shards: int) -> "Route":
+        """The route with the fewest relays, over which the senders are shared evenly."""
+        hops = 1
+        while FAN_IN**hops < blocks:
+            hops += 1
+        return cls(shards, hops - 1, math.ceil(blocks ** (1 / hops)))
+
+    @property
+    def spread(self) -> int:
+        """The bands of senders at the next hop, and also the shards in a range, so that a relay is a shard's size."""
+        return self.fan_in**self.relays
+
+    def shard_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The shard of each scrambled hash. It follows the upper half, so sorted hashes are grouped by shard."""
+        return ((hashes >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)).view(np.int64)
+
+
+class Records(NamedTuple):
+    """The keys and values that some rows of `QUESTIONS` hold, and their bounds by row."""
+
+    keys: np.ndarray
+    values: np.ndarray
+    bounds: np.ndarray
+
+
+@dataclass(frozen=True)
+class Exchange(ABC):
+    """Questions that blocks put to shards about keys with a value. Relays `combine` the values of equal keys."""
+
+    route: Route
+    key_type: np.dtype | type
+    value_type: np.dtype | type
+    answer_type: np.dtype | type
+
+    combine: ClassVar[np.ufunc] = np.add
+    reply_schema: ClassVar[str] = ANSWERS
+
+    @abstractmethod
+    def resolve(self, asked: Records) -> np.ndarray:
+        """The answer to each of all the records of a shard."""
+
+    def hand_down(self, asked: Records, combined: np.ndarray, answers: np.ndarray) -> np.ndarray:
+        """The answer to each record of a relay, given the value that it sent on for the key and the answer to that."""
+        return answers
+
+    def reply(self, rows: pa.Table, asked: Records, answers: np.ndarray) -> pa.Table:
+        """The rows of `reply_schema` that return an answer for each record."""
+        return rows.select(["shard", "block"]).append_column("answers", binary_array(answers, asked.bounds))
+
+    def ask(self, block: int, shards: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+        """The rows of `QUESTIONS` that carry a block's records, which are given in ascending order of their shards."""
+        address = shards // self.route.spread
+        bounds = run_bounds(address)
+        targets = binary_array(shards.astype(np.uint32), bounds) if self.route.relays else None
+        return pa.table(
+            {
+                "shard": address[bounds[:-1]],
+                "block": np.full(len(bounds) - 1, block, np.int64),
+                "keys": binary_array(keys, bounds),
+                "values": binary_array(values.astype(self.value_type), bounds),
+                "targets": pa.nulls(len(bounds) - 1, pa.binary()) if targets is None else targets,
+            }
+        )
+
+    def answers(self, questions: DataFrame) -> DataFrame:
+        """A row of `reply_schema` for each row of `questions`."""
+        if not self.route.relays:
+            return per_group(questions.groupBy("shard"), self._answer_shard, self.reply_schema)
+        banded = questions.withColumn("band", F.pmod(F.xxhash64("block"), F.lit(self.route.spread)))
+        relays = banded.groupBy("shard", "band")
+        answered = self._onward.answers(per_group(relays, self._ask_on, QUESTIONS))
+        returned = answered.withColumn("range", F.expr(f"shard div {self.route.fan_in}")).groupBy("range", "block")
+        return relays.cogroup(returned).applyInArrow(lambda own, got: self._answer_band(own, got), self.reply_schema)
+
+    def answers_in_order(self, answered: pa.Table) -> np.ndarray:
+        """All answers to one block, in the order in which it asked."""
+        return binary_values(answered.sort_by("shard")["answers"], self.answer_type)[0]
+
+    @property
+    def _onward(self) -> Self:
+        return replace(self, route=self.route._replace(relays=self.route.relays - 1))
+
+    def _records(self, rows: pa.Table) -> Records:
+        return Records(binary_values(rows["keys"], self.key_type)[0], *binary_values(rows["values"], self.value_type))
+
+    def _answer_shard(self, rows: pa.Table) -> pa.Table:
+        asked = self._records(rows)
+        return self.reply(rows, asked, self.resolve(asked).astype(self.answer_type))
+
+    def _ask_on(self, rows: pa.Table) -> pa.Table:
+        shards, keys, values, _ = self._merged(rows)
+        return self._onward.ask(rows["band"][0].as_py(), shards, keys, values)
+
+    def _answer_band(self, rows: pa.Table, answered: pa.Table) -> pa.Table:
+        asked, (*_, combined, place) = self._records(rows), self._merged(rows)
+        answers = self.hand_down(asked, combined[place], self.answers_in_order(answered)[place])
+        return self.reply(rows, asked, answers.astype(self.answer_type))
+
+    def _merged(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct shards and keys in sorted order, their combined values, and each record's place among them."""
+        asked, shards = self._records(rows), binary_values(rows["targets"], np.uint32)[0].astype(np.int64)
+        order = np.lexsort((asked.keys, shards))
+        runs = run_bounds(shards[order], asked.keys[order])
+        first, place = order[runs[:-1]], np.empty_like(order)
+        place[order] = owners(runs)
+        return shards[first], asked.keys[first], self.combine.reduceat(asked.values[order], runs[:-1]), place

@@ -19,27 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.arrays import (
-    binary_array,
-    binary_values,
-    bounds_of,
-    list_array,
-    owners,
-    portions,
-    ranges,
-    scramble,
-    struct_array,
-)
-from lotledger.llm.packets import (
-    ADDRESS,
-    ANSWERS,
-    answer,
-    answers_in_order,
-    ask,
-    per_answered_block,
-    per_group,
-    shard_of,
-)
+from lotledger.llm.arrays import binary_array, bounds_of, list_array, owners, portions, ranges, scramble, struct_array
+from lotledger.llm.packets import ANSWERS, QUESTIONS, Exchange, Records, Route, per_answered_block, per_group
 from lotledger.llm.prefix_free import Parsing, distinct_rows, sliding
 from lotledger.llm.words import joined_bytes
 from lotledger.sources.storage import materialize
@@ -72,18 +53,17 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 50) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     total = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(cores, math.ceil(total / BLOCK_BYTES))))
-    blocks = texts.withColumn("block", block)
-    mean_gap = (parsing.gap + 1) / 2
+    n_blocks, mean_gap = max(cores, math.ceil(total / BLOCK_BYTES)), (parsing.gap + 1) / 2
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
 
-    counting = _Exchange(parsing, max(cores, math.ceil(total / mean_gap / SHARD_TRIGGERS)), HOT_TRIGGER)
-    triggers = per_group(blocks, "block", counting.send_triggers, f"{ADDRESS}, hashes binary, counts binary")
-    kinds = materialize(per_group(triggers, "shard", counting.count_triggers, f"{ANSWERS}, repeated long"))
+    route = Route.plan(n_blocks, max(cores, math.ceil(total / mean_gap / SHARD_TRIGGERS)))
+    counting = _TriggerCount(route, np.uint32, np.min_scalar_type(total), np.uint8, parsing, HOT_TRIGGER)
+    kinds = materialize(counting.answers(per_group(blocks.groupBy("block"), counting.send_triggers, QUESTIONS)))
     repeated = kinds.agg(F.sum("repeated")).first()[0] or 0
 
-    sorting = _Exchange(parsing, max(cores, math.ceil(min(total, repeated * mean_gap) / SHARD_SUFFIXES)), HOT_TRIGGER)
-    entries = per_answered_block(blocks, kinds, sorting.send_contexts, f"{ADDRESS}, contexts binary, doc_ids binary")
-    marks = per_group(entries, "shard", sorting.mark_repeats, ANSWERS)
+    route = Route.plan(n_blocks, max(cores, math.ceil(min(total, repeated * mean_gap) / SHARD_SUFFIXES)))
+    sorting = _SuffixSort(route, np.dtype(f"S{parsing.width}"), np.int64, np.uint32, parsing, counting)
+    marks = sorting.answers(per_answered_block(blocks, kinds, sorting.send_contexts, QUESTIONS))
     return per_answered_block(blocks, kinds.unionByName(marks, allowMissingColumns=True), sorting.cut, RESULT)
 
 
@@ -111,42 +91,70 @@ class _Questions(NamedTuple):
     leads: np.ndarray
 
 
+def _parse(parsing: Parsing, docs: pa.Table) -> _Parse:
+    """Each suffix with `depth` bytes left in its document belongs to the first trigger from its start on."""
+    data, bounds = joined_bytes(docs["text"])
+    triggers = parsing.triggers(data)
+    doc = owners(np.searchsorted(triggers, bounds))
+    greatest = np.minimum(np.diff(triggers, prepend=-1) - 1, triggers - bounds[doc])
+    least = np.maximum(triggers + parsing.depth - (bounds[doc + 1] - 1), 0)
+    used = np.flatnonzero((least <= greatest) & docs["doc_id"].is_valid().to_numpy()[doc])
+    triggers, doc_ids = triggers[used], docs["doc_id"].fill_null(0).to_numpy()[doc[used]]
+    leads = least[used].astype(np.int8), greatest[used].astype(np.int8)
+    return _Parse(data, bounds, triggers, parsing.trigger_hashes(data, triggers), doc_ids, *leads)
+
+
 @dataclass(frozen=True)
-class _Exchange:
-    """The tasks of one exchange between the blocks and a number of shards."""
+class _TriggerCount(Exchange):
+    """Blocks send how often they hold each trigger, and learn whether it is `UNIQUE`, `REPEATED` or `HOT`."""
 
     parsing: Parsing
-    shards: int
     hot_trigger: int
 
+    reply_schema = f"{ANSWERS}, repeated long"
+
     def send_triggers(self, docs: pa.Table) -> pa.Table:
         """The shard implies the upper half of a hash. A false match only makes a suffix be sorted needlessly."""
-        hashes, counts = np.unique(self._parse(docs).hashes, return_counts=True)
-        block, shard = docs["block"][0].as_py(), shard_of(hashes, self.shards)
-        return ask(block, shard, hashes=hashes.astype(np.uint32), counts=counts.astype(np.uint32))
-
-    def count_triggers(self, asked: pa.Table) -> pa.Table:
-        (hashes, bounds), (counts, _) = (binary_values(asked[name], np.uint32) for name in ("hashes", "counts"))
-        trigger = np.unique(hashes, return_inverse=True)[1]
-        totals = np.bincount(trigger, counts)[trigger]
-        kinds = np.select([totals > self.hot_trigger, totals > 1], [HOT, REPEATED], UNIQUE).astype(np.uint8)
-        repeated = np.add.reduceat(counts * (kinds != UNIQUE), bounds[:-1], dtype=np.int64)
-        return answer(asked, kinds, bounds).append_column("repeated", pa.array(repeated))
+        hashes, counts = np.unique(_parse(self.parsing, docs).hashes, return_counts=True)
+        return self.ask(docs["block"][0].as_py(), self.route.shard_of(hashes), hashes.astype(np.uint32), counts)
+
+    def resolve(self, asked: Records) -> np.ndarray:
+        trigger = np.unique(asked.keys, return_inverse=True)[1]
+        totals = np.bincount(trigger, asked.values)[trigger]
+        return np.select([totals > self.hot_trigger, totals > 1], [HOT, REPEATED], UNIQUE)
+
+    def reply(self, rows: pa.Table, asked: Records, answers: np.ndarray) -> pa.Table:
+        """The occurrences of `repeated` triggers tell how many shards the sorting needs."""
+        repeated = np.add.reduceat(asked.values * (answers != UNIQUE), asked.bounds[:-1], dtype=np.int64)
+        return super().reply(rows, asked, answers).append_column("repeated", pa.array(repeated))
+
+
+@dataclass(frozen=True)
+class _SuffixSort(Exchange):
+    """Blocks send each context with its first document, and learn which of its leads an earlier document holds."""
+
+    parsing: Parsing
+    counting: _TriggerCount
+
+    combine = np.minimum
 
     def send_contexts(self, docs: pa.Table, kinds: pa.Table) -> pa.Table:
-        questions = self._questions(self._parse(docs), kinds)
-        return ask(docs["block"][0].as_py(), questions.shards, contexts=questions.contexts, doc_ids=questions.first_ids)
+        questions = self._questions(_parse(self.parsing, docs), kinds)
+        return self.ask(docs["block"][0].as_py(), questions.shards, questions.contexts, questions.first_ids)
 
-    def mark_repeats(self, asked: pa.Table) -> pa.Table:
-        contexts = binary_values(asked["contexts"], np.uint8)[0].reshape(-1, self.parsing.width)
-        doc_ids, bounds = binary_values(asked["doc_ids"], np.int64)
-        return answer(asked, self.parsing.repeated_leads(contexts, doc_ids), bounds)
+    def resolve(self, asked: Records) -> np.ndarray:
+        return self.parsing.repeated_leads(self._contexts(asked), asked.values)
+
+    def hand_down(self, asked: Records, combined: np.ndarray, answers: np.ndarray) -> np.ndarray:
+        """A context that an earlier document of the band holds is repeated in all its leads."""
+        least, greatest = self._contexts(asked)[:, -2:].astype(np.int64).T
+        return np.where(asked.values > combined, _lead_masks(least, greatest), answers)
 
     def cut(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         """The block's questions are derived again, which is cheaper than shuffling their positions."""
-        parse, is_mark = self._parse(docs), answers["repeated"].is_null().to_numpy()
+        parse, is_mark = _parse(self.parsing, docs), answers["repeated"].is_null().to_numpy()
         questions = self._questions(parse, answers.filter(~is_mark))
-        marks = answers_in_order(answers.filter(is_mark), np.uint32)[questions.used]
+        marks = self.answers_in_order(answers.filter(is_mark))[questions.used]
         marks = np.where(questions.doc_ids > questions.first_ids[questions.used], questions.leads, marks)
         depth = self.parsing.depth
         starts = np.zeros(depth - 1 + len(parse.data), bool)
@@ -154,21 +162,12 @@ class _Exchange:
             starts[depth - 1 + questions.triggers[(marks >> lead) & 1 == 1] - lead] = True
         return _without(docs["doc_id"], parse, sliding(np.maximum, starts, depth))
 
-    def _parse(self, docs: pa.Table) -> _Parse:
-        """Each suffix with `depth` bytes left in its document belongs to the first trigger from its start on."""
-        data, bounds = joined_bytes(docs["text"])
-        triggers = self.parsing.triggers(data)
-        doc = owners(np.searchsorted(triggers, bounds))
-        greatest = np.minimum(np.diff(triggers, prepend=-1) - 1, triggers - bounds[doc])
-        least = np.maximum(triggers + self.parsing.depth - (bounds[doc + 1] - 1), 0)
-        used = np.flatnonzero((least <= greatest) & docs["doc_id"].is_valid().to_numpy()[doc])
-        triggers, doc_ids = triggers[used], docs["doc_id"].fill_null(0).to_numpy()[doc[used]]
-        leads = least[used].astype(np.int8), greatest[used].astype(np.int8)
-        return _Parse(data, bounds, triggers, self.parsing.trigger_hashes(data, triggers), doc_ids, *leads)
+    def _contexts(self, asked: Records) -> np.ndarray:
+        return asked.keys.view(np.uint8).reshape(-1, self.parsing.width)
 
     def _questions(self, parse: _Parse, kinds: pa.Table) -> _Questions:
         """The result's order follows from the contexts alone, however the block's documents are ordered."""
-        kind = answers_in_order(kinds, np.uint8)[np.unique(parse.hashes, return_inverse=True)[1]]
+        kind = self.counting.answers_in_order(kinds)[np.unique(parse.hashes, return_inverse=True)[1]]
         pieces = np.choose(kind, [0, 1, parse.greatest_lead - parse.least_lead + 1])
         entry, least = ranges(parse.least_lead, pieces)
         is_hot, triggers = kind[entry] == HOT, parse.triggers[entry]
@@ -177,9 +176,9 @@ class _Exchange:
         found, used = [np.zeros((0, 8 + self.parsing.width), np.uint8)], np.zeros(len(entry), np.int64)
         for part in portions(np.ones(len(entry), np.int8), CONTEXTS_AT_ONCE):
             contexts = self.parsing.contexts(parse.data, triggers[part], least[part], greatest[part])
-            route = parse.hashes[entry[part]]
-            route[is_hot[part]] = _row_hashes(contexts[is_hot[part]])
-            shard = shard_of(route, self.shards).astype(">i8").view(np.uint8).reshape(-1, 8)
+            hashes = parse.hashes[entry[part]]
+            hashes[is_hot[part]] = _row_hashes(contexts[is_hot[part]])
+            shard = self.route.shard_of(hashes).astype(">i8").view(np.uint8).reshape(-1, 8)
             distinct, place = distinct_rows(np.hstack([shard, contexts]))
             used[part] = place + sum(map(len, found))
             found.append(distinct)
@@ -188,7 +187,11 @@ class _Exchange:
         first_ids = np.full(len(distinct), np.iinfo(np.int64).max)
         np.minimum.at(first_ids, used, doc_ids)
         shards = distinct[:, :8].copy().view(">i8")[:, 0].astype(np.int64)
-        return _Questions(shards, distinct[:, 8:], first_ids, used, triggers, doc_ids, (2 << greatest) - (1 << least))
+        return _Questions(shards, distinct[:, 8:], first_ids, used, triggers, doc_ids, _lead_masks(least, greatest))
+
+
+def _lead_masks(least: np.ndarray, greatest: np.ndarray) -> np.ndarray:
+    return (2 << greatest) - (1 << least)
 
 
 def _row_hashes(rows: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from lotledger.llm import backoff
+from lotledger.llm import backoff, packets
 from lotledger.llm.backoff import backoff_scores
 from lotledger.llm.queries import language_model_scores
 from tests.compare import assert_rows
@@ -58,6 +58,16 @@ def test_odd_rows_in_many_blocks_and_shards_match_brute_force(spark, monkeypatch
     assert_rows(backoff_scores(documents(spark, odd_rows), order=order), brute_force(odd_rows, order=order))
 
 
+@pytest.mark.parametrize("corpus_rows", [None, 40])
+def test_counts_that_pass_through_relays_match_brute_force(spark, monkeypatch, odd_rows, corpus_rows):
+    monkeypatch.setattr(backoff, "BLOCK_BYTES", 200)
+    monkeypatch.setattr(backoff, "SHARD_NGRAMS", 5000)
+    monkeypatch.setattr(packets, "FAN_IN", 4)
+    corpus = corpus_rows and odd_rows[:corpus_rows]
+    scores = backoff_scores(documents(spark, odd_rows), corpus and documents(spark, corpus), order=2)
+    assert_rows(scores, brute_force(odd_rows, corpus, order=2))
+
+
 @pytest.mark.parametrize("corpus_rows", [40, 0])
 def test_documents_can_be_scored_by_another_corpus(spark, odd_rows, corpus_rows):
     rows, corpus = odd_rows[30:-1], odd_rows[:corpus_rows]

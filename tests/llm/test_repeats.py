@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from lotledger.llm import repeats
+from lotledger.llm import packets, repeats
 from lotledger.llm.prefix_free import Parsing
 from lotledger.llm.queries import repeated_passages
 from lotledger.llm.repeats import remove_repeats
@@ -40,8 +40,10 @@ def test_the_given_documents_match_brute_force(spark, given_dir):
     assert_rows(repeated_passages(spark, given_dir), expected)
 
 
+@pytest.mark.parametrize("fan_in", [3, packets.FAN_IN])
 @pytest.mark.parametrize("hot_trigger", [3, 10**9])
-def test_odd_rows_match_brute_force_whether_or_not_triggers_are_split(spark, monkeypatch, hot_trigger):
+def test_odd_rows_match_brute_force_with_or_without_split_triggers_and_relays(spark, monkeypatch, hot_trigger, fan_in):
+    monkeypatch.setattr(packets, "FAN_IN", fan_in)
     for name, value in {"HOT_TRIGGER": hot_trigger, "BLOCK_BYTES": 50_000, "SHARD_SUFFIXES": 20_000}.items():
         monkeypatch.setattr(repeats, name, value)
     draw = random.Random(4)
