@@ -60,6 +60,33 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned hashes in ascending order, and where each stood. Equal ones keep their order.
+
+    Sorting values is several times faster than sorting places, so each place is packed into the low
+    bits of its hash. The rare hashes that differ only in those bits are put right afterwards.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    packed = np.left_shift(hashes, np.uint64(64 - 8 * hashes.itemsize))
+    packed &= ~low_bits
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    places = np.bitwise_and(packed, low_bits, out=packed).view(np.int64)
+    ordered = hashes[places]
+    if (ordered[1:] >= ordered[:-1]).all():
+        return ordered, places
+    mended = np.argsort(ordered, kind="stable")
+    return ordered[mended], places[mended]
+
+
+def totals_by_hash(hashes: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """For each element, the sum of the amounts of all that have its hash, in the type of the amounts."""
+    ordered, places = sort_hashes(hashes)
+    runs, totals = run_bounds(ordered), np.empty_like(amounts)
+    totals[places] = np.repeat(np.add.reduceat(amounts[places], runs[:-1], dtype=amounts.dtype), np.diff(runs))
+    return totals
+
+
 class HashIndex:
     """Finds scrambled hashes in a list of distinct ones. A bit filter turns most absent ones away unsearched."""
 

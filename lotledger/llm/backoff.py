@@ -16,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.arrays import binary_array, binary_values, owners
+from lotledger.llm.arrays import (
+    binary_array,
+    binary_values,
+    bounds_of,
+    owners,
+    portions,
+    run_bounds,
+    sort_hashes,
+    totals_by_hash,
+)
 from lotledger.llm.frames import readable
 from lotledger.llm.packets import QUESTIONS, Exchange, Records, Route, per_answered_block
 from lotledger.llm.words import ngram_hashes, positions, split_words, text_chunks
@@ -26,6 +35,7 @@ from lotledger.sources.storage import materialize, scratch_folder
 # What a task holds at a time: the text of a block, and the n-grams of a partition of a count table.
 BLOCK_BYTES = 2**22
 SHARD_NGRAMS = 2**20
+WORDS_AT_ONCE = 2**15
 # Word numbers and counts are mostly small, which only an entropy coder turns to account.
 # A task reads a whole row group of blocks at once, so those are kept small.
 COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd", "parquet.block.size": str(2**24)}
@@ -85,14 +95,21 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """One row for each block of documents, with its words as numbers in a vocabulary of its own."""
     for batch in batches:
         for chunk in text_chunks(batch["text"], BLOCK_BYTES):
-            words = split_words(batch["text"][chunk])
-            vocabulary, numbers, counts = np.unique(words.hashes, return_inverse=True, return_counts=True)
-            commonest_first = np.argsort(-counts)
-            numbers = np.argsort(commonest_first).astype(np.uint32)[numbers]
-            cells = {"bounds": words.bounds, "vocabulary": vocabulary[commonest_first], "words": numbers}
+            cells = _numbered_words(batch["text"][chunk])
             doc_ids = pa.ListArray.from_arrays([0, chunk.stop - chunk.start], batch["doc_id"][chunk])
             packed = {name: binary_array(values, [0, len(values)]) for name, values in cells.items()}
-            yield pa.record_batch({"n_words": [len(numbers)], "doc_ids": doc_ids} | packed)
+            yield pa.record_batch({"n_words": [len(cells["words"])], "doc_ids": doc_ids} | packed)
+
+
+def _numbered_words(texts: pa.Array) -> dict[str, np.ndarray]:
+    """The texts are split in runs that stay in cache. The commonest word gets the number 0."""
+    parts = [(words.hashes, words.counts()) for words in (split_words(texts[run]) for run in text_chunks(texts))]
+    hashes, lengths = map(np.concatenate, zip(*parts))
+    ordered, places = sort_hashes(hashes)
+    runs, numbers = run_bounds(ordered), np.empty(len(hashes), np.uint32)
+    commonest_first = np.argsort(-np.diff(runs))
+    numbers[places] = np.repeat(np.argsort(commonest_first).astype(np.uint32), np.diff(runs))
+    return {"bounds": bounds_of(lengths), "vocabulary": ordered[runs[commonest_first]], "words": numbers}
 
 
 def _decode(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -106,8 +123,7 @@ class _CountTable(Exchange):
 
     def resolve(self, asked: Records) -> np.ndarray:
         """Add up one partition, and look every n-gram that was sent up in it."""
-        table_row = np.unique(asked.keys, return_inverse=True)[1]
-        return np.bincount(table_row, asked.values)[table_row]
+        return totals_by_hash(asked.keys, asked.values)
 
 
 def _joined_counts(blocks: DataFrame, n: int, table: _CountTable) -> DataFrame:
@@ -134,28 +150,42 @@ class _Scorer:
     counted_words: int
 
     def sum_by_document(self, block: pa.Table, counts: pa.Table) -> pa.Table:
+        """The counts are joined to the whole block, and the scores summed in runs of documents that stay in cache."""
         hashes, bounds = _decode(block)
-        doc, position, lengths = owners(bounds), positions(bounds), np.diff(bounds)
-        is_counted = block["counted"][0].as_py()
-        context_count = (self.counted_words - lengths * is_counted)[doc]
-        score, matched = 1 / (context_count + 1), np.zeros(len(hashes), np.int64)
-        for n in range(1, self.order + 1):
+        is_counted, sums = block["counted"][0].as_py(), []
+        joined = self._counts_by_word(hashes, bounds, counts, is_counted)
+        for docs in portions(np.diff(bounds), WORDS_AT_ONCE):
+            own = bounds[docs.start : docs.stop + 1]
+            sums.append(self._sums(joined[:, own[0] : own[-1]], own - own[0], is_counted))
+        return pa.concat_tables(sums).combine_chunks().add_column(0, "doc_id", pc.list_flatten(block["doc_ids"]))
+
+    def _counts_by_word(self, hashes: np.ndarray, bounds: np.ndarray, counts: pa.Table, is_counted: bool) -> np.ndarray:
+        """For each order and word, how often other documents hold the n-gram that ends with it."""
+        doc, position = owners(bounds).astype(np.int32), positions(bounds).astype(np.int32)
+        joined = np.zeros((self.order, len(hashes)), self.table.answer_type)
+        for n, count in enumerate(joined, 1):
             whole = np.flatnonzero(position >= n - 1)
-            ngram = np.unique(ngram_hashes(hashes, position, n)[whole], return_inverse=True)[1]
-            count = np.zeros(len(hashes), np.int64)
-            count[whole] = self.table.answers_in_order(counts.filter(pc.equal(counts["n"], n)))[ngram]
+            ngrams, places = sort_hashes(ngram_hashes(hashes, position, n)[whole])
+            word, answers = whole[places], self.table.answers_in_order(counts.filter(pc.equal(counts["n"], n)))
+            totals = np.repeat(answers, np.diff(run_bounds(ngrams)))
             if is_counted:
-                _, pair, own = np.unique(ngram * len(lengths) + doc[whole], return_inverse=True, return_counts=True)
-                count[whole] -= own[pair]
+                own = np.diff(run_bounds(ngrams, doc[word]))
+                totals -= np.repeat(own.astype(totals.dtype), own)
+            count[word] = totals
+        return joined
+
+    def _sums(self, counts: np.ndarray, bounds: np.ndarray, is_counted: bool) -> pa.Table:
+        doc, lengths, kinds = owners(bounds), np.diff(bounds), self.order + 1
+        context_count = (self.counted_words - lengths * is_counted)[doc]
+        score, matched = 1 / (context_count + 1), np.zeros(len(doc), np.int64)
+        for n, count in enumerate(counts, 1):
             seen = np.flatnonzero((count > 0) & (context_count > 0))
             score[seen], matched[seen] = count[seen] / context_count[seen], n
             context_count = np.roll(count, 1)
-        log_scores = np.log(score) + (np.minimum(position + 1, self.order) - matched) * math.log(self.discount)
-        kinds = self.order + 1
+        log_scores = np.log(score) + (np.minimum(positions(bounds) + 1, self.order) - matched) * math.log(self.discount)
         tally = np.bincount(doc * kinds + matched, minlength=len(lengths) * kinds)
         return pa.table(
             {
-                "doc_id": pc.list_flatten(block["doc_ids"]),
                 "n_words": lengths,
                 "log_score": np.bincount(doc, log_scores, len(lengths)).astype(float),
                 "matched": pa.ListArray.from_arrays(np.arange(len(lengths) + 1, dtype=np.int32) * kinds, tally),
