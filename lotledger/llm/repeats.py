@@ -19,7 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.arrays import binary_array, bounds_of, list_array, owners, portions, ranges, scramble, struct_array
+from lotledger.llm.arrays import (
+    binary_array,
+    bounds_of,
+    list_array,
+    owners,
+    portions,
+    ranges,
+    run_bounds,
+    scramble,
+    sort_hashes,
+    struct_array,
+    totals_by_hash,
+)
 from lotledger.llm.packets import ANSWERS, QUESTIONS, Exchange, Records, Route, per_answered_block, per_group
 from lotledger.llm.prefix_free import Parsing, distinct_rows, sliding
 from lotledger.llm.words import joined_bytes
@@ -119,8 +131,7 @@ class _TriggerCount(Exchange):
         return self.ask(docs["block"][0].as_py(), self.route.shard_of(hashes), hashes.astype(np.uint32), counts)
 
     def resolve(self, asked: Records) -> np.ndarray:
-        trigger = np.unique(asked.keys, return_inverse=True)[1]
-        totals = np.bincount(trigger, asked.values)[trigger]
+        totals = totals_by_hash(asked.keys, asked.values)
         return np.select([totals > self.hot_trigger, totals > 1], [HOT, REPEATED], UNIQUE)
 
     def reply(self, rows: pa.Table, asked: Records, answers: np.ndarray) -> pa.Table:
@@ -167,7 +178,8 @@ class _SuffixSort(Exchange):
 
     def _questions(self, parse: _Parse, kinds: pa.Table) -> _Questions:
         """The result's order follows from the contexts alone, however the block's documents are ordered."""
-        kind = self.counting.answers_in_order(kinds)[np.unique(parse.hashes, return_inverse=True)[1]]
+        (ordered, places), kind = sort_hashes(parse.hashes), np.empty(len(parse.hashes), np.uint8)
+        kind[places] = np.repeat(self.counting.answers_in_order(kinds), np.diff(run_bounds(ordered)))
         pieces = np.choose(kind, [0, 1, parse.greatest_lead - parse.least_lead + 1])
         entry, least = ranges(parse.least_lead, pieces)
         is_hot, triggers = kind[entry] == HOT, parse.triggers[entry]
