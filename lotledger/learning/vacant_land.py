@@ -7,7 +7,9 @@ logistic regression weighs that against the address, the area and the zoning.
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from lotledger.functions.classify import RESIDENCE_CATEGORY, TOWNHOUSE, VACANT_C
 from lotledger.learning import valuation
 from lotledger.learning.features import has_market_price, size_features, with_features
 from lotledger.learning.valuation import Valuation
-from lotledger.sources.storage import materialize, scratch_folder
+from lotledger.sources.storage import exists, materialize, scratch_folder
 
 SALE_COLUMNS = (*valuation.SALE_COLUMNS, "street_number", "property_category")
 
@@ -29,9 +31,10 @@ MOST_STEPS = 200
 
 @dataclass(frozen=True)
 class VacantLandScorer:
-    """A fitted model: the valuation of dwellings, and the classifier on top of it."""
+    """A fitted model: the valuation of dwellings, and the classifier over the feature `slots` in use."""
 
     dwellings: Valuation
+    slots: VectorSlicer
     classifier: GeneralizedLinearRegressionModel
 
     @classmethod
@@ -46,22 +49,27 @@ class VacantLandScorer:
         # Newton steps reach the same optimum on every run, and in far fewer passes than L-BFGS.
         estimator = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=TOLERANCE, maxIter=MOST_STEPS)
         with scratch_folder(sales.sparkSession) as scratch:
-            classifier = estimator.fit(materialize(examples.select("label", "features"), scratch))
+            stored = materialize(examples.select("label", "features"), scratch)
+            slots = _slicer(_used_slots(stored))
+            classifier = estimator.fit(_sliced(stored, slots))
         if classifier.summary.numIterations >= MOST_STEPS:
             raise ArithmeticError(f"The vacant-land classifier has not converged after {MOST_STEPS} steps.")
         classifier.write().overwrite().save(f"{folder}/classifier")
-        return cls(dwellings, classifier)
+        slots.write().overwrite().save(f"{folder}/slots")
+        return cls(dwellings, slots, classifier)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        """The model that `fit` saved in a folder."""
+        """The model that `fit` saved in a folder. One that was saved without its slots uses them all."""
         classifier = GeneralizedLinearRegressionModel.load(f"{folder}/classifier")
-        return cls(Valuation.load(spark, f"{folder}/dwellings"), classifier)
+        saved = f"{folder}/slots"
+        slots = VectorSlicer.load(saved) if exists(spark, saved) else _slicer(list(range(classifier.numFeatures)))
+        return cls(Valuation.load(spark, f"{folder}/dwellings"), slots, classifier)
 
     def score(self, sales: DataFrame) -> DataFrame:
         """Add `vacant_score`, from 0 to 1."""
         own_type = sales.withColumn("_own_type", F.col("property_type"))
-        scored = self.classifier.transform(_with_features(own_type, self.dwellings))
+        scored = self.classifier.transform(_sliced(_with_features(own_type, self.dwellings), self.slots))
         return scored.withColumn("property_type", F.col("_own_type")).select(
             *sales.columns, F.round("prediction", SCORE_DECIMALS).alias("vacant_score")
         )
@@ -89,6 +97,24 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
     )
 
 
+def _used_slots(examples: DataFrame) -> list[int]:
+    """The places in `features` that some example fills, or else the first.
+
+    Spark does not penalise a constant feature, so an empty slot makes the equations of every Newton step
+    singular. They are then solved only roughly, and it is chance whether the steps ever settle.
+    """
+    (filled,) = examples.agg(Summarizer.numNonZeros(F.col("features"))).first()
+    return filled.toArray().nonzero()[0].tolist() or [0]
+
+
+def _slicer(slots: list[int]) -> VectorSlicer:
+    return VectorSlicer(inputCol="_all_features", outputCol="features", indices=slots)
+
+
+def _sliced(examples: DataFrame, slots: VectorSlicer) -> DataFrame:
+    return slots.transform(examples.withColumnRenamed("features", slots.getInputCol()))
+
+
 def _with_features(sales: DataFrame, dwellings: Valuation) -> DataFrame:
     """The sales typed and valued as if each were a residence, with their `features`."""
     as_dwelling = property_type(F.col("unit_number"), F.col("street_number"), F.lit(RESIDENCE_CATEGORY))

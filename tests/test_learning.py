@@ -3,7 +3,7 @@
 import math
 import statistics
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
@@ -18,6 +18,7 @@ from lotledger.learning.vacant_land import VacantLandScorer
 from lotledger.learning.valuation import Valuation
 from lotledger.models.calendar import PUBLISHED_YEARS
 from lotledger.sources.storage import materialize
+from tests import samples
 from tests.compare import assert_rows, rows_of, sql_records
 
 
@@ -74,6 +75,23 @@ def test_a_classifier_that_has_not_converged_is_refused(sales, tmp_path, monkeyp
         VacantLandScorer.fit(sales, str(tmp_path))
 
 
+def test_the_classifier_takes_exact_steps_although_most_zoning_slots_are_empty(spark, tmp_path):
+    rows = [
+        samples.sale(
+            property_id=str(number),
+            contract_date=datetime(2010 + number % 7, 6, 1),
+            property_category="R" if number % 4 else "V",
+            sale_price=(400_000 if number % 4 else 150_000) + 1_000 * number,
+            zoning="ABC"[number % 3],
+        )
+        for number in range(300)
+    ]
+    model = VacantLandScorer.fit(materialize(samples.staged(spark, rows)), str(tmp_path))
+    # Spark has standard errors only if it could solve the last step's equations exactly.
+    assert all(0 < error < math.inf for error in model.classifier.summary.coefficientStandardErrors)
+    assert VacantLandScorer.load(spark, str(tmp_path)).slots.getIndices() == model.slots.getIndices()
+
+
 def test_sales_of_any_year_can_be_held_out(warehouse, sales):
     a_year_on = sales.withColumn("contract_date", F.add_months("contract_date", 12))
     valued = backtests.value_recent_sales(warehouse, a_year_on, 2025)
