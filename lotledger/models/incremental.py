@@ -13,11 +13,20 @@ from lotledger.functions.calendar import contract_year
 from lotledger.functions.measures import exact_amount
 from lotledger.ingest.ledger import CONTRACT_YEAR, Ledger
 from lotledger.models.properties import DESCRIPTION, has_property_id, latest_sales
-from lotledger.models.staging import SALE_KEY, current_versions, stage_sales, staged_columns
-from lotledger.operators.joins import is_short, join_on, sift
+from lotledger.models.staging import (
+    SALE_KEY,
+    current_versions,
+    republished_sales,
+    sale_hash,
+    stage_sales,
+    staged_columns,
+)
+from lotledger.operators.joins import is_short, join_on, sift, sifter
 from lotledger.operators.upsert import KeyedTable
 from lotledger.schemas import DATE, INT, SALE_TYPES, STAGED_COLUMNS, STAGED_TYPES, TEXT, schema
-from lotledger.sources.warehouse import Warehouse
+from lotledger.session import configured
+from lotledger.sources.storage import scratch_folder
+from lotledger.sources.warehouse import Warehouse, clustered
 
 # Cleaning loses case and white space, which tell sales apart, so the key is also stored as published.
 PUBLISHED_KEY = {f"published_{name}": name for name in SALE_KEY}
@@ -27,6 +36,8 @@ STORED_SALE = schema(
 STORED_PROPERTY = schema(
     property_id=TEXT, **dict.fromkeys(DESCRIPTION, TEXT), last_sold=DATE, inserted_in=INT, updated_in=INT
 )
+# A task that reads the files of a few years writes them side by side, and need not sort its rows by year.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 def live_staging(warehouse: Warehouse) -> KeyedTable:
@@ -43,21 +54,32 @@ def refresh_staging(ledger: Ledger) -> DataFrame:
     """Bring the stored staged sales up to date, and return them; they equal a full rebuild.
 
     Only the sales that new rows belong to are staged again, from all their ledger rows, and only
-    they are written.
+    they are written. A sale with a single row goes from its year of the ledger to its year here unshuffled.
     """
     table = live_staging(ledger.warehouse)
     applied, latest = table.last_revision(), ledger.last_load()
     if latest > applied:
-        rows = rows_of_touched_sales(ledger, applied) if applied else ledger.rows()
         published = [F.col(name).alias(stored) for stored, name in PUBLISHED_KEY.items()]
-        table.upsert(current_versions(rows).select(*staged_columns(), *published, contract_year(CONTRACT_YEAR)), latest)
+        with scratch_folder(ledger.warehouse.spark) as scratch, configured(ledger.warehouse.spark, UNSORTED_WRITE):
+            current = _touched_sales(ledger, applied, scratch)
+            table.upsert(current.select(*staged_columns(), *published, CONTRACT_YEAR), latest, arranged=True)
     return table.rows().select(*STAGED_COLUMNS)
 
 
-def rows_of_touched_sales(ledger: Ledger, after_load: int) -> DataFrame:
-    """All ledger rows of the sales that have gained a row after a load."""
-    arrived = ledger.inserted_since(after_load)
-    return sift(ledger.rows(ledger.years_since(after_load)), arrived.select(*SALE_KEY), is_short(arrived))
+def _touched_sales(ledger: Ledger, after_load: int, scratch: str) -> DataFrame:
+    """The current version of each sale that has gained a row after a load, arranged by contract year."""
+    if after_load:
+        rows = ledger.rows(ledger.years_since(after_load))
+        arrived = ledger.inserted_since(after_load).select(*rows.columns)
+        touched = sifter(arrived.select(*SALE_KEY), arrived.count(), scratch)
+        republished = republished_sales(touched(rows), scratch)
+        contested = touched(republished.split(rows, sale_hash())[0])
+        single = republished.split(arrived, sale_hash())[1]
+    else:
+        rows = ledger.rows()
+        contested, single = republished_sales(rows, scratch).split(rows, sale_hash())
+    year = contract_year(CONTRACT_YEAR)
+    return clustered(current_versions(contested).select("*", year), CONTRACT_YEAR).unionByName(single.select("*", year))
 
 
 def year_balances(ledger: Ledger, after_load: int) -> DataFrame:

@@ -3,6 +3,7 @@
 A sale is published several times: repeated as it was, and corrected in price or street name.
 Repeats of one version are collapsed first, then the latest version wins. Both steps reduce their
 rows before shuffling, so a sale with any number of copies or versions does not load one task.
+Most sales are published once; given `republished_sales`, those are not shuffled at all.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,9 @@ from lotledger.functions import classify
 from lotledger.functions.text import strip_to_null, strip_upper
 from lotledger.functions.times import local_time, utc_instant
 from lotledger.operators.picks import first_per_group
+from lotledger.operators.screens import Screen
 from lotledger.schemas import SALE_LEDGER
+from lotledger.sources.storage import materialize, scratch_folder
 
 # What identifies a sale, and what a correction may change. Values compare as stored.
 SALE_KEY = ("property_id", "section_no", "street_no", "locality", "contract_date", "settlement_date")
@@ -47,7 +50,7 @@ def version_rank() -> Column:
 
 def _hashed(ledger: DataFrame) -> DataFrame:
     """Sorting by a hash first keeps comparisons short where many sales share a property id."""
-    return ledger.withColumn("_sale_hash", F.xxhash64(*SALE_KEY))
+    return ledger.withColumn("_sale_hash", sale_hash())
 
 
 def _latest(hashed: DataFrame) -> DataFrame:
@@ -78,6 +81,19 @@ def current_versions(ledger: DataFrame) -> DataFrame:
     return _latest(_versions(ledger))
 
 
+def sale_hash() -> Column:
+    """A hash of what identifies a sale."""
+    return F.xxhash64(*SALE_KEY)
+
+
+def republished_sales(ledger: DataFrame, scratch: str | None = None) -> Screen:
+    """A screen that every sale with several rows passes by its `sale_hash`. Only hashes are shuffled to find them."""
+    repeated = ledger.groupBy(sale_hash().alias("_hash")).count().where("count > 1").select("_hash")
+    with scratch_folder(ledger.sparkSession) as folder:
+        stored = materialize(repeated, folder)
+        return Screen.of(stored, stored.count(), scratch)
+
+
 def staged_columns() -> list[Column]:
     """The twenty staged columns as expressions over a ledger row."""
     signs = F.col("section_no"), F.col("street_no"), F.col("property_category")
@@ -105,9 +121,15 @@ def staged_columns() -> list[Column]:
     ]
 
 
-def stage_sales(ledger: DataFrame) -> DataFrame:
-    """One clean, classified row per sale of the ledger."""
-    return current_versions(ledger).select(*staged_columns())
+def stage_sales(ledger: DataFrame, republished: Screen | None = None) -> DataFrame:
+    """One clean, classified row per sale of the ledger.
+
+    Given the `republished_sales` of a stored ledger, the other sales are cleaned where they are read.
+    """
+    if republished is None:
+        return current_versions(ledger).select(*staged_columns())
+    contested, single = republished.split(ledger.select(*SALE_LEDGER.names), sale_hash())
+    return current_versions(contested).unionByName(single).select(*staged_columns())
 
 
 def stage_terms(ledger: DataFrame) -> DataFrame:

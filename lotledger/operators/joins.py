@@ -1,10 +1,11 @@
 """Joins that survive hot keys and never broadcast a side of unknown size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.operators.screens import Screen
 from lotledger.sources.storage import materialize
 
 # The most that is sent to every executor, and what a field takes there besides its text.
@@ -41,9 +42,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     If it fits a broadcast, the rows stay where they are, hot keys and all.
     """
+    return join_on(rows, F.broadcast(lookup) if _fits_broadcast(lookup) else lookup, keys, how)
+
+
+def _fits_broadcast(lookup: DataFrame) -> bool:
     row_bytes = F.octet_length(F.struct(*lookup.columns).cast("string")) + FIELD_BYTES * len(lookup.columns)
     (size,) = lookup.agg(F.sum(row_bytes)).first()
-    return join_on(rows, F.broadcast(lookup) if (size or 0) <= BROADCAST_BYTES else lookup, keys, how)
+    return (size or 0) <= BROADCAST_BYTES
 
 
 def join_skewed(
@@ -72,6 +77,15 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_lookup(rows, keys, keys.columns, "left_anti")
 
 
+def stored_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Like `without_keys`, for stored rows. If the list is long, only the rows that may be on it are shuffled."""
+    if _fits_broadcast(keys):
+        return join_on(rows, F.broadcast(keys), keys.columns, "left_anti")
+    key_hash = F.xxhash64(*keys.columns)
+    doubtful, unlisted = Screen.of(keys.select(key_hash.alias("_hash")), keys.count()).split(rows, key_hash)
+    return join_on(doubtful, keys, keys.columns, "left_anti").unionByName(unlisted)
+
+
 def is_short(keys: DataFrame) -> bool:
     """Whether one hash for each of these rows fits a broadcast. They are counted, so pass stored rows."""
     return keys.count() * FIELD_BYTES <= BROADCAST_BYTES
@@ -87,3 +101,12 @@ def sift(rows: DataFrame, keys: DataFrame, short: bool) -> DataFrame:
     if short:
         return marked.join(F.broadcast(hashes), "_hash", "left_semi").drop("_hash")
     return join_skewed(marked, hashes.distinct(), ["_hash"], "left_semi").drop("_hash")
+
+
+def sifter(keys: DataFrame, count: int, scratch: str | None = None) -> Callable[[DataFrame], DataFrame]:
+    """`sift` for a list of at most `count` keys. If it is long, only the rows that may be on it are shuffled."""
+    if count * FIELD_BYTES <= BROADCAST_BYTES:
+        return lambda rows: sift(rows, keys, short=True)
+    key_hash = F.xxhash64(*keys.columns)
+    screen = Screen.of(keys.select(key_hash.alias("_hash")), count, scratch)
+    return lambda rows: sift(screen.split(rows, key_hash)[0], keys, short=False)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from lotledger.operators.joins import without_keys
+from lotledger.operators.joins import stored_without_keys
 from lotledger.operators.picks import first_per_group
 from lotledger.sources.warehouse import Warehouse, clustered, is_among, partition_value
 
@@ -47,18 +47,19 @@ class KeyedTable:
         changes = self.warehouse.read_numbered(self._changes, self._numbered, REVISION, pending)
         newest = changes if len(pending) == 1 else first_per_group(changes, self.keys, [F.desc(REVISION)])
         changed = self._in_changed_partition(pending)
-        unchanged = without_keys(base.where(changed), changes.select(*self.keys)).unionByName(base.where(~changed))
-        return unchanged.unionByName(newest.drop(REVISION))
+        unchanged = stored_without_keys(base.where(changed), changes.select(*self.keys))
+        return unchanged.unionByName(base.where(~changed)).unionByName(newest.drop(REVISION))
 
-    def upsert(self, changes: DataFrame, revision: int) -> None:
+    def upsert(self, changes: DataFrame, revision: int, arranged: bool = False) -> None:
         """Store `changes`, one row per key, in place of the rows with their keys.
 
         Revisions ascend from 1, and the latest may be given again. Once the changes outweigh the
         snapshot, a new one is taken, so the work of taking them stays in proportion to the changes.
+        Changes that are `arranged` by partition already are written without a shuffle.
         """
         snapshot, _ = self._state()
         table = self._changes if snapshot else self._snapshots
-        self._append(table, changes.select(*self.schema.names), revision)
+        self._append(table, changes.select(*self.schema.names), revision, arranged)
         snapshot, pending = self._state()
         size = self.warehouse.numbered_bytes
         if size(self._changes, REVISION, pending) > size(self._snapshots, REVISION, snapshot):
@@ -70,12 +71,12 @@ class KeyedTable:
         if pending:
             self._append(self._snapshots, self.rows(), pending[-1])
 
-    def _append(self, table: str, rows: DataFrame, revision: int) -> None:
+    def _append(self, table: str, rows: DataFrame, revision: int, arranged: bool = False) -> None:
         folder = f"{table}/{REVISION}={revision}"
         if self.partition is None:
             self.warehouse.append(table, rows, REVISION, revision)
         elif not self.warehouse.has(folder):
-            self.warehouse.add_folder(folder, clustered(rows, self.partition), self.partition)
+            self.warehouse.add_folder(folder, rows if arranged else clustered(rows, self.partition), self.partition)
             self.warehouse.create(table, self._numbered, REVISION, self.partition)
 
     def _in_changed_partition(self, revisions: Sequence[int]) -> Column:

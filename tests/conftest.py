@@ -75,6 +75,23 @@ def crash_after(monkeypatch: pytest.MonkeyPatch):
     return block
 
 
+@pytest.fixture
+def shuffled_bytes(spark: SparkSession):
+    """Run a job, and tell how many bytes it has written to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def measure(job) -> int:
+        before = so_far()
+        job()
+        return so_far() - before
+
+    return measure
+
+
 @pytest.fixture
 def no_broadcasts(configure, monkeypatch: pytest.MonkeyPatch) -> None:
     """Make every join take the way that it takes when both sides are large."""

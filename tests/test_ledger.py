@@ -186,3 +186,26 @@ def test_a_compaction_that_fails_or_stops_leaves_every_row_readable(spark, wareh
     ledger.merge(yearly(spark, *signed_in(2020, "later")))
     assert not warehouse.has(STANDBY)
     assert spark.table(warehouse.sql_name(LEDGER_TABLE)).count() == len(rows) + 1
+
+
+# The bytes of made-up text in `bulky_ledger`, which no shuffle can compress.
+BULK = 2_000_000
+
+
+@pytest.fixture
+def bulky_ledger(spark, warehouse) -> Ledger:
+    rng, ledger = random.Random(3), Ledger(warehouse)
+    rows = [
+        sale(property_id=str(number % 10), section_no=str(number), building_name=rng.randbytes(BULK // 2000).hex())
+        for number in range(1000)
+    ]
+    ledger.start_from(table(spark, rows + rows[:20]))
+    return ledger
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_building_refreshing_and_reading_staging_leave_most_sales_unshuffled(spark, bulky_ledger, shuffled_bytes):
+    assert 0 < shuffled_bytes(lambda: incremental.refresh_staging(bulky_ledger)) < BULK / 4
+    bulky_ledger.merge(yearly(spark, sale(property_id="1", section_no="1", sale_price=1), sale(property_id="new")))
+    assert 0 < shuffled_bytes(lambda: incremental.refresh_staging(bulky_ledger).collect()) < BULK / 4
+    assert incremental.refresh_staging(bulky_ledger).count() == 1001

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from lotledger.operators import joins
+from lotledger.operators import joins, screens
 from lotledger.operators.components import component_roots
 from lotledger.operators.medians import COARSE, FINE, median, quantile, summarize, total, trailing_medians
 from lotledger.operators.picks import first_per_group
@@ -121,6 +121,16 @@ def test_a_key_list_is_broadcast_by_its_bytes_and_not_its_rows(spark, monkeypatc
     assert is_broadcast("short") and not is_broadcast("long" * 50)
 
 
+@pytest.mark.parametrize(("most_words", "most_strangers"), [(2**21, 400), (1, 20_000)])
+def test_a_screen_passes_every_listed_key_and_loses_no_row(spark, monkeypatch, most_words, most_strangers):
+    monkeypatch.setattr(screens, "MOST_WORDS", most_words)
+    screen = screens.Screen.of(spark.range(2_000).select(F.xxhash64("id").alias("_hash")), 2_000)
+    parts = screen.split(spark.range(22_000), F.xxhash64("id"))
+    passed, others = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(passed + others) == list(range(22_000)) and screen.masks.count() <= most_words
+    assert set(range(2_000)) <= set(passed) and len(passed) <= 2_000 + most_strangers
+
+
 def test_first_rows_per_group(spark):
     rows = pairs(spark, [("a", 1), ("a", 3), ("a", 2), (None, 5), (None, None), ("b", 0)])
     assert_rows(first_per_group(rows, ["key"], [F.desc("value")]), [("a", 3), (None, 5), ("b", 0)])
