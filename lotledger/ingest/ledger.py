@@ -12,6 +12,7 @@ from lotledger.functions.calendar import contract_year
 from lotledger.functions.keys import row_key
 from lotledger.ingest.parse import LANDED_SALES, YEARLY_TABLE
 from lotledger.operators.joins import is_short, join_skewed, sift
+from lotledger.operators.screens import Screen
 from lotledger.schemas import INT, KEYED_SALES, SALE_LEDGER, SALE_TYPES, TEXT, schema
 from lotledger.sources.storage import move, scratch_folder
 from lotledger.sources.warehouse import Warehouse, clustered, is_among, partition_value
@@ -57,15 +58,18 @@ def with_row_keys(sales: DataFrame) -> DataFrame:
     return sales.withColumn("unique_row_id", row_key()).select(*KEYED_SALES.names, *origin)
 
 
-def key_origins(keyed: DataFrame, ledger: DataFrame) -> DataFrame:
+def key_origins(keyed: DataFrame, ledger: DataFrame, scratch: str | None = None) -> DataFrame:
     """For each key of stored keyed batches: its earliest `archive_year`, and whether it is `known`.
 
-    Both sides are reduced to one row per key and task before the shuffle. When the batches are
-    small, as most loads are, the ledger's keys are sifted as they are read and barely shuffled.
+    Both sides are reduced to one row per key and task before the shuffle. The ledger's keys are
+    sifted as they are read, or screened if the batches are large, and so are barely shuffled.
     """
     known = ledger.select("unique_row_id", F.lit(True).alias("known"))
     if is_short(keyed):
         known = sift(known, keyed.select("unique_row_id"), short=True)
+    else:
+        key_hash = F.xxhash64("unique_row_id")
+        known, _ = Screen.of(keyed.select(key_hash.alias("_hash")), keyed.count(), scratch).split(known, key_hash)
     return (
         keyed.select("unique_row_id", "archive_year", F.lit(False).alias("known"))
         .unionByName(known, allowMissingColumns=True)
@@ -81,7 +85,7 @@ def unmatched_rows(keyed: DataFrame, ledger: DataFrame, scratch: str | None = No
     A new key enters with all its rows of the first year that brings it, so a single pass serves
     any number of years.
     """
-    admitted = key_origins(keyed, ledger).where("NOT known")
+    admitted = key_origins(keyed, ledger, scratch).where("NOT known")
     return join_skewed(keyed, admitted, ["unique_row_id", "archive_year"], "left_semi", scratch)
 
 

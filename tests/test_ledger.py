@@ -7,6 +7,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotledger.ingest import compaction
 from lotledger.ingest.compaction import compact_ledger
@@ -209,3 +210,13 @@ def test_building_refreshing_and_reading_staging_leave_most_sales_unshuffled(spa
     bulky_ledger.merge(yearly(spark, sale(property_id="1", section_no="1", sale_price=1), sale(property_id="new")))
     assert 0 < shuffled_bytes(lambda: incremental.refresh_staging(bulky_ledger).collect()) < BULK / 4
     assert incremental.refresh_staging(bulky_ledger).count() == 1001
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_large_load_does_not_shuffle_all_keys_of_the_ledger(spark, warehouse, shuffled_bytes):
+    ledger, keys = Ledger(warehouse), 50_000
+    copies = table(spark, [sale()]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(keys))))
+    ledger.start_from(copies.withColumn("unique_row_id", F.md5(F.col("copy").cast("string"))))
+    for _ in range(2):
+        assert 0 < shuffled_bytes(lambda: ledger.merge(yearly(spark, sale(property_id="new")))) < 4 * keys
+        assert ledger.rows().count() == keys + 1
