@@ -1,29 +1,31 @@
 """The most comparable earlier sales of each sale: same suburb and property type, nearest in land area.
 
-Sales are never paired. Those with the same day and area ask once, and of those with the same day
-and area only the first few can ever be chosen. What is left is searched by bisection (see
-`nearest_areas`), and a market that is too large for one task even then is split into tiles.
+Sales are never paired. Each goes to the cell of its market and period, where it asks and is on offer, and
+to the next cell as an offer alone. Cells are searched by bisection (see `nearest_areas`). One that is too
+large for a task is cut into bands of area, which lend each other the few offers that can matter there.
 """
 
 import math
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.analytics import nearest_areas
 from lotledger.models.geography import SUBURB
-from lotledger.operators.joins import join_on, join_skewed
+from lotledger.operators.joins import join_lookup, without_keys
 from lotledger.operators.picks import first_per_group
-from lotledger.sources.storage import materialize, scratch_folder
+from lotledger.sources.storage import materialize
 
 # The helper travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(nearest_areas)
 
 MARKET = (*SUBURB, "property_type")
-SPOT = (*MARKET, "day", "area")
 CELL = (*MARKET, "period")
-OWN_COLUMNS = ("unique_row_id", "property_id", "unit_number", "contract_date", "sale_price")
+TILE = (*CELL, "band", "share")
+OWN_COLUMNS = ("unique_row_id", "property_id", "unit_number", "day", "sale_price")
+OFFER_COLUMNS = (*CELL, "day", "area", "sale_price", "unique_row_id", "offered")
+PREFERENCE = ("sale_price", "unique_row_id")
 
 ROWS_PER_TASK = 200_000
 
@@ -35,47 +37,88 @@ def comparable_sales(sales: DataFrame, count: int = 5, days: int = 365) -> DataF
     first, and an unknown one last; an area is known if it is positive and in square metres. Ties go to
     the latest contract, then the least price, then the least row key.
     """
-    area = F.when((F.col("area_type") == "M") & (F.col("land_area_sqm") > 0), F.col("land_area_sqm"))
-    located = sales.dropna(subset=[*SUBURB, "contract_date"])
-    day = F.unix_date("contract_date")
-    placed = materialize(located.select(*OWN_COLUMNS, *MARKET, day.alias("day"), area.alias("area")))
-    with scratch_folder(sales.sparkSession) as scratch:
-        nearest = _search(materialize(_cells(placed, count, days), scratch), count, days)
-        choice = F.struct(F.isnull("area_gap"), "area_gap", -F.col("offer_day"), "price", "row_id", "offer_day")
-        first_choices = F.slice(F.sort_array(F.collect_list(choice)), 1, count)
-        best = materialize(nearest.groupBy(*SPOT).agg(first_choices.alias("best")))
-    ranked = join_skewed(placed, best, SPOT, "inner").select(*OWN_COLUMNS, F.posexplode("best").alias("place", "offer"))
+    area = F.when((F.col("area_type") == "M") & (F.col("land_area_sqm") > 0), F.col("land_area_sqm")).otherwise(0)
+    located = sales.dropna(subset=[*SUBURB, "contract_date"]).withColumn("day", F.unix_date("contract_date"))
+    cells = _cells(materialize(located.select(*OWN_COLUMNS, *MARKET, area.alias("area"))), days)
+    tasks = max(sales.sparkSession.sparkContext.defaultParallelism, math.ceil(cells.count() / ROWS_PER_TASK))
+    dealt = _tiles(cells, count).withColumn("task", F.pmod(F.xxhash64(*TILE), F.lit(tasks)))
+    answer = ("1 AS rank", "unique_row_id AS row_id", "day AS offer_day", "sale_price AS price", "area AS area_gap")
+    ranked = dealt.groupBy("task").applyInArrow(
+        lambda rows: nearest_areas.nearest_offers(rows, TILE, OWN_COLUMNS, count, days),
+        cells.selectExpr(*OWN_COLUMNS, *answer).schema.toNullable(),
+    )
     return ranked.select(
-        *OWN_COLUMNS,
-        (F.col("place") + 1).alias("rank"),
-        F.col("offer.row_id").alias("comparable_row_id"),
-        F.date_from_unix_date("offer.offer_day").alias("comparable_date"),
-        F.col("offer.price").alias("comparable_price"),
-        "offer.area_gap",
+        "unique_row_id",
+        "property_id",
+        "unit_number",
+        F.date_from_unix_date("day").alias("contract_date"),
+        "sale_price",
+        "rank",
+        F.col("row_id").alias("comparable_row_id"),
+        F.date_from_unix_date("offer_day").alias("comparable_date"),
+        F.col("price").alias("comparable_price"),
+        "area_gap",
     )
 
 
-def _cells(placed: DataFrame, count: int, days: int) -> DataFrame:
-    """The distinct questions in their period, and the offers in their own period and the next."""
-    period = F.floor(F.col("day") / days)
-    priced = placed.where("sale_price > 0").selectExpr(*SPOT, "sale_price AS price", "unique_row_id AS row_id")
-    offers = first_per_group(priced, SPOT, ["price", "row_id"], count)
-    questions = placed.select(*SPOT).distinct().withColumn("period", period)
-    return offers.withColumn("period", F.explode(F.array(period, period + 1))).unionByName(questions, True)
-
-
-def _search(cells: DataFrame, count: int, days: int) -> DataFrame:
-    """Up to `count` offers for each question from each tile, which holds a part of the questions and of the offers."""
-    sizes = cells.groupBy(*CELL).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("parts"))
-    own, other = F.pmod(F.xxhash64("day", "area"), "parts"), F.col("other")
-    tile = F.when(F.isnull("price"), own * F.col("parts") + other).otherwise(other * F.col("parts") + own)
-    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, math.ceil(cells.count() / ROWS_PER_TASK))
-    tiled = (
-        join_on(cells, sizes, CELL, "inner")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(*cells.columns, tile.alias("tile"), F.pmod(F.xxhash64(*CELL), F.lit(tasks)).alias("task"))
-    )
-    found = cells.selectExpr(*CELL, "day", "area", "area AS area_gap", "day AS offer_day", "price", "row_id")
-    return tiled.groupBy("task", "tile").applyInArrow(
-        lambda rows: nearest_areas.nearest_offers(rows, CELL, count, days), found.schema.toNullable()
+def _cells(placed: DataFrame, days: int) -> DataFrame:
+    """Each sale in its own period, where it `asks`, and one that is `offered` also in the next."""
+    priced = placed.withColumn("offered", F.coalesce(F.col("sale_price") > 0, F.lit(False)))
+    roles = priced.withColumn("asks", F.explode(F.lit([True, False]))).where("asks OR offered")
+    period = F.floor(F.col("day") / days) + (~F.col("asks")).cast("int")
+    of_askers = {name: F.when(F.col("asks"), F.col(name)) for name in OWN_COLUMNS if name not in OFFER_COLUMNS}
+    return roles.withColumns({"period": period, **of_askers})
+
+
+def _tiles(cells: DataFrame, count: int) -> DataFrame:
+    """The rows in tiles of bounded size. A sale asks in one tile, which has all offers that it can choose.
+
+    An ordinary cell is one tile. In a crowded one, each band deals out its questions in `shares`.
+    """
+    crowded = materialize(cells.groupBy(*CELL).count().where(F.col("count") > ROWS_PER_TASK).select(*CELL))
+    whole = cells.withColumns({"band": F.lit(0), "share": F.lit(0)})
+    if crowded.isEmpty():
+        return whole
+    rows = join_lookup(cells, crowded, CELL, "left_semi")
+    bands = materialize(_bands(rows))
+
+    def banded(part: DataFrame) -> DataFrame:
+        band = F.size(F.filter("bands", lambda band: band["least"] <= F.col("area"))) - 1
+        return join_lookup(part, bands, CELL, "inner").withColumn("band", band)
+
+    shares = F.col("bands")[F.col("band")]["shares"]
+    questions = banded(rows.where("asks")).withColumns(
+        {"offered": F.lit(False), "share": F.pmod(F.hash(*OWN_COLUMNS), shares)}
     )
+    # Of the offers with the same day and area, only the first few can ever be chosen.
+    offers = first_per_group(rows.where("offered").select(*OFFER_COLUMNS), [*CELL, "day", "area"], PREFERENCE, count)
+    own = banded(offers).drop("bands")
+    lent = _lent(own, bands, count)
+    shared = join_lookup(own.unionByName(lent), bands, CELL, "inner")
+    shared = shared.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).withColumn("asks", F.lit(False))
+    tiles = questions.unionByName(shared, allowMissingColumns=True).drop("bands")
+    return without_keys(whole, crowded).unionByName(tiles)
+
+
+def _bands(rows: DataFrame) -> DataFrame:
+    """Per cell, its `bands` in order, each with its `least` area and its `shares`. Unknown areas have their own."""
+    areas = rows.groupBy(*CELL, "area").agg(F.count("*").alias("rows"), F.count_if("asks").alias("questions"))
+    before = F.sum("rows").over(Window.partitionBy(*CELL).orderBy("area")) - F.col("rows")
+    numbered = areas.withColumn("number", F.when(F.col("area") > 0, F.floor(before / ROWS_PER_TASK)))
+    shares = F.greatest(F.ceil(F.sum("questions") / ROWS_PER_TASK), F.lit(1)).cast("int")
+    bands = numbered.groupBy(*CELL, "number").agg(F.min("area").alias("least"), shares.alias("shares"))
+    return bands.groupBy(*CELL).agg(F.sort_array(F.collect_list(F.struct("least", "shares"))).alias("bands"))
+
+
+def _lent(offers: DataFrame, bands: DataFrame, count: int) -> DataFrame:
+    """For each band and day, the first `count` offers of the other bands on each `side` of it.
+
+    Side 1 is lent upwards, largest area first, and side -1 downwards. Side 0 is lent to or from the band of
+    unknown areas, where no area is nearer than another.
+    """
+    keys, order = [*CELL, "band", "day", "side"], [-F.col("side") * F.col("area"), *PREFERENCE]
+    edges = first_per_group(offers.withColumn("side", F.explode(F.lit([-1, 0, 1]))), keys, order, count)
+    routes = join_lookup(edges, bands, CELL, "inner").select("*", F.posexplode("bands.least").alias("target", "least"))
+    side = F.when(F.least("least", "area") == 0, 0).otherwise(F.sign(F.col("target") - F.col("band")))
+    sent = routes.where((F.col("target") != F.col("band")) & (F.col("side") == side))
+    return first_per_group(sent.withColumn("band", F.col("target")), keys, order, count).select(*offers.columns)

@@ -1,6 +1,6 @@
 """The search for comparable sales that runs inside tasks. It imports nothing from this package.
 
-A *cell* holds the days and areas that sales ask about in one market and period, and the offers of
+A *cell* holds the sales that ask for comparables in one market and period, and the offers of
 that period and the one before. All cells of a task are searched together, one day of the period at a
 time, by bisection in the offers of that day's window. No sale is compared with more than a few offers.
 """
@@ -11,17 +11,19 @@ import pyarrow as pa
 UNKNOWN_GAP, NO_OFFER = np.uint64(2**64 - 2), np.uint64(2**64 - 1)
 
 
-def nearest_offers(rows: pa.Table, cell_columns: tuple[str, ...], count: int, days: int) -> pa.Table:
-    """Each asking row with each of its `count` best offers: the offer's `area_gap`, `offer_day`, `price`, `row_id`.
+def nearest_offers(
+    rows: pa.Table, cell_columns: tuple[str, ...], own_columns: tuple[str, ...], count: int, days: int
+) -> pa.Table:
+    """Each asking row with each of its `count` best offers: their `rank`, `row_id`, `offer_day`, `price`, `area_gap`.
 
-    Rows have a `period` and a `day`, an `area` that may be null, and a `price` only if they are offers.
+    Rows have a `period`, a `day` and an `area` that is 0 if unknown. A row `asks`, is `offered`, or both.
     """
-    preference = [("day", "descending"), ("price", "ascending"), ("row_id", "ascending")]
-    rows = rows.sort_by([(name, "ascending") for name in cell_columns] + preference)
+    preference = [("day", "descending"), ("sale_price", "ascending"), ("unique_row_id", "ascending")]
+    rows = rows.sort_by([(name, "ascending") for name in cell_columns] + preference, null_placement="at_start")
     keys = [rows[name].to_numpy() for name in cell_columns]
     cell = np.cumsum(np.concatenate([[False], np.any([key[1:] != key[:-1] for key in keys], axis=0)]))
     day = rows["day"].to_numpy() - rows["period"].to_numpy() * days
-    area, is_offer = rows["area"].fill_null(0).to_numpy(), rows["price"].is_valid().to_numpy()
+    area, is_offer = rows["area"].to_numpy(), rows["offered"].to_numpy()
     size = np.unique(area, return_inverse=True)[1]
     # Among offers with the same key, the order of preference stays.
     upwards, downwards = cell * len(rows) + size, cell * len(rows) + len(rows) - 1 - size
@@ -37,7 +39,7 @@ def nearest_offers(rows: pa.Table, cell_columns: tuple[str, ...], count: int, da
         found = np.append(window, -1)[np.minimum(places, len(window))]
         return np.where(cell[found] == cell[askers, None], found, -1)
 
-    pairs, asking = [np.zeros((2, 0), np.int64)], np.flatnonzero(~is_offer)
+    pairs, asking = [np.zeros((3, 0), np.int64)], np.flatnonzero(rows["asks"].to_numpy())
     for today in np.unique(day[asking]):
         askers = asking[day[asking] == today]
         larger, smaller = first_from(rising, upwards, askers), first_from(falling, downwards, askers, "right")
@@ -46,13 +48,15 @@ def nearest_offers(rows: pa.Table, cell_columns: tuple[str, ...], count: int, da
         found = np.sort(np.hstack([near, first_from(unmeasured, cell, askers)]), axis=1)
         gaps = np.where(found < 0, NO_OFFER, _gaps(area[askers, None], area[found]))
         best = np.take_along_axis(found, np.argsort(gaps, axis=1, kind="stable")[:, :count], axis=1)
-        pairs.append([askers[np.nonzero(best >= 0)[0]], best[best >= 0]])
-
-    asker, offer = np.hstack(pairs)
-    gaps, asked, offered = _gaps(area[asker], area[offer]), rows.take(asker), rows.take(offer)
-    columns = {name: asked[name] for name in (*cell_columns, "day", "area")}
-    columns["area_gap"] = pa.array(gaps.astype(np.int64), mask=gaps == UNKNOWN_GAP)
-    return pa.table(columns | {"offer_day": offered["day"], "price": offered["price"], "row_id": offered["row_id"]})
+        who, place = np.nonzero(best >= 0)
+        pairs.append([askers[who], place + 1, best[who, place]])
+
+    asker, rank, offer = np.hstack(pairs)
+    gaps = _gaps(area[asker], area[offer])
+    columns = {name: rows[name].take(asker) for name in own_columns} | {"rank": rank.astype(np.int32)}
+    for name, source in (("row_id", "unique_row_id"), ("offer_day", "day"), ("price", "sale_price")):
+        columns[name] = rows[source].take(offer)
+    return pa.table(columns | {"area_gap": pa.array(gaps.astype(np.int64), mask=gaps == UNKNOWN_GAP)})
 
 
 def _gaps(area: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.analytics import comparables, councils, growth, indexes, mix, prices, resales, volume
-from lotledger.data_folder import staged, staged_terms
+from lotledger.data_folder import staged, staged_in_place, staged_terms
 from lotledger.models.calendar import dim_dates
 from lotledger.models.facts import fact_sales
 from lotledger.sources.storage import materialize
@@ -161,4 +161,4 @@ def mix_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's five best comparables of the year before: same suburb and type, nearest in land area."""
-    return comparables.comparable_sales(staged(spark, data_dir))
+    return comparables.comparable_sales(staged_in_place(spark, data_dir))

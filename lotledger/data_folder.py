@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.ingest.ledger import Ledger
-from lotledger.models.staging import stage_sales, stage_terms
+from lotledger.models.staging import republished_sales, stage_sales, stage_terms
 from lotledger.sources.storage import materialize
 from lotledger.sources.tables import read_table
 from lotledger.sources.warehouse import Warehouse
@@ -21,6 +21,12 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_sales(read_table(spark, data_dir, "sale_ledger"))
 
 
+def staged_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged sales for a job that needs many of their columns: a first pass spares most of them the shuffles."""
+    ledger = read_table(spark, data_dir, "sale_ledger")
+    return stage_sales(ledger, republished_sales(ledger))
+
+
 def staged_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was sold when and for how much, for a job that needs no more of the staged sales."""
     return stage_terms(read_table(spark, data_dir, "sale_ledger"))

@@ -1,6 +1,8 @@
 """What the plans must look like if they are to stay cheap and balanced on a cluster."""
 
+import random
 import re
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -17,6 +19,7 @@ from lotledger.sources.record_files import gathered_files
 from lotledger.sources.tables import read_table
 from lotledger.sql_files import load_sql
 from tests.compare import assert_matches_sql
+from tests.samples import sale, write_folder
 
 # The JVM leaves a longer method to its interpreter, which is many times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -116,3 +119,26 @@ def test_the_route_of_hot_keys_changes_no_result(spark, awkward_dir, name):
 def test_markets_that_are_split_into_tiles_give_the_same_comparables(spark, given_dir, monkeypatch):
     monkeypatch.setattr(comparables, "ROWS_PER_TASK", 60)
     assert assert_matches_sql(analytics.comparable_sales(spark, given_dir), load_sql("comparable_sales"), given_dir)
+
+
+def test_a_crowded_market_is_not_shuffled_once_for_each_of_its_parts(spark, tmp_path, monkeypatch, shuffled_bytes):
+    monkeypatch.setattr(comparables, "ROWS_PER_TASK", 300)
+    rng = random.Random(5)
+    # Made-up sales of one market, on days around the end of a period. Many have the same area, or none.
+    rows = [
+        sale(
+            unique_row_id=rng.randbytes(200).hex(),
+            property_id=str(number),
+            contract_date=datetime(2019, 12, 18) + timedelta(rng.randrange(4)),
+            area_type="M",
+            land_area_sqm=rng.choice([None, 500, rng.randrange(1, 1000), rng.randrange(1, 1000)]),
+            sale_price=rng.choice([None, *range(9)]),
+        )
+        for number in range(3000)
+    ]
+    folder = write_folder(tmp_path, sale_ledger=rows)
+
+    def search() -> None:
+        assert assert_matches_sql(analytics.comparable_sales(spark, folder), load_sql("comparable_sales"), folder)
+
+    assert shuffled_bytes(search) < 8 * sum(len(row["unique_row_id"]) for row in rows)
