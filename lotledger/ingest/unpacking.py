@@ -18,13 +18,18 @@ log = logging.getLogger(__name__)
 UNPACKED_FILES = "unpacked_files"
 UNREADABLE_ARCHIVES = "unreadable_archives"
 
-# An unpacked row may hold megabytes, and Parquet is otherwise read thousands of rows at a time.
-LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "4", "parquet.block.size": str(32 * 2**20)}
+# A row may hold megabytes, and rows are otherwise read from Parquet and handed to Python by the thousand.
+LARGE_ROWS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "4",
+    "parquet.block.size": str(32 * 2**20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(unzip.BATCH_BYTES),
+}
 
 
 def expand_archives(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
     """Store what the archives hold, and list it: a row per file, or one for a damaged archive."""
-    entries = warehouse.replace(UNPACKED_FILES, unpack(archives))
+    with configured(warehouse.spark, LARGE_ROWS):
+        entries = warehouse.replace(UNPACKED_FILES, unpack(archives))
     files = intact_files(entries).select(
         "file_id.archive_id",
         "archive_year",

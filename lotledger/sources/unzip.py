@@ -28,7 +28,8 @@ DAMAGE = (
     ValueError,
 )
 
-BATCH_BYTES = 32 * 2**20
+# A worker holds several copies of a batch on its way in and out, and an executor has a worker for each core and step.
+BATCH_BYTES = 2**20
 
 ENTRY = pa.schema(
     [

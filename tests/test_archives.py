@@ -4,6 +4,7 @@ import hashlib
 import io
 import os
 import zipfile
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -106,6 +107,23 @@ def test_a_large_archive_leaves_in_bounded_batches(monkeypatch):
     assert pa.Table.from_batches(batches)["archive_id"].to_pylist() == [7] * 10
 
 
+def test_python_holds_little_at_a_time_however_many_archives_a_task_reads(spark, warehouse, monkeypatch):
+    unpack_batches = unzip.unpack_batches
+
+    def small(batches):
+        for batch in batches:
+            if batch.nbytes > 2 * 2**20:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            yield batch
+
+    # Stands in for the helper module, with the same unpacking between two checks of size.
+    checked = SimpleNamespace(**vars(unzip))
+    checked.unpack_batches = lambda batches, **options: small(unpack_batches(small(batches), **options))
+    monkeypatch.setattr(archive_sources, "unzip", checked)
+    archives = archives_table(spark, *[(2001, zipped(("x.dat", bytes(100_000))))] * 100).coalesce(1)
+    assert_rows(unpacking.expand_archives(warehouse, archives).select("size_bytes"), [(100_000,)] * 100)
+
+
 def test_an_archive_that_contains_itself_is_unreadable(monkeypatch):
     # Stands in for a real self-containing zip: whatever is opened lists the same inner archive again.
     open_zip, content = zipfile.ZipFile, zipped(("again.zip", b"itself"))
