@@ -21,11 +21,11 @@ from lotledger.models.staging import (
     stage_sales,
     staged_columns,
 )
-from lotledger.operators.joins import is_short, join_on, sift, sifter
+from lotledger.operators.joins import join_on, sifter
 from lotledger.operators.upsert import KeyedTable
 from lotledger.schemas import DATE, INT, SALE_TYPES, STAGED_COLUMNS, STAGED_TYPES, TEXT, schema
 from lotledger.session import configured
-from lotledger.sources.storage import scratch_folder
+from lotledger.sources.storage import materialize, scratch_folder
 from lotledger.sources.warehouse import Warehouse, clustered
 
 # Cleaning loses case and white space, which tell sales apart, so the key is also stored as published.
@@ -100,16 +100,18 @@ def refresh_properties(ledger: Ledger) -> DataFrame:
     """
     table = live_properties(ledger.warehouse)
     applied, latest = table.last_revision(), ledger.last_load()
-    if latest > applied > 0:
-        day = F.to_date("contract_date")
-        arrived, touched_years = ledger.inserted_since(applied), ledger.rows(ledger.years_since(applied))
-        short = is_short(arrived)
-        new_days = arrived.where(has_property_id()).groupBy("property_id").agg(F.max(day).alias("day"))
-        offered = _described(sift(touched_years.withColumn("day", day), new_days, short), latest)
-        stored = sift(table.rows(), arrived.select("property_id"), short) if short else table.rows()
-        table.upsert(_news(offered, stored), latest)
-    elif latest > applied:
-        table.upsert(_described(ledger.rows(), latest), latest)
+    with scratch_folder(ledger.warehouse.spark) as scratch:
+        if latest > applied > 0:
+            day = F.to_date("contract_date")
+            arrived, touched_years = ledger.inserted_since(applied), ledger.rows(ledger.years_since(applied))
+            new_days = arrived.where(has_property_id()).groupBy("property_id").agg(F.max(day).alias("day"))
+            new_days = materialize(new_days, scratch)
+            count = new_days.count()
+            rows = sifter(new_days, count, scratch)(touched_years.withColumn("day", day))
+            stored = sifter(new_days.select("property_id"), count, scratch)(table.rows())
+            table.upsert(_news(_described(rows, latest, scratch), stored), latest)
+        elif latest > applied:
+            table.upsert(_described(ledger.rows(), latest, scratch), latest)
     return table.rows()
 
 
@@ -123,9 +125,9 @@ def property_changes(properties: DataFrame, after_load: int) -> DataFrame:
     return properties.select("property_id", *DESCRIPTION, change.alias("change_type"))
 
 
-def _described(ledger_rows: DataFrame, load: int) -> DataFrame:
+def _described(ledger_rows: DataFrame, load: int, scratch: str) -> DataFrame:
     """The properties of some ledger rows, as if they were all new in `load`."""
-    return latest_sales(stage_sales(ledger_rows)).select(
+    return latest_sales(stage_sales(ledger_rows, republished_sales(ledger_rows, scratch))).select(
         "property_id",
         *DESCRIPTION,
         F.col("contract_date").alias("last_sold"),

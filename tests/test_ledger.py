@@ -220,3 +220,11 @@ def test_a_large_load_does_not_shuffle_all_keys_of_the_ledger(spark, warehouse,
     for _ in range(2):
         assert 0 < shuffled_bytes(lambda: ledger.merge(yearly(spark, sale(property_id="new")))) < 4 * keys
         assert ledger.rows().count() == keys + 1
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_building_and_refreshing_properties_leave_most_sales_unshuffled(spark, bulky_ledger, shuffled_bytes):
+    assert 0 < shuffled_bytes(lambda: incremental.refresh_properties(bulky_ledger)) < BULK / 4
+    bulky_ledger.merge(yearly(spark, sale(property_id="new")))
+    assert 0 < shuffled_bytes(lambda: incremental.refresh_properties(bulky_ledger)) < BULK / 4
+    assert incremental.refresh_properties(bulky_ledger).count() == 11
